@@ -102,6 +102,18 @@ def is_object(value: ColumnOrName) -> Column:
     return _get(value, "", "struct<>").isNotNull()
 
 
+def type_of(value: ColumnOrName) -> Column:
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    return (
+        F.when(text_at(value).isNotNull(), "string")
+        .when(F.is_variant_null(value), "null")
+        .when(is_object(value), "object")
+        .when(_get(value, "", "array<boolean>").isNotNull(), "array")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(column(value).isNotNull(), "number")
+    )
+
+
 def names_at(value: ColumnOrName, path: str, member: str) -> Column:
     """The distinct texts that the objects of an array have as ``member``, sorted; never null."""
     names = F.transform(array_at(value, path), lambda item: text_at(item, member))

@@ -19,6 +19,7 @@ NO_START = datetime(1900, 1, 1)
 NO_END = datetime(2999, 1, 1)
 
 EPOCH = datetime(1970, 1, 1)
+END_OF_TIME = datetime.max
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -105,3 +106,22 @@ def date_of(moment: ColumnOrName) -> Column:
 def hour_of(moment: ColumnOrName) -> Column:
     """The beginning of the instant's clock hour."""
     return F.timestamp_add("HOUR", F.hour(moment), date_of(moment).cast("timestamp_ntz"))
+
+
+def in_zone(moment: ColumnOrName, zone: ColumnOrName) -> Column:
+    """What the clocks of a time zone show at an instant."""
+    return F.convert_timezone(F.lit("UTC"), column(zone), moment)
+
+
+def at_wall_clock(day: ColumnOrName, hour: Column, minute: Column, zone: ColumnOrName) -> Column:
+    """When the clocks of a time zone show this; null if the time or the zone doesn't exist.
+
+    A time that daylight saving skips comes an hour later, and one that it repeats is the first.
+    """
+    fields = (F.year(day), F.month(day), F.dayofmonth(day), hour.try_cast("int"), minute.try_cast("int"))
+    zoned = F.try_make_timestamp_ltz(*fields, F.lit(0), column(zone))
+    return F.timestamp_add("SECOND", F.unix_seconds(zoned), instant(EPOCH))
+
+
+def is_time_zone(name: ColumnOrName) -> Column:
+    return at_wall_clock(date_of(instant(EPOCH)), F.lit(0), F.lit(0), name).isNotNull()

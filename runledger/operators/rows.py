@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,3 +62,14 @@ def distinct_with_counts(rows: DataFrame, alike: Sequence[str], order: Sequence[
         .agg(*named(_first=first, copies=F.count("*")))
         .select(*alike, "_first.*", "copies")
     )
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit in every task before the shuffle, so no group is gathered whole.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)

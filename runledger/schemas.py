@@ -23,6 +23,9 @@ SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 CANCELLED = "Cancelled"
 
+# The one runtime state in which a trigger fires.
+STARTED = "Started"
+
 # Activity types with a special meaning. Containers only wait for the activities inside them.
 COPY = "Copy"
 CALL = "ExecutePipeline"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql.types import StructType
 
 from runledger import schemas
 from runledger.schemas import Feed
+from runledger.session import fresh_path
 from runledger.sources.listings import Listings
 from runledger.warehouse.tables import RunTable
 
+PAGES_TABLE = "listing_pages"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -20,8 +24,32 @@ class Landing:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def stream(self, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
+        """The files of a table's folder as a stream: those that are there, then those that arrive."""
+        return self._stream(self.path(name), schema, files_per_batch)
+
+    def replay(self, name: str, schema: StructType, batches: int = 3) -> DataFrame:
+        """What has landed so far, as a stream of about so many ``batches``.
+
+        A batch is a set of files, so a table with too few of them is first cut into more.
+        """
+        path, landed = self.path(name), self._read(name, schema)
+        if len(landed.inputFiles()) < batches:
+            path = fresh_path(self.spark, name)
+            landed.write.option("maxRecordsPerFile", math.ceil(landed.count() / batches)).parquet(path)
+        files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
+        return self._stream(path, schema, max(math.ceil(files / batches), 1))
+
+    def _stream(self, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default a file is skipped if it is a week older than the newest one seen.
+        return reader.option("maxFileAge", "36500d").parquet(path)
 
     def feed(self, feed: Feed) -> DataFrame:
         return self._read(feed.name, feed.schema)
@@ -40,7 +68,7 @@ class Landing:
         return self._read(f"stored_{table.name}", table.text_schema)
 
     def pages(self) -> DataFrame:
-        return self._read("listing_pages", schemas.PAGES)
+        return self._read(PAGES_TABLE, schemas.PAGES)
 
     def listings(self) -> Listings:
         return Listings(self._read("listings", schemas.LISTINGS), self.pages())

@@ -140,8 +140,12 @@ class Listings:
         chains = follow_chains(pages).where("complete")
         return self.passes.join(chains, "listing_id").select(*SUBJECT, *LISTING_ORDER, "pages")
 
+    def complete(self) -> DataFrame:
+        """Every complete listing, with its number of ``pages``."""
+        return materialize(self._complete())
+
     def latest_complete(self) -> DataFrame:
-        """The newest complete listing of each factory and API, with its number of ``pages``."""
+        """The newest complete listing of each factory and API."""
         return materialize(last_per_key(self._complete(), SUBJECT, LISTING_ORDER))
 
     def successions(self) -> DataFrame:

@@ -25,7 +25,7 @@ from runledger.operators.rows import concat, conform, counted
 from runledger.session import fresh_path
 from runledger.warehouse.tables import Table
 
-_WRITE = re.compile(r"(?P<number>\d+)-(?P<scope>all|days|batch-[\w.-]+)")
+_WRITE = re.compile(r"(?P<number>\d+)-(?P<scope>all|days|batch-(?P<batch>[\w.-]+))")
 _DAY = "day"
 
 
@@ -53,11 +53,11 @@ class Warehouse:
         """Whether the table has ever been written, be it without rows."""
         return bool(self._current_writes(table))
 
-    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some days of it. A table never written is empty."""
+    def read(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or ``only`` some days or batches. Empty if never written."""
         parts = self._current_parts(table)
-        if days is not None:
-            parts = {day: path for day, path in parts.items() if day in days}
+        if only is not None:
+            parts = {name: path for name, path in parts.items() if name in only}
         if not parts:
             return conform(self.spark.range(1).select(), table.stored_schema).limit(0)
         return self.spark.read.schema(table.stored_schema).parquet(*parts.values())
@@ -125,7 +125,7 @@ class Warehouse:
                 days = [name for name in folder.names(write) if name.startswith(f"{_DAY}=")]
                 parts |= {name.removeprefix(f"{_DAY}="): f"{path}/{name}" for name in days}
             else:
-                parts[_scope(write)] = path
+                parts[_WRITE.fullmatch(write)["batch"] or ""] = path
         return parts
 
     def _write(self, table: Table, rows: DataFrame, scope: str, days: Collection[str] = ()) -> int:
