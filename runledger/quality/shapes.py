@@ -12,6 +12,14 @@ from runledger.functions.basics import bind
 from runledger.functions.trees import walk
 from runledger.operators.rows import named
 
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_KEY_STRING_OR_NUMBER = rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}|[-\d][-+.\deE]*+'
+
+
+def _outline(text: Column) -> Column:
+    """Valid JSON without the contents of its strings and numbers; null if it's invalid."""
+    return F.when(~payloads.is_invalid(text), F.regexp_replace(text, _KEY_STRING_OR_NUMBER, "$1$2#"))
+
 
 def _node(path: Column, value: Column) -> Column:
     return F.struct(*named(path=path, value=value))
@@ -44,7 +52,10 @@ def typed_paths(text: Column) -> Column:
 
 
 def path_profile(records: DataFrame, by: str, payload_columns: Sequence[str]) -> DataFrame:
-    """Per ``by``, payload, path and JSON type: the values found and the ``records`` with any."""
+    """Per ``by``, payload, path and JSON type: the values found and the ``records`` with any.
+
+    Most payloads differ in their values only, so one example of each outline is walked for all.
+    """
 
     def mark_firsts(found: Column) -> Column:
         return F.transform(
@@ -56,7 +67,9 @@ def path_profile(records: DataFrame, by: str, payload_columns: Sequence[str]) ->
     return (
         records.unpivot(by, list(payload_columns), "payload", "text")
         .where(F.isnotnull("text"))
-        .select(by, "payload", F.inline(values))
+        .groupBy(by, "payload", _outline(F.col("text")))
+        .agg(*named(text=F.any_value("text"), alike=F.count("*")))
+        .select(by, "payload", "alike", F.inline(values))
         .groupBy(by, "payload", "path", "json_type")
-        .agg(*named(occurrences=F.count("*"), records=F.count_if("is_first")))
+        .agg(*named(occurrences=F.sum("alike"), records=F.sum(F.when(F.col("is_first"), F.col("alike")))))
     )

@@ -28,6 +28,12 @@ from runledger.warehouse.tables import Table
 _WRITE = re.compile(r"(?P<number>\d+)-(?P<scope>all|days|batch-(?P<batch>[\w.-]+))")
 _DAY = "day"
 
+# Payloads are read and rewritten whole, so taking them apart into Parquet columns only costs time.
+_WRITE_OPTIONS = {
+    "spark.sql.variant.inferShreddingSchema": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 
 def day_of(table: Table) -> Column:
     """The partition of each row, as ``YYYY-MM-DD``."""
@@ -140,8 +146,7 @@ class Warehouse:
             writer = rows.select("*", day_of(table)).write.partitionBy(_DAY)
         else:
             writer = rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").parquet(self.path(f"{table.name}/{write}"))
+        writer.options(**_WRITE_OPTIONS).mode("append").parquet(self.path(f"{table.name}/{write}"))
         return counts.get["rows"]
 
 
