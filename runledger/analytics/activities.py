@@ -179,9 +179,10 @@ def duration_anomalies(activity_feed: DataFrame, min_score: float = 10, min_runs
     medians = materialize(medians.where(F.col("size") >= min_runs).drop("size"))
     judged = lookup(successes, medians, ACTIVITY, "inner")
     excess = duration - F.col("median_ms")
-    spreads = materialize(_median_per_activity(judged, F.abs(excess), "mad_ms"))
+    spreads = _median_per_activity(judged, F.abs(excess), "mad_ms")
+    norms = materialize(lookup(medians, spreads, ACTIVITY))
     return (
-        lookup(successes, lookup(medians, spreads, ACTIVITY), ACTIVITY, "inner")
+        lookup(successes, norms, ACTIVITY, "inner")
         .select(*ACTIVITY_FEED.key, duration, "median_ms", "mad_ms")
         .withColumn("score", F.try_divide(excess, "mad_ms"))
         .where(F.col("score") > min_score)

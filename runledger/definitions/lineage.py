@@ -11,6 +11,7 @@ from runledger.definitions.workflows import activities_of
 from runledger.functions import outcomes, payloads, times
 from runledger.functions.basics import bind, or_zero
 from runledger.operators.graphs import connected_components, longest_paths, shortest_paths
+from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, named
 from runledger.plans.projections import is_trigger_of_kind
 from runledger.schemas import COPY, WORKFLOW
@@ -124,7 +125,7 @@ def trigger_levels(triggers: DataFrame) -> DataFrame:
         triggers.where(is_trigger_of_kind("tumbling")).select("factory_name", *named(source=F.col("name"), needs=needs))
     )
     wanted = tumbling.select(*source, F.explode("needs").alias("target"))
-    dependencies = wanted.join(tumbling.select(source).toDF(*target), target, "left_semi")
+    dependencies = lookup(wanted, tumbling.select(source).toDF(*target), target, "left_semi")
 
     reached = shortest_paths(dependencies, ["factory_name"])
     is_self = F.col("source") == F.col("target")

@@ -32,10 +32,14 @@ _ISO_TIME = (
 )
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The moment in UTC, without a zone. One that has no zone is taken to be UTC already."""
+    return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
+
+
 def instant(moment: datetime) -> Column:
-    """A literal instant. A ``datetime`` without a zone is taken to be UTC."""
-    in_utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
-    return F.lit(in_utc.isoformat(" ")).cast("timestamp_ntz")
+    """A literal instant."""
+    return F.lit(in_utc(moment).isoformat(" ")).cast("timestamp_ntz")
 
 
 def parse(text: ColumnOrName) -> Column:

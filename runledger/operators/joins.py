@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to the few ``facts`` of their key. Null matches null, as in a grouping.
 
-    Adaptive execution splits a hot key over tasks only if both sides come straight from a
-    shuffle. With plain equality, facts that were aggregated by the same key skip theirs, and the
-    hot key's rows all land in one task. Null-safe keys hash differently from grouping keys, so
-    here the facts get a shuffle of their own, and are broadcast if they turn out to be small.
+    Adaptive execution splits a hot key over tasks only if the join has shuffles of its own. With
+    plain equality it shares them with any aggregation by that key before or after it, and the hot
+    key's rows all land in one task. Null-safe keys hash differently from grouping keys, so here it
+    can split, or broadcast the facts if they turn out to be small. Two lookups by the same key do
+    share their shuffles, so write the result of the first before the second.
     """
     aside = {name: f"_fact_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in aside.items()]

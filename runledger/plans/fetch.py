@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.basics import or_zero, whole_units
+from runledger.operators.joins import lookup
 from runledger.operators.ordered import number_rows
 from runledger.operators.rows import counted, named
 from runledger.plans.progress import queue_order
@@ -49,8 +50,8 @@ def scan_pages(warehouse: Warehouse, listings: DataFrame, source: PageSource) ->
                 "listing_id", *named(outcome=outcome, pages_read=or_zero("pages"))
             )
         )
-        reached = offered.join(outcomes, "listing_id").where(F.col("page_no") <= F.col("pages_read"))
-        warehouse.replace(SCANNED_PAGES, reached)
+        is_reached = F.col("page_no") <= F.col("pages_read")
+        warehouse.replace(SCANNED_PAGES, lookup(offered, outcomes, ["listing_id"]).where(is_reached))
 
     sizes = warehouse.read(SCANNED_PAGES).groupBy("listing_id").agg(F.sum("elements").alias("elements"))
     return outcomes.join(sizes, "listing_id", "left").fillna(0, ["elements"])

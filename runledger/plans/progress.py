@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import times
+from runledger.operators.ordered import number_rows
 from runledger.schemas import IN_PROGRESS
 from runledger.sources.service import CALLS_PER_MINUTE, TimeWindow
 
@@ -16,6 +17,9 @@ LOOKBACK = timedelta(days=1)
 OPEN_STATUSES = (IN_PROGRESS,)
 NEVER_LOADED, STILL_OPEN = "never_loaded", "in_progress"
 
+# The longest head of the queue that is picked and numbered in one task.
+_SHORT_HEAD = 100_000
+
 
 def high_water_mark(target: DataFrame, now: datetime) -> DataFrame:
     """One row: when the table was last loaded, or ``now`` if it's empty."""
@@ -61,5 +65,8 @@ def queue_order() -> list[Column]:
 
 def oldest_first(runs: DataFrame, limit: int = CALLS_PER_MINUTE) -> DataFrame:
     """The head of the queue: the ``limit`` oldest runs, with their ``queue_position``."""
+    if limit > _SHORT_HEAD:
+        queue = number_rows(runs, queue_order(), "queue_position")
+        return queue.where(F.col("queue_position") <= limit)
     head = runs.orderBy(*queue_order()).limit(limit)
     return head.withColumn("queue_position", F.row_number().over(Window.orderBy(*queue_order())))

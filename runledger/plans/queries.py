@@ -182,6 +182,14 @@ def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.resolve(Landing(spark, data_dir).requests())
 
 
+def load_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Run the loads that the posted requests ask for, within their limits, and tell what each did."""
+    landing = Landing(spark, data_dir)
+    warehouse = _warehouse_with(landing, *tables.RUN_TABLES)
+    requests.serve(warehouse, landing, landing.requests(), loader_at(now))
+    return LOAD_REPORT.as_text(warehouse.read(LOAD_REPORT))
+
+
 def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask in SQL how the statuses of stored runs pair with those of their activities."""
     landing = Landing(spark, data_dir)

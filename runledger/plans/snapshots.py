@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.joins import lookup
 from runledger.operators.merge import Stamp, stamped
 from runledger.operators.rows import concat, conform, counted
 from runledger.plans.projections import PROJECTIONS
@@ -49,20 +50,21 @@ def load_snapshots(
     (api_name,) = {table.api_name for table in tables}
     listings = listings.of(api_name)
     chosen = listings.latest_complete()
+    factory = ["factory_name"]
+    broken = listings.passes.select(factory).distinct().join(chosen, factory, "left_anti")
 
-    def replace(table: SnapshotTable, rows: DataFrame, rejected: int) -> LoadReport:
-        kept = warehouse.read(table).join(chosen, "factory_name", "left_anti")
-        if not keep_unlisted:
-            kept = kept.join(listings.passes, "factory_name", "left_semi")
-        new = conform(stamped(rows.where(is_resource()), stamp), table.stored_schema)
-        rows, counts = counted(concat([new.withColumn("is_new", F.lit(True)), kept]), new=F.col("is_new"))
-        total, inserted = warehouse.replace(table, rows), counts.get["new"]
-        return LoadReport(table.name, inserted=inserted, kept=total - inserted, rejected=rejected)
+    def kept_rows(table: SnapshotTable) -> DataFrame:
+        if keep_unlisted:
+            return lookup(warehouse.read(table), chosen, factory, "left_anti")
+        return lookup(warehouse.read(table), broken, factory, "left_semi")
 
     with cached(listings.elements(chosen)) as elements:
-        projected = {table: PROJECTIONS[table](elements.where(is_resource())) for table in tables}
-        rejected = _quarantine(warehouse, [(tables[0], elements), *projected.items()], stamp)
-        loads = [partial(replace, table, rows, rejected[table.name]) for table, rows in projected.items()]
+        projected = [(table, PROJECTIONS[table](elements.where(is_resource()))) for table in tables]
+        rejected = _quarantine(warehouse, [(tables[0], elements), *projected], stamp)
+        loads = [
+            partial(_replace, warehouse, table, stamped(rows, stamp), kept_rows(table), rejected[table.name])
+            for table, rows in projected
+        ]
         return side_by_side(warehouse.spark, loads)
 
 
@@ -78,3 +80,12 @@ def _quarantine(
     rejects, counts = counted(rejects, **by_table)
     warehouse.append(rejects_of(checked[0][0]), rejects, f"{stamp.now:%Y%m%dT%H%M%S.%f}")
     return counts.get
+
+
+def _replace(
+    warehouse: Warehouse, table: SnapshotTable, projected: DataFrame, kept: DataFrame, rejected: int
+) -> LoadReport:
+    new = conform(projected.where(is_resource()), table.stored_schema)
+    rows, counts = counted(concat([new, kept.withColumn("kept", F.lit(True))]), kept=F.col("kept"))
+    inserted = warehouse.replace(table, rows) - counts.get["kept"]
+    return LoadReport(table.name, inserted=inserted, kept=counts.get["kept"], rejected=rejected)

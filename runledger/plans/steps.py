@@ -29,7 +29,7 @@ _ELEMENT = ("listing_id", *POSITION)
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.flatten_pages(Landing(spark, data_dir).pages().dropDuplicates(list(listings.PAGE)))
+    return listings.flatten_pages(listings.once_each(Landing(spark, data_dir).pages()))
 
 
 def _checked_activities(landing: Landing) -> DataFrame:
@@ -51,7 +51,7 @@ def _window(landing: Landing, now: datetime) -> TimeWindow:
 
 def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each page's link, its number of elements and, from an error body, the error's code."""
-    pages = Landing(spark, data_dir).pages().dropDuplicates(list(listings.PAGE))
+    pages = listings.once_each(Landing(spark, data_dir).pages())
     return pages.withColumn("page", payloads.parse("body")).select(
         *listings.PAGE,
         *named(

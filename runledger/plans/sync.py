@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions import payloads
+from runledger.functions import payloads, times
 from runledger.operators.merge import INSERT, UPDATE, Stamp, stamped, upsert
 from runledger.operators.rows import counted, named
 from runledger.plans import progress
@@ -87,7 +87,8 @@ def merge(
         .agg(*named(stored=F.count("*"), matched=F.count("matched")))
         .collect()
     )
-    touched = {day.day for day in days if day.matched} | {stamp.now.date().isoformat()}
+    today = times.in_utc(stamp.now).date().isoformat()
+    touched = {day.day for day in days if day.matched} | {today}
     version = "source_version" if only_newer else None
     merged, counts = counted(
         upsert(warehouse.read(table, touched), batch, key, stamp, if_greater=version),

@@ -13,7 +13,7 @@ from runledger.plans.cleaning import is_rejected, with_faults
 from runledger.plans.snapshots import REJECTED_ELEMENT
 from runledger.plans.sync import quarantine
 from runledger.session import side_by_side
-from runledger.sources.listings import PAGE, flatten_pages, is_resource
+from runledger.sources.listings import flatten_pages, is_resource, once_each
 from runledger.warehouse.reports import record_metrics
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import RunTable, Table
@@ -57,7 +57,7 @@ def split_run_records(warehouse: Warehouse, feeds: Mapping[RunTable, DataFrame])
 def check_listing_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Write every unsound page and malformed element, with its text, to ``listing_rejects``."""
     elements, counts = counted(
-        flatten_pages(pages.dropDuplicates(list(PAGE))),
+        flatten_pages(once_each(pages)),
         resources=is_resource(),
         unsound_pages=F.col("element_no") == 0,
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import payloads
 from runledger.functions.basics import bind
+from runledger.operators.joins import lookup
 from runledger.operators.ordered import after, in_order
 from runledger.operators.rows import last_per_key, named
 from runledger.schemas import LISTING_ORDER, POSITION
@@ -69,10 +70,15 @@ def follow_chains(page_states: DataFrame) -> DataFrame:
     )
 
 
+def once_each(pages: DataFrame) -> DataFrame:
+    """The pages without the copies of those that landed twice."""
+    return pages.dropDuplicates(list(PAGE))
+
+
 def first_pages(pages: DataFrame, listings: DataFrame, count: str) -> DataFrame:
     """Pages 1 to ``count`` of each of the listings, once each, with the listing's columns."""
-    wanted = pages.join(listings, "listing_id").where(F.col("page_no").between(1, F.col(count)))
-    return wanted.dropDuplicates(list(PAGE))
+    listed = lookup(pages, listings, ["listing_id"], "inner")
+    return once_each(listed.where(F.col("page_no").between(1, F.col(count))))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ class Listings:
         return replace(self, passes=self.passes.where(F.col("api_name").isin(*api_names)))
 
     def _complete(self) -> DataFrame:
-        pages = self.pages.join(self.passes.select("listing_id"), "listing_id")
+        pages = lookup(self.pages, self.passes, ["listing_id"], "left_semi")
         if "state" not in pages.columns:
             pages = with_page_state(pages)
         chains = follow_chains(pages).where("complete")

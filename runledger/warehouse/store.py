@@ -61,12 +61,14 @@ class Warehouse:
 
     def read(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or ``only`` some days or batches. Empty if never written."""
-        parts = self._current_parts(table)
-        if only is not None:
-            parts = {name: path for name, path in parts.items() if name in only}
-        if not parts:
+        paths = [
+            self.path(f"{table.name}/{part}")
+            for name, part in self._current_parts(table).items()
+            if only is None or name in only
+        ]
+        if not paths:
             return conform(self.spark.range(1).select(), table.stored_schema).limit(0)
-        return self.spark.read.schema(table.stored_schema).parquet(*parts.values())
+        return self.spark.read.schema(table.stored_schema).parquet(*paths)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, even if there are none."""
@@ -101,10 +103,10 @@ class Warehouse:
 
     def unused_paths(self, table: Table) -> list[str]:
         """Superseded and abandoned writes, for a retention job to remove between loads."""
-        used = [f"{path}/" for path in self._current_parts(table).values()]
-        needed = {write for write in self._current_writes(table) if "-batch-" not in write}
-        paths = [self.path(f"{table.name}/{w}") for w in self._writes(table) if w not in needed]
-        return [path for path in paths if not any(part.startswith(f"{path}/") for part in used)]
+        used = {part.partition("/")[0] for part in self._current_parts(table).values()}
+        used.update(write for write in self._current_writes(table) if _scope(write) == "all")
+        unused = [write for write in self._writes(table) if write not in used]
+        return [self.path(f"{table.name}/{write}") for write in unused]
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.path(table.name))
@@ -123,15 +125,14 @@ class Warehouse:
         return current
 
     def _current_parts(self, table: Table) -> dict[str, str]:
-        """The newest path of each day, or of each batch."""
+        """The newest folder of each day, or of each batch."""
         folder, parts = self._folder(table), {}
         for write in self._current_writes(table):
-            path = self.path(f"{table.name}/{write}")
             if table.by_day_of:
                 days = [name for name in folder.names(write) if name.startswith(f"{_DAY}=")]
-                parts |= {name.removeprefix(f"{_DAY}="): f"{path}/{name}" for name in days}
+                parts |= {name.removeprefix(f"{_DAY}="): f"{write}/{name}" for name in days}
             else:
-                parts[_WRITE.fullmatch(write)["batch"] or ""] = path
+                parts[_WRITE.fullmatch(write)["batch"] or ""] = write
         return parts
 
     def _write(self, table: Table, rows: DataFrame, scope: str, days: Collection[str] = ()) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from runledger import schemas
 from runledger.sources.listings import Listings
+from runledger.warehouse.store import Warehouse
 
 
 def march(day, hour=0, minute=0, second=0, microsecond=0):
@@ -87,3 +88,16 @@ def final_plan(rows):
     """The physical plan as it was run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class StoppingWarehouse(Warehouse):
+    """Fails instead of writing whenever ``stops_at(table)`` says so."""
+
+    def __init__(self, spark, root, stops_at):
+        super().__init__(spark, root)
+        self._stops_at = stops_at
+
+    def _write(self, table, *arguments):
+        if self._stops_at(table):
+            raise OSError("stopped on purpose")
+        return super()._write(table, *arguments)
