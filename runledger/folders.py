@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,9 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._to_path(self._path, name))
 
-    def remove_at_exit(self) -> None:
-        """Only for scratch folders that this application has made."""
-        self._files.deleteOnExit(self._path)
+    def make_scratch(self) -> str:
+        """Make a subfolder under a new name, which is returned. It's removed when Spark exits."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self.make(name)
+        self._files.deleteOnExit(self._to_path(self._path, name))
+        return name

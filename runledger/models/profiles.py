@@ -38,7 +38,8 @@ def workflow_profiles(workflow_feed: DataFrame) -> DataFrame:
 
 
 def _with_clusters(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless there are two different points.
+    if len(profiles.select(*_PROFILE.names).distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=_PROFILE.names, outputCol="profile").transform(profiles)
     scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True)

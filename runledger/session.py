@@ -47,9 +47,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     when the application ends.
     """
     spark = rows.sparkSession
-    path = fresh_path(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
+    shared = shared_folder(spark)
+    path = f"{shared}/{Folder(spark, shared).make_scratch()}"
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
-from functools import cache
+from functools import cache, cached_property
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow.parquet as pq
@@ -20,6 +20,11 @@ NOW = datetime(2024, 3, 31)
 OPEN_PERIOD = (datetime(1900, 1, 1), datetime(2999, 1, 1))
 AUDIT = ("etl_insert_ts", "etl_update_ts", "etl_insert_id", "etl_update_id")
 MEMBERS = ("id", "name", "type", "properties", "etag")
+RUN_APIS = {
+    "workflow_runs": "GetPipelineRuns",
+    "activity_runs": "GetActivityRuns",
+    "trigger_runs": "GetTriggerRuns",
+}
 INVALID = object()
 JSON_TYPES = {
     dict: "object",
@@ -134,16 +139,36 @@ def merged(table, stored, records, now=NOW):
     return list(rows.values())
 
 
-def in_window(stored, records, now=NOW):
-    start = max((row["etl_update_ts"] for row in stored), default=now) - timedelta(days=1)
+def in_window(stored, records, now=NOW, days=1):
+    start = max((row["etl_update_ts"] for row in stored), default=now) - timedelta(days=days)
     return [record for record in records if start <= record["last_updated"] <= now]
 
 
-def queued_activities(runs, stored, records, now=NOW):
+def of_queued_runs(runs, stored, records, limit=None):
     loaded = {row["pipeline_run_id"] for row in stored}
     still_open = {row["pipeline_run_id"] for row in stored if row["status"] == "InProgress"}
     queue = {run["run_id"] for run in runs} - (loaded - still_open) - {None}
-    return [record for record in in_window(stored, records, now) if record["pipeline_run_id"] in queue]
+    if limit is not None:
+        waiting = sorted((run["etl_update_ts"], run["run_id"]) for run in runs if run["run_id"] in queue)
+        queue = {run_id for _, run_id in waiting[:limit]}
+    return [record for record in records if record["pipeline_run_id"] in queue]
+
+
+def accepted(requests, api_name):
+    """The factory, limit and lookback of each acceptable request for this API."""
+    for body in (loads(request["body"]) for request in requests):
+        limit, days = get(body, "api_limit"), get(body, "watermark_offset")
+        limit = (999 if api_name.endswith("Runs") else 500) if limit is None else limit
+        days = 1 if days is None else days
+        is_placed = get(body, "resource_group", str) and get(body, "factory_name", str)
+        is_bounded = type(limit) is int and type(days) in (int, float) and min(limit, days) >= 0
+        if get(body, "api_name") == api_name and is_placed and is_bounded:
+            yield body["factory_name"], limit, days
+
+
+def report(table, actions, rejected):
+    counts = {"inserted": actions["insert"], "updated": actions["update"], "kept": actions["keep"]}
+    return counts | {"table_name": table.name, "rejected": rejected, "rows_after": actions.total()}
 
 
 def shown(table, rows):
@@ -236,7 +261,11 @@ class Landed:
 
     def __init__(self, folder):
         self.table = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist())
-        self.pages = {(page["listing_id"], page["page_no"]): loads(page["body"]) for page in self.table("listing_pages")}
+
+    @cached_property
+    def pages(self):
+        landed = self.table("listing_pages")
+        return {(page["listing_id"], page["page_no"]): loads(page["body"]) for page in landed}
 
     def feed(self, table):
         return self.table(table.feed.name)
@@ -245,12 +274,11 @@ class Landed:
         return self.table(f"stored_{table.name}")
 
     def complete(self, api_name):
-        """By factory, its complete listings in order, each with its ``elements``."""
+        """By factory, its complete listings in order, each with ``elements`` and ``pages``."""
         found = defaultdict(list)
         for listing in sorted(self.table("listings"), key=lambda row: (row["listed_at"], row["listing_id"])):
-            elements = self._chain(listing["listing_id"])
-            if listing["api_name"] == api_name and elements is not None:
-                found[listing["factory_name"]].append(listing | {"elements": elements})
+            if listing["api_name"] == api_name and (chain := self._chain(listing["listing_id"])):
+                found[listing["factory_name"]].append(listing | chain)
         return found
 
     def _chain(self, listing_id):
@@ -258,11 +286,16 @@ class Landed:
         while get(page := self.pages.get((listing_id, page_no)), "value", list) is not None:
             elements, page_no = elements + page["value"], page_no + 1
             if page.get("nextLink") is None:
-                return elements
+                return {"elements": elements, "pages": page_no - 1}
         return None
 
-    def latest_elements(self, api_name):
-        return [element for listings in self.complete(api_name).values() for element in listings[-1]["elements"]]
+    def latest_elements(self, api_name, page_limits=None):
+        elements = []
+        for factory, listings in self.complete(api_name).items():
+            if page_limits is not None:
+                listings = [one for one in listings if one["pages"] <= page_limits[factory]]
+            elements += listings[-1]["elements"] if listings else []
+        return elements
 
     def definitions(self, api_name):
         """By factory and name, the current properties."""
@@ -284,9 +317,9 @@ class Expected:
         self._stored = self._landed.stored(ACTIVITY_RUNS)
         self._valid = [record for record in self._activities if is_valid(ACTIVITY_RUNS, record)]
 
-    def _snapshot(self, table):
+    def _snapshot(self, table, page_limits=None):
         """A snapshot table's rows and its number of rejects."""
-        elements = self._landed.latest_elements(table.api_name)
+        elements = self._landed.latest_elements(table.api_name, page_limits)
         as_row = trigger_row if table.api_name == schemas.TRIGGERS_API else resource_row
         rows = [as_row(element) | stamp() for element in elements if is_resource(element)]
         if table.name.endswith("_triggers"):
@@ -315,10 +348,12 @@ class Expected:
     def load_tumbling_triggers(self):
         return self._snapshot(tables.TUMBLING_TRIGGERS)[0]
 
-    def _batch(self, table, runs=None):
-        if table is ACTIVITY_RUNS:
-            return queued_activities(runs or self._landed.stored(WORKFLOW_RUNS), self._stored, self._activities)
-        return in_window(self._landed.stored(table), self._landed.feed(table))
+    def _batch(self, table, runs=None, limit=None, days=1):
+        records = in_window(self._landed.stored(table), self._landed.feed(table), days=days)
+        if table is not ACTIVITY_RUNS:
+            return records
+        runs = runs or self._landed.stored(WORKFLOW_RUNS)
+        return of_queued_runs(runs, self._stored, records, limit)
 
     def _merged(self, table, records):
         return merged(table, self._landed.stored(table), records)
@@ -332,18 +367,33 @@ class Expected:
     def sync_activity_runs(self):
         return shown(ACTIVITY_RUNS, self._merged(ACTIVITY_RUNS, self._batch(ACTIVITY_RUNS)))
 
+    def _snapshot_report(self, table, page_limits=None):
+        rows, rejected = self._snapshot(table, page_limits)
+        return report(table, Counter(insert=len(rows)), rejected)
+
+    def _merge_report(self, table, batch):
+        actions = Counter(row["action"] for row in self._merged(table, batch))
+        return report(table, actions, sum(not is_valid(table, record) for record in batch))
+
     def refresh_warehouse(self):
-        reports = []
-        for table in tables.SNAPSHOT_TABLES:
-            rows, rejected = self._snapshot(table)
-            reports.append((table.name, len(rows), 0, 0, rejected, len(rows)))
+        yield from map(self._snapshot_report, tables.SNAPSHOT_TABLES)
         for table in tables.RUN_TABLES:
-            batch = self._batch(table, runs=self.sync_workflow_runs())
-            actions = Counter(row["action"] for row in self._merged(table, batch))
-            rejected = sum(not is_valid(table, record) for record in batch)
-            reports.append((table.name, actions["insert"], actions["update"], actions["keep"], rejected, actions.total()))
-        names = ("table_name", "inserted", "updated", "kept", "rejected", "rows_after")
-        return [dict(zip(names, report)) for report in reports]
+            yield self._merge_report(table, self._batch(table, runs=self.sync_workflow_runs()))
+
+    def load_report(self):
+        requests, runs = self._landed.table("load_requests"), None
+        for table in tables.SNAPSHOT_TABLES:
+            page_limits = Counter()
+            for factory, limit, _ in accepted(requests, table.api_name):
+                page_limits[factory] = max(page_limits[factory], limit, 1)
+            if page_limits:
+                yield self._snapshot_report(table, page_limits)
+        for table in (WORKFLOW_RUNS, ACTIVITY_RUNS, TRIGGER_RUNS):
+            if asked := list(accepted(requests, RUN_APIS[table.name])):
+                _, limit, days = map(max, zip(*asked))
+                batch = self._batch(table, runs, limit, days)
+                runs = self._merged(table, batch) if table is WORKFLOW_RUNS else None
+                yield self._merge_report(table, batch)
 
     def backfill_activity_runs(self):
         return shown(ACTIVITY_RUNS, merged(ACTIVITY_RUNS, [], self._activities))
@@ -353,7 +403,8 @@ class Expected:
         for now in (datetime(2024, 3, day) for day in (10, 17, 24, 31)):
             runs = [run for run in self._landed.feed(WORKFLOW_RUNS) if run["fetched_at"] <= now]
             records = [record for record in self._activities if record["fetched_at"] <= now]
-            rows = merged(ACTIVITY_RUNS, rows, queued_activities(runs, rows, records, now), now)
+            batch = of_queued_runs(runs, rows, in_window(rows, records, now))
+            rows = merged(ACTIVITY_RUNS, rows, batch, now)
         return pick(rows, *ACTIVITY_RUNS.key, "status", "duration_in_ms", *AUDIT[:2])
 
     def export_activity_runs(self):
