@@ -11,6 +11,7 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,9 +29,15 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._to_path(self._path, name))
 
-    def make_scratch(self) -> str:
-        """Make a subfolder under a new name, which is returned. It's removed when Spark exits."""
-        name = f"scratch-{uuid.uuid4().hex}"
-        self.make(name)
-        self._files.deleteOnExit(self._to_path(self._path, name))
-        return name
+
+class ScratchFolder(Folder):
+    """A new folder with a random name inside ``parent``. It goes when Spark exits, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -11,7 +11,7 @@ from runledger.operators.ordered import number_rows
 from runledger.operators.rows import counted, named
 from runledger.plans.progress import queue_order
 from runledger.schemas import ACTIVITY_FEED, INT, LONG, PAGES, TEXT, columns
-from runledger.session import cached, materialize
+from runledger.session import materialize, materialized
 from runledger.sources.listings import first_pages, follow_chains, with_page_state
 from runledger.sources.service import CALLS_PER_MINUTE, ActivitySource, PageSource, TimeWindow
 from runledger.warehouse.reports import record_metrics
@@ -44,7 +44,8 @@ def scan_pages(warehouse: Warehouse, listings: DataFrame, source: PageSource) ->
         .when(F.col("pages") == F.col("page_limit"), "truncated")
         .otherwise("broken")
     )
-    with cached(with_page_state(first_pages(source(listings), limits, "page_limit"))) as offered:
+    within_cap = first_pages(source(listings), limits, "page_limit")
+    with materialized(warehouse.spark, with_page_state(within_cap)) as offered:
         outcomes = materialize(
             limits.join(follow_chains(offered), "listing_id", "left").select(
                 "listing_id", *named(outcome=outcome, pages_read=or_zero("pages"))

@@ -13,7 +13,7 @@ from runledger.operators.merge import Stamp, stamped
 from runledger.operators.rows import concat, conform, counted
 from runledger.plans.projections import PROJECTIONS
 from runledger.schemas import INT, LONG, TEXT, columns
-from runledger.session import cached, side_by_side
+from runledger.session import materialized, side_by_side
 from runledger.sources.listings import Listings, is_resource
 from runledger.warehouse.reports import LoadReport
 from runledger.warehouse.store import Warehouse
@@ -58,7 +58,7 @@ def load_snapshots(
             return lookup(warehouse.read(table), chosen, factory, "left_anti")
         return lookup(warehouse.read(table), broken, factory, "left_semi")
 
-    with cached(listings.elements(chosen)) as elements:
+    with materialized(warehouse.spark, listings.elements(chosen)) as elements:
         projected = [(table, PROJECTIONS[table](elements.where(is_resource()))) for table in tables]
         rejected = _quarantine(warehouse, [(tables[0], elements), *projected], stamp)
         loads = [

@@ -19,7 +19,7 @@ from runledger.operators.merge import INSERT, UPDATE, Stamp, stamped, upsert
 from runledger.operators.rows import counted, named
 from runledger.plans import progress
 from runledger.plans.cleaning import is_rejected, newest_valid, with_faults
-from runledger.session import cached
+from runledger.session import materialized
 from runledger.sources.json_lines import UNPARSED_LINE, read_lines
 from runledger.sources.service import ActivitySource
 from runledger.warehouse.reports import LoadReport
@@ -62,7 +62,7 @@ def quarantine(
 
 def stage(warehouse: Warehouse, table: RunTable, records: DataFrame, batch: str) -> StagedBatch:
     """Quarantine the faulty records and replace the staging table by the rest, if there are any."""
-    with cached(with_faults(records, table.feed)) as checked:
+    with materialized(warehouse.spark, with_faults(records, table.feed)) as checked:
         valid, rejected = quarantine(warehouse, table, checked, batch)
         rows = warehouse.replace(table.staging, newest_valid(checked, table)) if valid else 0
     return StagedBatch(table, rows, rejected)

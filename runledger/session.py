@@ -12,12 +12,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.folders import Folder
+from runledger.folders import ScratchFolder
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Payloads are read and rewritten whole, so taking them apart into Parquet columns only costs time.
+PARQUET_OPTIONS = {"spark.sql.variant.inferShreddingSchema": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -47,20 +50,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     when the application ends.
     """
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    path = f"{shared}/{Folder(spark, shared).make_scratch()}"
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(spark, rows, ScratchFolder(spark, shared_folder(spark)))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes read them. Lost blocks are recomputed."""
-    rows.persist()
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a batch that several writes read and nothing needs afterwards.
+
+    The scan belongs to ``spark``. That matters for a batch of a stateful stream, whose own session
+    has adaptive execution turned off.
+    """
+    scratch = ScratchFolder(spark, shared_folder(spark))
     try:
-        yield rows
+        yield _write_and_scan(spark, rows, scratch)
     finally:
-        rows.unpersist()
+        scratch.remove()
+
+
+def _write_and_scan(spark: SparkSession, rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(scratch.path)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -34,7 +34,13 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume, with a batch ``every`` so often, or else only until all that has arrived is done."""
+        """Resume, with a batch ``every`` so often, or else until all that has arrived is done.
+
+        The first start fixes the number of state partitions for good. It is the session's
+        ``spark.sql.shuffle.partitions`` if that is set, and otherwise one per core.
+        """
+        spark = self.changes.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")
@@ -42,7 +48,7 @@ class StreamJob:
             .foreachBatch(self.apply)
             .trigger(**trigger)
         )
-        with _unless_set(self.changes.sparkSession, _STATE_ON_DISK):
+        with _unless_set(spark, _STATE_ON_DISK | partitions):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -11,7 +11,7 @@ from runledger.functions import outcomes, payloads, times
 from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, named
 from runledger.schemas import ACTIVITY_FEED, DOUBLE, LONG, SERVICE, TEXT, UTC_TIME, columns
-from runledger.session import cached
+from runledger.session import materialized
 from runledger.sources.feeds import keyed
 from runledger.streaming.jobs import StreamJob
 from runledger.warehouse.store import Warehouse
@@ -54,8 +54,8 @@ def hourly_failures(warehouse: Warehouse, activity_feed: DataFrame) -> StreamJob
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            warehouse.replace_keys(HOURLY_FAILURES, batch, batch)
+        with materialized(warehouse.spark, batch) as touched:
+            warehouse.replace_keys(HOURLY_FAILURES, touched, touched)
 
     return StreamJob(warehouse, HOURLY_FAILURES.name, hours, apply)
 
@@ -72,7 +72,7 @@ def unstarted_firings(
     isn't before it, or the first start in the next slot is soon enough. So the state is two
     instants per firing id and slot, and firings are never paired with runs.
     """
-    firing = list(UNSTARTED_FIRINGS.key)
+    firing, id_and_slot = list(UNSTARTED_FIRINGS.key), ["trigger_run_id", "slot"]
     slot_of_firing = times.period_number("fired_at", patience).alias("slot")
     firings = trigger_feed.withColumn("fired_at", times.parse("trigger_run_timestamp")).select(firing).dropna()
 
@@ -91,17 +91,19 @@ def unstarted_firings(
     # A firing touches its slot too, so that an answer which came before it is sent along.
     slots = (
         concat([starts, firings.select("trigger_run_id", slot_of_firing)])
-        .groupBy("trigger_run_id", "slot")
+        .groupBy(id_and_slot)
         .agg(*named(last_own=F.max("own"), first_following=F.min("following")))
     )
 
+    fired_at, deadline = F.col("fired_at"), F.col("fired_at") + F.lit(patience)
+    is_answered = (F.col("last_own") >= fired_at) | (F.col("first_following") <= deadline)
+
     def apply(batch: DataFrame, _: int) -> None:
-        fired_at = F.col("fired_at")
-        is_answered = (F.col("last_own") >= fired_at) | (F.col("first_following") <= fired_at + F.lit(patience))
-        with cached(batch):
-            alerts = concat([warehouse.read(UNSTARTED_FIRINGS), batch.where(F.isnull("slot")).select(firing)])
-            answers = batch.where(F.isnotnull("slot")).drop("factory_name", "fired_at")
-            checked = alerts.distinct().select("*", slot_of_firing).join(answers, ["trigger_run_id", "slot"], "left")
+        with materialized(warehouse.spark, batch) as arrived:
+            fired = arrived.where(F.isnull("slot")).select(firing)
+            answers = arrived.where(F.isnotnull("slot")).select(*slots.columns)
+            alerts = concat([warehouse.read(UNSTARTED_FIRINGS), fired]).distinct()
+            checked = alerts.select("*", slot_of_firing).join(answers, id_and_slot, "left")
             warehouse.replace(UNSTARTED_FIRINGS, checked.where(~is_answered.eqNullSafe(True)))
 
     return StreamJob(warehouse, UNSTARTED_FIRINGS.name, concat([slots, firings]), apply)
@@ -161,7 +163,8 @@ def failure_bursts(
         )
         affected = lookup(warehouse.read(FAILURE_BURSTS), reach, SERVICE).where(F.col("burst_end") >= F.col("since"))
         starts = concat([reach, affected.select(*SERVICE, F.col("burst_start").alias("since"))])
-        with cached(starts.groupBy(*SERVICE).agg(F.min("since").alias("since"))) as scope:
+        earliest_starts = starts.groupBy(*SERVICE).agg(F.min("since").alias("since"))
+        with materialized(warehouse.spark, earliest_starts) as scope:
             # As a literal, the earliest instant lets the scan skip the files of older failures.
             earliest = times.instant(scope.agg(F.min("since")).first()[0])
             recent = warehouse.read(SERVICE_FAILURES).where(F.col("last_updated") >= earliest).distinct()

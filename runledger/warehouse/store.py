@@ -22,17 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from runledger.folders import Folder
 from runledger.functions import times
 from runledger.operators.rows import concat, conform, counted
-from runledger.session import fresh_path
+from runledger.session import PARQUET_OPTIONS, fresh_path
 from runledger.warehouse.tables import Table
 
 _WRITE = re.compile(r"(?P<number>\d+)-(?P<scope>all|days|batch-(?P<batch>[\w.-]+))")
 _DAY = "day"
-
-# Payloads are read and rewritten whole, so taking them apart into Parquet columns only costs time.
-_WRITE_OPTIONS = {
-    "spark.sql.variant.inferShreddingSchema": False,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-}
+_WRITE_OPTIONS = PARQUET_OPTIONS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def day_of(table: Table) -> Column:

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from runledger.schemas import INT, UTC_TIME, columns
-from runledger.session import materialize, shared_folder, side_by_side
+from runledger.session import materialize, materialized, shared_folder, side_by_side
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import Table
 from tests.support import frame, march, tuples
@@ -94,6 +95,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_materialized_batch_is_removed_after_use(spark, rows):
+    with materialized(spark, rows(1)) as batch:
+        folder = Path(urlparse(batch.inputFiles()[0]).path).parent
+        assert folder.exists() and batch.count() == 1
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
