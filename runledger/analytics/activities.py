@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import messages, outcomes, payloads, times
-from runledger.functions.basics import bind, or_zero, whole_units
+from runledger.functions.basics import bind, named, or_zero, struct_of, whole_units
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import values_at_ranks
-from runledger.operators.rows import named, top_per_group
+from runledger.operators.rows import top_per_group
 from runledger.schemas import ACTIVITY, ACTIVITY_FEED, CALL, CONTAINERS, COPY, SERVICE, WORKFLOW
 from runledger.session import materialize
 from runledger.sources.feeds import newest_activities
@@ -26,7 +26,11 @@ def slowest_activities(activity_feed: DataFrame, per_factory: int = 10) -> DataF
         .groupBy(*ACTIVITY)
         .agg(*named(executions=F.count("*"), total_ms=F.sum("duration_in_ms")))
     )
-    order = [F.desc("total_ms"), F.asc_nulls_last("pipeline_name"), F.asc_nulls_last("activity_name")]
+    order = [
+        F.desc("total_ms"),
+        F.asc_nulls_last("pipeline_name"),
+        F.asc_nulls_last("activity_name"),
+    ]
     slowest = top_per_group(totals, ["factory_name"], order, per_factory, "time_rank")
     factories = totals.groupBy("factory_name").agg(F.sum("total_ms").alias("factory_ms"))
     return lookup(slowest, factories, ["factory_name"]).select(
@@ -45,7 +49,7 @@ def failures(activity_feed: DataFrame) -> DataFrame:
 
     def describe(error: Column) -> Column:
         signature = messages.signature(payloads.text_at(error, "message"))
-        return F.struct(*named(error_code=payloads.text_at(error, "errorCode"), signature=signature))
+        return struct_of(error_code=payloads.text_at(error, "errorCode"), signature=signature)
 
     fault = F.when(outcomes.failed(), bind(payloads.parse("error"), describe))
     return (
@@ -76,8 +80,14 @@ def measured_copies(activity_feed: DataFrame) -> DataFrame:
     """Successful copies that took time and tell their ``bytes_read``, with their row counts."""
 
     def measure(output: Column) -> Column:
-        members = {"bytes_read": "dataRead", "rows_copied": "rowsCopied", "rows_skipped": "rowsSkipped"}
-        return F.struct(*(payloads.integer_at(output, path).alias(name) for name, path in members.items()))
+        members = {
+            "bytes_read": "dataRead",
+            "rows_copied": "rowsCopied",
+            "rows_skipped": "rowsSkipped",
+        }
+        return F.struct(
+            *(payloads.integer_at(output, path).alias(name) for name, path in members.items())
+        )
 
     counts = (F.col("activity_type") == COPY) & outcomes.succeeded() & (F.col("duration_in_ms") > 0)
     volume = F.when(counts, bind(payloads.parse("output"), measure))
@@ -109,8 +119,11 @@ def billed_usage(activity_feed: DataFrame) -> DataFrame:
     """Billed minutes by meter, with subtotals per workflow and factory and the grand total."""
 
     def entry(item: Column) -> Column:
-        meter_type, minutes = payloads.text_at(item, "meterType"), payloads.integer_at(item, "minutes")
-        return F.struct(*named(meter_type=meter_type, minutes=minutes))
+        meter_type, minutes = (
+            payloads.text_at(item, "meterType"),
+            payloads.integer_at(item, "minutes"),
+        )
+        return struct_of(meter_type=meter_type, minutes=minutes)
 
     billing = F.transform(payloads.array_at(payloads.parse("output"), "billing"), entry)
     meter = (*WORKFLOW, "meter_type")
@@ -128,13 +141,16 @@ def billed_usage(activity_feed: DataFrame) -> DataFrame:
         .groupBy(*meter)
         .agg(*named(**measures))
         .rollup(*meter)
-        .agg(levels[F.bit_count(F.grouping_id())].alias("level"), *(F.sum(m).alias(m) for m in measures))
+        .agg(
+            levels[F.bit_count(F.grouping_id())].alias("level"),
+            *(F.sum(m).alias(m) for m in measures),
+        )
         .select("level", *meter, *measures)
     )
 
 
 def retries(activity_feed: DataFrame) -> DataFrame:
-    """Each activity that was ever retried: how often, with what success and at what cost in time."""
+    """Each activity that was ever retried: how often, with what success and at what cost."""
     attempt = payloads.integer_at(payloads.parse("additional_properties"), "retryAttempt")
     is_retry = F.col("attempt") > 0
     return (
@@ -164,7 +180,9 @@ def _median_per_activity(rows: DataFrame, value: Column, name: str) -> DataFrame
     return middle.select(*ACTIVITY, "size", (F.col("lower") / 2 + F.col("upper") / 2).alias(name))
 
 
-def duration_anomalies(activity_feed: DataFrame, min_score: float = 10, min_runs: int = 10) -> DataFrame:
+def duration_anomalies(
+    activity_feed: DataFrame, min_score: float = 10, min_runs: int = 10
+) -> DataFrame:
     """Successes that took more than ``min_score`` median absolute deviations longer than usual.
 
     Medians are exact and, unlike mean and variance, aren't dragged along by the outliers sought.

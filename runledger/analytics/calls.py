@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, payloads
+from runledger.functions.basics import named
 from runledger.operators.graphs import chain_ends
 from runledger.operators.joins import lookup
-from runledger.operators.rows import named
 from runledger.schemas import CALL, CONTAINERS
 from runledger.session import materialize
 from runledger.sources.feeds import newest_activities, newest_runs
@@ -20,7 +20,7 @@ def _follow(runs: DataFrame) -> DataFrame:
     Adds ``last_run_id`` and ``hops``, both null if that never ends, and clears a ``next_run_id``
     that names none.
     """
-    links = runs.select(*named(source=F.col("run_id"), target=F.col("next_run_id")))
+    links = runs.select(*named(source="run_id", target="next_run_id"))
     links = materialize(links.join(runs, F.col("target") == F.col("run_id"), "left_semi"))
     followed = links.toDF("run_id", "next_run_id").join(
         chain_ends(links).toDF("run_id", "last_run_id", "hops"), "run_id", "left"
@@ -40,9 +40,15 @@ def call_tree(workflow_feed: DataFrame) -> DataFrame:
     Root, depth and size are null for a run whose callers go in a circle.
     """
     caller = payloads.text_at(payloads.parse("invoked_by"), "pipelineRunId")
-    runs = materialize(newest_runs(workflow_feed, next_run_id=caller).select("run_id", "next_run_id"))
+    runs = materialize(
+        newest_runs(workflow_feed, next_run_id=caller).select("run_id", "next_run_id")
+    )
     traced = materialize(_follow(runs).toDF("run_id", "parent_run_id", "root_run_id", "depth"))
-    trees = traced.dropna(subset="root_run_id").groupBy("root_run_id").agg(F.count("*").alias("tree_runs"))
+    trees = (
+        traced.dropna(subset="root_run_id")
+        .groupBy("root_run_id")
+        .agg(F.count("*").alias("tree_runs"))
+    )
     return lookup(traced, trees, ["root_run_id"])
 
 
@@ -56,8 +62,8 @@ def root_causes(workflow_feed: DataFrame, activity_feed: DataFrame) -> DataFrame
     suspect = F.struct(
         "last_updated",
         *named(
-            cause_activity_run_id=F.col("activity_run_id"),
-            cause_activity_name=F.col("activity_name"),
+            cause_activity_run_id="activity_run_id",
+            cause_activity_name="activity_name",
             error_code=payloads.text_at(payloads.parse("error"), "errorCode"),
             next_run_id=F.when(F.col("activity_type") == CALL, called),
         ),

@@ -61,7 +61,7 @@ def copy_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billed_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge billed minutes back to factories, workflows and meters, with those lost to failures."""
+    """Charge billed minutes back to factories, workflows and meters, failed ones apart."""
     return activities.billed_usage(Landing(spark, data_dir).activity_feed())
 
 

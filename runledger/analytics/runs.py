@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, payloads, times
-from runledger.functions.basics import or_zero, whole_units
+from runledger.functions.basics import named, or_zero, whole_units
 from runledger.operators.ordered import values_at_ranks
-from runledger.operators.rows import named
 from runledger.schemas import CANCELLED, IN_PROGRESS, WORKFLOW
 from runledger.sources.feeds import newest_activities, newest_runs
 
@@ -63,7 +62,9 @@ def daily_health(workflow_feed: DataFrame) -> DataFrame:
     return days.withColumns(
         {
             "success_rate": F.try_divide("succeeded", finished),
-            "success_rate_7d": F.try_divide(F.sum("succeeded").over(week), F.sum(finished).over(week)),
+            "success_rate_7d": F.try_divide(
+                F.sum("succeeded").over(week), F.sum(finished).over(week)
+            ),
         }
     )
 
@@ -122,14 +123,16 @@ def parameter_text(value: Column) -> Column:
 
 
 def parameter_outcomes(workflow_feed: DataFrame) -> DataFrame:
-    """Per factory, parameter and value: how often finished runs fail and how long successes take."""
+    """Per factory, parameter and value: how often runs fail and how long successes take."""
     parameters = payloads.parse("parameters", "map<string, variant>")
     failures = F.count_if(outcomes.failed())
     return (
         newest_runs(workflow_feed, "factory_name", "status", "duration_in_ms", "parameters")
         .where(outcomes.finished())
         .select("*", F.explode(parameters).alias("parameter", "value"))
-        .groupBy("factory_name", "parameter", parameter_text(F.col("value")).alias("parameter_value"))
+        .groupBy(
+            "factory_name", "parameter", parameter_text(F.col("value")).alias("parameter_value")
+        )
         .agg(
             *named(
                 runs=F.count("*"),
@@ -142,9 +145,12 @@ def parameter_outcomes(workflow_feed: DataFrame) -> DataFrame:
 
 
 def stuck_runs(
-    workflow_feed: DataFrame, activity_feed: DataFrame, now: datetime, patience: timedelta = times.DAY
+    workflow_feed: DataFrame,
+    activity_feed: DataFrame,
+    now: datetime,
+    patience: timedelta = times.DAY,
 ) -> DataFrame:
-    """Open runs of which neither the run nor any activity was updated for more than ``patience``."""
+    """Open runs of which neither the run nor any activity was updated within ``patience``."""
     activities = _per_run(
         newest_activities(activity_feed, "status"),
         last_activity=F.max("last_updated"),

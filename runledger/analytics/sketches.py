@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, times
-from runledger.operators.rows import named
+from runledger.functions.basics import named
 from runledger.sources.feeds import newest_activities
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -17,13 +17,18 @@ QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 def duration_quantiles(activity_feed: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Duration quantiles of successes per activity type, for each date and for ``all`` dates."""
     period = F.explode(F.array(times.date_of("last_updated").cast("string"), F.lit("all")))
-    estimates = F.percentile_approx("duration_in_ms", list(QUANTILES.values()), math.ceil(1 / rank_error))
+    estimates = F.percentile_approx(
+        "duration_in_ms", list(QUANTILES.values()), math.ceil(1 / rank_error)
+    )
     return (
         newest_activities(activity_feed, "activity_type", "status", "duration_in_ms")
         .where(outcomes.succeeded() & (F.col("duration_in_ms") >= 0))
         .select("activity_type", "duration_in_ms", period.alias("period"))
         .groupBy("activity_type", "period")
-        .agg(F.count("*").alias("activities"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
+        .agg(
+            F.count("*").alias("activities"),
+            *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)),
+        )
     )
 
 
@@ -37,7 +42,10 @@ def active_runs(activity_feed: DataFrame, precision: int = 14) -> DataFrame:
     def sketch(*scope: str, name: str) -> Column:
         return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(*scope, name)), precision)
 
-    sketches = {"runs": sketch(name="pipeline_run_id"), "workflows": sketch("factory_name", name="pipeline_name")}
+    sketches = {
+        "runs": sketch(name="pipeline_run_id"),
+        "workflows": sketch("factory_name", name="pipeline_name"),
+    }
     days = activity_feed.groupBy(times.date_of("last_updated").alias("day")).agg(
         *named(feed_rows=F.count("*"), **sketches)
     )
@@ -60,12 +68,19 @@ def heavy_runs(activity_feed: DataFrame, share: float = 0.01) -> DataFrame:
     """
     line = 0.75 * share
     candidates = F.call_function(
-        "approx_top_k", F.col("pipeline_run_id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(28 / share))
+        "approx_top_k",
+        F.col("pipeline_run_id"),
+        F.lit(math.ceil(2 / share)),
+        F.lit(math.ceil(28 / share)),
     )
     return (
         activity_feed.where(F.isnotnull("pipeline_run_id"))
         .groupBy(times.date_of("last_updated").alias("activity_date"))
         .agg(*named(day_rows=F.count("*"), candidates=candidates))
-        .select("activity_date", F.inline("candidates").alias("pipeline_run_id", "estimated_rows"), "day_rows")
+        .select(
+            "activity_date",
+            F.inline("candidates").alias("pipeline_run_id", "estimated_rows"),
+            "day_rows",
+        )
         .where(F.col("estimated_rows") >= F.col("day_rows") * line)
     )

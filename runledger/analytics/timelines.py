@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, times
-from runledger.functions.basics import or_zero
+from runledger.functions.basics import named, or_zero, struct_of
 from runledger.operators.ordered import after, before, in_order
-from runledger.operators.rows import named
 from runledger.schemas import (
     ACTIVITY_FEED,
     CONTAINERS,
@@ -58,7 +57,9 @@ def status_history(activity_feed: DataFrame) -> DataFrame:
 
 
 def _started_runs(workflow_feed: DataFrame, *names: str) -> DataFrame:
-    runs = newest_runs(workflow_feed, *WORKFLOW, "status", *names, started_at=times.parse("run_start"))
+    runs = newest_runs(
+        workflow_feed, *WORKFLOW, "status", *names, started_at=times.parse("run_start")
+    )
     return runs.dropna(subset=["pipeline_name", "started_at"])
 
 
@@ -84,7 +85,7 @@ def outages(workflow_feed: DataFrame) -> DataFrame:
         *WORKFLOW,
         *named(
             failed_from=failed_from,
-            failures=F.col("failures"),
+            failures="failures",
             recovered_at=recovered_at,
             outage_seconds=times.elapsed(failed_from, recovered_at, times.SECOND),
         ),
@@ -93,7 +94,9 @@ def outages(workflow_feed: DataFrame) -> DataFrame:
 
 def _start_and_end(start: str, end: str) -> Column:
     """Two rows for an interval: ``step`` is +1 ``at`` its start and -1 at its end."""
-    events = (F.struct(*named(at=F.col(at), step=F.lit(step))) for at, step in ((start, 1), (end, -1)))
+    events = (
+        struct_of(at=at, step=F.lit(step)) for at, step in ((start, 1), (end, -1))
+    )
     return F.inline(F.array(*events))
 
 
@@ -104,7 +107,9 @@ def overlapping_runs(workflow_feed: DataFrame) -> DataFrame:
     the runs that are open, and the oldest of them is the first-started run whose end lies ahead.
     """
     is_endless = F.isnull("run_end") & outcomes.has_status(IN_PROGRESS)
-    ended_at = F.when(is_endless, times.instant(times.END_OF_TIME)).otherwise(times.parse("run_end"))
+    ended_at = (
+        F.when(is_endless, times.instant(times.END_OF_TIME)).otherwise(times.parse("run_end"))
+    )
     runs = _started_runs(workflow_feed, "run_end").withColumn("ended_at", ended_at)
     events = runs.where(F.isnotnull("ended_at")).select(
         *WORKFLOW,
@@ -119,7 +124,11 @@ def overlapping_runs(workflow_feed: DataFrame) -> DataFrame:
         oldest=after(F.min, F.when(F.col("lasts") & ~is_start, F.struct("started_at", "run_id"))),
     )
     return swept.rows.where(is_start & (F.col("still_running") > 0)).select(
-        "run_id", *WORKFLOW, "started_at", "still_running", F.col("oldest.run_id").alias("oldest_run_id")
+        "run_id",
+        *WORKFLOW,
+        "started_at",
+        "still_running",
+        F.col("oldest.run_id").alias("oldest_run_id"),
     )
 
 
@@ -143,7 +152,11 @@ def peak_concurrency(activity_feed: DataFrame) -> DataFrame:
     levels = in_order(changes, SERVICE, ["at"]).with_totals(earlier=before(F.sum, "change")).rows
     running = or_zero("earlier") + F.col("change")
     return levels.groupBy(*SERVICE).agg(
-        *named(activities=F.sum("starts"), peak=F.max(running), peak_at=F.min_by("at", F.struct(-running, "at")))
+        *named(
+            activities=F.sum("starts"),
+            peak=F.max(running),
+            peak_at=F.min_by("at", F.struct(-running, "at")),
+        )
     )
 
 
@@ -158,7 +171,9 @@ def idle_time(activity_feed: DataFrame) -> DataFrame:
         .groupBy("pipeline_run_id", "start")
         .agg(*named(end=F.max("end"), activities=F.count("*")))
     )
-    starts = in_order(starts, ["pipeline_run_id"], ["start"]).with_totals(busy_until=before(F.max, "end"))
+    starts = in_order(
+        starts, ["pipeline_run_id"], ["start"]
+    ).with_totals(busy_until=before(F.max, "end"))
     gap = F.greatest(times.elapsed("busy_until", "start"), F.lit(0))
     span = times.elapsed(F.min("start"), F.max("end"))
     return starts.rows.groupBy("pipeline_run_id").agg(

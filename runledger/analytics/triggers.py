@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, payloads, times
-from runledger.functions.basics import bind, or_zero
+from runledger.functions.basics import bind, named, or_zero, struct_of
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import before, in_order
-from runledger.operators.rows import named
 from runledger.schemas import STARTED, TRIGGER
 from runledger.sources.feeds import newest_firings, newest_runs
 
@@ -38,19 +37,29 @@ def run_latency(trigger_feed: DataFrame, workflow_feed: DataFrame) -> DataFrame:
         "run_id",
         *named(
             run_found=F.isnotnull("run"),
-            run_status=F.col("run.status"),
+            run_status="run.status",
             start_delay_ms=times.elapsed("fired_at", "run.start", times.MILLISECOND),
             finish_delay_ms=times.elapsed("fired_at", "run.end", times.MILLISECOND),
         ),
     )
 
 
-def reliability(triggers: DataFrame, trigger_feed: DataFrame, expected_since: datetime) -> DataFrame:
+def reliability(
+    triggers: DataFrame, trigger_feed: DataFrame, expected_since: datetime
+) -> DataFrame:
     """Each defined trigger with its firings. It's ``silent`` if started but not fired of late."""
     firings = (
-        newest_firings(trigger_feed, *TRIGGER, "status", fired_at=times.parse("trigger_run_timestamp"))
+        newest_firings(
+            trigger_feed, *TRIGGER, "status", fired_at=times.parse("trigger_run_timestamp")
+        )
         .groupBy(*TRIGGER)
-        .agg(*named(firings=F.count("*"), failed=F.count_if(outcomes.failed()), last_fired=F.max("fired_at")))
+        .agg(
+            *named(
+                firings=F.count("*"),
+                failed=F.count_if(outcomes.failed()),
+                last_fired=F.max("fired_at"),
+            )
+        )
     )
     defined = triggers.select(
         "factory_name",
@@ -70,7 +79,7 @@ def window_gaps(trigger_feed: DataFrame) -> DataFrame:
 
     def bounds(properties: Column) -> Column:
         start, end = (payloads.text_at(properties, name) for name in ("windowStart", "windowEnd"))
-        return F.struct(*named(start=bind(start, times.parse), end=bind(end, times.parse)))
+        return struct_of(start=bind(start, times.parse), end=bind(end, times.parse))
 
     window = F.when(F.col("trigger_type") == "tumbling", bind(payloads.parse("properties"), bounds))
     starts = (

@@ -33,7 +33,11 @@ _FEED_STREAMS = {
     loads.RUN_QUEUE.name: (loads.maintain_queue, schemas.WORKFLOW_FEED, schemas.ACTIVITY_FEED),
     monitors.HOURLY_FAILURES.name: (monitors.hourly_failures, schemas.ACTIVITY_FEED),
     monitors.FAILURE_BURSTS.name: (monitors.failure_bursts, schemas.ACTIVITY_FEED),
-    monitors.UNSTARTED_FIRINGS.name: (monitors.unstarted_firings, schemas.TRIGGER_FEED, schemas.WORKFLOW_FEED),
+    monitors.UNSTARTED_FIRINGS.name: (
+        monitors.unstarted_firings,
+        schemas.TRIGGER_FEED,
+        schemas.WORKFLOW_FEED,
+    ),
 }
 STREAMED_TABLES = (*_RUN_TABLES, loads.CURRENT_RESOURCES.name, *_FEED_STREAMS)
 
@@ -167,7 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--lookback-days", type=float, default=1, help="overlap with the last load")
     load.add_argument("--max-runs", type=int, help="take the activities of the oldest runs only")
 
-    for files in (command("backfill", _backfill, *_LOAD_OPTIONS), command("export", _export, "--warehouse")):
+    for files in (
+        command("backfill", _backfill, *_LOAD_OPTIONS),
+        command("export", _export, "--warehouse"),
+    ):
         files.add_argument("table", choices=_RUN_TABLES)
         files.add_argument("folder")
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.definitions.workflows import called_workflow, nested_activities
 from runledger.functions import payloads
-from runledger.functions.basics import flat_map, or_empty
-from runledger.operators.rows import named
+from runledger.functions.basics import flat_map, named, or_empty, struct_of
 from runledger.schemas import SERVICE
 
 DATASET, LINKED_SERVICE, WORKFLOW = "dataset", "linked_service", "workflow"
@@ -24,7 +23,7 @@ def _linked_service(owner: Column) -> Column:
 
 def _mentions(kind: str, names: Column, is_definition: bool = False) -> Column:
     def mention(name: Column) -> Column:
-        return F.struct(*named(kind=F.lit(kind), name=name, is_definition=F.lit(is_definition)))
+        return struct_of(kind=F.lit(kind), name=name, is_definition=F.lit(is_definition))
 
     return F.transform(names, mention)
 
@@ -53,16 +52,28 @@ def unused_and_missing(definitions: DataFrame) -> DataFrame:
     )
     started = payloads.names_at(properties, "pipelines_and_params", "pipeline")
     uses = (
-        F.when(api_name == schemas.DATASETS_API, _mentions(LINKED_SERVICE, F.array(_linked_service(properties))))
+        F.when(
+            api_name == schemas.DATASETS_API,
+            _mentions(LINKED_SERVICE, F.array(_linked_service(properties))),
+        )
         .when(api_name == schemas.TRIGGERS_API, _mentions(WORKFLOW, started))
-        .when(api_name == schemas.WORKFLOWS_API, flat_map(nested_activities(properties), _mentioned_by_activity))
+        .when(
+            api_name == schemas.WORKFLOWS_API,
+            flat_map(nested_activities(properties), _mentioned_by_activity),
+        )
     )
     finding = F.when(~F.col("is_listed"), "missing").when(F.col("referrers") == 0, "unused")
     return (
-        definitions.select("factory_name", F.inline(F.array_union(or_empty(defines), or_empty(uses))))
+        definitions.select(
+            "factory_name", F.inline(F.array_union(or_empty(defines), or_empty(uses)))
+        )
         .where(F.isnotnull("name"))
         .groupBy("factory_name", "kind", "name")
-        .agg(*named(is_listed=F.bool_or("is_definition"), referrers=F.count_if(~F.col("is_definition"))))
+        .agg(
+            *named(
+                is_listed=F.bool_or("is_definition"), referrers=F.count_if(~F.col("is_definition"))
+            )
+        )
         .select("factory_name", "kind", "name", finding.alias("finding"), "referrers")
         .where(F.isnotnull("finding"))
     )
@@ -74,7 +85,7 @@ def credentials(services: DataFrame, datasets: DataFrame, activity_feed: DataFra
     signs_in = services.select(
         "factory_name",
         *named(
-            linked_service_name=F.col("name"),
+            linked_service_name="name",
             service_type=payloads.text_at("properties", "type"),
             credential_type=credential_type,
             inline_secret=credential_type.isin(*INLINE_CREDENTIALS),

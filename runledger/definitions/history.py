@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, payloads, times
+from runledger.functions.basics import named, struct_of
 from runledger.operators.ordered import before, in_order
-from runledger.operators.rows import concat, named
+from runledger.operators.rows import concat
 from runledger.schemas import (
     DATASETS_API,
     LISTING_ORDER,
@@ -40,7 +41,9 @@ CHANGE_LOG = Table(
 
 def _last_of_each_side(state: Column) -> list[Column]:
     """The greatest ``state`` of the rows from the ``old`` listing and of those from the ``new``."""
-    return named(old=F.max(F.when(~F.col("is_new"), state)), new=F.max(F.when(F.col("is_new"), state)))
+    return named(
+        old=F.max(F.when(~F.col("is_new"), state)), new=F.max(F.when(F.col("is_new"), state))
+    )
 
 
 def _old_and_new(listings: Listings, identity: str, **compared: Column) -> DataFrame:
@@ -91,7 +94,7 @@ def schema_drift(listings: Listings) -> DataFrame:
 
     def described(column: Column, at: Column) -> Column:
         name, kind = payloads.text_at(column, "name"), payloads.text_at(column, "type")
-        return F.struct(*named(column_name=name, position=at, type=kind))
+        return struct_of(column_name=name, position=at, type=kind)
 
     schema = F.transform(payloads.array_at("properties", "schema"), described)
     sides = F.create_map(F.lit(False), "old.schema", F.lit(True), "new.schema")
@@ -119,11 +122,15 @@ def runs_by_version(listings: Listings, workflow_feed: DataFrame) -> DataFrame:
     share one timeline, so a run finds its listing without being paired with all of them.
     """
     complete = listings.of(WORKFLOWS_API).complete()
-    runs = newest_runs(workflow_feed, *WORKFLOW, "status", "duration_in_ms", at=times.parse("run_start"))
+    runs = newest_runs(
+        workflow_feed, *WORKFLOW, "status", "duration_in_ms", at=times.parse("run_start")
+    )
     timeline = concat(
         [
             runs.where(outcomes.finished() & F.isnotnull("at")).drop("run_id", "last_updated"),
-            complete.select("factory_name", *named(at=F.col("listed_at"), listing=F.struct(*LISTING_ORDER))),
+            complete.select(
+                "factory_name", *named(at="listed_at", listing=F.struct(*LISTING_ORDER))
+            ),
         ]
     )
     # A listing has no record_id, so it sorts before the runs that start at the same instant.
@@ -145,7 +152,11 @@ def runs_by_version(listings: Listings, workflow_feed: DataFrame) -> DataFrame:
     )
     etags = last_listed(listings.resources(complete), ["listing_id"], "etag")
     return (
-        per_listing.join(etags.withColumnRenamed("name", "pipeline_name"), ["listing_id", "pipeline_name"], "left")
+        per_listing.join(
+            etags.withColumnRenamed("name", "pipeline_name"),
+            ["listing_id", "pipeline_name"],
+            "left",
+        )
         .groupBy(*WORKFLOW, "etag")
         .agg(
             *named(

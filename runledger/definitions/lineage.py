@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from runledger.definitions.workflows import activities_of
 from runledger.functions import outcomes, payloads, times
-from runledger.functions.basics import bind, or_zero
+from runledger.functions.basics import bind, named, or_zero, struct_of
 from runledger.operators.graphs import connected_components, longest_paths, shortest_paths
 from runledger.operators.joins import lookup
-from runledger.operators.rows import concat, named
+from runledger.operators.rows import concat
 from runledger.plans.projections import is_trigger_of_kind
 from runledger.schemas import COPY, WORKFLOW
 from runledger.session import materialize
@@ -22,8 +22,10 @@ _EDGE = ["factory_name", "source", "target"]
 
 
 def declared_edges(workflows: DataFrame) -> DataFrame:
-    """A ``source`` and a ``target`` dataset for each input and output of a workflow's activities."""
-    inputs, outputs = (payloads.names_at("activity", side, "referenceName") for side in ("inputs", "outputs"))
+    """A ``source`` and a ``target`` dataset for each input and output of an activity."""
+    inputs, outputs = (
+        payloads.names_at("activity", side, "referenceName") for side in ("inputs", "outputs")
+    )
     return (
         activities_of(workflows)
         .withColumn("outputs", outputs)
@@ -34,11 +36,11 @@ def declared_edges(workflows: DataFrame) -> DataFrame:
 
 
 def _observed_flows(activity_feed: DataFrame, counts: Column) -> DataFrame:
-    """The ``source`` and ``target`` dataset of each activity that ``counts``; either may be null."""
+    """The ``source`` and ``target`` dataset, or null, of each activity that ``counts``."""
 
     def ends(given: Column) -> Column:
         source, target = (payloads.text_at(given, f"{end}.dataset") for end in ("source", "sink"))
-        return F.struct(*named(source=source, target=target))
+        return struct_of(source=source, target=target)
 
     flow = F.when(counts, bind(payloads.parse("input"), ends))
     return newest_activities(activity_feed, "factory_name", flow=flow).select(
@@ -47,8 +49,12 @@ def _observed_flows(activity_feed: DataFrame, counts: Column) -> DataFrame:
 
 
 def lineage_edges(workflows: DataFrame, activity_feed: DataFrame) -> DataFrame:
-    """Each dataset-to-dataset edge, with the workflows that declare it and the copies that show it."""
-    declared = declared_edges(workflows).groupBy(*_EDGE).agg(F.count_distinct("pipeline_name").alias("workflows"))
+    """Each edge between datasets: how many workflows declare it and how many copies show it."""
+    declared = (
+        declared_edges(workflows)
+        .groupBy(*_EDGE)
+        .agg(F.count_distinct("pipeline_name").alias("workflows"))
+    )
     shown = (
         _observed_flows(activity_feed, outcomes.succeeded() & (F.col("activity_type") == COPY))
         .dropna(subset=["source", "target"])
@@ -103,11 +109,18 @@ def location_components(datasets: DataFrame, workflows: DataFrame) -> DataFrame:
     Factories share locations, so a ``component`` can span them. It's named by its least location.
     """
     location = payloads.text_at("properties", "typeProperties.location")
-    located = materialize(datasets.select("factory_name", "name", location.alias("location")).dropna())
+    located = materialize(
+        datasets.select("factory_name", "name", location.alias("location")).dropna()
+    )
     links = declared_edges(workflows)
     for end in ("source", "target"):
-        links = links.join(located.toDF("factory_name", end, f"{end}_location"), ["factory_name", end])
-    edges = [links.select("source_location", "target_location"), located.select("location", "location")]
+        links = links.join(
+            located.toDF("factory_name", end, f"{end}_location"), ["factory_name", end]
+        )
+    edges = [
+        links.select("source_location", "target_location"),
+        located.select("location", "location"),
+    ]
     components = connected_components(concat(part.toDF("source", "target") for part in edges))
     return components.withColumnRenamed("node", "location")
 
@@ -122,7 +135,9 @@ def trigger_levels(triggers: DataFrame) -> DataFrame:
     source, target = ["factory_name", "source"], ["factory_name", "target"]
     needs = F.array_remove(payloads.names_at("properties", "depends_on", "trigger"), F.col("name"))
     tumbling = materialize(
-        triggers.where(is_trigger_of_kind("tumbling")).select("factory_name", *named(source=F.col("name"), needs=needs))
+        triggers.where(is_trigger_of_kind("tumbling")).select(
+            "factory_name", *named(source="name", needs=needs)
+        )
     )
     wanted = tumbling.select(*source, F.explode("needs").alias("target"))
     dependencies = lookup(wanted, tumbling.select(source).toDF(*target), target, "left_semi")
@@ -142,14 +157,16 @@ def trigger_levels(triggers: DataFrame) -> DataFrame:
         )
     )
     acyclic = dependencies.join(reach.where("is_blocked"), source, "left_anti")
-    depths = longest_paths(acyclic, ["factory_name"]).groupBy(*source).agg(F.max("hops").alias("depth"))
+    depths = (
+        longest_paths(acyclic, ["factory_name"]).groupBy(*source).agg(F.max("hops").alias("depth"))
+    )
     return (
         tumbling.join(reach, source, "left")
         .join(depths, source, "left")
         .select(
             "factory_name",
             *named(
-                trigger_name=F.col("source"),
+                trigger_name="source",
                 level=F.when(~F.col("is_blocked").eqNullSafe(True), or_zero("depth")),
                 upstream=or_zero("upstream"),
                 missing_needs=F.size("needs") - or_zero("met_needs"),

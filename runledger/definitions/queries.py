@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.defaults import AS_OF
 from runledger.definitions import audits, history, lineage, schedules, workflows
-from runledger.schemas import DATASETS_API, LINKED_SERVICES_API, LISTING_APIS, TRIGGERS_API, WORKFLOWS_API
+from runledger.schemas import (
+    DATASETS_API,
+    LINKED_SERVICES_API,
+    LISTING_APIS,
+    TRIGGERS_API,
+    WORKFLOWS_API,
+)
 from runledger.session import side_by_side
 from runledger.sources.landing import Landing
 from runledger.warehouse.store import Warehouse
@@ -72,7 +78,9 @@ def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group data locations into the sets that must be migrated or recovered together."""
-    return lineage.location_components(*_defined(Landing(spark, data_dir), DATASETS_API, WORKFLOWS_API))
+    return lineage.location_components(
+        *_defined(Landing(spark, data_dir), DATASETS_API, WORKFLOWS_API)
+    )
 
 
 def trigger_dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,9 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_credential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the linked services that keep a secret in their definition, and show what uses them."""
     landing = Landing(spark, data_dir)
-    return audits.credentials(*_defined(landing, LINKED_SERVICES_API, DATASETS_API), landing.activity_feed())
+    return audits.credentials(
+        *_defined(landing, LINKED_SERVICES_API, DATASETS_API), landing.activity_feed()
+    )
 
 
 def missed_schedule_firings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,24 @@
-"""Audit recorded firings against the recurrences of schedule triggers.
-
-Days, weeks and months are counted on the calendar of the trigger's time zone, from its start.
-What a schedule leaves open, be it the hour, the minute or the day, is taken from the start too.
-Hours and minutes are fixed steps, which daylight saving doesn't move.
-"""
+"""Audit recorded firings against the recurrences of schedule triggers."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.definitions.recurrences import due_times, rule_of
 from runledger.functions import payloads, times
-from runledger.functions.basics import bind, flat_map
-from runledger.operators.rows import named
+from runledger.functions.basics import bind, named
 from runledger.plans.projections import is_trigger_of_kind
 from runledger.schemas import STARTED, TRIGGER, TRIGGERS_API
 from runledger.session import materialize
 from runledger.sources.listings import Listings, last_listed
 from runledger.sources.service import TimeWindow
 
-# As the service names them, in the order of Spark's ``weekday``.
-WEEK_DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
 
 def recorded_period(trigger_feed: DataFrame, grace: timedelta = times.HOUR) -> TimeWindow:
-    """The time for which the feed can be trusted: while it was landing, less ``grace`` at the end."""
+    """When the feed can be trusted: while it was landing, less ``grace`` at the end."""
     first, last = trigger_feed.agg(F.min("fetched_at"), F.max("fetched_at")).first()
     return TimeWindow(first or times.EPOCH, (last or times.EPOCH) - grace)
 
@@ -38,167 +30,66 @@ def missed_firings(listings: Listings, trigger_feed: DataFrame, period: TimeWind
     next listing shows the trigger stopped, changed or gone, nobody knows when that happened, so
     only misses before its last firing in between count. The same goes for an unreadable end time.
     """
-    fired = materialize(_recorded_firings(trigger_feed))
-    first_fired = fired.groupBy(*TRIGGER).agg(F.min("due_at").alias("first_fired"))
+    recorded = materialize(_recorded_firings(trigger_feed))
+    first_fired = recorded.groupBy(*TRIGGER).agg(F.min("due_at").alias("first_fired"))
+    spans = _definition_spans(listings, period).join(first_fired, list(TRIGGER), "left")
     # A trigger without a start counts its intervals from a firing that is known.
-    spans = (
-        _definition_spans(listings, period)
-        .join(first_fired, list(TRIGGER), "left")
-        .withColumn("anchor", _minute_of(F.coalesce("rule.start", "first_fired", "holds_from")))
-    )
-    due = _due_times(materialize(spans)).join(fired.withColumn("fired", F.lit(True)), [*TRIGGER, "due_at"], "left")
-    # At most one row per minute between two listings.
-    last_fired = F.max(F.when(F.col("fired"), F.col("due_at"))).over(Window.partitionBy("listing_id", *TRIGGER))
+    anchor = times.minute_of(F.coalesce("rule.start", "first_fired", "holds_from"))
+
+    # A span has at most one row per minute between two listings.
+    span = Window.partitionBy("listing_id", *TRIGGER)
+    last_fired = F.max(F.when(F.col("fired"), F.col("due_at"))).over(span)
     return (
-        due.withColumn("is_certain", F.col("is_settled") | (F.col("due_at") < last_fired))
+        due_times(materialize(spans.withColumn("anchor", anchor)))
+        .join(recorded.withColumn("fired", F.lit(True)), [*TRIGGER, "due_at"], "left")
+        .withColumn("is_certain", F.col("is_settled") | (F.col("due_at") < last_fired))
         .where(F.isnull("fired") & F.col("is_certain"))
         .select(*TRIGGER, "due_at", "frequency", "time_zone", "listing_id")
     )
 
 
-def _minute_of(moment: Column) -> Column:
-    return F.timestamp_add("MINUTE", F.minute(moment), times.hour_of(moment))
-
-
 def _recorded_firings(trigger_feed: DataFrame) -> DataFrame:
     """Any record proves a firing. If its scheduled time is lost, it fired within that minute."""
     scheduled = bind(payloads.text_at(payloads.parse("properties"), "scheduleTime"), times.parse)
-    due_at = bind(F.coalesce(scheduled, times.parse("trigger_run_timestamp")), _minute_of)
+    due_at = bind(F.coalesce(scheduled, times.parse("trigger_run_timestamp")), times.minute_of)
     is_scheduled = F.isnull("trigger_type") | (F.col("trigger_type") == "schedule")
     return trigger_feed.where(is_scheduled).select(*TRIGGER, due_at.alias("due_at")).distinct()
 
 
-def _rule(properties: Column) -> Column:
-    """All that decides when a trigger fires. An empty list is no restriction, like a missing one."""
-
-    def text(path: str) -> Column:
-        return payloads.text_at(properties, path)
-
-    def unless_empty(values: Column) -> Column:
-        return bind(values, lambda found: F.when(F.size(found) > 0, found))
-
-    def occurrence(item: Column) -> Column:
-        return F.struct(*named(day=payloads.text_at(item, "day"), nth=payloads.integer_at(item, "occurrence")))
-
-    lists = {name: payloads.integers_at(properties, f"schedule.{name}") for name in ("hours", "minutes", "month_days")}
-    lists["week_days"] = payloads.texts_at(properties, "schedule.week_days")
-    lists["occurrences"] = F.transform(payloads.array_at(properties, "schedule.monthly_occurrences"), occurrence)
-    return F.struct(
-        *named(
-            frequency=text("frequency"),
-            every=F.greatest(payloads.integer_at(properties, "interval").try_cast("int"), F.lit(1)),
-            time_zone=F.coalesce(text("time_zone"), F.lit("UTC")),
-            start=times.parse(text("start_time")),
-            end=times.parse(text("end_time")),
-            is_end_known=~times.is_unreadable(text("end_time")),
-            **{name: unless_empty(values) for name, values in lists.items()},
-        )
-    )
-
-
-def _definition_spans(listings: Listings, period: TimeWindow) -> DataFrame:
-    """Each started schedule trigger of each complete listing, and when its ``rule`` holds."""
-    complete = listings.of(TRIGGERS_API).successions()
+def _listed_rules(resources: DataFrame) -> DataFrame:
+    """The ``rule`` of each listing's started schedule triggers, if their start can be read."""
     is_running = (
         is_trigger_of_kind("schedule")
         & (payloads.text_at("properties", "runtime_state") == STARTED)
         & ~times.is_unreadable(payloads.text_at("properties", "start_time"))
     )
-    rule = F.when(is_running, _rule(F.col("properties"))).alias("rule")
-    rules = last_listed(listings.resources(complete), ["listing_id"], "factory_name", "listed_at", "next", rule)
-    rules = materialize(rules.where(F.isnotnull("rule")).withColumnRenamed("name", "trigger_name"))
+    rule = F.when(is_running, rule_of(F.col("properties"))).alias("rule")
+    return (
+        last_listed(resources, ["listing_id"], "factory_name", "listed_at", "next", rule)
+        .where(F.isnotnull("rule"))
+        .withColumnRenamed("name", "trigger_name")
+    )
+
 
-    next_rules = rules.select("listing_id", "trigger_name", "rule").toDF("next_id", "trigger_name", "next_rule")
+def _definition_spans(listings: Listings, period: TimeWindow) -> DataFrame:
+    """When each listed rule holds. It ``is_settled`` if it surely held until the end of that."""
+    complete = listings.of(TRIGGERS_API).successions()
+    rules = materialize(_listed_rules(listings.resources(complete)))
+    next_rules = rules.select("trigger_name", *named(next_id="listing_id", next_rule="rule"))
     successors = complete.select("next.listing_id", F.lit(True).alias("has_earlier"))
+
     is_unchanged = F.isnull("next") | F.col("rule").eqNullSafe(F.col("next_rule"))
     known_from = F.when(F.col("has_earlier"), F.col("listed_at"))
     known_until = F.col("next.listed_at") - F.lit(times.MICROSECOND)
+    span = named(
+        is_settled=is_unchanged & F.col("rule.is_end_known"),
+        holds_from=F.greatest(known_from, "rule.start", times.instant(period.start)),
+        holds_until=F.least(known_until, "rule.end", times.instant(period.end)),
+    )
     return (
         rules.withColumn("next_id", F.col("next.listing_id"))
         .join(next_rules, ["next_id", "trigger_name"], "left")
         .join(successors, "listing_id", "left")
-        .select(
-            "listing_id",
-            *TRIGGER,
-            "rule",
-            *named(
-                is_settled=is_unchanged & F.col("rule.is_end_known"),
-                holds_from=F.greatest(known_from, F.col("rule.start"), times.instant(period.start)),
-                holds_until=F.least(known_until, F.col("rule.end"), times.instant(period.end)),
-            ),
-        )
+        .select("listing_id", *TRIGGER, "rule", *span)
         .where((F.col("holds_from") <= F.col("holds_until")) & times.is_time_zone("rule.time_zone"))
     )
-
-
-def _due_times(spans: DataFrame) -> DataFrame:
-    """One row per span and ``due_at``. The times are spelled out one day at a time."""
-    first_day, last_day = times.date_of("holds_from"), times.date_of("holds_until")
-    is_stepped = F.col("frequency").isin("Minute", "Hour")
-    due = F.when(is_stepped, _stepped_times()).when(_is_due_day(), _wall_clock_times())
-    return (
-        spans.select("*", "rule.*")
-        .withColumn("local_anchor", times.in_zone("anchor", "time_zone"))
-        .withColumn("day", F.explode(F.sequence(F.date_sub(first_day, 1), F.date_add(last_day, 1))))
-        .withColumn("due_at", F.explode(F.array_distinct(due)))
-        .where(F.col("due_at").between(F.col("holds_from"), F.col("holds_until")))
-    )
-
-
-def _is_due_day() -> Column:
-    day, first = F.col("day"), times.date_of("local_anchor")
-    week_day, first_week_day = (F.lit(WEEK_DAYS)[F.weekday(date)] for date in (day, first))
-    days = F.datediff(day, first)
-    weeks = F.floor((days + F.weekday(first)) / 7)
-    months = (F.year(day) - F.year(first)) * 12 + F.month(day) - F.month(first)
-
-    # Negative numbers count from the end of the month: -1 is its last day, or its last Friday.
-    from_start, from_end = F.dayofmonth(day), F.datediff(day, F.last_day(day)) - 1
-
-    def is_occurrence(wanted: Column) -> Column:
-        nth = wanted["nth"]
-        is_nth = nth.isNull() | (nth == F.ceil(from_start / 7)) | (nth == F.floor(from_end / 7))
-        return (wanted["day"] == week_day) & is_nth
-
-    is_month_day = (
-        F.exists("month_days", lambda wanted: (wanted == from_start) | (wanted == from_end))
-        | F.exists("occurrences", is_occurrence)
-        | (F.isnull("month_days") & F.isnull("occurrences") & (from_start == F.dayofmonth(first)))
-    )
-    is_week_day = F.array_contains(F.coalesce("week_days", F.array(first_week_day)), week_day)
-    frequency, every = F.col("frequency"), F.col("every")
-    return (
-        F.when(frequency == "Day", days % every == 0)
-        .when(frequency == "Week", (weeks % every == 0) & is_week_day)
-        .when(frequency == "Month", (months % every == 0) & is_month_day)
-    )
-
-
-def _wall_clock_times() -> Column:
-    hours = F.coalesce("hours", F.array(F.hour("local_anchor")))
-    minutes = F.coalesce("minutes", F.array(F.minute("local_anchor")))
-    return flat_map(
-        hours,
-        lambda hour: F.transform(minutes, lambda minute: times.at_wall_clock("day", hour, minute, "time_zone")),
-    )
-
-
-def _stepped_times() -> Column:
-    """Every so many minutes or hours from the anchor, within the UTC ``day``.
-
-    ``hours`` and ``minutes`` narrow that down, except that an hourly step fires at all ``minutes``.
-    """
-    is_hourly = F.col("frequency") == "Hour"
-    step = F.col("every").cast("bigint") * F.when(is_hourly, 60).otherwise(1)
-    midnight = F.col("day").cast("timestamp_ntz")
-    first, last = F.pmod(times.elapsed(midnight, "anchor", times.MINUTE), step), F.lit(24 * 60 - 1)
-
-    def firings(minutes_after_midnight: Column) -> Column:
-        tick = F.timestamp_add("MINUTE", minutes_after_midnight, midnight)
-        local = times.in_zone(tick, "time_zone")
-        minutes = F.coalesce("minutes", F.array(F.minute(local)))
-        minutes = F.filter(minutes, lambda minute: F.when(is_hourly, minute.between(0, 59)).otherwise(minute == F.minute(local)))
-        moments = F.transform(minutes, lambda minute: F.timestamp_add("MINUTE", minute - F.minute(local), tick))
-        return F.when(F.isnull("hours") | F.array_contains("hours", F.hour(local)), moments)
-
-    return flat_map(F.when(first <= last, F.sequence(first, last, step)), firings)

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, payloads
-from runledger.functions.basics import bind, flat_map, or_empty, or_zero
+from runledger.functions.basics import bind, flat_map, named, or_empty, or_zero, struct_of
 from runledger.functions.trees import walk
 from runledger.operators.joins import lookup
-from runledger.operators.rows import named
 from runledger.schemas import WORKFLOW
 from runledger.sources.feeds import newest_activities, newest_runs
 
@@ -23,9 +22,11 @@ def nested_activities(properties: Column) -> Column:
     def listed(activities: Column, outer_path: Column, parent_name: Column) -> Column:
         def node(activity: Column, at: Column) -> Column:
             path = F.concat_ws(".", outer_path, (at + 1).cast("string"))
-            return F.struct(*named(path=path, parent_name=parent_name, activity=activity))
+            return struct_of(path=path, parent_name=parent_name, activity=activity)
 
-        return F.filter(F.transform(activities, node), lambda found: payloads.is_object(found["activity"]))
+        return F.filter(
+            F.transform(activities, node), lambda found: payloads.is_object(found["activity"])
+        )
 
     def inner(node: Column) -> Column:
         container = node["activity"]
@@ -57,7 +58,7 @@ def activity_catalog(workflows: DataFrame) -> DataFrame:
         *named(
             activity_name=payloads.text_at(activity, "name"),
             activity_type=payloads.text_at(activity, "type"),
-            parent_name=F.col("parent_name"),
+            parent_name="parent_name",
             retry=payloads.integer_at(activity, "policy.retry"),
             called_workflow=called_workflow(activity),
             depends_on=payloads.names_at(activity, "dependsOn", "activity"),
@@ -70,7 +71,7 @@ def _needs_by_step(properties: Column) -> Column:
 
     def declared(activity: Column) -> Column:
         needs = payloads.names_at(activity, "dependsOn", "activity")
-        return F.struct(*named(name=payloads.text_at(activity, "name"), needs=needs))
+        return struct_of(name=payloads.text_at(activity, "name"), needs=needs)
 
     def by_name(activities: Column) -> Column:
         def needs_of(name: Column, names: Column) -> Column:
@@ -79,7 +80,9 @@ def _needs_by_step(properties: Column) -> Column:
 
         return bind(
             F.array_distinct(F.array_compact(activities["name"])),
-            lambda names: F.map_from_arrays(names, F.transform(names, lambda name: needs_of(name, names))),
+            lambda names: F.map_from_arrays(
+                names, F.transform(names, lambda name: needs_of(name, names))
+            ),
         )
 
     return bind(F.transform(payloads.array_at(properties, "activities"), declared), by_name)
@@ -93,12 +96,14 @@ def _dependency_order(needs: Column) -> Column:
 
         def without(ready: Column) -> Column:
             blocked = F.map_filter(waiting, lambda _, unmet: F.size(unmet) > 0)
-            still_waiting = F.transform_values(blocked, lambda _, unmet: F.array_except(unmet, ready))
-            return F.struct(*named(placed=F.concat(state["placed"], ready), waiting=still_waiting))
+            still_waiting = F.transform_values(
+                blocked, lambda _, unmet: F.array_except(unmet, ready)
+            )
+            return struct_of(placed=F.concat(state["placed"], ready), waiting=still_waiting)
 
         return bind(F.map_keys(F.map_filter(waiting, lambda _, unmet: F.size(unmet) == 0)), without)
 
-    start = F.struct(*named(placed=F.array().cast("array<string>"), waiting=needs))
+    start = struct_of(placed=F.array().cast("array<string>"), waiting=needs)
     return F.aggregate(F.map_keys(needs), start, place_ready)["placed"]
 
 
@@ -110,22 +115,28 @@ def _ordered_steps(workflows: DataFrame) -> DataFrame:
     order = F.col("order")
 
     def step(entry: Column) -> Column:
-        return F.struct(
-            *named(
-                activity_name=entry["key"],
-                position=F.array_position(order, entry["key"]),
-                needs=F.transform(entry["value"], lambda need: F.array_position(order, need).cast("int")),
-            )
+        return struct_of(
+            activity_name=entry["key"],
+            position=F.array_position(order, entry["key"]),
+            needs=F.transform(
+                entry["value"], lambda need: F.array_position(order, need).cast("int")
+            ),
         )
 
     return (
         workflows.withColumn("steps", _needs_by_step(F.col("properties")))
         .withColumn("order", _dependency_order(F.col("steps")))
-        .select("factory_name", F.col("name").alias("pipeline_name"), F.inline(F.transform(F.map_entries("steps"), step)))
+        .select(
+            "factory_name",
+            F.col("name").alias("pipeline_name"),
+            F.inline(F.transform(F.map_entries("steps"), step)),
+        )
     )
 
 
-def critical_paths(workflows: DataFrame, workflow_feed: DataFrame, activity_feed: DataFrame) -> DataFrame:
+def critical_paths(
+    workflows: DataFrame, workflow_feed: DataFrame, activity_feed: DataFrame
+) -> DataFrame:
     """Per successful run: the time of all top-level steps, and of their slowest dependent chain.
 
     More parallelism cannot make the run faster than that chain. It is null if the workflow's

@@ -14,6 +14,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(**expressions: ColumnOrName) -> list[Column]:
+    """Each expression under its keyword, for ``select`` and ``agg``."""
+    return [column(expression).alias(name) for name, expression in expressions.items()]
+
+
+def struct_of(**fields: ColumnOrName) -> Column:
+    return F.struct(named(**fields))
+
+
 def bind(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` computed once however often ``use`` mentions it.
 

@@ -112,6 +112,11 @@ def hour_of(moment: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), date_of(moment).cast("timestamp_ntz"))
 
 
+def minute_of(moment: ColumnOrName) -> Column:
+    """The beginning of the instant's minute."""
+    return F.timestamp_add("MINUTE", F.minute(moment), hour_of(moment))
+
+
 def in_zone(moment: ColumnOrName, zone: ColumnOrName) -> Column:
     """What the clocks of a time zone show at an instant."""
     return F.convert_timezone(F.lit("UTC"), column(zone), moment)
@@ -122,7 +127,13 @@ def at_wall_clock(day: ColumnOrName, hour: Column, minute: Column, zone: ColumnO
 
     A time that daylight saving skips comes an hour later, and one that it repeats is the first.
     """
-    fields = (F.year(day), F.month(day), F.dayofmonth(day), hour.try_cast("int"), minute.try_cast("int"))
+    fields = (
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        hour.try_cast("int"),
+        minute.try_cast("int"),
+    )
     zoned = F.try_make_timestamp_ltz(*fields, F.lit(0), column(zone))
     return F.timestamp_add("SECOND", F.unix_seconds(zoned), instant(EPOCH))
 

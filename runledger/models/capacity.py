@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.analytics.activities import measured_copies
 from runledger.functions import times
-from runledger.operators.rows import named
+from runledger.functions.basics import named
 from runledger.schemas import ACTIVITY_FEED, SERVICE
 from runledger.session import materialize
 from runledger.sources.feeds import keyed
@@ -56,12 +56,20 @@ def _daily_load(activity_feed: DataFrame, first: date, last: date) -> DataFrame:
         .groupBy("factory_name")
         .agg(by_day.alias("by_day"))
         .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .select("factory_name", "day", F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)).alias("actual"))
+        .select(
+            "factory_name",
+            "day",
+            F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)).alias("actual"),
+        )
     )
 
 
 def forecast_load(
-    warehouse: Warehouse, activity_feed: DataFrame, first_day: date, last_day: date, horizon: int = 7
+    warehouse: Warehouse,
+    activity_feed: DataFrame,
+    first_day: date,
+    last_day: date,
+    horizon: int = 7,
 ) -> DataFrame:
     """Forecast each factory's activity runs for ``horizon`` days, from the days in between.
 
@@ -73,8 +81,14 @@ def forecast_load(
     """
     load = materialize(_daily_load(activity_feed, first_day, last_day + timedelta(days=horizon)))
     is_history, actual = F.col("day") <= last_day, F.col("actual")
-    levels = load.where(is_history).groupBy("factory_name").agg(*named(mean=F.avg(actual), median=F.median(actual)))
-    load = load.join(levels.where(F.col("mean") > 0), "factory_name").withColumn("weekday", F.weekday("day"))
+    levels = (
+        load.where(is_history)
+        .groupBy("factory_name")
+        .agg(*named(mean=F.avg(actual), median=F.median(actual)))
+    )
+    load = load.join(
+        levels.where(F.col("mean") > 0), "factory_name"
+    ).withColumn("weekday", F.weekday("day"))
 
     # Drawn towards 1 by as many neutral days as thirty factories have in three weeks.
     neutral_days = 90
@@ -83,9 +97,16 @@ def forecast_load(
     forecasts = materialize(
         load.where(~is_history)
         .join(F.broadcast(seven_weekdays), "weekday", "left")
-        .withColumn("forecast", (F.col("mean") + F.col("median")) / 2 * F.coalesce("factor", F.lit(1)))
+        .withColumn(
+            "forecast", (F.col("mean") + F.col("median")) / 2 * F.coalesce("factor", F.lit(1))
+        )
     )
 
-    errors = named(error=F.avg(F.abs(F.col("forecast") - actual)), baseline_error=F.avg(F.abs(F.col("mean") - actual)))
+    errors = named(
+        error=F.avg(F.abs(F.col("forecast") - actual)),
+        baseline_error=F.avg(F.abs(F.col("mean") - actual)),
+    )
     record_metrics(warehouse, "forecast_load", **forecasts.agg(*errors).first().asDict())
-    return forecasts.select("factory_name", F.col("day").alias("forecast_date"), "actual", "forecast")
+    return forecasts.select(
+        "factory_name", F.col("day").alias("forecast_date"), "actual", "forecast"
+    )

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import messages
-from runledger.functions.basics import bind
+from runledger.functions.basics import bind, named
 from runledger.operators.graphs import connected_components
 from runledger.operators.joins import lookup
-from runledger.operators.rows import counted, named
+from runledger.operators.rows import counted
 from runledger.session import materialize
 
 # Two shorter messages that differ in a word have too little left in common.
@@ -35,12 +35,20 @@ def _signatures(failures: DataFrame) -> DataFrame:
     """Per signature: its ``words``, when and how often it occurred, and its majority ``code``."""
     code = F.nullif("error_code", F.lit(""))
     # A failure without a message is known by its code alone.
-    signature = F.coalesce(F.nullif("signature", F.lit("")), F.concat_ws(" ", F.lit("(no message)"), code))
+    signature = F.coalesce(
+        F.nullif("signature", F.lit("")), F.concat_ws(" ", F.lit("(no message)"), code)
+    )
     coded = F.when(F.isnotnull("code"), F.col("failures"))
     has_majority = F.max(coded) * 2 > F.sum(coded)
     return (
         failures.groupBy(*named(signature=signature, code=code))
-        .agg(*named(failures=F.count("*"), first_seen=F.min("last_updated"), last_seen=F.max("last_updated")))
+        .agg(
+            *named(
+                failures=F.count("*"),
+                first_seen=F.min("last_updated"),
+                last_seen=F.max("last_updated"),
+            )
+        )
         .groupBy("signature")
         .agg(
             *named(
@@ -50,7 +58,10 @@ def _signatures(failures: DataFrame) -> DataFrame:
                 last_seen=F.max("last_seen"),
             )
         )
-        .withColumn("words", F.when(~F.col("signature").startswith("(no message)"), messages.words("signature")))
+        .withColumn(
+            "words",
+            F.when(~F.col("signature").startswith("(no message)"), messages.words("signature")),
+        )
     )
 
 
@@ -72,9 +83,15 @@ def _codes_by_vocabulary(signatures: DataFrame, coded_signatures: int) -> DataFr
     return (
         lookup(words.where(F.isnull("code")), vocabulary, ["word"])
         .groupBy("signature", F.col("most.code").alias("likely_code"))
-        .agg(*named(weight=F.sum(weight), votes=F.sum(weight * F.col("most.count") / F.col("seen"))))
+        .agg(
+            *named(weight=F.sum(weight), votes=F.sum(weight * F.col("most.count") / F.col("seen")))
+        )
         .groupBy("signature")
-        .agg(F.when(F.max("votes") * 2 > F.sum("weight"), F.max_by("likely_code", "votes")).alias("likely_code"))
+        .agg(
+            F.when(
+                F.max("votes") * 2 > F.sum("weight"), F.max_by("likely_code", "votes")
+            ).alias("likely_code")
+        )
     )
 
 
@@ -82,18 +99,23 @@ def _families_by_wording(signatures: DataFrame) -> DataFrame:
     """The ``family`` of each signature whose words equal another's but for one on either side."""
 
     def fingerprints(hashes: Column) -> Column:
-        whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one))
-        left_out = F.when(F.size(hashes) > _MIN_SHARED_WORDS, F.array_append(hashes, 0)).otherwise(F.array(F.lit(0)))
+        whole = F.aggregate(
+            hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one)
+        )
+        left_out = F.when(
+            F.size(hashes) > _MIN_SHARED_WORDS, F.array_append(hashes, 0)
+        ).otherwise(F.array(F.lit(0)))
         return bind(whole, lambda total: F.transform(left_out, lambda one: total.bitwiseXOR(one)))
 
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     prints = signatures.where(F.size("words") >= _MIN_SHARED_WORDS).select(
-        F.col("signature").alias("source"), F.explode(bind(hashes, fingerprints)).alias("fingerprint")
+        F.col("signature").alias("source"),
+        F.explode(bind(hashes, fingerprints)).alias("fingerprint"),
     )
     # All signatures with one fingerprint are tied to the least of them, not to each other.
     hubs = prints.groupBy("fingerprint").agg(F.min("source").alias("target"))
     ties = lookup(prints, hubs, ["fingerprint"]).where(F.col("source") != F.col("target"))
-    return connected_components(ties).select(*named(signature=F.col("node"), family=F.col("component")))
+    return connected_components(ties).select(*named(signature="node", family="component"))
 
 
 def group_causes(failures: DataFrame) -> DataFrame:
@@ -104,12 +126,12 @@ def group_causes(failures: DataFrame) -> DataFrame:
     """
     signatures, counts = counted(_signatures(failures), coded=F.isnotnull("code"))
     signatures = materialize(signatures)
-    signatures = materialize(
-        signatures.join(_codes_by_vocabulary(signatures, counts.get["coded"]), "signature", "left").withColumn(
-            "cause_code", F.coalesce("code", "likely_code")
-        )
+    likely_codes = _codes_by_vocabulary(signatures, counts.get["coded"])
+    signatures = materialize(signatures.join(likely_codes, "signature", "left"))
+    signatures = signatures.withColumn("cause_code", F.coalesce("code", "likely_code"))
+    placed = signatures.join(
+        _families_by_wording(signatures.where(F.isnull("cause_code"))), "signature", "left"
     )
-    placed = signatures.join(_families_by_wording(signatures.where(F.isnull("cause_code"))), "signature", "left")
     evidence = (
         F.when(F.isnotnull("code"), "code")
         .when(F.isnotnull("likely_code"), "vocabulary")
@@ -117,7 +139,10 @@ def group_causes(failures: DataFrame) -> DataFrame:
         .otherwise("alone")
     )
     placed = placed.withColumns(
-        {"evidence": evidence, "family": F.when(F.isnull("cause_code"), F.coalesce("family", "signature"))}
+        {
+            "evidence": evidence,
+            "family": F.when(F.isnull("cause_code"), F.coalesce("family", "signature")),
+        }
     )
     cause = ["cause_code", "family"]
     causes = placed.groupBy(cause).agg(
@@ -127,5 +152,12 @@ def group_causes(failures: DataFrame) -> DataFrame:
         )
     )
     return lookup(placed, causes, cause).select(
-        "cause", "cause_code", "cause_failures", "signature", "evidence", "failures", "first_seen", "last_seen"
+        "cause",
+        "cause_code",
+        "cause_failures",
+        "signature",
+        "evidence",
+        "failures",
+        "first_seen",
+        "last_seen",
     )

@@ -16,8 +16,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.functions.basics import named
 from runledger.operators.joins import lookup
-from runledger.operators.rows import concat, named
+from runledger.operators.rows import concat
 from runledger.session import materialize
 
 # The shared model weighs the most frequent traits. Its solver needs their number squared in memory.
@@ -53,13 +54,21 @@ class GroupedModel:
         The rough offsets keep a trait from taking the credit for the groups that it occurs in.
         ``rows`` is read several times.
         """
-        prior = rows.sparkSession.range(1).select(*named(label=F.lit(family.prior), traits=F.lit(["prior"])))
+        prior = rows.sparkSession.range(1).select(
+            *named(label=F.lit(family.prior), traits=F.lit(["prior"]))
+        )
         mean = concat([rows, prior]).agg(F.avg("label")).first()[0]
         rough = _offsets(rows.withColumn("prediction", F.lit(mean)), group, family)
-        examples = materialize(_with_offsets(concat([rows, prior]), rough).select("label", "traits", "offset"))
+        examples = materialize(
+            _with_offsets(concat([rows, prior]), rough).select("label", "traits", "offset")
+        )
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_TRAITS, binary=True),
-            GeneralizedLinearRegression(family=family.name, offsetCol="offset", regParam=_RIDGE, tol=1e-3),
+            CountVectorizer(
+                inputCol="traits", outputCol="features", vocabSize=_TRAITS, binary=True
+            ),
+            GeneralizedLinearRegression(
+                family=family.name, offsetCol="offset", regParam=_RIDGE, tol=1e-3
+            ),
         ]
         shared = Pipeline(stages=stages).fit(examples)
         expected = shared.transform(rows.withColumn("offset", F.lit(0.0)))
@@ -82,7 +91,9 @@ def _offsets(predicted: DataFrame, group: Sequence[str], family: Family) -> Data
     """How far each group lies from its predictions, drawn towards them where it has few rows."""
     expected = F.avg("prediction")
     observed = (F.sum("label") + expected * family.evidence) / (F.count("*") + family.evidence)
-    return predicted.groupBy(*group).agg((family.link(observed) - family.link(expected)).alias("offset"))
+    return predicted.groupBy(*group).agg(
+        (family.link(observed) - family.link(expected)).alias("offset")
+    )
 
 
 def _with_offsets(rows: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from runledger.analytics.runs import parameter_text
 from runledger.functions import outcomes, payloads, times
-from runledger.functions.basics import or_empty
+from runledger.functions.basics import named, or_empty
 from runledger.models.grouped import Family, GroupedModel
 from runledger.operators.joins import lookup
-from runledger.operators.rows import named
 from runledger.schemas import ACTIVITY, ACTIVITY_FEED, WORKFLOW
 from runledger.session import materialize
 from runledger.sources.feeds import newest_activities, newest_runs
@@ -28,7 +27,7 @@ LOG_DURATION = Family("gaussian", lambda mean: mean, prior=math.log(60_000), evi
 
 
 def _settings(payload: str) -> Column:
-    """An object's members as ``key=value``, but for values with a digit: dates and ids don't recur."""
+    """An object's members as ``key=value``, without those that hold a digit, like dates and ids."""
 
     def setting(member: Column) -> Column:
         value = parameter_text(member["value"])
@@ -68,13 +67,22 @@ def activity_examples(activity_feed: DataFrame, workflow_feed: DataFrame) -> Dat
         F.col("run_id").alias("pipeline_run_id"), "settings"
     )
     activities = newest_activities(
-        activity_feed, *ACTIVITY, "activity_type", "status", "duration_in_ms", started_at=times.parse("activity_run_start")
+        activity_feed,
+        *ACTIVITY,
+        "activity_type",
+        "status",
+        "duration_in_ms",
+        started_at=times.parse("activity_run_start"),
     )
     circumstances = F.concat(F.array(F.lit("always"), _weekend_or_weekday()), or_empty("settings"))
     traits = F.transform(circumstances, lambda trait: F.concat_ws(": ", "activity_type", trait))
     label = F.when(outcomes.succeeded(), F.log("duration_in_ms"))
     return lookup(activities.where(F.isnotnull("started_at")), runs, ["pipeline_run_id"]).select(
-        *ACTIVITY_FEED.key, *ACTIVITY, "started_at", "duration_in_ms", *named(traits=traits, label=label)
+        *ACTIVITY_FEED.key,
+        *ACTIVITY,
+        "started_at",
+        "duration_in_ms",
+        *named(traits=traits, label=label),
     )
 
 
@@ -103,18 +111,19 @@ def predict_failures(warehouse: Warehouse, workflow_feed: DataFrame, cutoff: dat
     scored = materialize(model.predict(later).select("run_id", "label", "prediction"))
 
     error = F.col("prediction") - F.col("label")
-    quality = scored.agg(*named(scored=F.count("*"), failure_rate=F.avg("label"), brier_score=F.avg(error * error)))
-    quality = quality.first().asDict()
+    measures = named(scored=F.count("*"), failure_rate=F.avg("label"), brier_score=F.avg(error**2))
+    quality = scored.agg(*measures).first().asDict()
     if quality["failure_rate"] not in (None, 0, 1):
-        quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored)
+        ranking = BinaryClassificationEvaluator(rawPredictionCol="prediction")
+        quality["area_under_roc"] = ranking.evaluate(scored)
     record_metrics(warehouse, saved_as, **quality)
-    return scored.select("run_id", *named(failed=F.col("label") == 1, probability=F.col("prediction")))
+    return scored.select("run_id", *named(failed=F.col("label") == 1, probability="prediction"))
 
 
 def predict_durations(
     warehouse: Warehouse, activity_feed: DataFrame, workflow_feed: DataFrame, cutoff: datetime
 ) -> DataFrame:
-    """Learn from the successful activities that started before ``cutoff``, and score the later ones.
+    """Learn from the successes that started before ``cutoff``, and score the later ones.
 
     The model is saved in the warehouse. ``job_metrics`` gets its mean absolute log error, beside
     that of always guessing the median, under the model's path.
@@ -127,5 +136,6 @@ def predict_durations(
     median = history.agg(F.percentile_approx("label", 0.5)).first()[0]
     guesses = {"log_error": F.col("prediction"), "baseline_log_error": F.lit(median)}
     errors = {name: F.avg(F.abs(guess - F.col("label"))) for name, guess in guesses.items()}
-    record_metrics(warehouse, saved_as, **scored.agg(*named(scored=F.count("*"), **errors)).first().asDict())
+    quality = scored.agg(*named(scored=F.count("*"), **errors)).first().asDict()
+    record_metrics(warehouse, saved_as, **quality)
     return scored.select(*shown, F.exp("prediction").alias("predicted_ms"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes
-from runledger.operators.rows import named
+from runledger.functions.basics import named
 from runledger.schemas import DOUBLE, INT, LONG, WORKFLOW, columns
 from runledger.session import materialize, side_by_side
 from runledger.sources.feeds import newest_runs
@@ -18,11 +18,13 @@ from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import Table
 
 _PROFILE = columns(log_runs=DOUBLE, log_duration=DOUBLE, failure_rate=DOUBLE)
-CLUSTER_CENTRES = Table("workflow_clusters", columns(columns(cluster=INT, workflows=LONG), _PROFILE))
+CLUSTER_CENTRES = Table(
+    "workflow_clusters", columns(columns(cluster=INT, workflows=LONG), _PROFILE)
+)
 
 
 def workflow_profiles(workflow_feed: DataFrame) -> DataFrame:
-    """Per workflow: the log of its number of finished runs, their mean log duration, and failures."""
+    """Per workflow: the log count, mean log duration and failure rate of its finished runs."""
     return (
         newest_runs(workflow_feed, *WORKFLOW, "status", "duration_in_ms")
         .where(outcomes.finished() & F.isnotnull("pipeline_name") & (F.col("duration_in_ms") >= 0))
@@ -44,8 +46,13 @@ def _with_clusters(profiles: DataFrame, clusters: int, attempts: int) -> DataFra
     vectors = VectorAssembler(inputCols=_PROFILE.names, outputCol="profile").transform(profiles)
     scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True)
     points = scaler.fit(vectors).transform(vectors)
-    fits = [partial(KMeans(k=clusters, seed=seed, predictionCol="cluster").fit, points) for seed in range(attempts)]
-    best = min(side_by_side(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    fits = [
+        partial(KMeans(k=clusters, seed=seed, predictionCol="cluster").fit, points)
+        for seed in range(attempts)
+    ]
+    best = min(
+        side_by_side(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost
+    )
     return best.transform(points).drop("profile", "features")
 
 
@@ -59,5 +66,7 @@ def cluster_workflows(
     """
     tiers = _with_clusters(materialize(workflow_profiles(workflow_feed)), clusters, attempts)
     centre = {name: F.avg(name) for name in _PROFILE.names}
-    warehouse.replace(CLUSTER_CENTRES, tiers.groupBy("cluster").agg(*named(workflows=F.count("*"), **centre)))
+    warehouse.replace(
+        CLUSTER_CENTRES, tiers.groupBy("cluster").agg(*named(workflows=F.count("*"), **centre))
+    )
     return tiers

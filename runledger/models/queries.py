@@ -27,7 +27,9 @@ def predict_run_failure(spark: SparkSession, data_dir: str, now: datetime = AS_O
     return predictions.predict_failures(Warehouse.scratch(spark), runs, now - HELD_BACK)
 
 
-def predict_activity_duration(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def predict_activity_duration(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
     """Learn how long an activity takes, and score the activities of the last nine days."""
     landing = Landing(spark, data_dir)
     return predictions.predict_durations(
@@ -41,16 +43,20 @@ def fit_copy_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_factory_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Forecast each factory's daily activity runs for the last full week, beside the true counts."""
+    """Forecast each factory's daily activity runs for the last week, beside the true counts."""
     last_day = now.date() - timedelta(days=FORECAST_DAYS + 1)
     first_day = last_day - timedelta(days=TRAINING_DAYS - 1)
     records = Landing(spark, data_dir).activity_feed()
-    return capacity.forecast_load(Warehouse.scratch(spark), records, first_day, last_day, FORECAST_DAYS)
+    return capacity.forecast_load(
+        Warehouse.scratch(spark), records, first_day, last_day, FORECAST_DAYS
+    )
 
 
 def cluster_workflow_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster workflows by frequency, duration and failure rate, to set tiers for monitoring."""
-    return profiles.cluster_workflows(Warehouse.scratch(spark), Landing(spark, data_dir).workflow_feed())
+    return profiles.cluster_workflows(
+        Warehouse.scratch(spark), Landing(spark, data_dir).workflow_feed()
+    )
 
 
 def group_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import or_zero
+from runledger.functions.basics import named, or_zero, struct_of
 from runledger.operators.joins import lookup
-from runledger.operators.rows import concat, counted, named
+from runledger.operators.rows import concat, counted
 from runledger.session import materialize
 
 
@@ -113,7 +113,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = ("source", "target")
-    ranked = [F.struct(*named(rank=F.xxhash64(F.lit(seed), end), node=F.col(end))) for end in ends]
+    ranked = [struct_of(rank=F.xxhash64(F.lit(seed), end), node=end) for end in ends]
     return (
         edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
         .groupBy("node")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import times
+from runledger.operators.rows import concat
 from runledger.schemas import TEXT, UTC_TIME, columns
 
 INSERT, UPDATE, KEEP = "insert", "update", "keep"
@@ -36,21 +37,19 @@ def stamped(rows: DataFrame, stamp: Stamp) -> DataFrame:
     return rows.withColumns(stamp.audit_values())
 
 
-def match(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either side: ``stored`` and ``incoming`` values, and the ``action``.
+def find_matches(
+    target: DataFrame, batch: DataFrame, key: Sequence[str], if_greater: str | None = None
+) -> DataFrame:
+    """The key and audit values of each stored row that the batch has too, and its ``action``.
 
-    Both sides must have one row per key. The two structs hold the batch's other columns and are
-    null for an absent side; columns that only the target has stay beside them.
+    That is ``update``, changed or not. With ``if_greater`` it is ``keep`` unless the batch has the
+    greater value in that column, so that a late or repeated batch does no harm.
     """
-    values = [name for name in batch.columns if name not in key]
-    stored = target.withColumn("stored", F.struct(*values)).drop(*values)
-    incoming = batch.select(*key, F.struct(*values).alias("incoming"))
-    action = (
-        F.when(F.col("stored").isNull(), INSERT)
-        .when(F.col("incoming").isNull(), KEEP)
-        .otherwise(UPDATE)
-    )
-    return stored.join(incoming, list(key), "full").withColumn("action", action)
+    action, incoming = F.lit(UPDATE), batch.select(*key)
+    if if_greater:
+        incoming = batch.select(*key, F.col(if_greater).alias("_incoming"))
+        action = F.when(F.col("_incoming") <= F.col(if_greater), KEEP).otherwise(UPDATE)
+    return target.join(incoming, list(key)).select(*key, *AUDIT.names, action.alias("action"))
 
 
 def upsert(
@@ -58,24 +57,21 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     stamp: Stamp,
-    if_greater: str | None = None,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """The target with the batch merged in, and each row's ``action``. Nothing is deleted.
 
-    A matched row, changed or not, takes the batch's values and a new ``etl_update_ts``; its other
-    audit values stay. With ``if_greater``, it does so only if the batch's value in that column is
-    the greater, so that neither the order of batches nor a repeated batch changes the outcome.
-    """
-    pairs = match(target, batch, key)
-    action = F.col("action")
-    if if_greater:
-        is_stale = F.col("incoming")[if_greater] <= F.col("stored")[if_greater]
-        pairs = pairs.withColumn("action", F.when(is_stale, KEEP).otherwise(action))
-
-    def audit(name: str, new_value: Column) -> Column:
-        takes_it = action != KEEP if name == "etl_update_ts" else action == INSERT
-        return F.when(takes_it, new_value).otherwise(F.col(name)).alias(name)
+    Both must have one row per key. An updated row takes the batch's values and a new
+    ``etl_update_ts``; its other audit values stay.
 
-    winner = F.when(action == KEEP, F.col("stored")).otherwise(F.col("incoming"))
-    audit_columns = [audit(name, value) for name, value in stamp.audit_values().items()]
-    return pairs.withColumn("winner", winner).select(*key, "winner.*", *audit_columns, "action")
+    The two wide sides are joined to the narrow result of :func:`find_matches` and not to each
+    other. Given as a written table that is small, it is broadcast and neither side is shuffled.
+    """
+    key = list(key)
+    matches = find_matches(target, batch, key) if matches is None else matches
+    replaced = matches.where(F.col("action") == UPDATE)
+    kept = target.join(replaced, key, "left_anti").withColumn("action", F.lit(KEEP))
+    inserted = batch.join(matches, key, "left_anti").withColumn("action", F.lit(INSERT))
+    updated = batch.join(replaced, key).withColumn("etl_update_ts", times.instant(stamp.now))
+    # Updates go back to many old partitions. Unless gathered, they make a file per task in each.
+    return concat([kept, stamped(inserted, stamp), updated.hint("rebalance", "etl_insert_ts")])

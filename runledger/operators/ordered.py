@@ -14,9 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import ColumnOrName, or_zero
+from runledger.functions.basics import ColumnOrName, named, or_zero
 from runledger.operators.joins import lookup
-from runledger.operators.rows import named
 from runledger.session import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]

@@ -9,10 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def named(**expressions: Column) -> list[Column]:
-    """Each expression under its keyword, for ``select`` and ``agg``."""
-    return [expression.alias(name) for name, expression in expressions.items()]
+from runledger.functions.basics import named
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

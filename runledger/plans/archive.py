@@ -38,7 +38,10 @@ def archive_by_week(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Dat
     for (monday,) in sorted(mondays):
         start = datetime.combine(monday, time())
         arrived = F.col("fetched_at")
-        in_week = (arrived >= times.instant(start)) & (arrived < times.instant(start + timedelta(weeks=1)))
+        in_week = (
+            (arrived >= times.instant(start))
+            & (arrived < times.instant(start + timedelta(weeks=1)))
+        )
         appended = warehouse.append(archive, records.where(in_week))
         total += appended
         appends.append((monday, appended, total))
@@ -51,7 +54,9 @@ def deduplicate(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFra
     Only the service's attributes count, so a version that was fetched again is a copy too.
     """
     table = distinct_records_of(feed)
-    distinct = distinct_with_counts(records.select(*feed.schema.names), feed.attributes.names, ["record_id"])
+    distinct = distinct_with_counts(
+        records.select(*feed.schema.names), feed.attributes.names, ["record_id"]
+    )
     rows_after = warehouse.replace(table, distinct)
     written = warehouse.read(table)
     rows_before = written.agg(F.sum("copies")).first()[0] or 0
@@ -70,7 +75,9 @@ def export(rows: DataFrame, table: RunTable, path: str) -> None:
     Times are ISO-8601 with an explicit offset.
     """
     values = {name: times.iso_text(name) for name in _time_columns(table)}
-    values |= {name: payloads.parse(name) for name in table.payloads if rows.schema[name].dataType == TEXT}
+    values |= {
+        name: payloads.parse(name) for name in table.payloads if rows.schema[name].dataType == TEXT
+    }
     lines = rows.select(*table.schema.names).withColumns(values)
     write_lines(lines, path, load_date=F.substring("etl_update_ts", 1, 10))
 

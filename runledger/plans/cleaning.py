@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
-from runledger.operators.rows import conform, last_per_key, named
+from runledger.functions.basics import struct_of
+from runledger.operators.rows import conform, last_per_key
 from runledger.schemas import VERSION, Feed
 from runledger.warehouse.tables import RunTable
 
@@ -23,7 +24,7 @@ def with_faults(records: DataFrame, feed: Feed) -> DataFrame:
         *(("bad_json", name, payloads.is_invalid(name)) for name in feed.payloads),
     ]
     faults = [
-        F.when(fails, F.struct(*named(reason=F.lit(reason), bad_column=F.lit(name))))
+        F.when(fails, struct_of(reason=F.lit(reason), bad_column=F.lit(name)))
         for reason, name, fails in checks
     ]
     return records.withColumn("_fault", F.coalesce(*faults)).select(*records.columns, "_fault.*")

@@ -1,14 +1,14 @@
-"""Extraction: read listing pages and the activities of pending runs from a source, and keep them."""
+"""Read listing pages and the activities of pending runs from a source, and keep them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import or_zero, whole_units
+from runledger.functions.basics import named, or_zero, whole_units
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import number_rows
-from runledger.operators.rows import counted, named
+from runledger.operators.rows import counted
 from runledger.plans.progress import queue_order
 from runledger.schemas import ACTIVITY_FEED, INT, LONG, PAGES, TEXT, columns
 from runledger.session import materialize, materialized
@@ -52,9 +52,13 @@ def scan_pages(warehouse: Warehouse, listings: DataFrame, source: PageSource) ->
             )
         )
         is_reached = F.col("page_no") <= F.col("pages_read")
-        warehouse.replace(SCANNED_PAGES, lookup(offered, outcomes, ["listing_id"]).where(is_reached))
+        warehouse.replace(
+            SCANNED_PAGES, lookup(offered, outcomes, ["listing_id"]).where(is_reached)
+        )
 
-    sizes = warehouse.read(SCANNED_PAGES).groupBy("listing_id").agg(F.sum("elements").alias("elements"))
+    sizes = (
+        warehouse.read(SCANNED_PAGES).groupBy("listing_id").agg(F.sum("elements").alias("elements"))
+    )
     return outcomes.join(sizes, "listing_id", "left").fillna(0, ["elements"])
 
 
@@ -83,6 +87,10 @@ def fetch_activities(
     runs, counts = counted(queue.join(yields, "run_id", "left"), barren=F.isnull("records"))
     asked = warehouse.replace(FETCHED_RUNS, runs.fillna(0, ["records"]))
     record_metrics(
-        warehouse, "fetch_activities", runs=asked, records=staged, runs_without_records=counts.get["barren"]
+        warehouse,
+        "fetch_activities",
+        runs=asked,
+        records=staged,
+        runs_without_records=counts.get["barren"],
     )
     return warehouse.read(FETCHED_RUNS)

@@ -39,7 +39,9 @@ def next_window(target: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
 def loaded_runs(activities: DataFrame, open_statuses: Collection[str] = OPEN_STATUSES) -> DataFrame:
     """One row per ``run_id`` with stored activities, telling if any of them ``is_open``."""
     is_open = F.count_if(F.col("status").isin(*open_statuses)) > 0
-    return activities.groupBy(F.col("pipeline_run_id").alias("run_id")).agg(is_open.alias("is_open"))
+    return (
+        activities.groupBy(F.col("pipeline_run_id").alias("run_id")).agg(is_open.alias("is_open"))
+    )
 
 
 def pending_runs(

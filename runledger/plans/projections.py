@@ -29,7 +29,8 @@ def _members(table: SnapshotTable, *names: str, **paths: str) -> dict[str, Colum
     """Columns read from ``properties``, by their own name or by a path, as the table types them."""
     paths = {name: name for name in ("additional_properties", *names)} | paths
     return {
-        name: _READERS[table.schema[name].dataType]("properties", path) for name, path in paths.items()
+        name: _READERS[table.schema[name].dataType]("properties", path)
+        for name, path in paths.items()
     }
 
 
@@ -60,7 +61,9 @@ def _recurrence(table: SnapshotTable) -> dict[str, Column]:
         ),
         "reason": F.when(is_refused, "bad_time"),
         "member": F.when(times.is_unreadable(start), "start_time").when(is_refused, "end_time"),
-        "text": F.when(is_refused, F.to_json(F.struct(*RESOURCE.names), {"ignoreNullFields": "false"})),
+        "text": F.when(
+            is_refused, F.to_json(F.struct(*RESOURCE.names), {"ignoreNullFields": "false"})
+        ),
     }
 
 
@@ -74,7 +77,13 @@ def _trigger_master(resources: DataFrame) -> DataFrame:
 
 
 def _event_triggers(resources: DataFrame) -> DataFrame:
-    names = ("blob_path_begins_with", "blob_path_ends_with", "ignore_empty_blobs", "events", "scope")
+    names = (
+        "blob_path_begins_with",
+        "blob_path_ends_with",
+        "ignore_empty_blobs",
+        "events",
+        "scope",
+    )
     members = _members(tables.EVENT_TRIGGERS, *names)
     return resources.where(is_trigger_of_kind("event")).withColumns(members)
 

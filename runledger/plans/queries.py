@@ -58,7 +58,9 @@ def _load(landing: Landing, table: SnapshotTable, now: datetime) -> DataFrame:
 
 def _sync(landing: Landing, table: RunTable, now: datetime) -> DataFrame:
     warehouse, stamp = _warehouse_with(landing, table), loader_at(now)
-    record_loads(warehouse, [sync.sync_runs(warehouse, table, landing.feed(table.feed), stamp)], stamp)
+    record_loads(
+        warehouse, [sync.sync_runs(warehouse, table, landing.feed(table.feed), stamp)], stamp
+    )
     return table.as_text(warehouse.read(table))
 
 
@@ -133,7 +135,9 @@ def backfill_activity_runs(spark: SparkSession, data_dir: str, now: datetime = A
     """Land the activity feed as JSON-lines files and build the table from all of them."""
     warehouse, stamp = Warehouse.scratch(spark), loader_at(now)
     folder = fresh_path(spark, ACTIVITY_FEED.name)
-    write_lines(Landing(spark, data_dir).activity_feed(), folder, fetch_date=times.date_of("fetched_at"))
+    write_lines(
+        Landing(spark, data_dir).activity_feed(), folder, fetch_date=times.date_of("fetched_at")
+    )
     record_loads(warehouse, [sync.backfill(warehouse, ACTIVITY_RUNS, folder, stamp)], stamp)
     return ACTIVITY_RUNS.as_text(warehouse.read(ACTIVITY_RUNS))
 
@@ -148,8 +152,12 @@ def catch_up_activity_runs(spark: SparkSession, data_dir: str, now: datetime = A
     moments = [now - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0)]
     for moment in moments:
         arrived = F.col("fetched_at") <= times.instant(moment)
-        runs = keyed(landing.workflow_feed(), WORKFLOW_FEED).where(arrived).select("run_id").distinct()
-        job = sync.ActivitySync(warehouse, landed_activities(landing.activity_feed().where(arrived)))
+        runs = (
+            keyed(landing.workflow_feed(), WORKFLOW_FEED).where(arrived).select("run_id").distinct()
+        )
+        job = sync.ActivitySync(
+            warehouse, landed_activities(landing.activity_feed().where(arrived))
+        )
         if moment == moments[1]:
             job.stage(moment, runs)
         stamp = loader_at(moment)
@@ -183,7 +191,7 @@ def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Run the loads that the posted requests ask for, within their limits, and tell what each did."""
+    """Run the loads that the posted requests ask for, within their limits, and report on each."""
     landing = Landing(spark, data_dir)
     warehouse = _warehouse_with(landing, *tables.RUN_TABLES)
     requests.serve(warehouse, landing, landing.requests(), loader_at(now))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads
+from runledger.functions.basics import named
 from runledger.operators.merge import Stamp
-from runledger.operators.rows import named
 from runledger.plans.fetch import PAGE_LIMIT, with_page_limit
 from runledger.plans.progress import LOOKBACK
 from runledger.plans.refresh import API_NAMES, Load, refresh
@@ -88,7 +88,9 @@ def resolve(requests: DataFrame) -> DataFrame:
     )
 
 
-def serve(warehouse: Warehouse, landing: Landing, requests: DataFrame, stamp: Stamp) -> list[LoadReport]:
+def serve(
+    warehouse: Warehouse, landing: Landing, requests: DataFrame, stamp: Stamp
+) -> list[LoadReport]:
     """Answer all requests in ``resolved_requests`` and run the accepted ones, each job once.
 
     A job takes the largest limit and lookback that were asked of it. Snapshots are replaced for
@@ -103,7 +105,9 @@ def serve(warehouse: Warehouse, landing: Landing, requests: DataFrame, stamp: St
             asked.api_name,
             lookback=timedelta(days=min(asked.days, timedelta.max.days)),
             max_runs=asked.api_limit,
-            factories=factories.where(F.col("api_name") == asked.api_name).select("factory_name", "page_limit"),
+            factories=factories.where(
+                F.col("api_name") == asked.api_name
+            ).select("factory_name", "page_limit"),
         )
         for asked in accepted.groupBy("api_name").agg(*widest).collect()
     ]

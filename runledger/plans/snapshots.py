@@ -62,7 +62,14 @@ def load_snapshots(
         projected = [(table, PROJECTIONS[table](elements.where(is_resource()))) for table in tables]
         rejected = _quarantine(warehouse, [(tables[0], elements), *projected], stamp)
         loads = [
-            partial(_replace, warehouse, table, stamped(rows, stamp), kept_rows(table), rejected[table.name])
+            partial(
+                _replace,
+                warehouse,
+                table,
+                stamped(rows, stamp),
+                kept_rows(table),
+                rejected[table.name],
+            )
             for table, rows in projected
         ]
         return side_by_side(warehouse.spark, loads)
@@ -73,7 +80,9 @@ def _quarantine(
 ) -> dict[str, int]:
     """Keep all rejects in one write, and count them by table name."""
     rejects = concat(
-        rows.where(~is_resource()).select(*REJECTED_ELEMENT.names, F.lit(table.name).alias("table_name"))
+        rows.where(~is_resource()).select(
+            *REJECTED_ELEMENT.names, F.lit(table.name).alias("table_name")
+        )
         for table, rows in checked
     )
     by_table = {table.name: F.col("table_name") == table.name for table, _ in checked}

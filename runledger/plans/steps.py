@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from runledger.defaults import AS_OF, loader_at
 from runledger.functions import payloads, times
+from runledger.functions.basics import named
 from runledger.operators.merge import AUDIT, stamped, upsert
-from runledger.operators.rows import concat, conform, named
+from runledger.operators.rows import concat, conform
 from runledger.plans import cleaning, fetch, progress, sync
 from runledger.schemas import ACTIVITY_FEED, FEEDS, LISTING_APIS, POSITION, TEXT, VARIANT, columns
 from runledger.sources import listings
@@ -22,7 +23,9 @@ from runledger.sources.service import TimeWindow, landed_activities
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import ACTIVITY_RUNS, RESOURCE, RUN_TABLES, WORKFLOW_RUNS, Table
 
-DEFINITIONS = Table("definitions", columns(factory_name=TEXT, api_name=TEXT, name=TEXT, properties=VARIANT))
+DEFINITIONS = Table(
+    "definitions", columns(factory_name=TEXT, api_name=TEXT, name=TEXT, properties=VARIANT)
+)
 
 _RECORD = ("record_id", *ACTIVITY_FEED.key, "status", "last_updated")
 _ELEMENT = ("listing_id", *POSITION)
@@ -77,7 +80,9 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five members of every resource on any page."""
     resources = _elements(spark, data_dir).where(listings.is_resource())
-    return resources.select(*_ELEMENT, *RESOURCE.names).withColumn("properties", F.to_json("properties"))
+    return resources.select(*_ELEMENT, *RESOURCE.names).withColumn(
+        "properties", F.to_json("properties")
+    )
 
 
 def stamp_audit(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -97,7 +102,9 @@ def high_water_mark(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     """Tell when each stored run table was last loaded."""
     landing = Landing(spark, data_dir)
     return concat(
-        progress.high_water_mark(landing.stored(table), now).select(F.lit(table.name).alias("table_name"), "*")
+        progress.high_water_mark(landing.stored(table), now).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
         for table in RUN_TABLES
     )
 
@@ -107,7 +114,9 @@ def runs_with_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     runs = landing.stored(WORKFLOW_RUNS).select("run_id", F.col("status").alias("run_status"))
     activities = landing.stored(ACTIVITY_RUNS).select(*ACTIVITY_RUNS.key, "status")
-    return runs.join(activities.toDF("run_id", "activity_run_id", "activity_status"), "run_id", "left")
+    return runs.join(
+        activities.toDF("run_id", "activity_run_id", "activity_status"), "run_id", "left"
+    )
 
 
 def filter_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +132,18 @@ def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs_never_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored runs without any stored activity."""
-    return distinct_runs(spark, data_dir).where(F.col("reason") == progress.NEVER_LOADED).drop("reason")
+    return (
+        distinct_runs(spark, data_dir)
+        .where(F.col("reason") == progress.NEVER_LOADED)
+        .drop("reason")
+    )
 
 
 def runs_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored runs with a stored activity that is still in progress."""
-    return distinct_runs(spark, data_dir).where(F.col("reason") == progress.STILL_OPEN).drop("reason")
+    return (
+        distinct_runs(spark, data_dir).where(F.col("reason") == progress.STILL_OPEN).drop("reason")
+    )
 
 
 def oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +178,9 @@ def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the records of all three feeds into one log of status reports, repeats included."""
     landing = Landing(spark, data_dir)
     return concat(
-        landing.feed(feed).select(F.lit(feed.name).alias("feed"), "record_id", "status", "last_updated", *feed.key)
+        landing.feed(feed).select(
+            F.lit(feed.name).alias("feed"), "record_id", "status", "last_updated", *feed.key
+        )
         for feed in FEEDS
     )
 
@@ -174,7 +191,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_variant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each activity record's payloads and give their JSON types; null if missing or invalid."""
+    """Parse each activity record's payloads and give the JSON types of the valid ones."""
     parsed = {name: payloads.parse(name) for name in ACTIVITY_FEED.payloads}
     records = Landing(spark, data_dir).activity_feed().withColumns(parsed)
     return records.select("record_id", *(payloads.type_of(name).alias(name) for name in parsed))
@@ -188,13 +205,19 @@ def serialize_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_json_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid activity record's payloads with ``"None"`` for their null members."""
-    texts = {name: payloads.canonical(payloads.fill_null_members(name)) for name in ACTIVITY_FEED.payloads}
+    texts = {
+        name: payloads.canonical(payloads.fill_null_members(name))
+        for name in ACTIVITY_FEED.payloads
+    }
     return _valid_activities(spark, data_dir).select("record_id", *named(**texts))
 
 
 def default_empty_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid activity record's payloads with ``{}`` for those that say nothing."""
-    texts = {name: F.to_json(payloads.or_empty_object(payloads.parse(name))) for name in ACTIVITY_FEED.payloads}
+    texts = {
+        name: F.to_json(payloads.or_empty_object(payloads.parse(name)))
+        for name in ACTIVITY_FEED.payloads
+    }
     return _valid_activities(spark, data_dir).select("record_id", *named(**texts))
 
 
@@ -218,7 +241,9 @@ def format_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_activity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every valid activity record into a cleaned row, repeats and old versions included."""
-    return ACTIVITY_RUNS.as_text(cleaning.project(_valid_activities(spark, data_dir), ACTIVITY_RUNS))
+    return ACTIVITY_RUNS.as_text(
+        cleaning.project(_valid_activities(spark, data_dir), ACTIVITY_RUNS)
+    )
 
 
 def fill_open_interval(spark: SparkSession, data_dir: str) -> DataFrame:

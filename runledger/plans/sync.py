@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
-from runledger.operators.merge import INSERT, UPDATE, Stamp, stamped, upsert
-from runledger.operators.rows import counted, named
+from runledger.operators.merge import UPDATE, Stamp, find_matches, stamped, upsert
+from runledger.operators.rows import counted
 from runledger.plans import progress
 from runledger.plans.cleaning import is_rejected, newest_valid, with_faults
-from runledger.session import materialized
+from runledger.session import materialized, side_by_side
 from runledger.sources.json_lines import UNPARSED_LINE, read_lines
 from runledger.sources.service import ActivitySource
 from runledger.warehouse.reports import LoadReport
@@ -44,62 +45,56 @@ def take_over(warehouse: Warehouse, table: RunTable, stored: DataFrame) -> None:
     if warehouse.exists(table):
         return
     values = {
-        name: F.coalesce(payloads.parse(name), F.col(name).cast("variant")) for name in table.payloads
+        name: F.coalesce(payloads.parse(name), F.col(name).cast("variant"))
+        for name in table.payloads
     }
     if "last_updated" in stored.columns:
         values["source_version"] = F.struct("last_updated", F.lit(None).alias("record_id"))
     warehouse.replace(table, stored.withColumns(values))
 
 
-def quarantine(
-    warehouse: Warehouse, table: RunTable, checked: DataFrame, batch: str
-) -> tuple[int, int]:
-    """Keep the rejects among ``checked``. Returns the numbers of valid and of rejected records."""
-    checked, counts = counted(checked, valid=~is_rejected())
-    rejected = warehouse.append(table.rejects, checked.where(is_rejected()), batch)
-    return counts.get["valid"], rejected
+def quarantine(warehouse: Warehouse, table: RunTable, checked: DataFrame, batch: str) -> int:
+    """Add the rejects among ``checked`` to the table's rejects, and return their number."""
+    return warehouse.append(table.rejects, checked.where(is_rejected()), batch)
 
 
 def stage(warehouse: Warehouse, table: RunTable, records: DataFrame, batch: str) -> StagedBatch:
     """Quarantine the faulty records and replace the staging table by the rest, if there are any."""
-    with materialized(warehouse.spark, with_faults(records, table.feed)) as checked:
-        valid, rejected = quarantine(warehouse, table, checked, batch)
-        rows = warehouse.replace(table.staging, newest_valid(checked, table)) if valid else 0
-    return StagedBatch(table, rows, rejected)
+    checking, counts = counted(with_faults(records, table.feed), valid=~is_rejected())
+    with materialized(warehouse.spark, checking) as checked:
+
+        def stage_valid() -> int:
+            if not counts.get["valid"]:
+                return 0
+            return warehouse.replace(table.staging, newest_valid(checked, table))
+
+        keep_rejects = partial(quarantine, warehouse, table, checked, batch)
+        return StagedBatch(table, *side_by_side(warehouse.spark, [stage_valid, keep_rejects]))
 
 
 def merge(
     warehouse: Warehouse, staged: StagedBatch, stamp: Stamp, only_newer: bool = False
 ) -> LoadReport:
-    """Upsert a staged batch, rewriting only today's partition and those with a matched row.
+    """Upsert a staged batch, rewriting only today's partition and those with an update.
 
     A staged row normally wins. With ``only_newer`` it must be a later version than the stored one.
     """
-    table, key = staged.table, list(staged.table.key)
+    table = staged.table
     target = warehouse.read(table)
     if not staged.rows:
         return LoadReport(table.name, kept=target.count(), rejected=staged.rejected)
 
     batch = warehouse.read(table.staging)
-    days = (
-        target.join(batch.select(*key, F.lit(True).alias("matched")), key, "left")
-        .groupBy(day_of(table))
-        .agg(*named(stored=F.count("*"), matched=F.count("matched")))
-        .collect()
-    )
-    today = times.in_utc(stamp.now).date().isoformat()
-    touched = {day.day for day in days if day.matched} | {today}
-    version = "source_version" if only_newer else None
-    merged, counts = counted(
-        upsert(warehouse.read(table, touched), batch, key, stamp, if_greater=version),
-        inserted=F.col("action") == INSERT,
-        updated=F.col("action") == UPDATE,
-    )
-    warehouse.replace_days(table, merged)
+    found = find_matches(target, batch, table.key, "source_version" if only_newer else None)
+    with materialized(warehouse.spark, found) as matches:
+        counts = matches.groupBy("action", day_of(table)).count().collect()
+        updates = {day: count for action, day, count in counts if action == UPDATE}
+        today = times.in_utc(stamp.now).date().isoformat()
+        touched = warehouse.read(table, {today, *updates})
+        warehouse.replace_days(table, upsert(touched, batch, table.key, stamp, matches))
 
-    inserted, updated = counts.get["inserted"], counts.get["updated"]
-    kept = sum(day.stored for day in days) - updated
-    return LoadReport(table.name, inserted, updated, kept, staged.rejected)
+    inserted, updated = staged.rows - sum(count for *_, count in counts), sum(updates.values())
+    return LoadReport(table.name, inserted, updated, target.count() - updated, staged.rejected)
 
 
 def sync_runs(
@@ -111,7 +106,8 @@ def sync_runs(
 ) -> LoadReport:
     """Merge all records updated since ``lookback`` before the table's last load."""
     window = progress.next_window(warehouse.read(table), stamp.now, lookback)
-    return merge(warehouse, stage(warehouse, table, feed.where(window.holds()), window.label), stamp)
+    staged = stage(warehouse, table, feed.where(window.holds()), window.label)
+    return merge(warehouse, staged, stamp)
 
 
 @dataclass(frozen=True)
@@ -146,7 +142,7 @@ class ActivitySync:
 def backfill(warehouse: Warehouse, table: RunTable, folder: str, stamp: Stamp) -> LoadReport:
     """Build a table anew from all JSON-lines files under ``folder``, without window or queue.
 
-    The whole history is too large to cache, so the rejects and the rows each take their own pass.
+    The whole history is too large to copy first, so rows and rejects each take their own pass.
     """
     checked = with_faults(read_lines(warehouse.spark, folder, table.feed.schema), table.feed)
     is_parsed = F.isnull(UNPARSED_LINE)
@@ -156,6 +152,9 @@ def backfill(warehouse: Warehouse, table: RunTable, folder: str, stamp: Stamp) -
             "bad_column": F.when(is_parsed, F.col("bad_column")),
         }
     )
-    _, rejected = quarantine(warehouse, table, checked, "backfill")
-    inserted = warehouse.replace(table, stamped(newest_valid(checked, table), stamp))
+    writes = [
+        partial(warehouse.replace, table, stamped(newest_valid(checked, table), stamp)),
+        partial(quarantine, warehouse, table, checked, "backfill"),
+    ]
+    inserted, rejected = side_by_side(warehouse.spark, writes)
     return LoadReport(table.name, inserted=inserted, rejected=rejected)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import times
+from runledger.functions.basics import named
 from runledger.operators.joins import lookup
-from runledger.operators.merge import INSERT, UPDATE, match
+from runledger.operators.merge import INSERT, KEEP, UPDATE
 from runledger.operators.ordered import after, in_order
-from runledger.operators.rows import concat, named
+from runledger.operators.rows import concat
 from runledger.plans.progress import loaded_runs
 from runledger.schemas import ACTIVITY_FEED, Feed
 from runledger.sources.feeds import newest_activities
@@ -33,18 +34,21 @@ def rows_around(feed: DataFrame, window: TimeWindow) -> DataFrame:
 
 
 def match_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per activity run, the ``action`` of a full merge and whether status or duration ``changed``."""
-    compared = [*_KEY, "status", "duration_in_ms"]
-    current = newest_activities(feed, "status", "duration_in_ms")
-    differs = F.col("stored") != F.col("incoming")
-    return match(stored.select(compared), current.select(compared), _KEY).select(
-        *_KEY,
-        "action",
-        *named(
-            stored_status=F.col("stored.status"),
-            feed_status=F.col("incoming.status"),
-            changed=F.when(F.col("action") == UPDATE, differs).otherwise(F.col("action") == INSERT),
-        ),
+    """Per key, the ``action`` of a full merge and whether status or duration ``changed``."""
+    compared = F.struct("status", "duration_in_ms")
+    old, new = F.col("stored"), F.col("incoming")
+    return (
+        newest_activities(feed, incoming=compared)
+        .join(stored.select(*_KEY, compared.alias("stored")), _KEY, "full")
+        .select(
+            *_KEY,
+            *named(
+                action=F.when(old.isNull(), INSERT).when(new.isNull(), KEEP).otherwise(UPDATE),
+                stored_status=old["status"],
+                feed_status=new["status"],
+                changed=new.isNotNull() & ~new.eqNullSafe(old),
+            ),
+        )
     )
 
 
@@ -63,7 +67,7 @@ def missed_updates(
         .where(~F.col("stored").eqNullSafe(F.struct("status")))
     )
     runs = stored_runs.join(loaded_runs(stored_activities), "run_id", "left").select(
-        *named(pipeline_run_id=F.col("run_id"), is_queued=F.coalesce("is_open", F.lit(True)))
+        *named(pipeline_run_id="run_id", is_queued=F.coalesce("is_open", F.lit(True)))
     )
     reason = (
         F.when(F.isnull("is_queued"), "no_parent")
@@ -74,7 +78,7 @@ def missed_updates(
         lookup(outstanding, runs, ["pipeline_run_id"])
         .select(
             *_KEY,
-            *named(reason=reason, feed_status=F.col("status"), stored_status=F.col("stored.status")),
+            *named(reason=reason, feed_status="status", stored_status="stored.status"),
             "last_updated",
         )
         .where(F.isnotnull("reason"))

@@ -20,6 +20,8 @@ from runledger.warehouse.tables import RunTable, Table
 
 LISTING_REJECTS = Table("listing_rejects", REJECTED_ELEMENT)
 
+_BATCH = "whole-feed"
+
 
 def valid_records_of(table: RunTable) -> Table:
     return Table(f"{table.feed.name}_valid", table.feed.schema)
@@ -30,25 +32,18 @@ def split_run_records(warehouse: Warehouse, feeds: Mapping[RunTable, DataFrame])
 
     Returns one row per rejected record, with its fault and the number of ``copies`` that landed.
     """
-
-    def split(table: RunTable, records: DataFrame) -> dict[str, int]:
-        checked = with_faults(records, table.feed)
-        valid, (_, rejected) = side_by_side(
-            warehouse.spark,
-            [
-                partial(warehouse.replace, valid_records_of(table), checked.where(~is_rejected())),
-                partial(quarantine, warehouse, table, checked, "whole-feed"),
-            ],
-        )
-        return {f"{table.feed.name}.valid": valid, f"{table.feed.name}.rejected": rejected}
-
-    splits = side_by_side(warehouse.spark, [partial(split, *feed) for feed in feeds.items()])
-    counts = {name: count for split_counts in splits for name, count in split_counts.items()}
-    record_metrics(warehouse, "split_run_records", **counts)
+    writes = {}
+    for table, records in feeds.items():
+        checked, name = with_faults(records, table.feed), table.feed.name
+        valid = checked.where(~is_rejected())
+        writes[f"{name}.valid"] = partial(warehouse.replace, valid_records_of(table), valid)
+        writes[f"{name}.rejected"] = partial(quarantine, warehouse, table, checked, _BATCH)
+    counts = side_by_side(warehouse.spark, writes.values())
+    record_metrics(warehouse, "split_run_records", **dict(zip(writes, counts)))
 
     fault = ("record_id", "reason", "bad_column")
     rejects = concat(
-        warehouse.read(table.rejects, ["whole-feed"]).select(F.lit(table.feed.name).alias("feed"), *fault)
+        warehouse.read(table.rejects, [_BATCH]).select(F.lit(table.feed.name).alias("feed"), *fault)
         for table in feeds
     )
     return rejects.groupBy("feed", *fault).agg(F.count("*").alias("copies"))

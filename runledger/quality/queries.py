@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from runledger.defaults import AS_OF
 from runledger.functions import times
-from runledger.operators.rows import concat, named
+from runledger.functions.basics import named
+from runledger.operators.rows import concat
 from runledger.plans import progress
 from runledger.quality import coverage, quarantine, shapes
 from runledger.schemas import FEEDS
@@ -62,7 +63,9 @@ def missed_activity_updates(spark: SparkSession, data_dir: str, now: datetime =
     landing = Landing(spark, data_dir)
     stored = landing.stored(ACTIVITY_RUNS)
     window = progress.next_window(stored, now)
-    return coverage.missed_updates(landing.activity_feed(), landing.stored(WORKFLOW_RUNS), stored, window)
+    return coverage.missed_updates(
+        landing.activity_feed(), landing.stored(WORKFLOW_RUNS), stored, window
+    )
 
 
 def orphan_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +85,8 @@ def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which paths occur in the payloads of each activity type, with which JSON types."""
     payloads = ("input", "output", "error")
-    activities = newest_activities(Landing(spark, data_dir).activity_feed(), "activity_type", *payloads)
+    activities = newest_activities(
+        Landing(spark, data_dir).activity_feed(), "activity_type", *payloads
+    )
     profile = shapes.path_profile(activities, "activity_type", payloads)
     return profile.withColumnRenamed("records", "activities")

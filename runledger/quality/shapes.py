@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads
-from runledger.functions.basics import bind
+from runledger.functions.basics import bind, named, struct_of
 from runledger.functions.trees import walk
-from runledger.operators.rows import named
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _KEY_STRING_OR_NUMBER = rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}|[-\d][-+.\deE]*+'
@@ -18,11 +17,13 @@ _KEY_STRING_OR_NUMBER = rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}|[-\d][-+.\de
 
 def _outline(text: Column) -> Column:
     """Valid JSON without the contents of its strings and numbers; null if it's invalid."""
-    return F.when(~payloads.is_invalid(text), F.regexp_replace(text, _KEY_STRING_OR_NUMBER, "$1$2#"))
+    return F.when(
+        ~payloads.is_invalid(text), F.regexp_replace(text, _KEY_STRING_OR_NUMBER, "$1$2#")
+    )
 
 
 def _node(path: Column, value: Column) -> Column:
-    return F.struct(*named(path=path, value=value))
+    return struct_of(path=path, value=value)
 
 
 def _children(node: Column) -> Column:
@@ -31,7 +32,9 @@ def _children(node: Column) -> Column:
         F.map_entries(payloads.members_at(value)),
         lambda member: _node(F.concat(path, F.lit("."), member["key"]), member["value"]),
     )
-    items = F.transform(payloads.array_at(value), lambda item: _node(F.concat(path, F.lit("[]")), item))
+    items = F.transform(
+        payloads.array_at(value), lambda item: _node(F.concat(path, F.lit("[]")), item)
+    )
     return F.coalesce(members, items)
 
 
@@ -46,7 +49,7 @@ def typed_paths(text: Column) -> Column:
 
     def describe(node: Column) -> Column:
         json_type = F.coalesce(payloads.type_of(node["value"]), F.lit("invalid"))
-        return F.struct(*named(path=node["path"], json_type=json_type))
+        return struct_of(path=node["path"], json_type=json_type)
 
     return F.transform(nodes, describe)
 
@@ -59,7 +62,8 @@ def path_profile(records: DataFrame, by: str, payload_columns: Sequence[str]) ->
 
     def mark_firsts(found: Column) -> Column:
         return F.transform(
-            found, lambda value, at: value.withField("is_first", ~value.eqNullSafe(F.get(found, at - 1)))
+            found,
+            lambda value, at: value.withField("is_first", ~value.eqNullSafe(F.get(found, at - 1))),
         )
 
     # Marking each record's first value of a kind spares a distinct count over all values.
@@ -71,5 +75,9 @@ def path_profile(records: DataFrame, by: str, payload_columns: Sequence[str]) ->
         .agg(*named(text=F.any_value("text"), alike=F.count("*")))
         .select(by, "payload", "alike", F.inline(values))
         .groupBy(by, "payload", "path", "json_type")
-        .agg(*named(occurrences=F.sum("alike"), records=F.sum(F.when(F.col("is_first"), F.col("alike")))))
+        .agg(
+            *named(
+                occurrences=F.sum("alike"), records=F.sum(F.when(F.col("is_first"), F.col("alike")))
+            )
+        )
     )

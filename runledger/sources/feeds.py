@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from runledger.operators.rows import last_per_key, named
+from runledger.functions.basics import named
+from runledger.operators.rows import last_per_key
 from runledger.schemas import ACTIVITY_FEED, TRIGGER_FEED, VERSION, WORKFLOW_FEED, Feed
 
 

@@ -22,5 +22,7 @@ def write_lines(rows: DataFrame, path: str, **folders: Column) -> None:
 def read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read lines of a declared schema. One that doesn't fit has its text in ``unparsed_line``."""
     schema = columns(schema, **{UNPARSED_LINE: TEXT})
-    lines = spark.read.json(path, schema, columnNameOfCorruptRecord=UNPARSED_LINE, allowSingleQuotes=False)
+    lines = spark.read.json(
+        path, schema, columnNameOfCorruptRecord=UNPARSED_LINE, allowSingleQuotes=False
+    )
     return lines.select(*schema.names)

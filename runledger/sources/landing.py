@@ -31,7 +31,7 @@ class Landing:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def stream(self, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
-        """The files of a table's folder as a stream: those that are there, then those that arrive."""
+        """A table's folder as a stream: the files that are there, then those that arrive."""
         return self._stream(self.path(name), schema, files_per_batch)
 
     def replay(self, name: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -42,7 +42,9 @@ class Landing:
         path, landed = self.path(name), self._read(name, schema)
         if len(landed.inputFiles()) < batches:
             path = fresh_path(self.spark, name)
-            landed.write.option("maxRecordsPerFile", math.ceil(landed.count() / batches)).parquet(path)
+            landed.write.option(
+                "maxRecordsPerFile", math.ceil(landed.count() / batches)
+            ).parquet(path)
         files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
         return self._stream(path, schema, max(math.ceil(files / batches), 1))
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads
-from runledger.functions.basics import bind
+from runledger.functions.basics import bind, named, struct_of
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import after, in_order
-from runledger.operators.rows import last_per_key, named
+from runledger.operators.rows import last_per_key
 from runledger.schemas import LISTING_ORDER, POSITION
 from runledger.session import materialize
 from runledger.warehouse.tables import RESOURCE
@@ -41,7 +41,7 @@ def with_page_state(pages: DataFrame) -> DataFrame:
             .when(payloads.unless_null(page["nextLink"]).isNull(), _ENDS)
             .otherwise(_CONTINUES)
         )
-        return F.struct(*named(state=state, elements=F.array_size(page["value"])))
+        return struct_of(state=state, elements=F.array_size(page["value"]))
 
     # Cast to booleans, the elements are counted without being copied.
     outline = payloads.parse("body", "struct<value: array<boolean>, nextLink: variant>")
@@ -57,7 +57,7 @@ def follow_chains(page_states: DataFrame) -> DataFrame:
     """
     page_no = F.col("page_no").cast("bigint")
     claims = [(page_no, F.col("state")), (page_no + 1, F.lit(_BREAKS)), (F.lit(1), F.lit(_BREAKS))]
-    claims = F.array(*(F.struct(*named(page_no=page, state=state)) for page, state in claims))
+    claims = F.array(*(struct_of(page_no=page, state=state) for page, state in claims))
     stop = F.min(F.when(F.col("state") != _CONTINUES, F.struct("page_no", "state")))
     complete = stop["state"] == _ENDS
     return (
@@ -97,12 +97,14 @@ def _element(element: Column, index: Column) -> Column:
         lacking = F.coalesce(*(F.when(members[name].isNull(), name) for name in RESOURCE.names))
         fields = {name: payloads.text_at(members[name]) for name in RESOURCE.names}
         fields["properties"] = payloads.unless_null(members["properties"])
-        faults = named(
-            reason=F.when(members.isNull(), "not_object").when(lacking.isNotNull(), "missing_member"),
-            member=F.when(members.isNotNull(), lacking),
-            text=F.when(lacking.isNotNull(), F.to_json(element)),
+        is_object, is_faulty = members.isNotNull(), lacking.isNotNull()
+        return struct_of(
+            element_no=index + 1,
+            reason=F.when(~is_object, "not_object").when(is_faulty, "missing_member"),
+            member=F.when(is_object, lacking),
+            text=F.when(is_faulty, F.to_json(element)),
+            **fields,
         )
-        return F.struct((index + 1).alias("element_no"), *faults, *named(**fields))
 
     return bind(element.try_cast(_RESOURCE_MEMBERS), describe)
 
@@ -110,7 +112,7 @@ def _element(element: Column, index: Column) -> Column:
 def _unsound_page(body: Column) -> Column:
     reason = F.when(body.isNull() | payloads.is_invalid(body), "bad_json").otherwise("no_value")
     nothing = dict.fromkeys(RESOURCE.names, F.lit(None))
-    return F.struct(*named(element_no=F.lit(0), reason=reason, member=F.lit(None), text=body, **nothing))
+    return struct_of(element_no=F.lit(0), reason=reason, member=F.lit(None), text=body, **nothing)
 
 
 def is_resource() -> Column:
@@ -131,7 +133,10 @@ def last_listed(resources: DataFrame, by: Sequence[str], *columns: Column | str)
 
 @dataclass(frozen=True)
 class Listings:
-    """Landed listings: one row of ``passes`` for each, and their ``pages``."""
+    """Landed listings: one row of ``passes`` for each, and their ``pages``.
+
+    Pages that were stored with their ``state`` aren't parsed again to check the chains.
+    """
 
     passes: DataFrame
     pages: DataFrame
@@ -155,7 +160,7 @@ class Listings:
         return materialize(last_per_key(self._complete(), SUBJECT, LISTING_ORDER))
 
     def successions(self) -> DataFrame:
-        """Every complete listing, with the ``next`` one of its factory and API; null for the last."""
+        """Every complete listing, with the ``next`` one of its factory and API, if any."""
         successor = after(F.min, F.struct(*LISTING_ORDER))
         ordered = in_order(self._complete(), SUBJECT, LISTING_ORDER)
         return materialize(ordered.with_totals(next=successor).rows)

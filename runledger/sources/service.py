@@ -82,7 +82,9 @@ class Quota:
             time.sleep(max(0.0, called_at + spacing - time.monotonic()))
 
 
-def live_pages(fetch: Callable[[Mapping, str | None], str | None], quota: Quota = Quota()) -> PageSource:
+def live_pages(
+    fetch: Callable[[Mapping, str | None], str | None], quota: Quota = Quota()
+) -> PageSource:
     """Follow each listing's links with ``fetch(listing, next_link)``, which returns a page's body.
 
     The link is ``None`` for page 1. One chain is serial by nature; the listings run in parallel.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,6 +57,20 @@ class StreamJob:
         self.start().awaitTermination()
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    On a stream, ``distinct`` shuffles every row as it is, so a flood of copies would all go to one
+    task. They are thinned out where they are read.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return events.mapInArrow(thin, events.schema).distinct()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only until then."""

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import outcomes, payloads, times
+from runledger.functions.basics import named, struct_of
 from runledger.operators.joins import lookup
-from runledger.operators.rows import concat, named
+from runledger.operators.rows import concat, conform
 from runledger.schemas import ACTIVITY_FEED, DOUBLE, LONG, SERVICE, TEXT, UTC_TIME, columns
 from runledger.session import materialized
 from runledger.sources.feeds import keyed
-from runledger.streaming.jobs import StreamJob
+from runledger.streaming.jobs import StreamJob, first_arrivals
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import Table
 
 HOURLY_FAILURES = Table(
     "hourly_failures",
-    columns(factory_name=TEXT, hour_start=UTC_TIME, finished=LONG, failed=LONG, failure_rate=DOUBLE),
+    columns(
+        factory_name=TEXT, hour_start=UTC_TIME, finished=LONG, failed=LONG, failure_rate=DOUBLE
+    ),
     ("factory_name", "hour_start"),
     by_day_of="hour_start",
 )
@@ -29,7 +32,8 @@ UNSTARTED_FIRINGS = Table("unstarted_firings", _FIRING, tuple(_FIRING.names))
 
 _SERVICE = columns(factory_name=TEXT, linked_service_name=TEXT)
 SERVICE_FAILURES = Table(
-    "service_failures", columns(_SERVICE, pipeline_run_id=TEXT, activity_run_id=TEXT, last_updated=UTC_TIME)
+    "service_failures",
+    columns(_SERVICE, pipeline_run_id=TEXT, activity_run_id=TEXT, last_updated=UTC_TIME),
 )
 FAILURE_BURSTS = Table(
     "failure_bursts",
@@ -43,11 +47,10 @@ def hourly_failures(warehouse: Warehouse, activity_feed: DataFrame) -> StreamJob
 
     A record that is delivered or fetched again counts once, and a late one corrects its hour.
     """
+    finished = keyed(activity_feed, ACTIVITY_FEED).where(outcomes.finished())
+    events = finished.select("factory_name", *ACTIVITY_FEED.key, "status", "last_updated")
     hours = (
-        keyed(activity_feed, ACTIVITY_FEED)
-        .where(outcomes.finished())
-        .select("factory_name", *ACTIVITY_FEED.key, "status", "last_updated")
-        .distinct()
+        first_arrivals(events)
         .groupBy("factory_name", times.hour_of("last_updated").alias("hour_start"))
         .agg(*named(finished=F.count("*"), failed=F.count_if(outcomes.failed())))
         .withColumn("failure_rate", F.col("failed") / F.col("finished"))
@@ -74,14 +77,19 @@ def unstarted_firings(
     """
     firing, id_and_slot = list(UNSTARTED_FIRINGS.key), ["trigger_run_id", "slot"]
     slot_of_firing = times.period_number("fired_at", patience).alias("slot")
-    firings = trigger_feed.withColumn("fired_at", times.parse("trigger_run_timestamp")).select(firing).dropna()
+    firings = (
+        trigger_feed.withColumn("fired_at", times.parse("trigger_run_timestamp"))
+        .select(firing)
+        .dropna()
+    )
 
     start, nothing = F.col("start"), F.lit(None)
     slot = times.period_number(start, patience)
     views = F.array(
-        F.struct(*named(slot=slot, own=start, following=nothing)),
-        F.struct(*named(slot=slot - 1, own=nothing, following=start)),
+        struct_of(slot=slot, own=start, following=nothing),
+        struct_of(slot=slot - 1, own=nothing, following=start),
     )
+    # A filter doesn't move below a generator, which keeps the payload from being parsed twice.
     invoker = F.explode(F.array(payloads.text_at(payloads.parse("invoked_by"), "id")))
     starts = (
         workflow_feed.select(*named(trigger_run_id=invoker, start=times.parse("run_start")))
@@ -151,24 +159,27 @@ def failure_bursts(
     A batch has the bursts of its services found anew, from as far back as it can have any effect:
     the reach of a series too short to be stored, or the start of a stored burst within that reach.
     """
-    failures = keyed(activity_feed, ACTIVITY_FEED).where(outcomes.failed() & (F.col("linked_service_name") != ""))
+    counts = outcomes.failed() & (F.col("linked_service_name") != "")
+    failures = conform(keyed(activity_feed, ACTIVITY_FEED).where(counts), SERVICE_FAILURES.schema)
+    since, failed_at = F.col("since"), F.col("last_updated")
+
+    def earliest_per_service(rows: DataFrame, moment: Column) -> DataFrame:
+        return rows.groupBy(*SERVICE).agg(F.min(moment).alias("since"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not warehouse.append(SERVICE_FAILURES, batch, batch_id):
             return
-        reach = (
-            warehouse.read(SERVICE_FAILURES, [str(batch_id)])
-            .groupBy(*SERVICE)
-            .agg((F.min("last_updated") - F.lit(gap * min_failures)).alias("since"))
-        )
-        affected = lookup(warehouse.read(FAILURE_BURSTS), reach, SERVICE).where(F.col("burst_end") >= F.col("since"))
-        starts = concat([reach, affected.select(*SERVICE, F.col("burst_start").alias("since"))])
-        earliest_starts = starts.groupBy(*SERVICE).agg(F.min("since").alias("since"))
-        with materialized(warehouse.spark, earliest_starts) as scope:
+        arrived = warehouse.read(SERVICE_FAILURES, [str(batch_id)])
+        reach = earliest_per_service(arrived, failed_at - F.lit(gap * min_failures))
+        stored = lookup(warehouse.read(FAILURE_BURSTS), reach, SERVICE)
+        affected = stored.where(F.col("burst_end") >= since)
+        starts = earliest_per_service(concat([reach, affected]), F.least(since, "burst_start"))
+        with materialized(warehouse.spark, starts) as scope:
             # As a literal, the earliest instant lets the scan skip the files of older failures.
-            earliest = times.instant(scope.agg(F.min("since")).first()[0])
-            recent = warehouse.read(SERVICE_FAILURES).where(F.col("last_updated") >= earliest).distinct()
-            in_scope = lookup(recent, scope, SERVICE).where(F.col("last_updated") >= F.col("since"))
-            warehouse.replace_keys(FAILURE_BURSTS, find_bursts(in_scope, gap, min_failures), affected)
+            earliest = times.instant(scope.agg(F.min(since)).first()[0])
+            recent = warehouse.read(SERVICE_FAILURES).where(failed_at >= earliest).distinct()
+            in_scope = lookup(recent, scope, SERVICE).where(failed_at >= since)
+            bursts = find_bursts(in_scope, gap, min_failures)
+            warehouse.replace_keys(FAILURE_BURSTS, bursts, affected)
 
-    return StreamJob(warehouse, FAILURE_BURSTS.name, failures.select(*SERVICE_FAILURES.schema.names), apply)
+    return StreamJob(warehouse, FAILURE_BURSTS.name, failures, apply)

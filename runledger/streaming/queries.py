@@ -22,7 +22,9 @@ from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS, RunTable, T
 
 
 def _replayed(landing: Landing, *feeds: Feed) -> list[DataFrame]:
-    return side_by_side(landing.spark, [partial(landing.replay, feed.name, feed.schema) for feed in feeds])
+    return side_by_side(
+        landing.spark, [partial(landing.replay, feed.name, feed.schema) for feed in feeds]
+    )
 
 
 def _final(job: StreamJob, table: Table) -> DataFrame:
@@ -33,7 +35,9 @@ def _final(job: StreamJob, table: Table) -> DataFrame:
 def _upsert(landing: Landing, table: RunTable, now: datetime) -> DataFrame:
     warehouse = Warehouse.scratch(landing.spark)
     take_over(warehouse, table, landing.stored(table))
-    job = loads.upsert_runs(warehouse, table, *_replayed(landing, table.feed), partial(loader_at, now))
+    job = loads.upsert_runs(
+        warehouse, table, *_replayed(landing, table.feed), partial(loader_at, now)
+    )
     return _final(job, table)
 
 
@@ -42,13 +46,15 @@ def stream_activity_upsert(spark: SparkSession, data_dir: str, now: datetime = A
     return _upsert(Landing(spark, data_dir), ACTIVITY_RUNS, now)
 
 
-def stream_workflow_run_upsert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_workflow_run_upsert(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
     """Keep the workflow-run table current, never letting an older version replace a newer one."""
     return _upsert(Landing(spark, data_dir), WORKFLOW_RUNS, now)
 
 
 def stream_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble pages as they arrive, and switch a snapshot only when a newer listing is complete."""
+    """Assemble pages as they arrive, and switch a snapshot once a newer listing is complete."""
     landing = Landing(spark, data_dir)
     pages = landing.replay(PAGES_TABLE, PAGES)
     job = loads.switch_snapshots(Warehouse.scratch(spark), pages, lambda: landing.listings().passes)
@@ -64,16 +70,22 @@ def stream_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of finished and failed activities, unaffected by repeated records."""
     feeds = _replayed(Landing(spark, data_dir), ACTIVITY_FEED)
-    return _final(monitors.hourly_failures(Warehouse.scratch(spark), *feeds), monitors.HOURLY_FAILURES)
+    return _final(
+        monitors.hourly_failures(Warehouse.scratch(spark), *feeds), monitors.HOURLY_FAILURES
+    )
 
 
 def stream_unstarted_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on firings that started no run within fifteen minutes; a late answer ends the alert."""
     feeds = _replayed(Landing(spark, data_dir), TRIGGER_FEED, WORKFLOW_FEED)
-    return _final(monitors.unstarted_firings(Warehouse.scratch(spark), *feeds), monitors.UNSTARTED_FIRINGS)
+    return _final(
+        monitors.unstarted_firings(Warehouse.scratch(spark), *feeds), monitors.UNSTARTED_FIRINGS
+    )
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect likely outages of linked services from failures that come close together."""
     feeds = _replayed(Landing(spark, data_dir), ACTIVITY_FEED)
-    return _final(monitors.failure_bursts(Warehouse.scratch(spark), *feeds), monitors.FAILURE_BURSTS)
+    return _final(
+        monitors.failure_bursts(Warehouse.scratch(spark), *feeds), monitors.FAILURE_BURSTS
+    )

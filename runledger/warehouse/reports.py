@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 
 LOAD_REPORT = Table(
     "load_report",
-    columns(table_name=TEXT, inserted=LONG, updated=LONG, kept=LONG, rejected=LONG, rows_after=LONG),
+    columns(
+        table_name=TEXT, inserted=LONG, updated=LONG, kept=LONG, rejected=LONG, rows_after=LONG
+    ),
     bookkeeping=columns(loaded_at=UTC_TIME, loaded_by=TEXT),
 )
 JOB_METRICS = Table("job_metrics", columns(job=TEXT, metric=TEXT, value=DOUBLE))
@@ -44,7 +46,8 @@ class LoadReport:
 def figures(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of figures as a DataFrame, made without starting Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema))).coalesce(1)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def record_loads(warehouse: Warehouse, reports: Sequence[LoadReport], stamp: Stamp) -> None:

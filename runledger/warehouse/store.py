@@ -84,7 +84,8 @@ class Warehouse:
         touched = concat([stored.join(keys, key, "left_semi"), rows])
         days = [day for day, in touched.select(day_of(table)).distinct().collect()]
         kept = self.read(table, days).join(keys, key, "left_anti")
-        self.replace_days(table, concat([kept, rows]), days)
+        by_day = concat([kept, rows]).select("*", day_of(table)).hint("rebalance", _DAY)
+        self.replace_days(table, by_day, days)
 
     def append(self, table: Table, rows: DataFrame, batch: str | int | None = None) -> int:
         """Add ``rows``. Naming the ``batch`` makes a repeat harmless: it replaces the first try."""

@@ -47,7 +47,9 @@ class Table:
         texts = {name: F.to_json(name).alias(name) for name in self.payloads}
         texts |= {name: times.plain_text(name).alias(name) for name in self.period}
         present = set(rows.columns)
-        return rows.select(*(texts.get(name, name) for name in self.schema.names if name in present))
+        return rows.select(
+            *(texts.get(name, name) for name in self.schema.names if name in present)
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -69,7 +71,9 @@ class RunTable(Table):
     feed: Feed
     by_day_of: str | None = "etl_insert_ts"
     bookkeeping: StructType = field(
-        default_factory=lambda: columns(source_version=columns(last_updated=UTC_TIME, record_id=LONG))
+        default_factory=lambda: columns(
+            source_version=columns(last_updated=UTC_TIME, record_id=LONG)
+        )
     )
 
     @property

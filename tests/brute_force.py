@@ -111,7 +111,9 @@ def is_valid(table, record):
     return (
         None not in key_of(table, record)
         and all(record[name] is None or instant(record[name]) for name in table.feed.times)
-        and all(record[name] is None or loads(record[name]) is not INVALID for name in table.payloads)
+        and all(
+            record[name] is None or loads(record[name]) is not INVALID for name in table.payloads
+        )
     )
 
 
@@ -149,7 +151,9 @@ def of_queued_runs(runs, stored, records, limit=None):
     still_open = {row["pipeline_run_id"] for row in stored if row["status"] == "InProgress"}
     queue = {run["run_id"] for run in runs} - (loaded - still_open) - {None}
     if limit is not None:
-        waiting = sorted((run["etl_update_ts"], run["run_id"]) for run in runs if run["run_id"] in queue)
+        waiting = sorted(
+            (run["etl_update_ts"], run["run_id"]) for run in runs if run["run_id"] in queue
+        )
         queue = {run_id for _, run_id in waiting[:limit]}
     return [record for record in records if record["pipeline_run_id"] in queue]
 
@@ -189,18 +193,27 @@ def is_resource(element):
 
 
 def resource_row(element):
-    return {name: get(element, name, str) for name in MEMBERS} | {"properties": json_at(element, "properties")}
+    return (
+        {name: get(element, name, str) for name in MEMBERS}
+        | {"properties": json_at(element, "properties")}
+    )
 
 
 def trigger_row(element):
     """The columns of all four trigger tables, and whether a time is unreadable."""
     given = element["properties"]
     row = resource_row(element) | {"type": get(given, "kind", str)}
-    texts = "description runtime_state blob_path_begins_with blob_path_ends_with scope frequency time_zone delay"
-    row |= {name: get(given, name, str) for name in texts.split()}
+    texts = ["description", "runtime_state", "scope", "frequency", "time_zone", "delay"]
+    texts += ["blob_path_begins_with", "blob_path_ends_with"]
+    row |= {name: get(given, name, str) for name in texts}
     row |= {name: get(given, name, int) for name in ("interval", "max_concurrency")}
     values = ("additional_properties", "annotations", "pipelines_and_params", "depends_on")
-    for path in (*values, "schedule.month_days", "schedule.monthly_occurrences", "retry_policy.properties"):
+    for path in (
+        *values,
+        "schedule.month_days",
+        "schedule.monthly_occurrences",
+        "retry_policy.properties",
+    ):
         row[path.replace(".", "_")] = json_at(given, path)
     for path in ("retry_policy.count", "retry_policy.interval_in_seconds"):
         row[path.replace(".", "_")] = get(given, path, int)
@@ -217,7 +230,10 @@ def trigger_row(element):
 
     period = {name: get(given, name, str) for name in ("start_time", "end_time")}
     row |= {name: instant(period[name]) or default for name, default in zip(period, OPEN_PERIOD)}
-    return row | {"is_refused": any(text is not None and not instant(text) for text in period.values())}
+    return (
+        row
+        | {"is_refused": any(text is not None and not instant(text) for text in period.values())}
+    )
 
 
 def typed_paths(value, path="$"):
@@ -276,7 +292,9 @@ class Landed:
     def complete(self, api_name):
         """By factory, its complete listings in order, each with ``elements`` and ``pages``."""
         found = defaultdict(list)
-        for listing in sorted(self.table("listings"), key=lambda row: (row["listed_at"], row["listing_id"])):
+        for listing in sorted(
+            self.table("listings"), key=lambda row: (row["listed_at"], row["listing_id"])
+        ):
             if listing["api_name"] == api_name and (chain := self._chain(listing["listing_id"])):
                 found[listing["factory_name"]].append(listing | chain)
         return found
@@ -300,7 +318,9 @@ class Landed:
     def definitions(self, api_name):
         """By factory and name, the current properties."""
         return {
-            factory: {name: item["properties"] for name, item in last_by(listings[-1], "name").items()}
+            factory: {
+                name: item["properties"] for name, item in last_by(listings[-1], "name").items()
+            }
             for factory, listings in self.complete(api_name).items()
         }
 
@@ -418,7 +438,9 @@ class Expected:
     def stream_workflow_run_upsert(self):
         stored = {row["run_id"]: row["last_updated"] for row in self._landed.stored(WORKFLOW_RUNS)}
         feed = self._landed.feed(WORKFLOW_RUNS)
-        fresh = [run for run in feed if run["last_updated"] >= stored.get(run["run_id"], datetime.min)]
+        fresh = [
+            run for run in feed if run["last_updated"] >= stored.get(run["run_id"], datetime.min)
+        ]
         return shown(WORKFLOW_RUNS, self._merged(WORKFLOW_RUNS, fresh))
 
     def payload_path_profile(self):
@@ -440,18 +462,34 @@ class Expected:
             for listings in self._landed.complete(api_name).values():
                 states = [{}] + [last_by(listing, "id") for listing in listings]
                 for listing, old, new in zip(listings, states, states[1:]):
-                    (about,) = pick([listing], "listing_id", "factory_name", "api_name", "listed_at")
+                    (about,) = pick(
+                        [listing], "listing_id", "factory_name", "api_name", "listed_at"
+                    )
                     for name in old | new:
-                        change = "added" if name not in old else "removed" if name not in new else "changed"
+                        change = (
+                            "added"
+                            if name not in old
+                            else "removed"
+                            if name not in new
+                            else "changed"
+                        )
                         was, now = old.get(name), new.get(name)
-                        if change != "changed" or json_at(was, "properties") != json_at(now, "properties"):
-                            etags = {"old_etag": get(was, "etag", str), "new_etag": get(now, "etag", str)}
+                        if (
+                            change != "changed"
+                            or json_at(was, "properties") != json_at(now, "properties")
+                        ):
+                            etags = {
+                                "old_etag": get(was, "etag", str),
+                                "new_etag": get(now, "etag", str),
+                            }
                             yield about | {"id": name, "change": change} | etags
 
     def run_critical_path(self):
         weights = defaultdict(Counter)
         for record in newest(ACTIVITY_RUNS, self._activities):
-            weights[record["pipeline_run_id"]][record["activity_name"]] += max(record["duration_in_ms"] or 0, 0)
+            weights[record["pipeline_run_id"]][record["activity_name"]] += max(
+                record["duration_in_ms"] or 0, 0
+            )
         workflows = self._landed.definitions(schemas.WORKFLOWS_API)
         for run in newest(WORKFLOW_RUNS, self._landed.feed(WORKFLOW_RUNS)):
             workflow = workflows.get(run["factory_name"], {}).get(run["pipeline_name"])
@@ -461,7 +499,10 @@ class Expected:
                     needs[step["name"]] |= names_at(step, "dependsOn", "activity") & set(needs)
             if needs and run["status"] == "Succeeded":
                 own = weights[run["run_id"]]
-                totals = {"total_ms": sum(own[name] for name in needs), "critical_ms": heaviest_chain(needs, own)}
+                totals = {
+                    "total_ms": sum(own[name] for name in needs),
+                    "critical_ms": heaviest_chain(needs, own),
+                }
                 yield pick([run], "run_id", *schemas.WORKFLOW)[0] | totals
 
     def downstream_impact(self):
@@ -474,7 +515,12 @@ class Expected:
             for source in feeds:
                 for sink, hops in distances(feeds, source).items():
                     if sink != source:
-                        yield {"factory_name": factory, "dataset_name": source, "downstream_name": sink, "hops": hops}
+                        yield {
+                            "factory_name": factory,
+                            "dataset_name": source,
+                            "downstream_name": sink,
+                            "hops": hops,
+                        }
 
     def trigger_dependency_levels(self):
         for factory, triggers in self._landed.definitions(schemas.TRIGGERS_API).items():
@@ -486,7 +532,9 @@ class Expected:
             needs = {name: names & set(wanted) for name, names in wanted.items()}
             for name in needs:
                 involved = {name, *distances(needs, name)}
-                chain = heaviest_chain({other: needs[other] for other in involved}, Counter(involved))
+                chain = heaviest_chain(
+                    {other: needs[other] for other in involved}, Counter(involved)
+                )
                 yield {
                     "factory_name": factory,
                     "trigger_name": name,
@@ -498,41 +546,70 @@ class Expected:
     def _placed_elements(self):
         for (listing_id, page_no), page in self._landed.pages.items():
             for element_no, element in enumerate(get(page, "value", list) or [], 1):
-                yield {"listing_id": listing_id, "page_no": page_no, "element_no": element_no}, element
+                yield (
+                    {"listing_id": listing_id, "page_no": page_no, "element_no": element_no},
+                    element,
+                )
 
     def flatten_pages(self):
         for (listing_id, page_no), page in self._landed.pages.items():
             if get(page, "value", list) is None:
                 reason = "bad_json" if page is INVALID else "no_value"
-                yield {"listing_id": listing_id, "page_no": page_no, "element_no": 0, "id": None, "reason": reason}
+                yield {
+                    "listing_id": listing_id,
+                    "page_no": page_no,
+                    "element_no": 0,
+                    "id": None,
+                    "reason": reason,
+                }
         for place, element in self._placed_elements():
             fault = "missing_member" if isinstance(element, dict) else "not_object"
             reason = None if is_resource(element) else fault
             yield place | {"id": get(element, "id", str), "reason": reason}
 
     def project_resources(self):
-        return [place | resource_row(item) for place, item in self._placed_elements() if is_resource(item)]
+        return [
+            place | resource_row(item)
+            for place, item in self._placed_elements()
+            if is_resource(item)
+        ]
 
     def stamp_audit(self):
-        return [row | stamp() for row in pick(self.project_resources(), "listing_id", *schemas.POSITION, "id")]
+        return [
+            row | stamp()
+            for row in pick(self.project_resources(), "listing_id", *schemas.POSITION, "id")
+        ]
 
     def replace_sink(self):
         return [
-            {"factory_name": factory, "api_name": api_name, "name": name, "properties": json_at(properties, "")}
+            {
+                "factory_name": factory,
+                "api_name": api_name,
+                "name": name,
+                "properties": json_at(properties, ""),
+            }
             for api_name in schemas.LISTING_APIS
             for factory, defined in self._landed.definitions(api_name).items()
             for name, properties in defined.items()
         ]
 
     def batch_count(self):
-        total, valid = (Counter(record["fetched_at"] for record in rows) for rows in (self._activities, self._valid))
-        return [{"fetched_at": at, "valid": valid[at], "rejected": total[at] - valid[at]} for at in total]
+        total, valid = (
+            Counter(record["fetched_at"] for record in rows)
+            for rows in (self._activities, self._valid)
+        )
+        return [
+            {"fetched_at": at, "valid": valid[at], "rejected": total[at] - valid[at]}
+            for at in total
+        ]
 
     def conform_schema(self):
         def text(moment):
             return moment.isoformat(" ", "microseconds").rstrip("0").rstrip(".")
 
-        rows = [row | {name: text(row[name]) for name in ACTIVITY_RUNS.period} for row in self._stored]
+        rows = [
+            row | {name: text(row[name]) for name in ACTIVITY_RUNS.period} for row in self._stored
+        ]
         return pick(rows, *schemas.ACTIVITY_FEED.schema.names)
 
     def _payloads(self, records, describe, if_none=None):
@@ -540,7 +617,9 @@ class Expected:
             return if_none if loads(text) is INVALID else describe(loads(text))
 
         return [
-            {"record_id": record["record_id"]} | {name: described(record[name]) for name in ACTIVITY_RUNS.payloads}
+            {"record_id": record["record_id"]} | {
+                name: described(record[name]) for name in ACTIVITY_RUNS.payloads
+            }
             for record in records
         ]
 
@@ -562,7 +641,10 @@ class Expected:
 
     def format_iso_timestamp(self):
         rows = self._landed.stored(WORKFLOW_RUNS)
-        return [{"run_id": row["run_id"]} | {name: iso(row[name]) for name in WORKFLOW_RUNS.period} for row in rows]
+        return [
+            {"run_id": row["run_id"]} | {name: iso(row[name]) for name in WORKFLOW_RUNS.period}
+            for row in rows
+        ]
 
     def project_activity_runs(self):
         return shown(ACTIVITY_RUNS, [clean(ACTIVITY_RUNS, record) for record in self._valid])

@@ -37,7 +37,12 @@ NOTES = [None, "", 'a "key":null', "back\\slash\\", "line\nbreak", "🚧 é", "N
 MESSAGES = ["File 'a1' NOT  found", "File 'b' not found ", "it's 0x1F,\tÄ9b\n", "3 行目", "'' '", ""]
 WRONG_TYPES = [None, 7, 2.5, "7", True, [], [None], {}, {"a": None}]
 BAD_TIMES = ["", "n/a", "2024-02-30T08:00:00Z", "2024-03-12T25:61:00Z", "2024-03-12 08:00:00"]
-BAD_TIMES += ["2024-03-12", " 2024-03-12T08:00:00", "2024-03-12T08:00:00+0200", "2024-03-12T08:00:00Z\n"]
+BAD_TIMES += [
+    "2024-03-12",
+    " 2024-03-12T08:00:00",
+    "2024-03-12T08:00:00+0200",
+    "2024-03-12T08:00:00Z\n",
+]
 NO_PAYLOADS = [None, "null", ' "None" ', "[]", "7"]
 BAD_PAYLOADS = ["", " ", "{'a': None}", '{"a": 1} x', '{"a": 1}{"a": 2}', "1, 2", '{"a": 1}]']
 
@@ -77,7 +82,7 @@ class _Maker(random.Random):
         return None if self.chance(0.03) else f"{prefix}{self.randrange(count)}"
 
     def moment(self):
-        """Mostly on a coarse grid, near the hour that daylight saving skips and near the cutoffs."""
+        """Mostly on a coarse grid, near the hour that daylight saving skips and the cutoffs."""
         day = march(self.choice([2, 9, 10, 10, 10, 17, 22, 24, 30, 31]))
         nudge = self.choice([0] * 6 + [1, -1, 500_000])
         return day + timedelta(minutes=15 * self.randint(-3, 14), microseconds=nudge)
@@ -85,7 +90,9 @@ class _Maker(random.Random):
     def time_text(self, moment):
         if self.chance(0.1):
             return self.choice([None] * 9 + BAD_TIMES)
-        zone, minutes = self.choice([("Z", 0), ("Z", 0), ("", 0), ("+05:30", 330), ("-08:00", -480)])
+        zone, minutes = self.choice(
+            [("Z", 0), ("Z", 0), ("", 0), ("+05:30", 330), ("-08:00", -480)]
+        )
         extra_digit = "9" if moment.microsecond and self.chance(0.3) else ""
         return (moment + timedelta(minutes=minutes)).isoformat() + extra_digit + zone
 
@@ -106,7 +113,9 @@ class _Maker(random.Random):
         return value
 
     def json_text(self, value):
-        text = json.dumps(self.mangled(value), ensure_ascii=self.chance(0.5), indent=self.choice([None, None, 1]))
+        text = json.dumps(
+            self.mangled(value), ensure_ascii=self.chance(0.5), indent=self.choice([None, None, 1])
+        )
         if self.chance(0.04):
             return self.choice([text[:-1], *BAD_PAYLOADS])
         return self.choice(NO_PAYLOADS) if self.chance(0.04) else text
@@ -136,12 +145,17 @@ class _Maker(random.Random):
             "rowsCopied": self.randrange(100),
             "rowsSkipped": self.choice([None, 2]),
             "pipelineRunId": self.identifier("run", 60),
-            "billing": [{"meterType": meter, "minutes": self.randrange(9)} for meter in self.some(["A", "b", None], 2)],
+            "billing": [
+                {"meterType": meter, "minutes": self.randrange(9)}
+                for meter in self.some(["A", "b", None], 2)
+            ],
             "deep": self.choice([0.25, [[None, {"": {"a.b": None}}], []]]),
         }
         source = {"dataset": self.often(DATASETS), "filter": self.choice(NOTES)}
         return {
-            "additional_properties": self.json_text({"retryAttempt": self.choice([None, None, -1, 0, 1, 3])}),
+            "additional_properties": self.json_text(
+                {"retryAttempt": self.choice([None, None, -1, 0, 1, 3])}
+            ),
             "pipeline_name": self.often(WORKFLOWS),
             "pipeline_run_id": "run0" if is_hot else self.identifier("run", 130),
             "activity_name": self.often(STEPS),
@@ -153,19 +167,26 @@ class _Maker(random.Random):
             "duration_in_ms": self.choice(DURATIONS),
             "input": self.json_text({"source": source, "sink": {"dataset": self.often(DATASETS)}}),
             "output": self.json_text(output),
-            "error": self.json_text({"errorCode": self.often(["E1", "e1", ""]), "message": self.often(MESSAGES)}),
+            "error": self.json_text(
+                {"errorCode": self.often(["E1", "e1", ""]), "message": self.often(MESSAGES)}
+            ),
         }
 
     def run(self):
         start, end = self.period()
-        invoked_by = {"id": self.identifier("firing", 12), "pipelineRunId": self.identifier("run", 150)}
+        invoked_by = {
+            "id": self.identifier("firing", 12),
+            "pipelineRunId": self.identifier("run", 150),
+        }
         return {
             "additional_properties": self.json_text({"note": self.choice(NOTES)}),
             "run_id": self.identifier("run", 150),
             "run_group_id": self.identifier("run", 60),
             "is_latest": self.often([True, False]),
             "pipeline_name": self.often(WORKFLOWS),
-            "parameters": self.json_text({"mode": self.choice(["full", "7", "true"]), "note": self.choice(NOTES)}),
+            "parameters": self.json_text(
+                {"mode": self.choice(["full", "7", "true"]), "note": self.choice(NOTES)}
+            ),
             "run_dimensions": self.json_text({"lane": None}),
             "invoked_by": self.json_text(invoked_by),
             "run_start": start,
@@ -177,7 +198,11 @@ class _Maker(random.Random):
     def firing(self):
         start, end = self.period()
         kind = self.often(["tumbling", "tumbling", "schedule", "Tumbling"])
-        properties = {"scheduleTime": start} if kind == "schedule" else {"windowStart": start, "windowEnd": end}
+        properties = (
+            {"scheduleTime": start}
+            if kind == "schedule"
+            else {"windowStart": start, "windowEnd": end}
+        )
         started = {name: self.identifier("run", 170) for name in self.some(WORKFLOWS, 3)}
         return {
             "additional_properties": self.json_text({}),
@@ -193,7 +218,9 @@ class _Maker(random.Random):
 
     def request(self, number):
         body = {
-            "api_name": self.often([*schemas.LISTING_APIS, *schemas.RUN_APIS, "getdatasets", "GetTriggers "]),
+            "api_name": self.often(
+                [*schemas.LISTING_APIS, *schemas.RUN_APIS, "getdatasets", "GetTriggers "]
+            ),
             "resource_group": self.often(["group"] * 9 + [""]),
             "factory_name": self.often(FACTORIES),
             "api_limit": self.choice([None, None, 0, 1, 100, 2**40, -1, 2.5, "100"]),
@@ -217,7 +244,9 @@ class _Maker(random.Random):
                 "name": name,
                 "type": self.choice(TYPES),
                 "policy": {"retry": self.randrange(3)},
-                "dependsOn": self.names("activity", STEPS if self.chance(0.1) else STEPS[: STEPS.index(name)], 3),
+                "dependsOn": self.names(
+                    "activity", STEPS if self.chance(0.1) else STEPS[: STEPS.index(name)], 3
+                ),
                 "inputs": self.names("referenceName", DATASETS, self.choice([0, 1, 2])),
                 "outputs": self.names("referenceName", DATASETS, self.choice([0, 1, 2])),
                 "linkedServiceName": {"referenceName": self.choice([None] * 20 + SERVICES)},
@@ -235,7 +264,9 @@ class _Maker(random.Random):
             "minutes": self.choice([None, [], [30], [45, 0]]),
             "week_days": self.choice([None, ["Sunday", "Monday"]]),
             "month_days": self.choice([None, [10, -2]]),
-            "monthly_occurrences": self.choice([None, [{"day": "Sunday", "occurrence": self.choice([2, -2, None])}]]),
+            "monthly_occurrences": self.choice(
+                [None, [{"day": "Sunday", "occurrence": self.choice([2, -2, None])}]]
+            ),
         }
         return {
             "kind": self.choice(["tumbling"] * 5 + ["schedule"] * 3 + ["event", "Event"]),
@@ -271,7 +302,10 @@ class _Maker(random.Random):
             }
         return DATASETS, lambda: {
             "linkedServiceName": {"referenceName": self.often(SERVICES[:3])},
-            "schema": [{"name": name, "type": self.often(["Int", "int"])} for name in self.some(["a", "A", "b", None], 4)],
+            "schema": [
+                {"name": name, "type": self.often(["Int", "int"])}
+                for name in self.some(["a", "A", "b", None], 4)
+            ],
             "typeProperties": {"location": self.identifier(self.choice("aB🚧Ａ"), 10)},
         }
 
@@ -304,9 +338,18 @@ class _Maker(random.Random):
         last = self.randint(1, 3)
         places = [self.randint(1, last) for _ in elements]
         pages = []
-        for page_no in [*range(1, last + 1), *self.sample([0, last + 1, last + 2], self.choice([0, 0, 1]))]:
-            value = [item for item, place in zip(elements, places) if place == page_no or not 0 < page_no <= last]
+        for page_no in [
+            *range(1, last + 1),
+            *self.sample([0, last + 1, last + 2], self.choice([0, 0, 1])),
+        ]:
+            value = [
+                item
+                for item, place in zip(elements, places)
+                if place == page_no or not 0 < page_no <= last
+            ]
             link = {"nextLink": "next"} if page_no < last else self.choice([{}, {"nextLink": None}])
-            body = self.json_text({"error": {"code": "Busy"}} if self.chance(0.02) else {"value": value} | link)
+            body = self.json_text(
+                {"error": {"code": "Busy"}} if self.chance(0.02) else {"value": value} | link
+            )
             pages += [(listing_id, page_no, body)] * self.choice([1] * 25 + [0, 2, 2])
         return pages

@@ -22,7 +22,18 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_query_runs_as_of_another_time(spark, samples, tmp_path):
     output = str(tmp_path / "result")
-    main(["query", "lookback_window", "--data", str(samples / "sf0.001"), "--now", "2024-03-20", "--output", output])
+    main(
+        [
+            "query",
+            "lookback_window",
+            "--data",
+            str(samples / "sf0.001"),
+            "--now",
+            "2024-03-20",
+            "--output",
+            output,
+        ]
+    )
     assert {str(end) for end in pq.read_table(output)["window_end"]} == {"2024-03-20 00:00:00"}
 
 
@@ -40,9 +51,14 @@ def test_take_over_refresh_export_and_sql(spark, samples, warehouse, tmp_path, c
 
 
 def test_a_stream_and_a_backfill_build_the_same_table(spark, samples, warehouse, tmp_path):
-    feed, place = Landing(spark, str(samples / "sf0.001")).trigger_feed(), ["--warehouse", warehouse.root]
+    feed, place = (
+        Landing(spark, str(samples / "sf0.001")).trigger_feed(),
+        ["--warehouse", warehouse.root],
+    )
     feed.repartition(2).write.parquet(Landing(spark, str(tmp_path)).path(TRIGGER_FEED.name))
-    main(["stream", "trigger_runs", "--data", str(tmp_path), "--files-per-batch", "1", *place, *NOW])
+    main(
+        ["stream", "trigger_runs", "--data", str(tmp_path), "--files-per-batch", "1", *place, *NOW]
+    )
     streamed = tuples(TRIGGER_RUNS.as_text(warehouse.read(TRIGGER_RUNS)))
 
     write_lines(feed, str(tmp_path / "lines"))

@@ -15,11 +15,15 @@ from tests.support import frame, march
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-99, 99) | st.text(':null"\\{}[], é🚧\n', max_size=8),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(':nul"\\a'), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.text(':nul"\\a'), inner, max_size=3
+    ),
     max_leaves=8,
 )
 MANY_DOCUMENTS = given(st.lists(JSON_VALUES, min_size=30, max_size=30), st.sampled_from([None, 1]))
-FEW_BATCHES = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+FEW_BATCHES = settings(
+    max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +39,20 @@ def maps(spark):
 
 def test_only_exactly_one_json_value_is_valid(maps):
     valid = [None, "null", '"None"', " {} ", "[]", "0", '"end-of-document"']
-    invalid = ["", " ", '{"a":', "{'a': 1}", "{} x", "{}{}", "1,2", "[1]]", "[1,]", "NaN", "01", "None"]
+    invalid = [
+        "",
+        " ",
+        '{"a":',
+        "{'a': 1}",
+        "{} x",
+        "{}{}",
+        "1,2",
+        "[1]]",
+        "[1,]",
+        "NaN",
+        "01",
+        "None",
+    ]
     maps(payloads.is_invalid, dict.fromkeys(valid, False) | dict.fromkeys(invalid, True))
     maps(payloads.canonical, dict.fromkeys(invalid))
 
@@ -81,7 +98,10 @@ def test_a_payload_of_megabytes_is_cleaned_to_its_end(maps):
 @FEW_BATCHES
 @MANY_DOCUMENTS
 def test_filling_nulls_equals_a_recursive_walk(maps, values, indent):
-    expected = {json.dumps(value, indent=indent): brute_force.dumps(brute_force.filled(value)) for value in values}
+    expected = {
+        json.dumps(value, indent=indent): brute_force.dumps(brute_force.filled(value))
+        for value in values
+    }
     maps(lambda text: payloads.canonical(payloads.fill_null_members(text)), expected)
 
 
@@ -99,21 +119,36 @@ def test_reading_times(maps):
         "2024-03-01T00:00:00.9999999Z": march(1, microsecond=999_999),
         "2024-03-01T00:00:00.5": march(1, microsecond=500_000),
     }
-    unreadable = ["", "2024-03-01", "2024-02-30T00:00:00", "2024-03-01T24:00:00", "2024-03-01T00:00:60"]
+    unreadable = [
+        "",
+        "2024-03-01",
+        "2024-02-30T00:00:00",
+        "2024-03-01T24:00:00",
+        "2024-03-01T00:00:60",
+    ]
     unreadable += ["2024-03-01 00:00:00", "2024-03-01T00:00:00.", "2024-03-01T00:00:00+01:60"]
     maps(times.parse, readable | dict.fromkeys([*unreadable, None]))
-    maps(times.is_unreadable, dict.fromkeys([*readable, None], False) | dict.fromkeys(unreadable, True))
+    maps(
+        times.is_unreadable,
+        dict.fromkeys([*readable, None], False) | dict.fromkeys(unreadable, True),
+    )
 
 
 def test_writing_times(maps):
     moments = [times.NO_START, times.NO_END, march(10, 2, 30), march(1, microsecond=500_000)]
-    maps(times.plain_text, {at: at.isoformat(" ", "microseconds") for at in moments}, "timestamp_ntz")
+    maps(
+        times.plain_text, {at: at.isoformat(" ", "microseconds") for at in moments}, "timestamp_ntz"
+    )
     maps(times.iso_text, {at: at.isoformat() + "+00:00" for at in moments}, "timestamp_ntz")
 
 
 def test_elapsed_time_is_floored_and_ignores_daylight_saving(maps):
     start = times.instant(datetime(2024, 3, 10, 3, tzinfo=timezone(timedelta(hours=2))))
-    expected = {march(10, 4): 10_800, march(10, 1, 0, 0, 999_999): 0, march(10, 0, 59, 59, 999_999): -1}
+    expected = {
+        march(10, 4): 10_800,
+        march(10, 1, 0, 0, 999_999): 0,
+        march(10, 0, 59, 59, 999_999): -1,
+    }
     maps(lambda end: times.elapsed(start, end, times.SECOND), expected, "timestamp_ntz")
     maps(times.hour_of, {march(10, 2, 59): march(10, 2)}, "timestamp_ntz")
 

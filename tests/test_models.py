@@ -23,12 +23,17 @@ CUTOFF = march(22)
 
 
 def area_under_roc(scored):
-    chances = [np.array([row.probability for row in scored if row.failed == failed]) for failed in (True, False)]
+    chances = [
+        np.array([row.probability for row in scored if row.failed == failed])
+        for failed in (True, False)
+    ]
     return (np.sign(np.subtract.outer(*chances)).mean() + 1) / 2
 
 
 def log_error(scored, guess=None):
-    return np.mean([abs(math.log((guess or row.predicted_ms) / row.duration_in_ms)) for row in scored])
+    return np.mean(
+        [abs(math.log((guess or row.predicted_ms) / row.duration_in_ms)) for row in scored]
+    )
 
 
 def unexplained_spread(tiers):
@@ -55,13 +60,17 @@ def timed_successes(folder):
 
 def daily_load(folder):
     began = {}
-    for record in sorted(Landed(folder).feed(ACTIVITY_RUNS), key=lambda record: record["last_updated"]):
-        began.setdefault((record["factory_name"], *key_of(ACTIVITY_RUNS, record)), record["last_updated"].date())
+    for record in sorted(
+        Landed(folder).feed(ACTIVITY_RUNS), key=lambda record: record["last_updated"]
+    ):
+        began.setdefault(
+            (record["factory_name"], *key_of(ACTIVITY_RUNS, record)), record["last_updated"].date()
+        )
     return Counter((key[0], day) for key, day in began.items() if None not in key)
 
 
 def made_up_history():
-    """Runs with one activity each. Workflows differ in risk and length, and full loads raise both."""
+    """Runs with one activity each. Workflows differ in risk and length; full loads raise both."""
     draw, runs, activities = random.Random(7), [], []
     for number in range(3000):
         workflow, is_full = draw.randrange(30), draw.random() < 0.3
@@ -73,7 +82,9 @@ def made_up_history():
             | {
                 "run_id": str(number),
                 "run_start": start.isoformat(),
-                "parameters": json.dumps({"mode": "full" if is_full else "delta", "day": str(start.date())}),
+                "parameters": json.dumps(
+                    {"mode": "full" if is_full else "delta", "day": str(start.date())}
+                ),
                 "status": "Failed" if draw.random() < risk else "Succeeded",
             }
         )
@@ -85,24 +96,33 @@ def made_up_history():
 
 def test_failure_model_learns_is_saved_and_ignores_the_outcomes_it_scores(spark, warehouse):
     runs, _ = made_up_history()
-    scored = predictions.predict_failures(warehouse, frame(spark, WORKFLOW_FEED.schema, landed(*runs)), CUTOFF)
+    scored = predictions.predict_failures(
+        warehouse, frame(spark, WORKFLOW_FEED.schema, landed(*runs)), CUTOFF
+    )
     area = area_under_roc(scored.collect())
     assert area > 0.8 and metrics_in(warehouse)["area_under_roc"] == pytest.approx(area, abs=0.01)
     chances = dict(tuples(scored, "run_id", "probability"))
 
     saved = GroupedModel.load(spark, warehouse.path(warehouse.read(JOB_METRICS).first().job))
     running = [run | {"status": "InProgress"} for run in runs if run["run_id"] in chances]
-    rescored = saved.predict(predictions.run_examples(frame(spark, WORKFLOW_FEED.schema, landed(*running))))
+    rescored = saved.predict(
+        predictions.run_examples(frame(spark, WORKFLOW_FEED.schema, landed(*running)))
+    )
     assert dict(tuples(rescored, "run_id", "prediction")) == pytest.approx(chances)
 
     spoiled = [run | {"status": "Failed"} if run["run_id"] in chances else run for run in runs]
-    again = predictions.predict_failures(warehouse, frame(spark, WORKFLOW_FEED.schema, landed(*spoiled)), CUTOFF)
+    again = predictions.predict_failures(
+        warehouse, frame(spark, WORKFLOW_FEED.schema, landed(*spoiled)), CUTOFF
+    )
     assert dict(tuples(again, "run_id", "probability")) == pytest.approx(chances)
 
 
 def test_duration_model_gets_close_to_the_noise(spark, warehouse):
     runs, activities = made_up_history()
-    feeds = frame(spark, ACTIVITY_FEED.schema, landed(*activities)), frame(spark, WORKFLOW_FEED.schema, landed(*runs))
+    feeds = (
+        frame(spark, ACTIVITY_FEED.schema, landed(*activities)),
+        frame(spark, WORKFLOW_FEED.schema, landed(*runs)),
+    )
     error = log_error(predictions.predict_durations(warehouse, *feeds, CUTOFF).collect())
     assert error < 0.1 and metrics_in(warehouse)["log_error"] == pytest.approx(error)
 
@@ -111,7 +131,9 @@ def test_every_later_run_gets_a_probability(spark, data_dir):
     expected = [
         (run["run_id"], run["status"] == "Failed")
         for run in newest(WORKFLOW_RUNS, Landed(data_dir).feed(WORKFLOW_RUNS))
-        if run["status"] in ("Succeeded", "Failed") and (instant(run["run_start"]) or march(1)) >= CUTOFF
+        if run["status"] in ("Succeeded", "Failed") and (
+            instant(run["run_start"]) or march(1)
+        ) >= CUTOFF
     ]
     scored = tuples(queries.predict_run_failure(spark, data_dir))
     assert [row[:2] for row in scored] == sorted(expected)
@@ -120,7 +142,10 @@ def test_every_later_run_gets_a_probability(spark, data_dir):
 
 def test_every_later_activity_gets_a_duration(spark, data_dir):
     scored = tuples(queries.predict_activity_duration(spark, data_dir))
-    assert [row[:3] for row in scored] == sorted(row for start, row in timed_successes(data_dir) if start >= CUTOFF)
+    assert (
+        [row[:3] for row in scored]
+        == sorted(row for start, row in timed_successes(data_dir) if start >= CUTOFF)
+    )
     assert all(0 < row[3] < math.inf for row in scored)
 
 
@@ -129,7 +154,10 @@ def test_every_active_factory_gets_a_week_of_forecasts(spark, data_dir):
     active = {factory for factory, day in load if date(2024, 3, 2) <= day <= date(2024, 3, 23)}
     week = [date(2024, 3, day) for day in range(24, 31)]
     forecasts = tuples(queries.forecast_factory_load(spark, data_dir))
-    assert [row[:3] for row in forecasts] == sorted((name, day, load[name, day]) for name in active for day in week)
+    assert (
+        [row[:3] for row in forecasts]
+        == sorted((name, day, load[name, day]) for name in active for day in week)
+    )
     assert all(0 <= row[3] < math.inf for row in forecasts)
 
 
@@ -153,23 +181,42 @@ def test_every_workflow_gets_its_profile_and_a_cluster(spark, data_dir):
     runs = defaultdict(list)
     for run in newest(WORKFLOW_RUNS, Landed(data_dir).feed(WORKFLOW_RUNS)):
         name, duration = run["pipeline_name"], run["duration_in_ms"]
-        if run["status"] in ("Succeeded", "Failed") and None not in (name, duration) and duration >= 0:
-            runs[run["factory_name"], name].append((math.log1p(duration), run["status"] == "Failed"))
+        if (
+            run["status"] in ("Succeeded", "Failed")
+            and None not in (name, duration)
+            and duration >= 0
+        ):
+            runs[run["factory_name"], name].append(
+                (math.log1p(duration), run["status"] == "Failed")
+            )
     tiers = queries.cluster_workflow_profiles(spark, data_dir).collect()
     assert len(tiers) == len(runs)
     for factory, name, *profile, cluster in tiers:
-        assert profile == pytest.approx([math.log(len(runs[factory, name])), *np.mean(runs[factory, name], 0)])
+        assert (
+            profile
+            == pytest.approx([math.log(len(runs[factory, name])), *np.mean(runs[factory, name], 0)])
+        )
         assert cluster in range(6)
 
 
 @pytest.mark.parametrize("durations, sizes", [([5], [1]), ([5, 5, 900], [1, 2])])
 def test_fewer_profiles_than_clusters(spark, warehouse, durations, sizes):
     runs = [
-        {"run_id": str(at), "pipeline_name": str(at), "status": "Failed", "duration_in_ms": ms, "last_updated": march(1)}
+        {
+            "run_id": str(at),
+            "pipeline_name": str(at),
+            "status": "Failed",
+            "duration_in_ms": ms,
+            "last_updated": march(1),
+        }
         for at, ms in enumerate(durations)
     ]
-    profiles.cluster_workflows(warehouse, frame(spark, WORKFLOW_FEED.schema, landed(*runs)), attempts=1)
-    assert tuples(warehouse.read(profiles.CLUSTER_CENTRES), "workflows") == [(size,) for size in sizes]
+    profiles.cluster_workflows(
+        warehouse, frame(spark, WORKFLOW_FEED.schema, landed(*runs)), attempts=1
+    )
+    assert (
+        tuples(warehouse.read(profiles.CLUSTER_CENTRES), "workflows") == [(size,) for size in sizes]
+    )
 
 
 def test_accuracy_on_the_largest_sample(spark, samples):
@@ -182,7 +229,10 @@ def test_accuracy_on_the_largest_sample(spark, samples):
     assert log_error(scored) <= 0.6 * log_error(scored, median)
 
     load, forecasts = daily_load(folder), queries.forecast_factory_load(spark, folder).collect()
-    means = {factory: np.mean([load[factory, date(2024, 3, day)] for day in range(2, 24)]) for factory, _ in load}
+    means = {
+        factory: np.mean([load[factory, date(2024, 3, day)] for day in range(2, 24)])
+        for factory, _ in load
+    }
     baseline = sum(abs(means[row.factory_name] - row.actual) for row in forecasts)
     assert sum(abs(row.forecast - row.actual) for row in forecasts) <= 1.05 * baseline
 
@@ -202,22 +252,43 @@ def test_messages_without_a_code_find_their_cause(spark):
             (None, "Still no answer from service 'z'"): "vocabulary",
             ("E2", None): "code",
         },
-        {(None, f"Disk quota exceeded on {place}"): "wording" for place in ("scratch", "home", "home volume")},
+        {
+            (None, f"Disk quota exceeded on {place}"): "wording"
+            for place in ("scratch", "home", "home volume")
+        },
         {(None, "Lost in space"): "alone"},
         {(None, None): "alone"},
     ]
     errors = [(cause, *error) for cause, errors in enumerate(causes) for error in errors.items()]
     records = [
-        activity("r", str(at), "Failed", march(1, at), error=json.dumps({"errorCode": code, "message": message}))
+        activity(
+            "r",
+            str(at),
+            "Failed",
+            march(1, at),
+            error=json.dumps({"errorCode": code, "message": message}),
+        )
         for at, (_, (code, message), _) in enumerate(errors)
     ]
     grouped = group_causes(failures(frame(spark, ACTIVITY_FEED.schema, landed(*records))))
     found = tuples(grouped, "first_seen", "cause", "evidence")
     assert [evidence for *_, evidence in found] == [evidence for *_, evidence in errors]
-    assert len({(row[1], error[0]) for row, error in zip(found, errors)}) == len({row[1] for row in found}) == len(causes)
+    assert (
+        len({(row[1], error[0]) for row, error in zip(found, errors)})
+        == len({row[1] for row in found})
+        == len(causes)
+    )
 
 
 def test_every_failure_has_exactly_one_cause(spark, data_dir):
-    failed = [row for row in newest(ACTIVITY_RUNS, Landed(data_dir).feed(ACTIVITY_RUNS)) if row["status"] == "Failed"]
+    failed = [
+        row
+        for row in newest(ACTIVITY_RUNS, Landed(data_dir).feed(ACTIVITY_RUNS))
+        if row["status"] == "Failed"
+    ]
     rows = queries.group_error_causes(spark, data_dir).collect()
-    assert sum(row.failures for row in rows) == sum({row.cause: row.cause_failures for row in rows}.values()) == len(failed)
+    assert (
+        sum(row.failures for row in rows)
+        == sum({row.cause: row.cause_failures for row in rows}.values())
+        == len(failed)
+    )

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from runledger.operators import graphs
 from runledger.operators.joins import lookup
-from runledger.operators.merge import Stamp, stamped, upsert
-from runledger.operators.ordered import after, before, in_order, number_rows, overall, values_at_ranks
+from runledger.operators.merge import Stamp, find_matches, stamped, upsert
+from runledger.operators.ordered import (
+    after,
+    before,
+    in_order,
+    number_rows,
+    overall,
+    values_at_ranks,
+)
 from runledger.operators.rows import concat, conform, distinct_with_counts
 from runledger.schemas import LONG, TEXT, columns
 from tests import brute_force
@@ -19,7 +26,9 @@ from tests.support import final_plan, frame, march, tuples
 
 @pytest.fixture
 def many_slices(configure):
-    configure({"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(
+        {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
 
 
 @pytest.fixture
@@ -27,7 +36,10 @@ def lopsided(spark, many_slices):
     """One large group, a null group and many small ones, with long stretches of null values."""
     draw = random.Random(5)
     groups = draw.choices(["hot", None, "", *"abcdefgh"], [12, 4, 1, *[1] * 8], k=600)
-    rows = [(group, at, None if 100 < at < 400 else draw.randint(-9, 9)) for at, group in enumerate(groups)]
+    rows = [
+        (group, at, None if 100 < at < 400 else draw.randint(-9, 9))
+        for at, group in enumerate(groups)
+    ]
     return frame(spark, "name string, at int, value bigint", draw.sample(rows, len(rows)))
 
 
@@ -38,17 +50,27 @@ def test_running_totals_equal_plain_windows(lopsided):
         after: group.orderBy("at").rowsBetween(1, Window.unboundedFollowing),
         overall: group,
     }
-    cases = {f"{span.__name__}_{how.__name__}": (span, how) for span in frames for how in (F.sum, F.min, F.max)}
+    cases = {
+        f"{span.__name__}_{how.__name__}": (span, how)
+        for span in frames
+        for how in (F.sum, F.min, F.max)
+    }
     sliced = in_order(lopsided, ["name"], ["at"]).with_totals(
         **{name: span(how, "value") for name, (span, how) in cases.items()}
     )
-    plain = lopsided.withColumns({name: how("value").over(frames[span]) for name, (span, how) in cases.items()})
+    plain = lopsided.withColumns(
+        {name: how("value").over(frames[span]) for name, (span, how) in cases.items()}
+    )
     assert tuples(sliced.rows) == tuples(plain)
 
 
 def test_totals_can_be_chained_after_a_filter(lopsided):
     is_kept = F.col("value") > 3
-    sliced = in_order(lopsided, ["name"], ["at"]).with_totals(previous=before(F.max, "at")).where(is_kept)
+    sliced = (
+        in_order(lopsided, ["name"], ["at"])
+        .with_totals(previous=before(F.max, "at"))
+        .where(is_kept)
+    )
     counted = sliced.with_totals(earlier=before(F.sum, F.lit(1))).rows
     position = F.row_number().over(Window.partitionBy("name").orderBy("at"))
     plain = lopsided.where(is_kept).withColumn("earlier", F.nullif(position - 1, F.lit(0)))
@@ -71,8 +93,13 @@ def test_values_at_ranks_equal_sorting(lopsided):
     rows, values = lopsided.dropna(subset="value"), defaultdict(list)
     for name, value in tuples(rows, "name", "value"):
         values[name].append(value)
-    found = values_at_ranks(rows, ["name"], "value", middle=lambda n: F.ceil(n / 2), last=lambda n: n)
-    assert set(tuples(found)) == {(name, len(v), v[(len(v) - 1) // 2], v[-1]) for name, v in values.items()}
+    found = values_at_ranks(
+        rows, ["name"], "value", middle=lambda n: F.ceil(n / 2), last=lambda n: n
+    )
+    assert (
+        set(tuples(found))
+        == {(name, len(v), v[(len(v) - 1) // 2], v[-1]) for name, v in values.items()}
+    )
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark, configure):
@@ -85,9 +112,13 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark, configure
         }
     )
     key = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 1000)
-    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias("value"))
+    rows = (
+        spark.range(60_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias("value"))
+    )
     facts = rows.groupBy("key").agg(F.max("value").alias("most"))
-    result = lookup(rows, facts, ["key"]).groupBy("key").agg(F.count_if(F.col("value") < F.col("most")))
+    result = (
+        lookup(rows, facts, ["key"]).groupBy("key").agg(F.count_if(F.col("value") < F.col("most")))
+    )
     assert "skew=true" in final_plan(result)
     assert dict(result.collect())[None] == 19_999
 
@@ -122,8 +153,12 @@ def test_upsert_restamps_matches_and_deletes_nothing(spark):
 def test_a_guarded_upsert_takes_only_greater_versions(spark):
     target = stamped(frame(spark, "key int, version int", [(1, 5), (2, 5), (3, 5), (4, None)]), OLD)
     batch = frame(spark, "key int, version int", [(1, 4), (2, 5), (3, 6), (4, 1)])
-    merged = upsert(target, batch, ["key"], NEW, if_greater="version")
-    assert tuples(merged, "version", "action") == [(1, "update"), (5, "keep"), (5, "keep"), (6, "update")]
+    matches = find_matches(target, batch, ["key"], if_greater="version")
+    merged = upsert(target, batch, ["key"], NEW, matches)
+    assert (
+        tuples(merged, "version", "action")
+        == [(1, "update"), (5, "keep"), (5, "keep"), (6, "update")]
+    )
 
 
 def edge_frame(spark, edges):
@@ -152,7 +187,11 @@ def test_chains_have_no_depth_limit_and_cycles_no_end(spark):
 def test_shortest_paths_equal_breadth_first_search(spark):
     edges = random_edges(1, 40, 55) + [(node, node + 1) for node in range(39, 80)]
     neighbours = neighbours_in(edges)
-    expected = [(start, *found) for start in neighbours for found in brute_force.distances(neighbours, start).items()]
+    expected = [
+        (start, *found)
+        for start in neighbours
+        for found in brute_force.distances(neighbours, start).items()
+    ]
     assert tuples(graphs.shortest_paths(edge_frame(spark, edges), [])) == sorted(expected)
 
 
@@ -164,7 +203,9 @@ def test_longest_paths_pass_over_shortcuts(spark):
 
 def test_components_of_a_random_graph_a_long_path_and_a_hub(spark):
     edges = random_edges(2, 200, 130) + [(999, 999)]
-    edges += [(node, node + 1) for node in range(300, 450)] + [(700, node) for node in range(500, 700)]
+    edges += (
+        [(node, node + 1) for node in range(300, 450)] + [(700, node) for node in range(500, 700)]
+    )
     neighbours = neighbours_in(edges + [(target, source) for source, target in edges])
     reached = {node: brute_force.distances(neighbours, node) for node in neighbours}
     expected = sorted((node, min(peers), len(peers)) for node, peers in reached.items())

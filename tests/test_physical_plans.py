@@ -14,13 +14,17 @@ from tests.support import final_plan
 
 @pytest.fixture
 def folder(samples, configure):
-    configure({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000})
+    configure(
+        {"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000}
+    )
     return str(samples / "sf0.001")
 
 
 def test_the_window_reaches_the_scan(spark, folder):
     plan = final_plan(steps.activities_for_runs(spark, folder))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_updated.*LessThanOrEqual\(last_updated", plan)
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(last_updated.*LessThanOrEqual\(last_updated", plan
+    )
 
 
 def test_the_queue_reads_no_payload_and_sorts_only_its_head(spark, folder):
@@ -46,4 +50,6 @@ def test_a_payload_is_parsed_once_and_stays_out_of_the_shuffle(spark, folder):
 
 
 def test_a_ranking_is_cut_before_the_shuffle(spark, folder):
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", final_plan(analytics.slowest_activities(spark, folder)))
+    assert re.search(
+        r"WindowGroupLimit .*, 10, Partial", final_plan(analytics.slowest_activities(spark, folder))
+    )

@@ -1,4 +1,4 @@
-"""Missed schedule firings, against hand-worked cases and a minute-by-minute check of the calendar."""
+"""Missed schedule firings, against hand-worked cases and a walk through the calendar."""
 
 import calendar
 import json
@@ -7,7 +7,8 @@ from datetime import timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from runledger.definitions import queries
-from runledger.definitions.schedules import WEEK_DAYS, missed_firings
+from runledger.definitions.recurrences import WEEK_DAYS
+from runledger.definitions.schedules import missed_firings
 from runledger.schemas import TRIGGER_FEED, TRIGGERS_API
 from runledger.sources.service import TimeWindow
 from runledger.warehouse.tables import TRIGGER_RUNS
@@ -28,11 +29,21 @@ def trigger(name, **changes):
 
 def fired(name, moment, **changes):
     properties = json.dumps({"scheduleTime": moment.isoformat()})
-    return {"trigger_name": name, "trigger_type": "schedule", "properties": properties, "last_updated": moment} | changes
+    return (
+        {
+            "trigger_name": name,
+            "trigger_type": "schedule",
+            "properties": properties,
+            "last_updated": moment,
+        }
+        | changes
+    )
 
 
 def missed(spark, snapshots, firings, period):
-    listings = listings_of(spark, TRIGGERS_API, *(("fx", at, [page(*listed)]) for at, listed in snapshots.items()))
+    listings = listings_of(
+        spark, TRIGGERS_API, *(("fx", at, [page(*listed)]) for at, listed in snapshots.items())
+    )
     feed = frame(spark, TRIGGER_FEED.schema, landed(*firings))
     return tuples(missed_firings(listings, feed, period), "trigger_name", "due_at")
 
@@ -46,7 +57,10 @@ def is_due(rule, moment):
         tick = moment
         if rule["frequency"] == "Hour" and wanted["minutes"]:
             tick += timedelta(minutes=first.minute - now.minute)
-        is_wanted = now.hour in (wanted["hours"] or [now.hour]) and now.minute in (wanted["minutes"] or [now.minute])
+        is_wanted = (
+            now.hour in (wanted["hours"] or [now.hour])
+            and now.minute in (wanted["minutes"] or [now.minute])
+        )
         return moment >= start and is_wanted and not (tick - start) % step
 
     if moment < start or now.hour not in (wanted["hours"] or [first.hour]):
@@ -68,7 +82,11 @@ def is_due(rule, moment):
         ),
         "Month": (now.month - first.month, now.day in month_days),
     }[rule["frequency"]]
-    return is_the_day and periods % rule["interval"] == 0 and now.minute in (wanted["minutes"] or [first.minute])
+    return (
+        is_the_day
+        and periods % rule["interval"] == 0
+        and now.minute in (wanted["minutes"] or [first.minute])
+    )
 
 
 def test_due_times_equal_a_walk_through_the_calendar(spark):
@@ -76,25 +94,41 @@ def test_due_times_equal_a_walk_through_the_calendar(spark):
     rules = {
         f"t{number}": {
             "frequency": draw.choice(["Minute", "Hour", "Day", "Week", "Month", "Month"]),
-            "start_time": (march(1, 12) + timedelta(days=draw.randint(-50, 9), minutes=15 * draw.randrange(16))).isoformat(),
-            "time_zone": draw.choice(["UTC", "America/New_York", "Asia/Kolkata", "Pacific/Kiritimati"]),
+            "start_time": (
+                march(1, 12) + timedelta(days=draw.randint(-50, 9), minutes=15 * draw.randrange(16))
+            ).isoformat(),
+            "time_zone": draw.choice(
+                ["UTC", "America/New_York", "Asia/Kolkata", "Pacific/Kiritimati"]
+            ),
             "schedule": {
                 "hours": draw.choice([None, [], [0, 23], [9, 9]]),
                 "minutes": draw.choice([None, [45, 0]]),
                 "week_days": draw.choice([None, ["Sunday", "Monday"]]),
                 "month_days": draw.choice([[], [], [1, -1]]),
-                "monthly_occurrences": [{"day": "Sunday", "occurrence": n} for n in draw.choice([[], [], [2, -1], [None]])],
+                "monthly_occurrences": [
+                    {"day": "Sunday", "occurrence": n}
+                    for n in draw.choice([[], [], [2, -1], [None]])
+                ],
             },
         }
         for number in range(80)
     }
     for rule in rules.values():
-        rule["interval"] = draw.choice([45, 1455] if rule["frequency"] == "Minute" else [1, 1, 2, 7])
+        rule["interval"] = draw.choice(
+            [45, 1455] if rule["frequency"] == "Minute" else [1, 1, 2, 7]
+        )
     quarters = [march(1) + timedelta(minutes=15 * number) for number in range(-200, 3100)]
-    expected = sorted((name, at) for name, rule in rules.items() for at in quarters if is_due(rule, at))
+    expected = sorted(
+        (name, at) for name, rule in rules.items() for at in quarters if is_due(rule, at)
+    )
 
     listed = [trigger(name, **rule) for name, rule in rules.items()]
-    assert missed(spark, {march(5): listed, march(15): listed}, [], TimeWindow(quarters[0], quarters[-1])) == expected
+    assert (
+        missed(
+            spark, {march(5): listed, march(15): listed}, [], TimeWindow(quarters[0], quarters[-1])
+        )
+        == expected
+    )
 
 
 def test_a_time_that_daylight_saving_skips_is_due_an_hour_later(spark):
@@ -116,13 +150,19 @@ def test_only_certain_misses_are_listed(spark):
     ]
     snapshots = {
         march(2): [*lasting, trigger("stopped"), trigger("moved")],
-        march(5): [*lasting, trigger("stopped", runtime_state="Stopped"), trigger("moved", schedule={"hours": [9]})],
+        march(5): [
+            *lasting,
+            trigger("stopped", runtime_state="Stopped"),
+            trigger("moved", schedule={"hours": [9]}),
+        ],
     }
     # The third record's payload is cut off on purpose.
     firings = [
         fired("steady", march(1, 6)),
         fired("steady", march(2, 6), status="Failed"),
-        fired("steady", march(3), properties='{"sched', trigger_run_timestamp="2024-03-03T06:00:04.5Z"),
+        fired(
+            "steady", march(3), properties='{"sched', trigger_run_timestamp="2024-03-03T06:00:04.5Z"
+        ),
         fired("steady", march(4, 6), factory_name="another"),
         fired("steady", march(5, 6)),
         fired("no start", march(3, 7)),
@@ -142,9 +182,15 @@ def test_only_certain_misses_are_listed(spark):
 
 def test_no_listed_miss_is_on_record_or_listed_twice(spark, data_dir):
     recorded = {
-        (record["factory_name"], record["trigger_name"], instant(get(loads(record["properties"]), "scheduleTime", str)))
+        (
+            record["factory_name"],
+            record["trigger_name"],
+            instant(get(loads(record["properties"]), "scheduleTime", str)),
+        )
         for record in Landed(data_dir).feed(TRIGGER_RUNS)
         if record["trigger_type"] == "schedule"
     }
-    misses = tuples(queries.missed_schedule_firings(spark, data_dir), "factory_name", "trigger_name", "due_at")
+    misses = tuples(
+        queries.missed_schedule_firings(spark, data_dir), "factory_name", "trigger_name", "due_at"
+    )
     assert len(set(misses) - recorded) == len(misses)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from runledger.analytics import queries
 from runledger.functions import times
-from runledger.operators.rows import conform, named
+from runledger.functions.basics import named
+from runledger.operators.rows import conform
 from runledger.schemas import ACTIVITY_FEED
 from runledger.warehouse.tables import ACTIVITY_RUNS
 from tests.brute_force import Landed, newest
@@ -30,7 +31,11 @@ def check_quantiles(spark, folder, records):
         assert size == len(durations) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
             low = max(math.floor((quantile - 0.005) * size), 1)
-            assert durations[low - 1] <= estimate <= durations[math.ceil((quantile + 0.005) * size) - 1]
+            assert (
+                durations[low - 1]
+                <= estimate
+                <= durations[math.ceil((quantile + 0.005) * size) - 1]
+            )
 
 
 def check_distinct_counts(spark, folder, records):
@@ -45,7 +50,11 @@ def check_distinct_counts(spark, folder, records):
     assert sorted(row[:2] for row in rows) == sorted(sizes.items())
     for day, _, *estimates in rows:
         week = [day - timedelta(days=back) for back in range(7)]
-        truths = [set().union(*(seen[one] for one in days)) for days in ([day], week) for seen in (runs, workflows)]
+        truths = [
+            set().union(*(seen[one] for one in days))
+            for days in ([day], week)
+            for seen in (runs, workflows)
+        ]
         for estimate, truth in zip(estimates, map(len, truths), strict=True):
             assert abs(estimate - truth) <= max(0.05 * truth, 2)
 
@@ -55,13 +64,18 @@ def check_heavy_runs(spark, folder, records):
     counts = Counter(key for key in keys if key[1] is not None)
     sizes = Counter(day for day, _ in counts.elements())
     rows = queries.approx_heavy_runs(spark, folder).collect()
-    assert {row[:2] for row in rows} >= {key for key, count in counts.items() if count >= 0.01 * sizes[key[0]]}
+    assert (
+        {row[:2] for row in rows}
+        >= {key for key, count in counts.items() if count >= 0.01 * sizes[key[0]]}
+    )
     for day, run, estimate, size in rows:
         assert size == sizes[day] and counts[day, run] >= 0.005 * size
         assert abs(estimate - counts[day, run]) <= 0.005 * size
 
 
-CHECKS = pytest.mark.parametrize("check", [check_quantiles, check_distinct_counts, check_heavy_runs])
+CHECKS = pytest.mark.parametrize(
+    "check", [check_quantiles, check_distinct_counts, check_heavy_runs]
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +84,9 @@ def crowded(spark, tmp_path_factory):
     draw, folder = F.pmod(F.hash("id"), F.lit(10_000)), str(tmp_path_factory.mktemp("crowded"))
     records = spark.range(90_000, numPartitions=8).select(
         *named(
-            record_id=F.col("id"),
+            record_id="id",
             pipeline_run_id=F.when(draw < 3000, -F.floor(F.sqrt(draw / 20))).otherwise(F.col("id")),
-            activity_run_id=F.col("id"),
+            activity_run_id="id",
             factory_name=F.col("id") % 300,
             pipeline_name=draw % 70,
             status=F.lit("Succeeded"),

@@ -25,7 +25,11 @@ def serve_page(listing, link):
     if link is None:
         return page(resource("a"), resource("b"), more=True)
     if link == "next":
-        return "Service Unavailable" if listing["factory_name"] == "down" else '{"value": [], "nextLink": "3"}'
+        return (
+            "Service Unavailable"
+            if listing["factory_name"] == "down"
+            else '{"value": [], "nextLink": "3"}'
+        )
     return page(resource("c"))
 
 
@@ -54,7 +58,9 @@ def queue(spark):
 def test_live_pages_are_followed_up_to_the_cap(spark, warehouse):
     caps = [("fx", None), ("fx", 3), ("fx", 2), ("fx", 0), ("down", None)]
     rows = [(at, schemas.DATASETS_API, "group", *cap, march(1)) for at, cap in enumerate(caps)]
-    outcomes = fetch.scan_pages(warehouse, frame(spark, schemas.LISTINGS, rows), live_pages(serve_page, UNHURRIED))
+    outcomes = fetch.scan_pages(
+        warehouse, frame(spark, schemas.LISTINGS, rows), live_pages(serve_page, UNHURRIED)
+    )
     assert tuples(outcomes) == [
         (0, "complete", 3, 3),
         (1, "complete", 3, 3),
@@ -82,7 +88,9 @@ def test_a_sync_from_the_live_service_can_be_queried_in_sql(spark, warehouse, qu
     """
     tables = warehouse_tables(warehouse)
     assert tables["activity_runs"].columns == ACTIVITY_RUNS.schema.names
-    assert tuples(run_sql(spark, statement, tables, {"run": "r1"})) == [(march(1), "None", "{}", "{}")]
+    assert (
+        tuples(run_sql(spark, statement, tables, {"run": "r1"})) == [(march(1), "None", "{}", "{}")]
+    )
     assert tuples(run_sql(spark, statement, tables, {"run": "' OR ''='"})) == []
     with pytest.raises(AnalysisException):
         run_sql(spark, "SELECT nothing FROM activity_runs", tables)

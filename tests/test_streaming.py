@@ -1,8 +1,7 @@
-"""Streams: late records, and stops at every write. Final tables are checked with the named queries."""
+"""Streams: late records, and stops at every write."""
 
 import json
 import random
-from contextlib import suppress
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -15,7 +14,17 @@ from runledger.schemas import ACTIVITY_FEED, DATASETS_API, TRIGGER_FEED, WORKFLO
 from runledger.sources.landing import PAGES_TABLE, Landing
 from runledger.streaming import loads, monitors
 from runledger.warehouse.tables import ACTIVITY_RUNS
-from tests.support import StoppingWarehouse, activity, arrow_table, frame, landed, march, page, resource, tuples
+from tests.support import (
+    StoppingWarehouse,
+    activity,
+    arrow_table,
+    frame,
+    landed,
+    march,
+    page,
+    resource,
+    tuples,
+)
 
 
 class Inbox:
@@ -28,7 +37,9 @@ class Inbox:
 
     def deliver(self, *rows):
         rows = landed(*rows) if "record_id" in self._schema.names else rows
-        pq.write_table(arrow_table(self._schema, rows), self._folder / f"{next(self._numbers)}.parquet")
+        pq.write_table(
+            arrow_table(self._schema, rows), self._folder / f"{next(self._numbers)}.parquet"
+        )
 
 
 @pytest.fixture
@@ -42,22 +53,28 @@ def runs(spark, tmp_path):
 
 
 def catch_up_with_stops(make_job, warehouse):
-    """Stop the batch before its first write, then before its second, and so on, until it's through."""
+    """Stop the batch before its first write, then before its second, and so on to its end."""
     for stop in count():
         writes = count()
-        stopping = StoppingWarehouse(warehouse.spark, warehouse.root, lambda _: next(writes) == stop)
-        with suppress(StreamingQueryException):
+        stopping = StoppingWarehouse(
+            warehouse.spark, warehouse.root, lambda _: next(writes) == stop
+        )
+        try:
             make_job(stopping).catch_up()
+        except StreamingQueryException as error:
+            assert "stopped on purpose" in str(error)
+        else:
             assert stop > 0
             return
-        assert next(writes) == stop + 1, "The stream failed by itself."
 
 
 def test_a_late_or_repeated_record_changes_no_run(warehouse, activities):
     days = count(20)
 
     def job(target):
-        return loads.upsert_runs(target, ACTIVITY_RUNS, activities.stream, lambda: Stamp(march(next(days)), "me"))
+        return loads.upsert_runs(
+            target, ACTIVITY_RUNS, activities.stream, lambda: Stamp(march(next(days)), "me")
+        )
 
     done = activity("r", "a", "Succeeded", march(2))
     activities.deliver(done, activity("r", "b", "InProgress", march(1)))
@@ -78,7 +95,11 @@ def test_a_late_or_repeated_record_changes_no_run(warehouse, activities):
 
 def test_a_snapshot_switches_only_to_a_newer_complete_listing(spark, warehouse, tmp_path):
     pages = Inbox(spark, tmp_path, PAGES_TABLE, schemas.PAGES)
-    passes = frame(spark, schemas.LISTINGS, [(day, DATASETS_API, "group", "fx", None, march(day)) for day in range(1, 5)])
+    passes = frame(
+        spark,
+        schemas.LISTINGS,
+        [(day, DATASETS_API, "group", "fx", None, march(day)) for day in range(1, 5)],
+    )
 
     def job(target):
         return loads.switch_snapshots(target, pages.stream, lambda: passes)
@@ -95,7 +116,10 @@ def test_a_snapshot_switches_only_to_a_newer_complete_listing(spark, warehouse,
     pages.deliver((3, 1, page(resource("third a"), more=True)))
     catch_up_with_stops(job, warehouse)
     assert published() == ["third a", "third b"]
-    assert tuples(warehouse.read(loads.CURRENT_LISTINGS)) == [("fx", DATASETS_API, 3, 2, 2, 1, march(3))]
+    assert (
+        tuples(warehouse.read(loads.CURRENT_LISTINGS))
+        == [("fx", DATASETS_API, 3, 2, 2, 1, march(3))]
+    )
     assert tuples(warehouse.read(loads.RESOURCE_REJECTS), "text") == [("7",)]
 
     pages.deliver((4, 1, page()))
@@ -111,7 +135,9 @@ def test_runs_enter_leave_and_reenter_the_queue(warehouse, runs, activities):
         return tuples(warehouse.read(loads.RUN_QUEUE).drop("last_updated"))
 
     runs.deliver(*({"run_id": run, "last_updated": march(1)} for run in ("new", "done")))
-    activities.deliver(activity("done", "a", "Succeeded", march(2)), activity("early", "a", "InProgress", march(1)))
+    activities.deliver(
+        activity("done", "a", "Succeeded", march(2)), activity("early", "a", "InProgress", march(1))
+    )
     job(warehouse).catch_up()
     assert queue() == [("new", "never_loaded", 0, 0)]
 
@@ -139,20 +165,32 @@ def test_a_late_record_corrects_its_hour(spark, warehouse, activities):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_an_answer_counts_whether_it_comes_before_or_after_the_firing(spark, warehouse, runs, tmp_path):
+def test_an_answer_counts_whether_it_comes_before_or_after_the_firing(
+    spark, warehouse, runs, tmp_path
+):
     firings = Inbox(spark, tmp_path, TRIGGER_FEED.name, TRIGGER_FEED.schema)
 
     def job(target):
         return monitors.unstarted_firings(target, firings.stream, runs.stream)
 
     def fired(name):
-        return {"trigger_run_id": name, "trigger_run_timestamp": "2024-03-01T00:10:00Z", "last_updated": march(1)}
+        return {
+            "trigger_run_id": name,
+            "trigger_run_timestamp": "2024-03-01T00:10:00Z",
+            "last_updated": march(1),
+        }
 
     def started(name, time):
-        return {"invoked_by": json.dumps({"id": name}), "run_start": f"2024-03-01T{time}", "last_updated": march(1)}
+        return {
+            "invoked_by": json.dumps({"id": name}),
+            "run_start": f"2024-03-01T{time}",
+            "last_updated": march(1),
+        }
 
     def alerts():
-        return [name for (name,) in tuples(warehouse.read(monitors.UNSTARTED_FIRINGS), "trigger_run_id")]
+        return [
+            name for (name,) in tuples(warehouse.read(monitors.UNSTARTED_FIRINGS), "trigger_run_id")
+        ]
 
     firings.deliver(fired("just in time"), fired("too late"), fired("too soon"))
     runs.deliver(started("answered first", "00:10:00"), started("too soon", "00:09:59.999999"))
@@ -190,7 +228,11 @@ def test_a_late_failure_joins_two_bursts(warehouse, activities):
 def test_bursts_kept_batch_by_batch_equal_those_found_at_once(warehouse, activities):
     draw = random.Random(3)
     for _ in range(4):
-        activities.deliver(*(failure(draw.randrange(0, 600, 15), str(draw.randrange(40))) for _ in range(150)))
+        activities.deliver(
+            *(failure(draw.randrange(0, 600, 15), str(draw.randrange(40))) for _ in range(150))
+        )
     monitors.failure_bursts(warehouse, activities.stream).catch_up()
-    at_once = monitors.find_bursts(warehouse.read(monitors.SERVICE_FAILURES).distinct(), march(1, 0, 30) - march(1), 3)
+    at_once = monitors.find_bursts(
+        warehouse.read(monitors.SERVICE_FAILURES).distinct(), march(1, 0, 30) - march(1), 3
+    )
     assert tuples(warehouse.read(monitors.FAILURE_BURSTS)) == tuples(at_once) != []

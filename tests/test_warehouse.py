@@ -53,7 +53,9 @@ def test_a_failed_write_raises_and_changes_nothing(warehouse, rows, table):
 def test_files_without_a_success_marker_do_not_count(warehouse, rows):
     warehouse.replace(PLAIN, rows(1))
     abandoned = warehouse.path("plain/000002-all")
-    rows(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(abandoned)
+    rows(2).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    ).parquet(abandoned)
     assert keys_in(Warehouse(warehouse.spark, warehouse.root), PLAIN) == [1]
     assert warehouse.unused_paths(PLAIN) == [abandoned]
 
@@ -77,8 +79,14 @@ def test_replacing_keys_can_move_add_and_remove(warehouse, rows, table):
 def test_untouched_days_are_not_rewritten(warehouse, rows):
     warehouse.replace(DAILY, rows(1, 2, 3))
     warehouse.replace_keys(DAILY, rows(2), keys=rows(2))
-    writes = {Path(file).parent.name: Path(file).parents[1].name for file in warehouse.read(DAILY).inputFiles()}
-    assert [writes[f"day=2024-03-0{day}"] for day in (1, 2, 3)] == ["000001-all", "000002-days", "000001-all"]
+    writes = {
+        Path(file).parent.name: Path(file).parents[1].name
+        for file in warehouse.read(DAILY).inputFiles()
+    }
+    assert (
+        [writes[f"day=2024-03-0{day}"] for day in (1, 2, 3)]
+        == ["000001-all", "000002-days", "000001-all"]
+    )
 
 
 def test_compaction_frees_the_earlier_writes(warehouse, rows):
