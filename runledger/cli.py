@@ -19,12 +19,12 @@ from runledger.operators.merge import Stamp
 from runledger.plans import archive, requests, sync
 from runledger.plans.refresh import API_NAMES, Load, refresh
 from runledger.sources.landing import PAGES_TABLE, Landing
-from runledger.sources.sql import run_sql, warehouse_tables
+from runledger.sources.sql import publish, run_sql, warehouse_tables
 from runledger.streaming import loads, monitors
 from runledger.streaming.jobs import StreamJob
 from runledger.warehouse.reports import record_loads
 from runledger.warehouse.store import Warehouse
-from runledger.warehouse.tables import RUN_TABLES
+from runledger.warehouse.tables import LOADED_TABLES, RUN_TABLES
 
 _RUN_TABLES = {table.name: table for table in RUN_TABLES}
 
@@ -131,6 +131,19 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(run_sql(_session(), options.statement, tables, dict(options.bind)), options)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Show the present state of the ten tables as views in a namespace of the catalog."""
+    for table in LOADED_TABLES:
+        publish(_warehouse(options), table, options.namespace)
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders of the ten tables and their staging tables that may be removed."""
+    for table in (*LOADED_TABLES, *(table.staging for table in RUN_TABLES)):
+        for path in _warehouse(options).unused_paths(table):
+            print(path)
+
+
 def _stream_job(options: argparse.Namespace) -> StreamJob:
     warehouse, landing = _warehouse(options), _landing(options)
     arriving = partial(landing.stream, files_per_batch=options.files_per_batch)
@@ -182,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
+    command("publish", _publish, "--warehouse").add_argument("namespace")
+    command("unused", _unused, "--warehouse")
+
     stream = command("stream", _stream, "--data", *_LOAD_OPTIONS)
     stream.add_argument("table", choices=STREAMED_TABLES)
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,15 +136,11 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without bringing them into one task."""
     slices = _sorted_slices(rows, order)
-    sizes = slices.groupBy(_SLICE).count()
-    rows_before = or_zero(before(F.sum, "count").over("count", [], _SLICE))
-    # One row per slice, and no more slices than shuffle partitions.
-    offsets = F.broadcast(sizes.select(_SLICE, rows_before.alias(name)))
-    return (
-        slices.join(offsets, _SLICE)
-        .withColumn(name, F.col(name) + F.col(_POSITION) + 1)
-        .drop(_SLICE, _POSITION)
-    )
+    # One count per slice, and no more slices than shuffle partitions.
+    sizes = dict(slices.groupBy(_SLICE).count().collect())
+    firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    number = F.lit(list(firsts))[F.col(_SLICE)] + F.col(_POSITION)
+    return slices.withColumn(name, number).drop(_SLICE, _POSITION)
 
 
 def values_at_ranks(

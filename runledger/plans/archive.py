@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
 from runledger.operators.rows import distinct_with_counts
-from runledger.schemas import DATE, LONG, TEXT, UTC_TIME, Feed, columns
+from runledger.schemas import DATE, LONG, TEXT, UTC_TIME, Feed, columns, retyped
 from runledger.sources.json_lines import read_lines, write_lines
 from runledger.warehouse.reports import figures, record_metrics
 from runledger.warehouse.store import Warehouse
@@ -84,6 +84,5 @@ def export(rows: DataFrame, table: RunTable, path: str) -> None:
 
 def read_export(spark: SparkSession, table: RunTable, path: str) -> DataFrame:
     """An export as its readers see it: times as the exported text, payloads as variants."""
-    kinds = {column.name: column.dataType for column in table.schema}
-    lines = read_lines(spark, path, columns(**kinds | dict.fromkeys(_time_columns(table), TEXT)))
+    lines = read_lines(spark, path, retyped(table.schema, _time_columns(table), TEXT))
     return lines.withColumns({name: payloads.unless_null(name) for name in table.payloads})

@@ -21,7 +21,7 @@ from runledger.session import fresh_path, side_by_side
 from runledger.sources.feeds import keyed
 from runledger.sources.json_lines import write_lines
 from runledger.sources.landing import Landing
-from runledger.sources.service import landed_activities, landed_pages
+from runledger.sources.service import landed_activities, landed_pages, landed_runs
 from runledger.sources.sql import run_sql
 from runledger.warehouse import tables
 from runledger.warehouse.reports import LOAD_REPORT, record_loads
@@ -58,9 +58,8 @@ def _load(landing: Landing, table: SnapshotTable, now: datetime) -> DataFrame:
 
 def _sync(landing: Landing, table: RunTable, now: datetime) -> DataFrame:
     warehouse, stamp = _warehouse_with(landing, table), loader_at(now)
-    record_loads(
-        warehouse, [sync.sync_runs(warehouse, table, landing.feed(table.feed), stamp)], stamp
-    )
+    report = sync.sync_runs(warehouse, table, landed_runs(landing.feed(table.feed)), stamp)
+    record_loads(warehouse, [report], stamp)
     return table.as_text(warehouse.read(table))
 
 

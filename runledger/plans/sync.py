@@ -22,7 +22,7 @@ from runledger.plans import progress
 from runledger.plans.cleaning import is_rejected, newest_valid, with_faults
 from runledger.session import materialized, side_by_side
 from runledger.sources.json_lines import UNPARSED_LINE, read_lines
-from runledger.sources.service import ActivitySource
+from runledger.sources.service import ActivitySource, RunSource
 from runledger.warehouse.reports import LoadReport
 from runledger.warehouse.store import Warehouse, day_of
 from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS, RunTable
@@ -100,13 +100,13 @@ def merge(
 def sync_runs(
     warehouse: Warehouse,
     table: RunTable,
-    feed: DataFrame,
+    source: RunSource,
     stamp: Stamp,
     lookback: timedelta = progress.LOOKBACK,
 ) -> LoadReport:
     """Merge all records updated since ``lookback`` before the table's last load."""
     window = progress.next_window(warehouse.read(table), stamp.now, lookback)
-    staged = stage(warehouse, table, feed.where(window.holds()), window.label)
+    staged = stage(warehouse, table, source(window), window.label)
     return merge(warehouse, staged, stamp)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -60,6 +61,11 @@ def columns(*parts: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind) for name, kind in types.items()])
 
 
+def retyped(schema: T.StructType, names: Iterable[str], kind: T.DataType) -> T.StructType:
+    """The schema with another type for the named columns."""
+    return columns(**{field.name: field.dataType for field in schema} | dict.fromkeys(names, kind))
+
+
 @dataclass(frozen=True)
 class Feed:
     """Run records as the service returned them, any number of versions per key.

@@ -1,8 +1,9 @@
-"""Page and activity sources, over landed records or over the live service.
+"""Sources of pages and run records, over what has landed or over the live service.
 
-A source takes a DataFrame of what is wanted and returns a DataFrame of what there is. The live
-sources call a function of yours on the executors, so signing in and the choice of client stay with
-you. A call that raises fails its task, which Spark then retries.
+A source is told what is wanted and returns a DataFrame of what there is. The live sources call a
+function of yours on the executors, so signing in and the choice of client stay with you. A call
+that raises fails its task, which Spark then retries. What they fetch is written down at once, so
+that no later step repeats a call.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from runledger.functions import times
 from runledger.operators.joins import lookup
 from runledger.operators.rows import conform
-from runledger.schemas import ACTIVITY_FEED, PAGES, TEXT, VARIANT, columns
+from runledger.schemas import ACTIVITY_FEED, PAGES, TEXT, VARIANT, Feed, columns, retyped
 from runledger.session import materialize
 
 # The service allows 1,000 calls a minute.
@@ -43,25 +44,6 @@ class TimeWindow:
         return f"{self.start:%Y%m%dT%H%M%S.%f}-{self.end:%Y%m%dT%H%M%S.%f}"
 
 
-# Listings, each with a ``page_limit``, to their pages.
-PageSource = Callable[[DataFrame], DataFrame]
-
-# Runs, each with a ``run_id``, to the activity records of those runs inside the window.
-ActivitySource = Callable[[DataFrame, TimeWindow], DataFrame]
-
-
-def landed_pages(pages: DataFrame) -> PageSource:
-    return lambda listings: pages
-
-
-def landed_activities(feed: DataFrame) -> ActivitySource:
-    def source(runs: DataFrame, window: TimeWindow) -> DataFrame:
-        wanted = runs.select(F.col("run_id").alias("pipeline_run_id")).dropna()
-        return lookup(feed.where(window.holds()), wanted, ["pipeline_run_id"], "left_semi")
-
-    return source
-
-
 @dataclass(frozen=True)
 class Quota:
     """A budget of calls per minute, shared evenly by a fixed number of tasks."""
@@ -82,13 +64,41 @@ class Quota:
             time.sleep(max(0.0, called_at + spacing - time.monotonic()))
 
 
-def live_pages(
-    fetch: Callable[[Mapping, str | None], str | None], quota: Quota = Quota()
-) -> PageSource:
-    """Follow each listing's links with ``fetch(listing, next_link)``, which returns a page's body.
+# Listings, each with a ``page_limit``, to their pages.
+PageSource = Callable[[DataFrame], DataFrame]
+
+# A window to the workflow or trigger records inside it.
+RunSource = Callable[[TimeWindow], DataFrame]
+
+# Runs, each with a ``run_id``, and a window to the activity records of those runs inside it.
+ActivitySource = Callable[[DataFrame, TimeWindow], DataFrame]
+
+# ``fetch(listing, next_link)`` returns the body of a page. The link is ``None`` for page 1.
+FetchPage = Callable[[Mapping, str | None], str | None]
+
+# ``fetch(subject, window, token)`` returns one response: its records, as mappings from attribute to
+# value, and the token of the next response. ``None`` stands for the first and for no further one.
+FetchRecords = Callable[[str, TimeWindow, str | None], tuple[Iterable[Mapping], str | None]]
+
+
+def landed_pages(pages: DataFrame) -> PageSource:
+    return lambda listings: pages
+
+
+def landed_runs(records: DataFrame) -> RunSource:
+    return lambda window: records.where(window.holds())
+
+
+def landed_activities(records: DataFrame) -> ActivitySource:
+    def source(runs: DataFrame, window: TimeWindow) -> DataFrame:
+        wanted = runs.select(F.col("run_id").alias("pipeline_run_id")).dropna()
+        return lookup(records.where(window.holds()), wanted, ["pipeline_run_id"], "left_semi")
+
+    return source
+
 
-    The link is ``None`` for page 1. One chain is serial by nature; the listings run in parallel.
-    """
+def live_pages(fetch: FetchPage, quota: Quota = Quota()) -> PageSource:
+    """Follow each listing's links. One chain is serial by nature; the listings run in parallel."""
 
     def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns, schema = quota.turns(), to_arrow_schema(PAGES)
@@ -104,35 +114,58 @@ def live_pages(
     return lambda listings: materialize(listings.repartition(quota.tasks).mapInArrow(follow, PAGES))
 
 
-def live_activities(
-    fetch: Callable[[str, TimeWindow, str | None], tuple[Iterable[Mapping], str | None]],
-    quota: Quota = Quota(),
-) -> ActivitySource:
-    """Ask for each run with ``fetch(run_id, window, token)``, oldest run first.
+def live_runs(
+    feed: Feed, factories: DataFrame, fetch: FetchRecords, quota: Quota = Quota()
+) -> RunSource:
+    """Ask for the workflow or trigger runs of each ``factory_name``."""
+    names = factories.select("factory_name").distinct().repartition(quota.tasks)
+    return lambda window: _ask_about(names, feed, fetch, window, quota)
 
-    It returns one response: the activities, as mappings from attribute to value, and the token of
-    the next response or ``None``. A record without ``last_updated`` dates from the window's end.
-    """
 
-    def source(runs: DataFrame, window: TimeWindow) -> DataFrame:
-        def call(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            turns = quota.turns()
-            for run in _records(batches):
-                token = None
-                for _ in turns:
-                    records, token = fetch(run["run_id"], window, token)
-                    lines = [json.dumps(record, default=datetime.isoformat) for record in records]
-                    yield pa.record_batch({"line": pa.array(lines, pa.string())})
-                    if token is None:
-                        break
+def live_activities(fetch: FetchRecords, quota: Quota = Quota()) -> ActivitySource:
+    """Ask for the activities of each run, oldest run first."""
 
+    def source(runs: DataFrame, window: TimeWindow) -> DataFrame:
         order = [name for name in ("etl_update_ts", "run_id") if name in runs.columns]
         queue = runs.repartition(quota.tasks, "run_id").sortWithinPartitions(*order)
-        return materialize(_as_feed(queue.select("run_id").mapInArrow(call, "line string"), window))
+        return _ask_about(queue.select("run_id"), ACTIVITY_FEED, fetch, window, quota)
 
     return source
 
 
+def _ask_about(
+    subjects: DataFrame, feed: Feed, fetch: FetchRecords, window: TimeWindow, quota: Quota
+) -> DataFrame:
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = quota.turns()
+        for row in _records(batches):
+            token = None
+            for _ in turns:
+                records, token = fetch(row["subject"], window, token)
+                lines = [json.dumps(record, default=datetime.isoformat) for record in records]
+                yield pa.record_batch({"line": pa.array(lines, pa.string())})
+                if token is None:
+                    break
+
+    lines = subjects.toDF("subject").mapInArrow(ask, "line string")
+    return materialize(_as_landed(lines, feed, window.end))
+
+
+def _as_landed(lines: DataFrame, feed: Feed, now: datetime) -> DataFrame:
+    """Responses in the form of the feed. A record without ``last_updated`` dates from ``now``."""
+    nested = retyped(feed.attributes, feed.payloads, VARIANT)
+    record = F.from_json("line", columns(nested, last_updated=TEXT, factory_name=TEXT))
+    landed = lines.select(F.inline(F.array(record))).withColumns(
+        {
+            "record_id": F.monotonically_increasing_id(),
+            "last_updated": F.coalesce(times.parse("last_updated"), times.instant(now)),
+            "fetched_at": times.instant(now),
+            **{name: F.to_json(name) for name in feed.payloads},
+        }
+    )
+    return conform(landed, feed.schema)
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -144,19 +177,3 @@ def _next_link(body: str | None) -> str | None:
     except ValueError:
         return None
     return page.get("nextLink") if isinstance(page, dict) else None
-
-
-def _as_feed(lines: DataFrame, window: TimeWindow) -> DataFrame:
-    kinds = {field.name: field.dataType for field in ACTIVITY_FEED.attributes}
-    kinds |= dict.fromkeys(ACTIVITY_FEED.payloads, VARIANT)
-    record = F.from_json("line", columns(**kinds, last_updated=TEXT, factory_name=TEXT))
-    now = times.instant(window.end)
-    landed = lines.select(F.inline(F.array(record))).withColumns(
-        {
-            "record_id": F.monotonically_increasing_id(),
-            "last_updated": F.coalesce(times.parse("last_updated"), now),
-            "fetched_at": now,
-            **{name: F.to_json(name) for name in ACTIVITY_FEED.payloads},
-        }
-    )
-    return conform(landed, ACTIVITY_FEED.schema)

@@ -8,13 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.warehouse.store import Warehouse
-from runledger.warehouse.tables import RUN_TABLES, SNAPSHOT_TABLES
+from runledger.warehouse.tables import LOADED_TABLES, Table
 
 
 def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The ten tables by name, as they are now."""
-    tables = (*SNAPSHOT_TABLES, *RUN_TABLES)
-    return {table.name: warehouse.read(table).select(*table.schema.names) for table in tables}
+    return {table.name: warehouse.read(table).select(table.schema.names) for table in LOADED_TABLES}
 
 
 def run_sql(
@@ -31,3 +30,19 @@ def run_sql(
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(statement, args=dict(arguments or {}))
+
+
+def publish(warehouse: Warehouse, table: Table, namespace: str) -> None:
+    """Show a table as a view in the catalog, to readers who don't use this library.
+
+    The view keeps showing the present state until the table is published again.
+    """
+    spark = warehouse.spark
+    if warehouse.read(table).isEmpty():
+        nulls = [f"NULL::{field.dataType.simpleString()} `{field.name}`" for field in table.schema]
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+    else:
+        names = [f"`{name}`" for name in table.schema.names]
+        pattern = warehouse.path_pattern(table).replace("`", "``")
+        query = f"SELECT {', '.join(names)} FROM parquet.`{pattern}`"
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS {query}", [f"{namespace}.{table.name}"])

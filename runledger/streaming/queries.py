@@ -18,7 +18,7 @@ from runledger.sources.landing import PAGES_TABLE, Landing
 from runledger.streaming import loads, monitors
 from runledger.streaming.jobs import StreamJob
 from runledger.warehouse.store import Warehouse
-from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS, RunTable, Table
+from runledger.warehouse.tables import ACTIVITY_RUNS, TRIGGER_RUNS, WORKFLOW_RUNS, RunTable, Table
 
 
 def _replayed(landing: Landing, *feeds: Feed) -> list[DataFrame]:
@@ -53,6 +53,13 @@ def stream_workflow_run_upsert(
     return _upsert(Landing(spark, data_dir), WORKFLOW_RUNS, now)
 
 
+def stream_trigger_run_upsert(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """Keep the trigger-run table current by cleaning and merging firings as they arrive."""
+    return _upsert(Landing(spark, data_dir), TRIGGER_RUNS, now)
+
+
 def stream_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble pages as they arrive, and switch a snapshot once a newer listing is complete."""
     landing = Landing(spark, data_dir)

@@ -65,6 +65,10 @@ class Warehouse:
             return conform(self.spark.range(1).select(), table.stored_schema).limit(0)
         return self.spark.read.schema(table.stored_schema).parquet(*paths)
 
+    def path_pattern(self, table: Table) -> str:
+        """A glob for the folders that make up the table now, for other Parquet readers."""
+        return f"{self.path(table.name)}/{{{','.join(self._current_parts(table).values())}}}"
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, even if there are none."""
         return self._write(table, rows, "all")
@@ -82,7 +86,7 @@ class Warehouse:
             self.replace(table, concat([stored.join(keys, key, "left_anti"), rows]))
             return
         touched = concat([stored.join(keys, key, "left_semi"), rows])
-        days = [day for day, in touched.select(day_of(table)).distinct().collect()]
+        days = [day for (day,) in touched.select(day_of(table)).distinct().collect()]
         kept = self.read(table, days).join(keys, key, "left_anti")
         by_day = concat([kept, rows]).select("*", day_of(table)).hint("rebalance", _DAY)
         self.replace_days(table, by_day, days)
@@ -98,11 +102,14 @@ class Warehouse:
         return self.replace(table, self.read(table))
 
     def unused_paths(self, table: Table) -> list[str]:
-        """Superseded and abandoned writes, for a retention job to remove between loads."""
-        used = {part.partition("/")[0] for part in self._current_parts(table).values()}
-        used.update(write for write in self._current_writes(table) if _scope(write) == "all")
-        unused = [write for write in self._writes(table) if write not in used]
-        return [self.path(f"{table.name}/{write}") for write in unused]
+        """Superseded and abandoned folders, for a retention job to remove between loads."""
+        current = set(self._current_parts(table).values())
+        whole = [write for write in self._current_writes(table) if _scope(write) == "all"]
+        unused = []
+        for write in self._writes(table):
+            parts = set(self._parts_of(table, write).values())
+            unused += sorted(parts - current) if parts & current or write in whole else [write]
+        return [self.path(f"{table.name}/{folder}") for folder in unused]
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.path(table.name))
@@ -120,15 +127,18 @@ class Warehouse:
                     break
         return current
 
+    def _parts_of(self, table: Table, write: str) -> dict[str, str]:
+        """The folder of each day that a write holds, or of its batch."""
+        if not table.by_day_of:
+            return {_WRITE.fullmatch(write)["batch"] or "": write}
+        days = [name for name in self._folder(table).names(write) if name.startswith(f"{_DAY}=")]
+        return {name.removeprefix(f"{_DAY}="): f"{write}/{name}" for name in days}
+
     def _current_parts(self, table: Table) -> dict[str, str]:
         """The newest folder of each day, or of each batch."""
-        folder, parts = self._folder(table), {}
+        parts = {}
         for write in self._current_writes(table):
-            if table.by_day_of:
-                days = [name for name in folder.names(write) if name.startswith(f"{_DAY}=")]
-                parts |= {name.removeprefix(f"{_DAY}="): f"{write}/{name}" for name in days}
-            else:
-                parts[_WRITE.fullmatch(write)["batch"] or ""] = write
+            parts |= self._parts_of(table, write)
         return parts
 
     def _write(self, table: Table, rows: DataFrame, scope: str, days: Collection[str] = ()) -> int:

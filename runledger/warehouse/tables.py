@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from runledger import schemas
 from runledger.functions import times
 from runledger.operators.merge import AUDIT
-from runledger.schemas import BOOLEAN, LONG, TEXT, TEXTS, UTC_TIME, VARIANT, Feed, columns
+from runledger.schemas import BOOLEAN, LONG, TEXT, TEXTS, UTC_TIME, VARIANT, Feed, columns, retyped
 
 
 @dataclass(frozen=True)
@@ -91,8 +91,7 @@ class RunTable(Table):
     @property
     def text_schema(self) -> StructType:
         """The table as loaders without a variant type store it, with payloads as JSON text."""
-        kinds = {column.name: column.dataType for column in self.schema}
-        return columns(**kinds | dict.fromkeys(self.payloads, TEXT))
+        return retyped(self.schema, self.payloads, TEXT)
 
 
 RESOURCE = columns(id=TEXT, name=TEXT, type=TEXT, properties=VARIANT, etag=TEXT)
@@ -102,7 +101,7 @@ _RECURRING_TRIGGER = columns(
 )
 
 
-def _audited(*parts: StructType, **types) -> StructType:
+def _audited(*parts: StructType, **types: DataType) -> StructType:
     return columns(columns(*parts, **types), AUDIT)
 
 
@@ -244,3 +243,4 @@ SNAPSHOT_TABLES = (
     TUMBLING_TRIGGERS,
 )
 RUN_TABLES = (ACTIVITY_RUNS, WORKFLOW_RUNS, TRIGGER_RUNS)
+LOADED_TABLES = (*SNAPSHOT_TABLES, *RUN_TABLES)

@@ -435,6 +435,9 @@ class Expected:
     def stream_activity_upsert(self):
         return shown(ACTIVITY_RUNS, self._merged(ACTIVITY_RUNS, self._activities))
 
+    def stream_trigger_run_upsert(self):
+        return shown(TRIGGER_RUNS, self._merged(TRIGGER_RUNS, self._landed.feed(TRIGGER_RUNS)))
+
     def stream_workflow_run_upsert(self):
         stored = {row["run_id"]: row["last_updated"] for row in self._landed.stored(WORKFLOW_RUNS)}
         feed = self._landed.feed(WORKFLOW_RUNS)

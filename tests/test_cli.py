@@ -37,7 +37,9 @@ def test_a_query_runs_as_of_another_time(spark, samples, tmp_path):
     assert {str(end) for end in pq.read_table(output)["window_end"]} == {"2024-03-20 00:00:00"}
 
 
-def test_take_over_refresh_export_and_sql(spark, samples, warehouse, tmp_path, capsys):
+def test_a_refreshed_table_is_exported_queried_and_published(
+    spark, samples, warehouse, tmp_path, capsys
+):
     data, place = str(samples / "sf0.001"), ["--warehouse", warehouse.root]
     main(["take-over", "--data", data, *place])
     main(["refresh", "--data", data, *place, "--api", "GetTriggerRuns", *NOW])
@@ -49,6 +51,12 @@ def test_take_over_refresh_export_and_sql(spark, samples, warehouse, tmp_path, c
     main(["sql", "SELECT :label || count(*) FROM trigger_runs", "--bind", "label", "n=", *place])
     assert f"n={len(expected)}|" in capsys.readouterr().out
 
+    main(["publish", "default", *place])
+    assert_same_rows(TRIGGER_RUNS.as_text(spark.table("default.trigger_runs")), expected)
+    assert spark.table("default.schedule_triggers").count() == 0
+    main(["unused", *place])
+    assert capsys.readouterr().out.split() == warehouse.unused_paths(TRIGGER_RUNS) != []
+
 
 def test_a_stream_and_a_backfill_build_the_same_table(spark, samples, warehouse, tmp_path):
     feed, place = (

@@ -10,10 +10,12 @@ from pyspark.errors import AnalysisException, PythonException
 from runledger import schemas
 from runledger.operators.merge import Stamp
 from runledger.plans import fetch, sync
-from runledger.sources.service import Quota, TimeWindow, live_activities, live_pages
+from runledger.plans.snapshots import load_snapshots
+from runledger.sources.listings import Listings
+from runledger.sources.service import Quota, TimeWindow, live_activities, live_pages, live_runs
 from runledger.sources.sql import run_sql, warehouse_tables
 from runledger.warehouse.reports import JOB_METRICS
-from runledger.warehouse.tables import ACTIVITY_RUNS
+from runledger.warehouse.tables import ACTIVITY_RUNS, DATASETS, WORKFLOW_RUNS
 from tests.support import frame, march, page, resource, tuples
 
 UNHURRIED = Quota(calls_per_minute=600_000, tasks=2)
@@ -58,9 +60,8 @@ def queue(spark):
 def test_live_pages_are_followed_up_to_the_cap(spark, warehouse):
     caps = [("fx", None), ("fx", 3), ("fx", 2), ("fx", 0), ("down", None)]
     rows = [(at, schemas.DATASETS_API, "group", *cap, march(1)) for at, cap in enumerate(caps)]
-    outcomes = fetch.scan_pages(
-        warehouse, frame(spark, schemas.LISTINGS, rows), live_pages(serve_page, UNHURRIED)
-    )
+    passes = frame(spark, schemas.LISTINGS, rows)
+    outcomes = fetch.scan_pages(warehouse, passes, live_pages(serve_page, UNHURRIED))
     assert tuples(outcomes) == [
         (0, "complete", 3, 3),
         (1, "complete", 3, 3),
@@ -68,7 +69,10 @@ def test_live_pages_are_followed_up_to_the_cap(spark, warehouse):
         (3, "truncated", 1, 2),
         (4, "broken", 1, 2),
     ]
-    assert warehouse.read(fetch.SCANNED_PAGES).count() == 10
+    scanned = Listings(passes, warehouse.read(fetch.SCANNED_PAGES))
+    assert scanned.pages.count() == 10
+    load_snapshots(warehouse, scanned, [DATASETS], Stamp(march(2), "me"))
+    assert tuples(warehouse.read(DATASETS), "name") == [("a",), ("b",), ("c",)]
 
 
 def test_live_activities_are_fetched_in_slices_with_all_responses(warehouse, queue):
@@ -96,6 +100,19 @@ def test_a_sync_from_the_live_service_can_be_queried_in_sql(spark, warehouse, qu
         run_sql(spark, "SELECT nothing FROM activity_runs", tables)
 
 
+def test_workflow_runs_are_synced_factory_by_factory(spark, warehouse):
+    def serve_runs(factory, window, token):
+        status, updated = ("InProgress", window.start) if token else ("Succeeded", window.end)
+        record = {"run_id": factory, "status": status, "last_updated": updated, "is_latest": True}
+        return [record], None if token else "older"
+
+    factories = frame(spark, "factory_name string", [("a",), ("b",), ("a",)])
+    source = live_runs(schemas.WORKFLOW_FEED, factories, serve_runs, UNHURRIED)
+    assert sync.sync_runs(warehouse, WORKFLOW_RUNS, source, Stamp(march(2), "me")).inserted == 2
+    stored = tuples(warehouse.read(WORKFLOW_RUNS), "run_id", "status", "last_updated", "is_latest")
+    assert stored == [(name, "Succeeded", march(2), True) for name in "ab"]
+
+
 def test_a_failing_call_is_not_mistaken_for_an_empty_answer(queue):
     def unreachable(*_):
         raise ConnectionError("no route")

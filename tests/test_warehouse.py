@@ -89,11 +89,12 @@ def test_untouched_days_are_not_rewritten(warehouse, rows):
     )
 
 
-def test_compaction_frees_the_earlier_writes(warehouse, rows):
+def test_rewritten_days_and_compaction_free_earlier_folders(warehouse, rows):
     warehouse.replace(DAILY, rows(1, 2))
     warehouse.replace_days(DAILY, rows(2))
     warehouse.replace_days(DAILY, rows(2))
-    assert warehouse.unused_paths(DAILY) == [warehouse.path("daily/000002-days")]
+    superseded = ["daily/000001-all/day=2024-03-02", "daily/000002-days"]
+    assert warehouse.unused_paths(DAILY) == list(map(warehouse.path, superseded))
     assert warehouse.compact(DAILY) == 2
     assert len(warehouse.unused_paths(DAILY)) == 3
 
