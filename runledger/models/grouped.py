@@ -54,14 +54,12 @@ class GroupedModel:
         The rough offsets keep a trait from taking the credit for the groups that it occurs in.
         ``rows`` is read several times.
         """
-        prior = rows.sparkSession.range(1).select(
-            *named(label=F.lit(family.prior), traits=F.lit(["prior"]))
-        )
-        mean = concat([rows, prior]).agg(F.avg("label")).first()[0]
+        prior = named(label=F.lit(family.prior), traits=F.lit(["prior"]))
+        with_prior = concat([rows, rows.sparkSession.range(1).select(prior)])
+        mean = with_prior.agg(F.avg("label")).first()[0]
         rough = _offsets(rows.withColumn("prediction", F.lit(mean)), group, family)
-        examples = materialize(
-            _with_offsets(concat([rows, prior]), rough).select("label", "traits", "offset")
-        )
+        placed = lookup(with_prior, rough, group).fillna(0.0, ["offset"])
+        examples = materialize(placed.select("label", "traits", "offset"))
         stages = [
             CountVectorizer(
                 inputCol="traits", outputCol="features", vocabSize=_TRAITS, binary=True
@@ -75,8 +73,17 @@ class GroupedModel:
         return cls(shared, _offsets(expected, group, family))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the expected label as ``prediction``. Unseen groups and traits have no effect."""
-        return self.shared.transform(_with_offsets(rows, self.offsets)).drop("features", "offset")
+        """Add the expected label as ``prediction``.
+
+        An unseen group is taken to resemble the groups that have the same first column. Unseen
+        traits have no effect.
+        """
+        group = self.offsets.drop("offset").columns
+        typical = (F.sum("offset") / (F.count("*") + 1)).alias("typical")
+        kin = self.offsets.groupBy(group[0]).agg(typical)
+        placed = lookup(lookup(rows, self.offsets, group), kin, group[:1])
+        placed = placed.withColumn("offset", F.coalesce("offset", "typical", F.lit(0.0)))
+        return self.shared.transform(placed).select(*rows.columns, "prediction")
 
     def save(self, path: str) -> None:
         self.shared.save(f"{path}/shared")
@@ -94,8 +101,3 @@ def _offsets(predicted: DataFrame, group: Sequence[str], family: Family) -> Data
     return predicted.groupBy(*group).agg(
         (family.link(observed) - family.link(expected)).alias("offset")
     )
-
-
-def _with_offsets(rows: DataFrame, offsets: DataFrame) -> DataFrame:
-    group = [name for name in offsets.columns if name != "offset"]
-    return lookup(rows, offsets, group).fillna(0.0, ["offset"])

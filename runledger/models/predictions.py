@@ -25,6 +25,9 @@ from runledger.warehouse.store import Warehouse
 FAILURE = Family("binomial", lambda chance: F.log(chance) - F.log1p(-chance), prior=0.5, evidence=3)
 LOG_DURATION = Family("gaussian", lambda mean: mean, prior=math.log(60_000), evidence=0.2)
 
+# The type comes first, so that a new activity is judged by the others of its type.
+_TYPED_ACTIVITY = ("activity_type", *ACTIVITY)
+
 
 def _settings(payload: str) -> Column:
     """An object's members as ``key=value``, without those that hold a digit, like dates and ids."""
@@ -68,8 +71,7 @@ def activity_examples(activity_feed: DataFrame, workflow_feed: DataFrame) -> Dat
     )
     activities = newest_activities(
         activity_feed,
-        *ACTIVITY,
-        "activity_type",
+        *_TYPED_ACTIVITY,
         "status",
         "duration_in_ms",
         started_at=times.parse("activity_run_start"),
@@ -79,7 +81,7 @@ def activity_examples(activity_feed: DataFrame, workflow_feed: DataFrame) -> Dat
     label = F.when(outcomes.succeeded(), F.log("duration_in_ms"))
     return lookup(activities.where(F.isnotnull("started_at")), runs, ["pipeline_run_id"]).select(
         *ACTIVITY_FEED.key,
-        *ACTIVITY,
+        *_TYPED_ACTIVITY,
         "started_at",
         "duration_in_ms",
         *named(traits=traits, label=label),
@@ -129,7 +131,7 @@ def predict_durations(
     that of always guessing the median, under the model's path.
     """
     history, later = _split(activity_examples(activity_feed, workflow_feed), cutoff)
-    model, saved_as = _train(warehouse, "activity_duration", history, ACTIVITY, LOG_DURATION)
+    model, saved_as = _train(warehouse, "activity_duration", history, _TYPED_ACTIVITY, LOG_DURATION)
     shown = (*ACTIVITY_FEED.key, "duration_in_ms")
     scored = materialize(model.predict(later).select(*shown, "label", "prediction"))
 
