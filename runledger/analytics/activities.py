@@ -119,11 +119,10 @@ def billed_usage(activity_feed: DataFrame) -> DataFrame:
     """Billed minutes by meter, with subtotals per workflow and factory and the grand total."""
 
     def entry(item: Column) -> Column:
-        meter_type, minutes = (
-            payloads.text_at(item, "meterType"),
-            payloads.integer_at(item, "minutes"),
+        return struct_of(
+            meter_type=payloads.text_at(item, "meterType"),
+            minutes=payloads.integer_at(item, "minutes"),
         )
-        return struct_of(meter_type=meter_type, minutes=minutes)
 
     billing = F.transform(payloads.array_at(payloads.parse("output"), "billing"), entry)
     meter = (*WORKFLOW, "meter_type")

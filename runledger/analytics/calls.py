@@ -22,9 +22,8 @@ def _follow(runs: DataFrame) -> DataFrame:
     """
     links = runs.select(*named(source="run_id", target="next_run_id"))
     links = materialize(links.join(runs, F.col("target") == F.col("run_id"), "left_semi"))
-    followed = links.toDF("run_id", "next_run_id").join(
-        chain_ends(links).toDF("run_id", "last_run_id", "hops"), "run_id", "left"
-    )
+    ends = chain_ends(links).toDF("run_id", "last_run_id", "hops")
+    followed = links.toDF("run_id", "next_run_id").join(ends, "run_id", "left")
     is_last = F.isnull("next_run_id")
     return (
         runs.select("run_id")

@@ -82,9 +82,8 @@ def duration_percentiles(workflow_feed: DataFrame) -> DataFrame:
         p95_ms=lambda size: whole_units(size * 95 + 99, 100),
         max_ms=lambda size: size,
     )
-    return percentiles.withColumnRenamed("size", "runs").withColumn(
-        "p95_hh_mi_ss", times.duration_text("p95_ms")
-    )
+    percentiles = percentiles.withColumn("p95_hh_mi_ss", times.duration_text("p95_ms"))
+    return percentiles.withColumnRenamed("size", "runs")
 
 
 def rerun_outcomes(workflow_feed: DataFrame) -> DataFrame:

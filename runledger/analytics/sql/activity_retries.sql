@@ -1,3 +1,4 @@
+-- Find flaky activities: how often they are retried, and whether it helps.
 SELECT factory_name, pipeline_name, activity_name, count(*) AS attempts,
        count(*) FILTER (attempt > 0) AS retries,
        count(*) FILTER (attempt > 0 AND status = 'Succeeded') AS recovered,

@@ -1,3 +1,4 @@
+-- Write down what merges overwrite: each activity run's statuses, and when each one held.
 SELECT pipeline_run_id, activity_run_id, (row_number() OVER versions)::INT AS version_no, status,
        last_updated AS valid_from, lead(last_updated) OVER versions AS valid_to
 FROM (

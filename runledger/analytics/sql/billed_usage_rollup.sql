@@ -1,3 +1,4 @@
+-- Charge billed minutes back to factories, workflows and meters, failed ones apart.
 SELECT CASE grouping(factory_name, pipeline_name, meter_type)
            WHEN 0 THEN 'meter' WHEN 1 THEN 'workflow' WHEN 3 THEN 'factory' ELSE 'total'
        END AS level,

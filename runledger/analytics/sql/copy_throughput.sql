@@ -1,3 +1,4 @@
+-- Give the rows, bytes and speed of copies per linked service and day.
 SELECT factory_name, linked_service_name, last_updated::DATE AS copy_date, count(*) AS copies,
        sum(copy.bytes_read)::BIGINT AS bytes_read,
        coalesce(sum(copied), 0)::BIGINT AS rows_copied,

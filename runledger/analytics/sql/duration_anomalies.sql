@@ -1,3 +1,4 @@
+-- Flag the activity runs that took far longer than that activity usually does.
 SELECT pipeline_run_id, activity_run_id, duration_in_ms, median_ms,
        median(abs(duration_in_ms - median_ms))
            OVER (PARTITION BY factory_name, pipeline_name, activity_name) AS mad_ms,

@@ -1,3 +1,4 @@
+-- Group failures by code and masked message, to see which recur and how far they spread.
 SELECT error_code, signature, count(*) AS failures, count(DISTINCT pipeline_run_id) AS runs,
        count(DISTINCT factory_name) AS factories,
        min(last_updated) AS first_seen, max(last_updated) AS last_seen

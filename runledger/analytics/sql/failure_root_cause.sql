@@ -1,3 +1,4 @@
+-- Follow each failed run down through its calls to the activity where the failure began.
 WITH RECURSIVE culprits AS (
     SELECT pipeline_run_id AS run_id, activity_run_id, activity_name,
            if(json_type(error_json, '$.errorCode') = 'VARCHAR',

@@ -1,3 +1,4 @@
+-- Find the runs that began while an earlier run of the same workflow was still going.
 WITH timed AS (
     SELECT * FROM runs
     WHERE started_at IS NOT NULL

@@ -1,3 +1,4 @@
+-- Follow runs through their reruns, to the final outcome.
 SELECT run_group AS run_group_id, count(*) AS attempts,
        first(status ORDER BY began, run_id) AS first_status,
        last(run_id ORDER BY began, run_id) AS final_run_id,

@@ -1,3 +1,4 @@
+-- Summarise the activities of every workflow run, and name the first that failed.
 SELECT run_id, runs.factory_name, runs.pipeline_name, runs.status,
        count(activity_run_id) AS activities,
        count(*) FILTER (a.status = 'Succeeded') AS succeeded,

@@ -1,3 +1,4 @@
+-- Split each run's elapsed time into work and the gaps between its activities.
 WITH timed AS (
     SELECT pipeline_run_id, epoch_us(started_at) AS began, epoch_us(ended_at) AS ended,
            began - max(ended) OVER (

@@ -1,3 +1,4 @@
+-- Show which parameter values go with failed or slow runs.
 SELECT factory_name, parameter, value ->> '$' AS parameter_value, count(*) AS runs,
        count(*) FILTER (status = 'Failed') AS failed,
        avg((status = 'Failed')::INT) AS failure_rate,

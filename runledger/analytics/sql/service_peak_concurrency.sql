@@ -1,3 +1,4 @@
+-- Give the most activities that ran at once on each linked service, for capacity planning.
 WITH timed AS (
     SELECT * FROM activities WHERE linked_service_name <> '' AND ended_at > started_at
 ),

@@ -1,3 +1,4 @@
+-- Rank the ten activities of each factory that take the most time in total.
 SELECT factory_name,
        (row_number() OVER (
            PARTITION BY factory_name

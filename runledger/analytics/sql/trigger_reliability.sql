@@ -1,3 +1,4 @@
+-- Count each trigger's firings and failures, and flag started ones that were silent a week.
 SELECT factory_name, trigger_name, kind, runtime_state, count(trigger_run_id) AS firings,
        count(*) FILTER (status = 'Failed') AS failed, max(fired_at) AS last_fired,
        runtime_state IS NOT DISTINCT FROM 'Started'

@@ -1,3 +1,4 @@
+-- Trace each firing to the runs it started, with their delays and outcomes.
 SELECT trigger_run_id, workflow AS pipeline_name, trigger_name, started ->> '$' AS run_id,
        runs.run_id IS NOT NULL AS run_found, runs.status AS run_status,
        floor((epoch_us(started_at) - epoch_us(fired_at)) / 1000)::BIGINT AS start_delay_ms,

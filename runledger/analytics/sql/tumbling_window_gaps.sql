@@ -1,3 +1,4 @@
+-- Find the stretches of time that a tumbling trigger never processed, for a backfill.
 WITH windows AS (
     SELECT factory_name, trigger_name, status, record_id,
            starts.instant AS began, ends.instant AS ended

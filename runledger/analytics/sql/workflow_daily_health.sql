@@ -1,3 +1,4 @@
+-- Count each workflow's runs per day, with the day's and the trailing week's success rate.
 SELECT *, succeeded / nullif(succeeded + failed, 0) AS success_rate,
        sum(succeeded) OVER week / nullif(sum(succeeded + failed) OVER week, 0) AS success_rate_7d
 FROM (

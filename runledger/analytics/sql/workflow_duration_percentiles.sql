@@ -1,3 +1,4 @@
+-- Give each workflow's exact median, 95th percentile and longest run, for service levels.
 SELECT factory_name, pipeline_name, runs,
        durations[(runs + 1) // 2] AS p50_ms,
        durations[(95 * runs + 99) // 100] AS p95_ms,

@@ -1,3 +1,4 @@
+-- Find each workflow's streaks of failures, and how long it took to recover.
 WITH finished AS (
     SELECT *, count(*) FILTER (status = 'Succeeded') OVER in_time AS successes,
            lead(started_at) OVER in_time AS next_start

@@ -94,10 +94,7 @@ def outages(workflow_feed: DataFrame) -> DataFrame:
 
 def _start_and_end(start: str, end: str) -> Column:
     """Two rows for an interval: ``step`` is +1 ``at`` its start and -1 at its end."""
-    events = (
-        struct_of(at=at, step=F.lit(step)) for at, step in ((start, 1), (end, -1))
-    )
-    return F.inline(F.array(*events))
+    return F.inline(F.array(struct_of(at=start, step=F.lit(1)), struct_of(at=end, step=F.lit(-1))))
 
 
 def overlapping_runs(workflow_feed: DataFrame) -> DataFrame:
@@ -107,9 +104,8 @@ def overlapping_runs(workflow_feed: DataFrame) -> DataFrame:
     the runs that are open, and the oldest of them is the first-started run whose end lies ahead.
     """
     is_endless = F.isnull("run_end") & outcomes.has_status(IN_PROGRESS)
-    ended_at = (
-        F.when(is_endless, times.instant(times.END_OF_TIME)).otherwise(times.parse("run_end"))
-    )
+    never = times.instant(times.END_OF_TIME)
+    ended_at = F.when(is_endless, never).otherwise(times.parse("run_end"))
     runs = _started_runs(workflow_feed, "run_end").withColumn("ended_at", ended_at)
     events = runs.where(F.isnotnull("ended_at")).select(
         *WORKFLOW,
@@ -171,12 +167,11 @@ def idle_time(activity_feed: DataFrame) -> DataFrame:
         .groupBy("pipeline_run_id", "start")
         .agg(*named(end=F.max("end"), activities=F.count("*")))
     )
-    starts = in_order(
-        starts, ["pipeline_run_id"], ["start"]
-    ).with_totals(busy_until=before(F.max, "end"))
+    ordered = in_order(starts, ["pipeline_run_id"], ["start"])
+    swept = ordered.with_totals(busy_until=before(F.max, "end")).rows
     gap = F.greatest(times.elapsed("busy_until", "start"), F.lit(0))
     span = times.elapsed(F.min("start"), F.max("end"))
-    return starts.rows.groupBy("pipeline_run_id").agg(
+    return swept.groupBy("pipeline_run_id").agg(
         *named(
             activities=F.sum("activities"),
             span_us=span,

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger import schemas
 from runledger.catalog import named_queries
 from runledger.defaults import LOADER
-from runledger.functions.times import in_utc
+from runledger.functions.times import in_utc, utc_now
 from runledger.operators.merge import Stamp
 from runledger.plans import archive, requests, sync
 from runledger.plans.refresh import API_NAMES, Load, refresh
@@ -69,7 +69,7 @@ def _landing(options: argparse.Namespace) -> Landing:
 
 
 def _stamp(options: argparse.Namespace) -> Stamp:
-    return Stamp(options.now or in_utc(datetime.now(timezone.utc)), options.user)
+    return Stamp(options.now or utc_now(), options.user)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -91,9 +91,8 @@ def credentials(services: DataFrame, datasets: DataFrame, activity_feed: DataFra
             inline_secret=credential_type.isin(*INLINE_CREDENTIALS),
         ),
     )
-    dependents = datasets.groupBy(
-        "factory_name", _linked_service(F.col("properties")).alias("linked_service_name")
-    ).agg(F.count("*").alias("datasets"))
+    linked = datasets.withColumn("linked_service_name", _linked_service(F.col("properties")))
+    dependents = linked.groupBy(*SERVICE).agg(F.count("*").alias("datasets"))
     usage = activity_feed.groupBy(*SERVICE).agg(
         *named(runs=F.count_distinct("pipeline_run_id"), last_used=F.max("last_updated"))
     )

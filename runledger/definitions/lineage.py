@@ -23,9 +23,8 @@ _EDGE = ["factory_name", "source", "target"]
 
 def declared_edges(workflows: DataFrame) -> DataFrame:
     """A ``source`` and a ``target`` dataset for each input and output of an activity."""
-    inputs, outputs = (
-        payloads.names_at("activity", side, "referenceName") for side in ("inputs", "outputs")
-    )
+    inputs = payloads.names_at("activity", "inputs", "referenceName")
+    outputs = payloads.names_at("activity", "outputs", "referenceName")
     return (
         activities_of(workflows)
         .withColumn("outputs", outputs)
@@ -157,9 +156,8 @@ def trigger_levels(triggers: DataFrame) -> DataFrame:
         )
     )
     acyclic = dependencies.join(reach.where("is_blocked"), source, "left_anti")
-    depths = (
-        longest_paths(acyclic, ["factory_name"]).groupBy(*source).agg(F.max("hops").alias("depth"))
-    )
+    chains = longest_paths(acyclic, ["factory_name"])
+    depths = chains.groupBy(*source).agg(F.max("hops").alias("depth"))
     return (
         tumbling.join(reach, source, "left")
         .join(depths, source, "left")

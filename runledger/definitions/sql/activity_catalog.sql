@@ -1,3 +1,4 @@
+-- Flatten workflow definitions into one row per activity, at any depth of nesting.
 SELECT factory_name, pipeline_name, path,
        if(json_type(activity, '$.name') = 'VARCHAR', activity ->> '$.name', NULL) AS activity_name,
        if(json_type(activity, '$.type') = 'VARCHAR', activity ->> '$.type', NULL) AS activity_type,

@@ -1,3 +1,4 @@
+-- Find the datasets that were read in the last week although nothing wrote them.
 SELECT factory_name, name AS dataset_name,
        count(*) FILTER (sink = name) AS writes, count(*) FILTER (source = name) AS reads,
        max(last_updated) FILTER (sink = name) AS last_written,

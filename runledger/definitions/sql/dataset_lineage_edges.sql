@@ -1,3 +1,4 @@
+-- Set the lineage that workflows declare against the copies that really ran.
 SELECT factory_name, source AS source_dataset, sink AS sink_dataset,
        count(pipeline_name) AS workflows, count(last_updated) AS copies,
        max(last_updated) AS last_copied

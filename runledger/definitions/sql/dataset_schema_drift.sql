@@ -1,3 +1,4 @@
+-- List the dataset columns that were added, dropped or retyped between listings.
 WITH schemas AS (
     SELECT listing_id, name AS dataset_name, properties -> '$.schema[*]' AS items
     FROM named_resources

@@ -1,3 +1,4 @@
+-- Group data locations into the sets that must be migrated or recovered together.
 WITH RECURSIVE located AS (
     SELECT factory_name, name, properties ->> '$.typeProperties.location' AS location
     FROM definitions

@@ -1,3 +1,4 @@
+-- Find the definitions that nothing refers to, and the names that nothing defines.
 WITH mentions AS (
     SELECT factory_name, 'GetPipelines' AS api_name, pipeline_name AS referrer, 'dataset' AS kind,
            unnest((activity -> '$.inputs[*].referenceName')

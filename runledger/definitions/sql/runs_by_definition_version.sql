@@ -1,3 +1,4 @@
+-- Show whether a new version of a workflow fails more often or runs slower than the last.
 SELECT run.factory_name, pipeline_name, etag, count(*) AS runs,
        count(*) FILTER (status = 'Failed') AS failed, min(started_at) AS first_start,
        avg(duration_in_ms) FILTER (status = 'Succeeded' AND duration_in_ms >= 0) AS mean_ms

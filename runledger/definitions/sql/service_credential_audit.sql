@@ -1,3 +1,4 @@
+-- Flag the linked services that keep a secret in their definition, and show what uses them.
 SELECT factory_name, name AS linked_service_name,
        if(json_type(properties, '$.type') = 'VARCHAR',
           properties ->> '$.type', NULL) AS service_type,

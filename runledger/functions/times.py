@@ -7,7 +7,7 @@ that zone and shift the times that fall into its daylight-saving gap.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,15 @@ def in_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
 
 
+def utc_now() -> datetime:
+    return in_utc(datetime.now(timezone.utc))
+
+
+def label(moment: datetime) -> str:
+    """The moment as part of a folder name. Such names sort by time."""
+    return f"{in_utc(moment):%Y%m%dT%H%M%S.%f}"
+
+
 def instant(moment: datetime) -> Column:
     """A literal instant."""
     return F.lit(in_utc(moment).isoformat(" ")).cast("timestamp_ntz")

@@ -16,6 +16,9 @@ from runledger.sources.feeds import keyed
 from runledger.warehouse.reports import record_metrics
 from runledger.warehouse.store import Warehouse
 
+# A weekday's factor is drawn towards 1 by as many days as thirty factories have in three weeks.
+_NEUTRAL_DAYS = 90
+
 
 def copy_time_lines(activity_feed: DataFrame, min_copies: int = 10) -> DataFrame:
     """Per linked service, the least-squares line of copy time on megabytes read.
@@ -71,7 +74,7 @@ def forecast_load(
     last_day: date,
     horizon: int = 7,
 ) -> DataFrame:
-    """Forecast each factory's activity runs for ``horizon`` days, from the days in between.
+    """Forecast each factory's activity runs for the ``horizon`` days after ``last_day``.
 
     A factory's level lies halfway between its mean and its median, so a single storm of reruns
     doesn't set it. A few weeks are too little to show one factory's weekly pattern, so the factor
@@ -86,13 +89,10 @@ def forecast_load(
         .groupBy("factory_name")
         .agg(*named(mean=F.avg(actual), median=F.median(actual)))
     )
-    load = load.join(
-        levels.where(F.col("mean") > 0), "factory_name"
-    ).withColumn("weekday", F.weekday("day"))
+    active = levels.where(F.col("mean") > 0)
+    load = load.join(active, "factory_name").withColumn("weekday", F.weekday("day"))
 
-    # Drawn towards 1 by as many neutral days as thirty factories have in three weeks.
-    neutral_days = 90
-    factor = (F.sum(actual / F.col("mean")) + neutral_days) / (F.count("*") + neutral_days)
+    factor = (F.sum(actual / F.col("mean")) + _NEUTRAL_DAYS) / (F.count("*") + _NEUTRAL_DAYS)
     seven_weekdays = load.where(is_history).groupBy("weekday").agg(factor.alias("factor"))
     forecasts = materialize(
         load.where(~is_history)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import messages
-from runledger.functions.basics import bind, named
+from runledger.functions.basics import bind, named, or_empty
 from runledger.operators.graphs import connected_components
 from runledger.operators.joins import lookup
 from runledger.operators.rows import counted
@@ -80,6 +80,7 @@ def _codes_by_vocabulary(signatures: DataFrame, coded_signatures: int) -> DataFr
         .agg(*named(seen=F.sum("count"), most=F.max(F.struct("count", "code"))))
     )
     weight = F.log1p(coded_signatures / F.greatest("seen", F.lit(1)))
+    has_majority = F.max("votes") * 2 > F.sum("weight")
     return (
         lookup(words.where(F.isnull("code")), vocabulary, ["word"])
         .groupBy("signature", F.col("most.code").alias("likely_code"))
@@ -87,11 +88,7 @@ def _codes_by_vocabulary(signatures: DataFrame, coded_signatures: int) -> DataFr
             *named(weight=F.sum(weight), votes=F.sum(weight * F.col("most.count") / F.col("seen")))
         )
         .groupBy("signature")
-        .agg(
-            F.when(
-                F.max("votes") * 2 > F.sum("weight"), F.max_by("likely_code", "votes")
-            ).alias("likely_code")
-        )
+        .agg(F.when(has_majority, F.max_by("likely_code", "votes")).alias("likely_code"))
     )
 
 
@@ -99,12 +96,12 @@ def _families_by_wording(signatures: DataFrame) -> DataFrame:
     """The ``family`` of each signature whose words equal another's but for one on either side."""
 
     def fingerprints(hashes: Column) -> Column:
+        """A hash of the set of all words, and one of each set that lacks a word."""
         whole = F.aggregate(
             hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one)
         )
-        left_out = F.when(
-            F.size(hashes) > _MIN_SHARED_WORDS, F.array_append(hashes, 0)
-        ).otherwise(F.array(F.lit(0)))
+        spare = F.when(F.size(hashes) > _MIN_SHARED_WORDS, hashes)
+        left_out = F.array_append(or_empty(spare), 0)
         return bind(whole, lambda total: F.transform(left_out, lambda one: total.bitwiseXOR(one)))
 
     hashes = F.transform("words", lambda word: F.xxhash64(word))

@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.folders import Folder
+from runledger.functions import times
 from runledger.functions.basics import named
 from runledger.operators.joins import lookup
 from runledger.operators.rows import concat
 from runledger.session import materialize
+from runledger.warehouse.store import Warehouse
 
 # The shared model weighs the most frequent traits. Its solver needs their number squared in memory.
 _TRAITS = 512
@@ -85,13 +88,22 @@ class GroupedModel:
         placed = placed.withColumn("offset", F.coalesce("offset", "typical", F.lit(0.0)))
         return self.shared.transform(placed).select(*rows.columns, "prediction")
 
-    def save(self, path: str) -> None:
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Keep the model as the newest version of ``name``. Earlier versions stay."""
+        path = warehouse.path(f"models/{name}/{times.label(times.utc_now())}")
         self.shared.save(f"{path}/shared")
         self.offsets.write.parquet(f"{path}/offsets")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> GroupedModel:
-        return cls(PipelineModel.load(f"{path}/shared"), spark.read.parquet(f"{path}/offsets"))
+    def load(cls, warehouse: Warehouse, name: str) -> GroupedModel:
+        """The newest version of ``name`` that was saved to the end."""
+        folder = Folder(warehouse.spark, warehouse.path(f"models/{name}"))
+        versions = [saved for saved in folder.names() if folder.holds(f"{saved}/offsets/_SUCCESS")]
+        if not versions:
+            raise FileNotFoundError(f"No model has been saved in {folder.path}.")
+        path = f"{folder.path}/{versions[-1]}"
+        offsets = warehouse.spark.read.parquet(f"{path}/offsets")
+        return cls(PipelineModel.load(f"{path}/shared"), offsets)
 
 
 def _offsets(predicted: DataFrame, group: Sequence[str], family: Family) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,6 +20,10 @@ from runledger.sources.feeds import newest_activities, newest_runs
 from runledger.warehouse.reports import record_metrics
 from runledger.warehouse.store import Warehouse
 
+# The names under which the models and their quality are kept in the warehouse.
+FAILURE_MODEL = "run_failure"
+DURATION_MODEL = "activity_duration"
+
 FAILURE = Family("binomial", lambda chance: F.log(chance) - F.log1p(-chance), prior=0.5, evidence=3)
 LOG_DURATION = Family("gaussian", lambda mean: mean, prior=math.log(60_000), evidence=0.2)
 
@@ -94,22 +96,14 @@ def _split(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]
     return labelled.where(is_history), labelled.where(~is_history)
 
 
-def _train(
-    warehouse: Warehouse, name: str, history: DataFrame, group: Sequence[str], family: Family
-) -> tuple[GroupedModel, str]:
-    """Fit a model and save it. Returns it as it loads again, and its path in the warehouse."""
-    saved_as = f"models/{name}/{uuid.uuid4().hex}"
-    GroupedModel.fit(history, group, family).save(warehouse.path(saved_as))
-    return GroupedModel.load(warehouse.spark, warehouse.path(saved_as)), saved_as
-
-
 def predict_failures(warehouse: Warehouse, workflow_feed: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the finished runs that started before ``cutoff``, and score the later ones.
 
-    The model is saved in the warehouse. ``job_metrics`` gets its quality, under the model's path.
+    The model is saved, to score any :func:`run_examples` later. ``job_metrics`` gets its quality.
     """
     history, later = _split(run_examples(workflow_feed), cutoff)
-    model, saved_as = _train(warehouse, "run_failure", history, WORKFLOW, FAILURE)
+    GroupedModel.fit(history, WORKFLOW, FAILURE).save(warehouse, FAILURE_MODEL)
+    model = GroupedModel.load(warehouse, FAILURE_MODEL)
     scored = materialize(model.predict(later).select("run_id", "label", "prediction"))
 
     error = F.col("prediction") - F.col("label")
@@ -118,7 +112,7 @@ def predict_failures(warehouse: Warehouse, workflow_feed: DataFrame, cutoff: dat
     if quality["failure_rate"] not in (None, 0, 1):
         ranking = BinaryClassificationEvaluator(rawPredictionCol="prediction")
         quality["area_under_roc"] = ranking.evaluate(scored)
-    record_metrics(warehouse, saved_as, **quality)
+    record_metrics(warehouse, FAILURE_MODEL, **quality)
     return scored.select("run_id", *named(failed=F.col("label") == 1, probability="prediction"))
 
 
@@ -127,11 +121,12 @@ def predict_durations(
 ) -> DataFrame:
     """Learn from the successes that started before ``cutoff``, and score the later ones.
 
-    The model is saved in the warehouse. ``job_metrics`` gets its mean absolute log error, beside
-    that of always guessing the median, under the model's path.
+    The model is saved, to score any :func:`activity_examples` later. ``job_metrics`` gets its mean
+    absolute log error, beside that of always guessing the median.
     """
     history, later = _split(activity_examples(activity_feed, workflow_feed), cutoff)
-    model, saved_as = _train(warehouse, "activity_duration", history, _TYPED_ACTIVITY, LOG_DURATION)
+    GroupedModel.fit(history, _TYPED_ACTIVITY, LOG_DURATION).save(warehouse, DURATION_MODEL)
+    model = GroupedModel.load(warehouse, DURATION_MODEL)
     shown = (*ACTIVITY_FEED.key, "duration_in_ms")
     scored = materialize(model.predict(later).select(*shown, "label", "prediction"))
 
@@ -139,5 +134,5 @@ def predict_durations(
     guesses = {"log_error": F.col("prediction"), "baseline_log_error": F.lit(median)}
     errors = {name: F.avg(F.abs(guess - F.col("label"))) for name, guess in guesses.items()}
     quality = scored.agg(*named(scored=F.count("*"), **errors)).first().asDict()
-    record_metrics(warehouse, saved_as, **quality)
+    record_metrics(warehouse, DURATION_MODEL, **quality)
     return scored.select(*shown, F.exp("prediction").alias("predicted_ms"))

@@ -1,3 +1,4 @@
+-- Fit each linked service's copy time as a fixed overhead plus a cost per megabyte.
 SELECT factory_name, linked_service_name, count(*) AS copies,
        regr_intercept(duration_in_ms, bytes_read / 1e6) AS overhead_ms,
        regr_slope(duration_in_ms, bytes_read / 1e6) AS ms_per_mb,

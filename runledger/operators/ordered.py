@@ -12,11 +12,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import ColumnOrName, named, or_zero
+from runledger.functions.basics import ColumnOrName, named, or_zero, whole_units
 from runledger.operators.joins import lookup
+from runledger.operators.rows import figures
+from runledger.schemas import LONG, columns
 from runledger.session import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -24,6 +26,9 @@ Aggregate = Callable[[ColumnOrName], Column]
 _SLICE = "_slice"
 _POSITION = "_position"
 
+# Slices are dealt to tasks by hash, which only evens out if each task gets several.
+_SLICES_PER_PARTITION = 8
+
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _POSITION_BITS = (1 << 33) - 1
 
@@ -72,12 +77,22 @@ def overall(aggregate: Aggregate, value: ColumnOrName) -> Total:
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range bounds come from a sample, so the slices are written once for all their readers.
-    return materialize(
+    """Sort and cut the rows: each gets the number of its slice and its position in that.
+
+    The number of slices follows from that of the shuffle partitions, not from the data.
+    """
+    sizes, position = Observation(), F.col(_POSITION)
+    # Range bounds come from a sample, so the partitions are written once for all their readers.
+    partitions = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn(_SLICE, F.spark_partition_id())
+        .withColumn(_SLICE, F.spark_partition_id() * _SLICES_PER_PARTITION)
         .withColumn(_POSITION, F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS))
+        .observe(sizes, or_zero(F.max(position)).alias("last"))
+    )
+    length = sizes.get["last"] // _SLICES_PER_PARTITION + 1
+    return partitions.withColumns(
+        {_SLICE: F.col(_SLICE) + whole_units(position, length), _POSITION: position % length}
     )
 
 
@@ -103,7 +118,7 @@ class OrderedGroups:
         inside = self._slices.withColumns(
             {name: total.over(total.value, piece, _POSITION) for name, total in totals.items()}
         )
-        # At most two rows per slice, and no more slices than shuffle partitions.
+        # At most two rows per slice.
         across = F.broadcast(self._across_cuts(totals).withColumnsRenamed(carried))
         complete = lookup(inside, across, piece).withColumns(
             {name: totals[name].combine(F.col(name), F.col(carried[name])) for name in totals}
@@ -136,11 +151,11 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without bringing them into one task."""
     slices = _sorted_slices(rows, order)
-    # One count per slice, and no more slices than shuffle partitions.
-    sizes = dict(slices.groupBy(_SLICE).count().collect())
-    firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
-    number = F.lit(list(firsts))[F.col(_SLICE)] + F.col(_POSITION)
-    return slices.withColumn(name, number).drop(_SLICE, _POSITION)
+    sizes = dict(sorted(slices.groupBy(_SLICE).count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=1))
+    per_slice = figures(rows.sparkSession, firsts, columns(**{_SLICE: LONG, name: LONG}))
+    numbered = slices.join(F.broadcast(per_slice), _SLICE)
+    return numbered.withColumn(name, F.col(name) + F.col(_POSITION)).drop(_SLICE, _POSITION)
 
 
 def values_at_ranks(

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
-from runledger.operators.rows import distinct_with_counts
+from runledger.operators.rows import distinct_with_counts, figures
 from runledger.schemas import DATE, LONG, TEXT, UTC_TIME, Feed, columns, retyped
 from runledger.sources.json_lines import read_lines, write_lines
-from runledger.warehouse.reports import figures, record_metrics
+from runledger.warehouse.reports import record_metrics
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import RunTable, Table
 
-_APPENDS = columns(week_start=DATE, appended=LONG, rows_after=LONG)
-
 
 def archive_of(feed: Feed) -> Table:
     return Table(f"{feed.name}_archive", feed.schema)
 
 
+def archive_log_of(feed: Feed) -> Table:
+    schema = columns(week_start=DATE, appended=LONG, rows_after=LONG)
+    return Table(f"{feed.name}_archive_log", schema)
+
+
 def distinct_records_of(feed: Feed) -> Table:
     return Table(f"{feed.name}_distinct", columns(feed.schema, copies=LONG))
 
@@ -29,9 +32,9 @@ def distinct_records_of(feed: Feed) -> Table:
 def archive_by_week(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
     """Append records to the feed's archive, one batch per week of arrival, oldest first.
 
-    Returns, per batch, its Monday, the rows it added and the archive's rows after it.
+    Returns the archive's log: per batch, its Monday, the rows it added and the rows after it.
     """
-    archive = archive_of(feed)
+    archive, log = archive_of(feed), archive_log_of(feed)
     arrival_day = times.date_of("fetched_at")
     mondays = records.select(F.date_sub(arrival_day, F.weekday(arrival_day))).distinct().collect()
     total, appends = warehouse.read(archive).count(), []
@@ -45,7 +48,8 @@ def archive_by_week(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Dat
         appended = warehouse.append(archive, records.where(in_week))
         total += appended
         appends.append((monday, appended, total))
-    return figures(warehouse.spark, appends, _APPENDS)
+    warehouse.append(log, figures(warehouse.spark, appends, log.schema))
+    return warehouse.read(log)
 
 
 def deduplicate(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def scan_pages(warehouse: Warehouse, listings: DataFrame, source: PageSource) ->
             SCANNED_PAGES, lookup(offered, outcomes, ["listing_id"]).where(is_reached)
         )
 
-    sizes = (
-        warehouse.read(SCANNED_PAGES).groupBy("listing_id").agg(F.sum("elements").alias("elements"))
-    )
+    scanned = warehouse.read(SCANNED_PAGES)
+    sizes = scanned.groupBy("listing_id").agg(F.sum("elements").alias("elements"))
     return outcomes.join(sizes, "listing_id", "left").fillna(0, ["elements"])
 
 

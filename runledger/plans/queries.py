@@ -16,9 +16,8 @@ from runledger.functions import times
 from runledger.plans import archive, fetch, progress, requests, sync
 from runledger.plans.refresh import refresh
 from runledger.plans.snapshots import load_snapshots
-from runledger.schemas import ACTIVITY_FEED, WORKFLOW_FEED
+from runledger.schemas import ACTIVITY_FEED
 from runledger.session import fresh_path, side_by_side
-from runledger.sources.feeds import keyed
 from runledger.sources.json_lines import write_lines
 from runledger.sources.landing import Landing
 from runledger.sources.service import landed_activities, landed_pages, landed_runs
@@ -151,9 +150,7 @@ def catch_up_activity_runs(spark: SparkSession, data_dir: str, now: datetime = A
     moments = [now - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0)]
     for moment in moments:
         arrived = F.col("fetched_at") <= times.instant(moment)
-        runs = (
-            keyed(landing.workflow_feed(), WORKFLOW_FEED).where(arrived).select("run_id").distinct()
-        )
+        runs = landing.workflow_feed().where(arrived).select("run_id").dropna().distinct()
         job = sync.ActivitySync(
             warehouse, landed_activities(landing.activity_feed().where(arrived))
         )

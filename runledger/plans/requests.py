@@ -100,15 +100,10 @@ def serve(
     accepted = warehouse.read(RESOLVED_REQUESTS).where(F.col("outcome") == ACCEPTED)
     widest = named(api_limit=F.max("api_limit"), days=F.max("watermark_offset"))
     factories = with_page_limit(accepted.groupBy("api_name", "factory_name").agg(*widest))
-    loads = [
-        Load(
-            asked.api_name,
-            lookback=timedelta(days=min(asked.days, timedelta.max.days)),
-            max_runs=asked.api_limit,
-            factories=factories.where(
-                F.col("api_name") == asked.api_name
-            ).select("factory_name", "page_limit"),
-        )
-        for asked in accepted.groupBy("api_name").agg(*widest).collect()
-    ]
+
+    def load(api_name: str, limit: int, days: float) -> Load:
+        asked = factories.where(F.col("api_name") == api_name).select("factory_name", "page_limit")
+        return Load(api_name, timedelta(days=min(days, timedelta.max.days)), limit, asked)
+
+    loads = [load(*asked) for asked in accepted.groupBy("api_name").agg(*widest).collect()]
     return refresh(warehouse, landing, stamp, loads)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.functions import times
 from runledger.operators.joins import lookup
 from runledger.operators.merge import Stamp, stamped
 from runledger.operators.rows import concat, conform, counted
@@ -87,7 +88,7 @@ def _quarantine(
     )
     by_table = {table.name: F.col("table_name") == table.name for table, _ in checked}
     rejects, counts = counted(rejects, **by_table)
-    warehouse.append(rejects_of(checked[0][0]), rejects, f"{stamp.now:%Y%m%dT%H%M%S.%f}")
+    warehouse.append(rejects_of(checked[0][0]), rejects, times.label(stamp.now))
     return counts.get
 
 

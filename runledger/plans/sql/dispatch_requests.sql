@@ -1,3 +1,4 @@
+-- Validate each posted load request and fill in its defaults, without running it.
 WITH judged AS (
     SELECT request_id, try_cast(body AS JSON) AS request,
            CASE WHEN json_type(request) IS DISTINCT FROM 'OBJECT' THEN 'bad_body'

@@ -1,3 +1,4 @@
+-- Tell when each stored run table was last loaded.
 SELECT table_name, coalesce(mark, TIMESTAMP '2024-03-31') AS high_water_mark
 FROM (
     SELECT 'activity_runs' AS table_name, max(etl_update_ts) AS mark FROM stored_activity_runs

@@ -1,3 +1,4 @@
+-- Fetch and stage the activities of the whole queue, in slices that fit the call quota.
 SELECT run_id, (queue_position - 1) // 999 + 1 AS slice_no, count(record_id) AS records
 FROM queue
 LEFT JOIN (

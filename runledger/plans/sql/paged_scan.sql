@@ -1,3 +1,4 @@
+-- Read every listing up to its page cap, and tell if it is complete, truncated or broken.
 WITH RECURSIVE sound_pages AS MATERIALIZED (
     SELECT listing_id, page_no, has_link, json_array_length(page, '$.value')::BIGINT AS size
     FROM landed_pages

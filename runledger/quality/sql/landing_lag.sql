@@ -1,3 +1,4 @@
+-- Measure how late the records of each feed arrive, to choose a lookback that misses none.
 WITH records AS (
     SELECT 'activity_run_feed' AS feed, record_id, pipeline_run_id AS id, activity_run_id AS sub_id,
            last_updated, fetched_at

@@ -1,3 +1,4 @@
+-- Show each run table's high-water mark, its next window and how much of its feed is inside.
 WITH marks AS (
     SELECT table_name, coalesce(mark, TIMESTAMP '2024-03-31') AS high_water_mark,
            high_water_mark - INTERVAL 1 DAY AS window_start, TIMESTAMP '2024-03-31' AS window_end

@@ -1,3 +1,4 @@
+-- Dry-run a merge of the whole activity feed: what is inserted, updated, kept and changed.
 SELECT pipeline_run_id, activity_run_id,
        CASE WHEN etl_insert_ts IS NULL THEN 'insert'
             WHEN record_id IS NULL THEN 'keep' ELSE 'update' END AS action,

@@ -1,3 +1,4 @@
+-- List the runs known only by their activities, so that they can be fetched again.
 SELECT pipeline_run_id, min(factory_name) AS factory_name,
        count(DISTINCT activity_run_id) AS activities,
        min(last_updated) AS first_updated, max(last_updated) AS last_updated

@@ -1,3 +1,4 @@
+-- List every unsound listing page and every element that is no resource, with the reason.
 SELECT listing_id, page_no, 0 AS element_no, if(page IS NULL, 'bad_json', 'no_value') AS reason,
        NULL::VARCHAR AS member
 FROM landed_pages

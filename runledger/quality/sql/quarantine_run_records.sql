@@ -1,3 +1,4 @@
+-- Split the three run feeds into valid records and rejects, and say why each reject failed.
 WITH checked AS (
     SELECT 'activity_run_feed' AS feed, record_id, count(*) AS copies,
            MAP {'pipeline_run_id': pipeline_run_id, 'activity_run_id': activity_run_id} AS null_key,

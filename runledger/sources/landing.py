@@ -31,22 +31,21 @@ class Landing:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def stream(self, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
-        """A table's folder as a stream: the files that are there, then those that arrive."""
-        return self._stream(self.path(name), schema, files_per_batch)
+        """A table as a stream: the files that are there, then those that arrive."""
+        # As a glob, the path may also be a single file.
+        return self._stream(self.path(f"{{{name}}}"), schema, files_per_batch)
 
     def replay(self, name: str, schema: StructType, batches: int = 3) -> DataFrame:
-        """What has landed so far, as a stream of about so many ``batches``.
+        """What has landed so far, as a stream of at least so many ``batches``.
 
         A batch is a set of files, so a table with too few of them is first cut into more.
         """
         path, landed = self.path(name), self._read(name, schema)
         if len(landed.inputFiles()) < batches:
-            path = fresh_path(self.spark, name)
-            landed.write.option(
-                "maxRecordsPerFile", math.ceil(landed.count() / batches)
-            ).parquet(path)
+            path, batch_rows = fresh_path(self.spark, name), math.ceil(landed.count() / batches)
+            landed.write.option("maxRecordsPerFile", batch_rows).parquet(path)
         files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
-        return self._stream(path, schema, max(math.ceil(files / batches), 1))
+        return self._stream(path, schema, max(files // batches, 1))
 
     def _stream(self, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

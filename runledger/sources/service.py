@@ -41,7 +41,7 @@ class TimeWindow:
 
     @property
     def label(self) -> str:
-        return f"{self.start:%Y%m%dT%H%M%S.%f}-{self.end:%Y%m%dT%H%M%S.%f}"
+        return f"{times.label(self.start)}-{times.label(self.end)}"
 
 
 @dataclass(frozen=True)

@@ -34,11 +34,12 @@ def _final(job: StreamJob, table: Table) -> DataFrame:
 
 def _upsert(landing: Landing, table: RunTable, now: datetime) -> DataFrame:
     warehouse = Warehouse.scratch(landing.spark)
-    take_over(warehouse, table, landing.stored(table))
-    job = loads.upsert_runs(
-        warehouse, table, *_replayed(landing, table.feed), partial(loader_at, now)
-    )
-    return _final(job, table)
+    preparations = [
+        partial(landing.replay, table.feed.name, table.feed.schema),
+        partial(take_over, warehouse, table, landing.stored(table)),
+    ]
+    records, _ = side_by_side(landing.spark, preparations)
+    return _final(loads.upsert_runs(warehouse, table, records, partial(loader_at, now)), table)
 
 
 def stream_activity_upsert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Detect likely outages of linked services from failures that come close together.
 WITH spaced AS (
     SELECT *, last_updated - lag(last_updated) OVER (
         PARTITION BY factory_name, linked_service_name ORDER BY last_updated

@@ -1,3 +1,4 @@
+-- Keep hourly counts of finished and failed activities, unaffected by repeated records.
 SELECT factory_name, date_trunc('hour', last_updated) AS hour_start, count(*) AS finished,
        count(*) FILTER (status = 'Failed') AS failed, failed / finished AS failure_rate
 FROM (

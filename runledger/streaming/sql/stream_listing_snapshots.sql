@@ -1,3 +1,4 @@
+-- Assemble pages as they arrive, and switch a snapshot once a newer listing is complete.
 SELECT factory_name, api_name, latest.listing_id, pages::BIGINT AS pages,
        count(element_no) - count(lacking) AS resources, count(lacking) AS rejected
 FROM latest_listings AS latest

@@ -1,3 +1,4 @@
+-- Keep the queue of runs that still need activity loads, without rescanning history.
 SELECT run_id, if(count(activity_run_id) = 0, 'never_loaded', 'in_progress') AS reason,
        runs.last_updated, count(activity_run_id) AS activities,
        count(*) FILTER (a.status = 'InProgress') AS open_activities

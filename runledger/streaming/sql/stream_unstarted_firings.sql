@@ -1,3 +1,4 @@
+-- Alert on firings that started no run within fifteen minutes; a late answer ends the alert.
 SELECT DISTINCT factory_name, trigger_run_id, fired.instant AS fired_at
 FROM trigger_run_feed JOIN instants AS fired ON fired.text = trigger_run_timestamp
 WHERE trigger_run_id IS NOT NULL AND fired.instant IS NOT NULL AND NOT EXISTS (

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
+from runledger.functions import times
 from runledger.operators.merge import Stamp
+from runledger.operators.rows import figures
 from runledger.schemas import DOUBLE, LONG, TEXT, UTC_TIME, columns
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import Table
@@ -25,7 +22,7 @@ LOAD_REPORT = Table(
     ),
     bookkeeping=columns(loaded_at=UTC_TIME, loaded_by=TEXT),
 )
-JOB_METRICS = Table("job_metrics", columns(job=TEXT, metric=TEXT, value=DOUBLE))
+JOB_METRICS = Table("job_metrics", columns(job=TEXT, metric=TEXT, value=DOUBLE, noted_at=UTC_TIME))
 
 
 @dataclass(frozen=True)
@@ -43,13 +40,6 @@ class LoadReport:
         return self.inserted + self.updated + self.kept
 
 
-def figures(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows of figures as a DataFrame, made without starting Python workers."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
-
-
 def record_loads(warehouse: Warehouse, reports: Sequence[LoadReport], stamp: Stamp) -> None:
     """Add finished loads to the ``load_report`` table."""
     for report in reports:
@@ -61,5 +51,6 @@ def record_loads(warehouse: Warehouse, reports: Sequence[LoadReport], stamp: Sta
 def record_metrics(warehouse: Warehouse, job: str, **metrics: float | None) -> None:
     """Add the figures of any other job to the ``job_metrics`` table."""
     log.info("%s: %s", job, metrics)
-    rows = [(job, metric, value) for metric, value in metrics.items()]
+    now = times.utc_now()
+    rows = [(job, metric, value, now) for metric, value in metrics.items()]
     warehouse.append(JOB_METRICS, figures(warehouse.spark, rows, JOB_METRICS.schema))

@@ -7,6 +7,7 @@ from runledger.cli import main
 from runledger.schemas import TRIGGER_FEED
 from runledger.sources.json_lines import write_lines
 from runledger.sources.landing import Landing
+from runledger.streaming.monitors import UNSTARTED_FIRINGS
 from runledger.warehouse.tables import TRIGGER_RUNS
 from tests.brute_force import Expected
 from tests.support import assert_same_rows, tuples
@@ -72,3 +73,10 @@ def test_a_stream_and_a_backfill_build_the_same_table(spark, samples, warehouse,
     write_lines(feed, str(tmp_path / "lines"))
     main(["backfill", "trigger_runs", str(tmp_path / "lines"), *place, *NOW])
     assert tuples(TRIGGER_RUNS.as_text(warehouse.read(TRIGGER_RUNS))) == streamed != []
+
+
+def test_a_monitor_streams_from_single_files(spark, samples, warehouse):
+    data = str(samples / "sf0.001")
+    main(["stream", UNSTARTED_FIRINGS.name, "--data", data, "--warehouse", warehouse.root])
+    replayed = named_queries()["stream_unstarted_firings"](spark, data)
+    assert tuples(warehouse.read(UNSTARTED_FIRINGS)) == tuples(replayed) != []

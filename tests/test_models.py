@@ -103,7 +103,7 @@ def test_failure_model_learns_is_saved_and_ignores_the_outcomes_it_scores(spark,
     assert area > 0.8 and metrics_in(warehouse)["area_under_roc"] == pytest.approx(area, abs=0.01)
     chances = dict(tuples(scored, "run_id", "probability"))
 
-    saved = GroupedModel.load(spark, warehouse.path(warehouse.read(JOB_METRICS).first().job))
+    saved = GroupedModel.load(warehouse, predictions.FAILURE_MODEL)
     running = [run | {"status": "InProgress"} for run in runs if run["run_id"] in chances]
     rescored = saved.predict(
         predictions.run_examples(frame(spark, WORKFLOW_FEED.schema, landed(*running)))

@@ -48,7 +48,9 @@ def test_equals_plain_sql(spark, data_dir, duck, name):
     relation = duck.sql(STATEMENTS[name])
     names = relation.columns
     rows = [dict(zip(names, row)) for row in relation.fetchall()]
-    assert_same_rows(QUERIES[name](spark, data_dir), rows)
+    result = QUERIES[name](spark, data_dir)
+    assert result.columns == names
+    assert_same_rows(result, rows)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)

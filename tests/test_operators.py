@@ -81,7 +81,7 @@ def test_a_large_group_is_spread_over_tasks(lopsided):
     totals = in_order(lopsided, ["name"], ["at"]).with_totals(total=before(F.sum, "value")).rows
     placed = totals.withColumn("task", F.spark_partition_id()).collect()
     shares = Counter(row.task for row in placed if row.name == "hot")
-    assert max(shares.values()) < 0.6 * shares.total()
+    assert max(shares.values()) < 0.25 * shares.total()
 
 
 def test_rows_are_numbered_across_slices(lopsided):
