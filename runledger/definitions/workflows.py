@@ -35,8 +35,9 @@ def nested_activities(properties: Column) -> Column:
 
     nothing = F.lit(None).cast("string")
     outermost = listed(payloads.array_at(properties, "activities"), nothing, nothing)
-    lists = F.regexp_count(F.to_json(properties), F.lit('"activities":'))
-    return walk(or_empty(outermost), inner, lists)
+    # An inner activity lies three brackets deeper than its container.
+    levels = (payloads.depth(F.to_json(properties)) / 3).cast("int")
+    return walk(or_empty(outermost), inner, levels)
 
 
 def activities_of(workflows: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import ColumnOrName, bind, column
+from runledger.functions.basics import ColumnOrName, bind, column, struct_of
 
 _END_MARK = "end-of-document"
 
-# Everything from the previous match up to the next null member, stepping over whole strings.
-_UP_TO_NULL_MEMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+null))*+):\s*+null'
+# Patterns for valid JSON. They step over whole strings and never backtrack into them.
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_NULL_MEMBER = rf'\G((?:"{_REST_OF_STRING}|[^":]++|:(?!\s*+null))*+):\s*+null'
+_KEY_STRING_OR_NUMBER = rf'("{_REST_OF_STRING}\s*+:)|("){_REST_OF_STRING}|[-\d][-+.\deE]*+'
+_ALL_BUT_BRACKETS = rf'"{_REST_OF_STRING}|[^"\[\]{{}}]++'
 
 
 def _get(value: ColumnOrName, path: str, as_type: str) -> Column:
@@ -125,6 +128,23 @@ def canonical(text: ColumnOrName) -> Column:
     return F.to_json(parse(text))
 
 
+def outline(text: ColumnOrName) -> Column:
+    """Equal for payloads that differ in their strings and numbers only; null if invalid."""
+    return F.when(~is_invalid(text), F.regexp_replace(text, _KEY_STRING_OR_NUMBER, "$1$2#"))
+
+
+def depth(text: ColumnOrName) -> Column:
+    """How deeply the objects and arrays of valid JSON are nested."""
+
+    def pass_bracket(levels: Column, bracket: Column) -> Column:
+        current = levels["current"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return struct_of(current=current, deepest=F.greatest(levels["deepest"], current))
+
+    brackets = F.split(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "")
+    outside = struct_of(current=F.lit(0), deepest=F.lit(0))
+    return F.aggregate(brackets, outside, pass_bracket)["deepest"]
+
+
 def fill_null_members(text: ColumnOrName) -> Column:
     """Valid JSON with ``"None"`` for each null object member, at any depth.
 

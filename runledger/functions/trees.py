@@ -13,14 +13,12 @@ from runledger.functions.basics import flat_map
 def walk(roots: Column, children: Callable[[Column], Column], levels: Column) -> Column:
     """All nodes at and below the array ``roots``, level by level.
 
-    ``children`` gives the array of a node's children, or null. ``levels`` is any number that the
-    tree's height cannot exceed; the steps after the last level cost next to nothing. The tree is
-    part of one row, so this needs neither a shuffle nor a Spark job per level.
+    ``children`` gives the array of a node's children, or null. ``levels`` must be at least the
+    number of levels below the roots, and not much more: Spark copies what was found at each step.
+    The tree is part of one row, so this needs neither a shuffle nor a Spark job per level.
     """
 
     def descend(found: Column, _: Column) -> Column:
-        deepest = F.element_at(found, -1)
-        below = F.array(flat_map(deepest, children))
-        return F.when(F.size(deepest) > 0, F.concat(found, below)).otherwise(found)
+        return F.concat(found, F.array(flat_map(F.element_at(found, -1), children)))
 
     return F.aggregate(F.array_repeat(F.lit(0), levels), F.array(roots), descend, F.flatten)

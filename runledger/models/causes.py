@@ -12,7 +12,8 @@ Messages are reduced to signatures, and each signature is placed by the best evi
 ``alone``
     None of these; it is a cause of its own.
 
-Signatures are never compared in pairs: each step is an aggregation or a lookup.
+Signatures are never compared in pairs: each step is an aggregation or a lookup. Where there is a
+row per word, a digest stands in for the signature, which can be of any length.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from runledger.operators.joins import lookup
 from runledger.operators.rows import counted
 from runledger.session import materialize
 
+_NO_MESSAGE = "(no message)"
+
 # Two shorter messages that differ in a word have too little left in common.
 _MIN_SHARED_WORDS = 3
 
@@ -35,33 +38,19 @@ def _signatures(failures: DataFrame) -> DataFrame:
     """Per signature: its ``words``, when and how often it occurred, and its majority ``code``."""
     code = F.nullif("error_code", F.lit(""))
     # A failure without a message is known by its code alone.
-    signature = F.coalesce(
-        F.nullif("signature", F.lit("")), F.concat_ws(" ", F.lit("(no message)"), code)
-    )
+    stand_in = F.concat_ws(" ", F.lit(_NO_MESSAGE), code)
+    signature = F.coalesce(F.nullif("signature", F.lit("")), stand_in)
     coded = F.when(F.isnotnull("code"), F.col("failures"))
-    has_majority = F.max(coded) * 2 > F.sum(coded)
+    majority_code = F.when(F.max(coded) * 2 > F.sum(coded), F.max_by("code", coded))
+    period = named(first_seen=F.min("first_seen"), last_seen=F.max("last_seen"))
+    words = F.when(~F.col("signature").startswith(_NO_MESSAGE), messages.words("signature"))
     return (
-        failures.groupBy(*named(signature=signature, code=code))
-        .agg(
-            *named(
-                failures=F.count("*"),
-                first_seen=F.min("last_updated"),
-                last_seen=F.max("last_updated"),
-            )
-        )
+        failures.withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("last_updated")))
+        .groupBy(*named(signature=signature, code=code))
+        .agg(F.count("*").alias("failures"), *period)
         .groupBy("signature")
-        .agg(
-            *named(
-                code=F.when(has_majority, F.max_by("code", coded)),
-                failures=F.sum("failures"),
-                first_seen=F.min("first_seen"),
-                last_seen=F.max("last_seen"),
-            )
-        )
-        .withColumn(
-            "words",
-            F.when(~F.col("signature").startswith("(no message)"), messages.words("signature")),
-        )
+        .agg(*named(code=majority_code, failures=F.sum("failures")), *period)
+        .withColumns({"digest": F.unhex(F.sha2("signature", 256)), "words": words})
     )
 
 
@@ -71,7 +60,7 @@ def _codes_by_vocabulary(signatures: DataFrame, coded_signatures: int) -> DataFr
     A word votes for the code it mostly occurs with, by the share of its occurrences that have it.
     Rare words weigh most, and a word never seen with a code weighs against every code.
     """
-    words = signatures.select("signature", "code", F.explode("words").alias("word"))
+    words = signatures.select("digest", "code", F.explode("words").alias("word"))
     vocabulary = (
         words.where(F.isnotnull("code"))
         .groupBy("word", "code")
@@ -80,39 +69,34 @@ def _codes_by_vocabulary(signatures: DataFrame, coded_signatures: int) -> DataFr
         .agg(*named(seen=F.sum("count"), most=F.max(F.struct("count", "code"))))
     )
     weight = F.log1p(coded_signatures / F.greatest("seen", F.lit(1)))
+    vote = weight * F.col("most.count") / F.col("seen")
     has_majority = F.max("votes") * 2 > F.sum("weight")
     return (
         lookup(words.where(F.isnull("code")), vocabulary, ["word"])
-        .groupBy("signature", F.col("most.code").alias("likely_code"))
-        .agg(
-            *named(weight=F.sum(weight), votes=F.sum(weight * F.col("most.count") / F.col("seen")))
-        )
-        .groupBy("signature")
+        .groupBy("digest", F.col("most.code").alias("likely_code"))
+        .agg(*named(weight=F.sum(weight), votes=F.sum(vote)))
+        .groupBy("digest")
         .agg(F.when(has_majority, F.max_by("likely_code", "votes")).alias("likely_code"))
     )
 
 
+def _fingerprints(word_hashes: Column) -> Column:
+    """A hash of the set of all words, and one of each set that lacks a word."""
+    whole = F.aggregate(word_hashes, F.lit(0).cast("bigint"), lambda xor, one: xor.bitwiseXOR(one))
+    spare = F.when(F.size(word_hashes) > _MIN_SHARED_WORDS, word_hashes)
+    left_out = F.array_append(or_empty(spare), 0)
+    return bind(whole, lambda total: F.transform(left_out, lambda one: total.bitwiseXOR(one)))
+
+
 def _families_by_wording(signatures: DataFrame) -> DataFrame:
     """The ``family`` of each signature whose words equal another's but for one on either side."""
-
-    def fingerprints(hashes: Column) -> Column:
-        """A hash of the set of all words, and one of each set that lacks a word."""
-        whole = F.aggregate(
-            hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one)
-        )
-        spare = F.when(F.size(hashes) > _MIN_SHARED_WORDS, hashes)
-        left_out = F.array_append(or_empty(spare), 0)
-        return bind(whole, lambda total: F.transform(left_out, lambda one: total.bitwiseXOR(one)))
-
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    prints = signatures.where(F.size("words") >= _MIN_SHARED_WORDS).select(
-        F.col("signature").alias("source"),
-        F.explode(bind(hashes, fingerprints)).alias("fingerprint"),
-    )
+    fingerprints = bind(F.transform("words", lambda word: F.xxhash64(word)), _fingerprints)
+    worded = signatures.where(F.size("words") >= _MIN_SHARED_WORDS)
+    prints = worded.select(*named(source="digest", fingerprint=F.explode(fingerprints)))
     # All signatures with one fingerprint are tied to the least of them, not to each other.
     hubs = prints.groupBy("fingerprint").agg(F.min("source").alias("target"))
     ties = lookup(prints, hubs, ["fingerprint"]).where(F.col("source") != F.col("target"))
-    return connected_components(ties).select(*named(signature="node", family="component"))
+    return connected_components(ties).select(*named(digest="node", family="component"))
 
 
 def group_causes(failures: DataFrame) -> DataFrame:
@@ -124,37 +108,24 @@ def group_causes(failures: DataFrame) -> DataFrame:
     signatures, counts = counted(_signatures(failures), coded=F.isnotnull("code"))
     signatures = materialize(signatures)
     likely_codes = _codes_by_vocabulary(signatures, counts.get["coded"])
-    signatures = materialize(signatures.join(likely_codes, "signature", "left"))
+    signatures = materialize(signatures.join(likely_codes, "digest", "left"))
     signatures = signatures.withColumn("cause_code", F.coalesce("code", "likely_code"))
-    placed = signatures.join(
-        _families_by_wording(signatures.where(F.isnull("cause_code"))), "signature", "left"
-    )
+
+    is_unplaced = F.isnull("cause_code")
     evidence = (
         F.when(F.isnotnull("code"), "code")
         .when(F.isnotnull("likely_code"), "vocabulary")
         .when(F.isnotnull("family"), "wording")
         .otherwise("alone")
     )
-    placed = placed.withColumns(
-        {
-            "evidence": evidence,
-            "family": F.when(F.isnull("cause_code"), F.coalesce("family", "signature")),
-        }
+    placed = (
+        signatures.join(_families_by_wording(signatures.where(is_unplaced)), "digest", "left")
+        .withColumn("evidence", evidence)
+        .withColumn("family", F.when(is_unplaced, F.coalesce("family", "digest")))
     )
+
     cause = ["cause_code", "family"]
-    causes = placed.groupBy(cause).agg(
-        *named(
-            cause=F.min_by("signature", F.struct(-F.col("failures"), "signature")),
-            cause_failures=F.sum("failures"),
-        )
-    )
-    return lookup(placed, causes, cause).select(
-        "cause",
-        "cause_code",
-        "cause_failures",
-        "signature",
-        "evidence",
-        "failures",
-        "first_seen",
-        "last_seen",
-    )
+    name = F.min_by("signature", F.struct(-F.col("failures"), "signature"))
+    causes = placed.groupBy(cause).agg(*named(cause=name, cause_failures=F.sum("failures")))
+    own = ("signature", "evidence", "failures", "first_seen", "last_seen")
+    return lookup(placed, causes, cause).select("cause", "cause_code", "cause_failures", *own)

@@ -11,16 +11,6 @@ from runledger.functions import payloads
 from runledger.functions.basics import bind, named, struct_of
 from runledger.functions.trees import walk
 
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-_KEY_STRING_OR_NUMBER = rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}|[-\d][-+.\deE]*+'
-
-
-def _outline(text: Column) -> Column:
-    """Valid JSON without the contents of its strings and numbers; null if it's invalid."""
-    return F.when(
-        ~payloads.is_invalid(text), F.regexp_replace(text, _KEY_STRING_OR_NUMBER, "$1$2#")
-    )
-
 
 def _node(path: Column, value: Column) -> Column:
     return struct_of(path=path, value=value)
@@ -44,8 +34,8 @@ def typed_paths(text: Column) -> Column:
     The whole value is ``$``; a member adds ``.key`` and an array element ``[]``. Invalid JSON
     counts as one value of type ``invalid``.
     """
-    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
-    nodes = walk(F.array(_node(F.lit("$"), payloads.parse(text))), _children, brackets + 1)
+    levels = F.when(payloads.is_invalid(text), 0).otherwise(payloads.depth(text))
+    nodes = walk(F.array(_node(F.lit("$"), payloads.parse(text))), _children, levels)
 
     def describe(node: Column) -> Column:
         json_type = F.coalesce(payloads.type_of(node["value"]), F.lit("invalid"))
@@ -71,7 +61,7 @@ def path_profile(records: DataFrame, by: str, payload_columns: Sequence[str]) ->
     return (
         records.unpivot(by, list(payload_columns), "payload", "text")
         .where(F.isnotnull("text"))
-        .groupBy(by, "payload", _outline(F.col("text")))
+        .groupBy(by, "payload", payloads.outline("text"))
         .agg(*named(text=F.any_value("text"), alike=F.count("*")))
         .select(by, "payload", "alike", F.inline(values))
         .groupBy(by, "payload", "path", "json_type")

@@ -110,6 +110,11 @@ def test_paths_are_found_at_any_depth(maps):
     maps(lambda text: F.element_at(typed_paths(text), -1), {deep: ("$" + ".a[]" * 100, "boolean")})
 
 
+def test_depth_ignores_siblings_and_the_brackets_in_strings(maps):
+    expected = {"7": 0, '"[["': 0, "{}": 1, '[{"\\"[": [1]}, {}]': 3, json.dumps([{}] * 50_000): 2}
+    maps(payloads.depth, expected)
+
+
 def test_reading_times(maps):
     readable = {
         "2024-03-01T05:00:00+02:00": march(1, 3),

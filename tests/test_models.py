@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -292,3 +293,15 @@ def test_every_failure_has_exactly_one_cause(spark, data_dir):
         == sum({row.cause: row.cause_failures for row in rows}.values())
         == len(failed)
     )
+
+
+def test_very_long_messages_are_compared_to_their_ends(spark):
+    common = " ".join(map("".join, product("abcdefghijkl", repeat=4)))
+    errors = [json.dumps({"message": f"{common} {end}"}) for end in ("one", "two", "quite other")]
+    records = [
+        activity("r", str(at), "Failed", march(1, at), error=error)
+        for at, error in enumerate(errors)
+    ]
+    grouped = group_causes(failures(frame(spark, ACTIVITY_FEED.schema, landed(*records))))
+    sizes = [size for _, size in tuples(grouped, "first_seen", "cause_failures")]
+    assert sizes == [2, 2, 1]
