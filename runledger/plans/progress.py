@@ -52,11 +52,11 @@ def pending_runs(
     Activities are reduced to one row per run before the join, so an endless run doesn't fan out.
     """
     reason = F.when(F.isnull("is_open"), NEVER_LOADED).when(F.col("is_open"), STILL_OPEN)
+    place_in_queue = [name for name in ("run_id", "etl_update_ts") if name in runs.columns]
     return (
         runs.join(loaded_runs(activities, open_statuses), "run_id", "left")
-        .withColumn("reason", reason)
+        .select(*place_in_queue, reason.alias("reason"))
         .where(F.isnotnull("reason"))
-        .drop("is_open")
     )
 
 

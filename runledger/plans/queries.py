@@ -63,8 +63,7 @@ def _sync(landing: Landing, table: RunTable, now: datetime) -> DataFrame:
 
 
 def _queue(landing: Landing) -> DataFrame:
-    runs = landing.stored(WORKFLOW_RUNS).select("run_id", "etl_update_ts")
-    return progress.pending_runs(runs, landing.stored(ACTIVITY_RUNS))
+    return progress.pending_runs(landing.stored(WORKFLOW_RUNS), landing.stored(ACTIVITY_RUNS))
 
 
 def load_datasets(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

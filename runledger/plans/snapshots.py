@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,19 +62,13 @@ def load_snapshots(
 
     with materialized(warehouse.spark, listings.elements(chosen)) as elements:
         projected = [(table, PROJECTIONS[table](elements.where(is_resource()))) for table in tables]
-        rejected = _quarantine(warehouse, [(tables[0], elements), *projected], stamp)
-        loads = [
-            partial(
-                _replace,
-                warehouse,
-                table,
-                stamped(rows, stamp),
-                kept_rows(table),
-                rejected[table.name],
-            )
+        writes = [partial(_quarantine, warehouse, [(tables[0], elements), *projected], stamp)]
+        writes += [
+            partial(_replace, warehouse, table, stamped(rows, stamp), kept_rows(table))
             for table, rows in projected
         ]
-        return side_by_side(warehouse.spark, loads)
+        rejected, *reports = side_by_side(warehouse.spark, writes)
+    return [replace(report, rejected=rejected[report.table_name]) for report in reports]
 
 
 def _quarantine(
@@ -93,9 +88,9 @@ def _quarantine(
 
 
 def _replace(
-    warehouse: Warehouse, table: SnapshotTable, projected: DataFrame, kept: DataFrame, rejected: int
+    warehouse: Warehouse, table: SnapshotTable, projected: DataFrame, kept: DataFrame
 ) -> LoadReport:
     new = conform(projected.where(is_resource()), table.stored_schema)
     rows, counts = counted(concat([new, kept.withColumn("kept", F.lit(True))]), kept=F.col("kept"))
     inserted = warehouse.replace(table, rows) - counts.get["kept"]
-    return LoadReport(table.name, inserted=inserted, kept=counts.get["kept"], rejected=rejected)
+    return LoadReport(table.name, inserted=inserted, kept=counts.get["kept"])

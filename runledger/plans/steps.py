@@ -44,8 +44,7 @@ def _valid_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _queue(landing: Landing) -> DataFrame:
-    runs = landing.stored(WORKFLOW_RUNS).select("run_id", "etl_update_ts")
-    return progress.pending_runs(runs, landing.stored(ACTIVITY_RUNS))
+    return progress.pending_runs(landing.stored(WORKFLOW_RUNS), landing.stored(ACTIVITY_RUNS))
 
 
 def _window(landing: Landing, now: datetime) -> TimeWindow:

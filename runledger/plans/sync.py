@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
+from runledger.functions.basics import named
 from runledger.operators.merge import UPDATE, Stamp, find_matches, stamped, upsert
 from runledger.operators.rows import counted
 from runledger.plans import progress
@@ -86,15 +87,18 @@ def merge(
 
     batch = warehouse.read(table.staging)
     found = find_matches(target, batch, table.key, "source_version" if only_newer else None)
-    with materialized(warehouse.spark, found) as matches:
-        counts = matches.groupBy("action", day_of(table)).count().collect()
-        updates = {day: count for action, day, count in counts if action == UPDATE}
+    summary, is_update = Observation(), F.col("action") == UPDATE
+    days = F.collect_set(F.when(is_update, day_of(table)))
+    measures = named(matched=F.count("*"), updated=F.count_if(is_update), days=days)
+    with materialized(warehouse.spark, found.observe(summary, *measures)) as matches:
         today = times.in_utc(stamp.now).date().isoformat()
-        touched = warehouse.read(table, {today, *updates})
-        warehouse.replace_days(table, upsert(touched, batch, table.key, stamp, matches))
+        touched = warehouse.read(table, {today, *summary.get["days"]})
+        merged = upsert(touched, batch, table.key, stamp, matches)
+        jobs = [target.count, partial(warehouse.replace_days, table, merged)]
+        stored, _ = side_by_side(warehouse.spark, jobs)
 
-    inserted, updated = staged.rows - sum(count for *_, count in counts), sum(updates.values())
-    return LoadReport(table.name, inserted, updated, target.count() - updated, staged.rejected)
+    inserted, updated = staged.rows - summary.get["matched"], summary.get["updated"]
+    return LoadReport(table.name, inserted, updated, stored - updated, staged.rejected)
 
 
 def sync_runs(
@@ -128,7 +132,7 @@ class ActivitySync:
         """Fetch and stage. The queue is drawn from ``runs``, by default the workflow-run table."""
         target = self.warehouse.read(ACTIVITY_RUNS)
         if runs is None:
-            runs = self.warehouse.read(WORKFLOW_RUNS).select("run_id", "etl_update_ts")
+            runs = self.warehouse.read(WORKFLOW_RUNS)
         queue = progress.pending_runs(runs, target, self.open_statuses)
         if self.max_runs is not None:
             queue = progress.oldest_first(queue, self.max_runs)
