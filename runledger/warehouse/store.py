@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import ChainMap
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A finished write never changes, so a stream needn't look at all of them for each batch.
+        self._finished: dict[tuple[str, str], dict[str, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -117,14 +120,18 @@ class Warehouse:
     def _writes(self, table: Table) -> list[str]:
         return sorted(filter(_WRITE.fullmatch, self._folder(table).names()), key=_number)
 
-    def _current_writes(self, table: Table) -> list[str]:
-        """The finished writes, from the last one of the whole table on."""
-        folder, current = self._folder(table), []
+    def _current_writes(self, table: Table) -> dict[str, dict[str, str]]:
+        """The finished writes with their parts, newest first, back to one of the whole table."""
+        folder, current = self._folder(table), {}
         for write in reversed(self._writes(table)):
-            if folder.holds(f"{write}/_SUCCESS"):
-                current.insert(0, write)
-                if _scope(write) == "all":
-                    break
+            known_as = (table.name, write)
+            if known_as not in self._finished:
+                if not folder.holds(f"{write}/_SUCCESS"):
+                    continue
+                self._finished[known_as] = self._parts_of(table, write)
+            current[write] = self._finished[known_as]
+            if _scope(write) == "all":
+                break
         return current
 
     def _parts_of(self, table: Table, write: str) -> dict[str, str]:
@@ -136,10 +143,7 @@ class Warehouse:
 
     def _current_parts(self, table: Table) -> dict[str, str]:
         """The newest folder of each day, or of each batch."""
-        parts = {}
-        for write in self._current_writes(table):
-            parts |= self._parts_of(table, write)
-        return parts
+        return dict(ChainMap(*self._current_writes(table).values()))
 
     def _write(self, table: Table, rows: DataFrame, scope: str, days: Collection[str] = ()) -> int:
         write = f"{max(map(_number, self._writes(table)), default=0) + 1:06d}-{scope}"

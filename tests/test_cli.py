@@ -60,10 +60,8 @@ def test_a_refreshed_table_is_exported_queried_and_published(
 
 
 def test_a_stream_and_a_backfill_build_the_same_table(spark, samples, warehouse, tmp_path):
-    feed, place = (
-        Landing(spark, str(samples / "sf0.001")).trigger_feed(),
-        ["--warehouse", warehouse.root],
-    )
+    feed = Landing(spark, str(samples / "sf0.001")).trigger_feed()
+    place = ["--warehouse", warehouse.root]
     feed.repartition(2).write.parquet(Landing(spark, str(tmp_path)).path(TRIGGER_FEED.name))
     main(
         ["stream", "trigger_runs", "--data", str(tmp_path), "--files-per-batch", "1", *place, *NOW]

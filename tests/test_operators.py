@@ -116,9 +116,8 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark, configure
         spark.range(60_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias("value"))
     )
     facts = rows.groupBy("key").agg(F.max("value").alias("most"))
-    result = (
-        lookup(rows, facts, ["key"]).groupBy("key").agg(F.count_if(F.col("value") < F.col("most")))
-    )
+    below = F.count_if(F.col("value") < F.col("most"))
+    result = lookup(rows, facts, ["key"]).groupBy("key").agg(below)
     assert "skew=true" in final_plan(result)
     assert dict(result.collect())[None] == 19_999
 
@@ -203,9 +202,8 @@ def test_longest_paths_pass_over_shortcuts(spark):
 
 def test_components_of_a_random_graph_a_long_path_and_a_hub(spark):
     edges = random_edges(2, 200, 130) + [(999, 999)]
-    edges += (
-        [(node, node + 1) for node in range(300, 450)] + [(700, node) for node in range(500, 700)]
-    )
+    edges += [(node, node + 1) for node in range(300, 450)]
+    edges += [(700, node) for node in range(500, 700)]
     neighbours = neighbours_in(edges + [(target, source) for source, target in edges])
     reached = {node: brute_force.distances(neighbours, node) for node in neighbours}
     expected = sorted((node, min(peers), len(peers)) for node, peers in reached.items())

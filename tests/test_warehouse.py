@@ -53,13 +53,19 @@ def test_a_failed_write_raises_and_changes_nothing(warehouse, rows, table):
 def test_files_without_a_success_marker_do_not_count(warehouse, rows):
     warehouse.replace(PLAIN, rows(1))
     abandoned = warehouse.path("plain/000002-all")
-    rows(2).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
-    ).parquet(abandoned)
+    unmarked = rows(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(abandoned)
     assert keys_in(Warehouse(warehouse.spark, warehouse.root), PLAIN) == [1]
     assert warehouse.unused_paths(PLAIN) == [abandoned]
 
 
+def test_a_reader_sees_what_another_writer_finished_since(warehouse, rows):
+    warehouse.replace(DAILY, rows(1))
+    assert keys_in(warehouse, DAILY) == [1]
+    Warehouse(warehouse.spark, warehouse.root).replace_days(DAILY, rows(2, 3, day=1))
+    assert keys_in(warehouse, DAILY) == [2, 3]
+
+
 def test_a_named_batch_counts_once_and_an_unnamed_one_each_time(warehouse, rows):
     for batch in ("a", "a", 0, None, None):
         assert warehouse.append(PLAIN, rows(1), batch) == 1
