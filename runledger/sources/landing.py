@@ -36,16 +36,18 @@ class Landing:
         return self._stream(self.path(f"{{{name}}}"), schema, files_per_batch)
 
     def replay(self, name: str, schema: StructType, batches: int = 3) -> DataFrame:
-        """What has landed so far, as a stream of at least so many ``batches``.
+        """What has landed so far, as a stream of so many ``batches``.
 
-        A batch is a set of files, so a table with too few of them is first cut into more.
+        A batch is a set of files. A table with too few to give each core one in every batch is
+        first cut into more.
         """
         path, landed = self.path(name), self._read(name, schema)
-        if len(landed.inputFiles()) < batches:
-            path, batch_rows = fresh_path(self.spark, name), math.ceil(landed.count() / batches)
-            landed.write.option("maxRecordsPerFile", batch_rows).parquet(path)
-        files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
-        return self._stream(path, schema, max(files // batches, 1))
+        enough = batches * max(self.spark.sparkContext.defaultParallelism, batches)
+        if len(landed.inputFiles()) < enough:
+            path, file_rows = fresh_path(self.spark, name), math.ceil(landed.count() / enough)
+            landed.write.option("maxRecordsPerFile", file_rows).parquet(path)
+            landed = self.spark.read.schema(schema).parquet(path)
+        return self._stream(path, schema, math.ceil(len(landed.inputFiles()) / batches))
 
     def _stream(self, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

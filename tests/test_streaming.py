@@ -13,6 +13,7 @@ from runledger.operators.merge import Stamp
 from runledger.schemas import ACTIVITY_FEED, DATASETS_API, TRIGGER_FEED, WORKFLOW_FEED
 from runledger.sources.landing import PAGES_TABLE, Landing
 from runledger.streaming import loads, monitors
+from runledger.streaming.jobs import StreamJob
 from runledger.warehouse.tables import ACTIVITY_RUNS
 from tests.support import (
     StoppingWarehouse,
@@ -68,6 +69,13 @@ def catch_up_with_stops(make_job, warehouse):
             return
 
 
+def test_a_replay_delivers_every_row_once_in_three_batches(spark, samples, warehouse):
+    landing, sizes = Landing(spark, str(samples / "sf0.001")), []
+    replayed = landing.replay(ACTIVITY_FEED.name, ACTIVITY_FEED.schema)
+    StreamJob(warehouse, "sizes", replayed, lambda batch, _: sizes.append(batch.count())).catch_up()
+    assert len(sizes) == 3 and sum(sizes) == landing.activity_feed().count()
+
+
 def test_a_late_or_repeated_record_changes_no_run(warehouse, activities):
     days = count(20)
 
