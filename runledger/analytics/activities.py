@@ -80,13 +80,10 @@ def measured_copies(activity_feed: DataFrame) -> DataFrame:
     """Successful copies that took time and tell their ``bytes_read``, with their row counts."""
 
     def measure(output: Column) -> Column:
-        members = {
-            "bytes_read": "dataRead",
-            "rows_copied": "rowsCopied",
-            "rows_skipped": "rowsSkipped",
-        }
-        return F.struct(
-            *(payloads.integer_at(output, path).alias(name) for name, path in members.items())
+        return struct_of(
+            bytes_read=payloads.integer_at(output, "dataRead"),
+            rows_copied=payloads.integer_at(output, "rowsCopied"),
+            rows_skipped=payloads.integer_at(output, "rowsSkipped"),
         )
 
     counts = (F.col("activity_type") == COPY) & outcomes.succeeded() & (F.col("duration_in_ms") > 0)

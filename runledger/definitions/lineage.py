@@ -25,6 +25,7 @@ def declared_edges(workflows: DataFrame) -> DataFrame:
     """A ``source`` and a ``target`` dataset for each input and output of an activity."""
     inputs = payloads.names_at("activity", "inputs", "referenceName")
     outputs = payloads.names_at("activity", "outputs", "referenceName")
+    # A plain explode of a column adds a filter for which Spark would compute the column again.
     return (
         activities_of(workflows)
         .withColumn("outputs", outputs)

@@ -1,13 +1,13 @@
 """Graph algorithms as repeated joins.
 
-None has a depth limit. Each needs a number of passes that grows with the logarithm of the longest
-path, and writes every pass to the shared folder, so a lost executor costs one pass at most.
+None has a depth limit, and a chain of n nodes takes about log n passes. Every pass is written to
+the shared folder, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, counted
 from runledger.session import materialize
 
+# So few paths can be joined to themselves without first working out the size of the result.
+_FEW_PATHS = 20_000
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``links(source, target)``, at most one per source, until there is no further link.
@@ -61,23 +64,42 @@ def longest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _paths(edges: DataFrame, within: Sequence[str], best: Callable[[str], Column]) -> DataFrame:
-    # A best path of up to 2n hops is a best path of exactly n followed by one of at most n. Only
+    # A best path of over n hops is a best path of exactly n followed by another best path. Only
     # those of exactly n are extended, so a path isn't found again at each of its inner nodes.
-    pair = [*within, "source", "target"]
-    paths = materialize(edges.select(*pair).distinct().withColumn("hops", F.lit(1)))
-    reach = 1
+    pair, via = [*within, "source", "target"], [*within, "via"]
+    hops = F.col("hops")
+    paths = materialize(edges.select(pair).distinct().withColumn("hops", F.lit(1)))
+    reach, known = 1, 0
     while True:
-        heads = paths.where(F.col("hops") == reach).drop("hops").withColumnRenamed("target", "via")
+        heads = paths.where(hops == reach).drop("hops").withColumnRenamed("target", "via")
         tails = paths.withColumnRenamed("source", "via")
-        longer = heads.join(tails, [*within, "via"]).withColumn("hops", F.col("hops") + reach)
-        paths, counts = counted(
-            concat([paths, longer]).groupBy(*pair).agg(best("hops").alias("hops")),
-            extendable=F.col("hops") == 2 * reach,
-        )
+        stride = reach if known < _FEW_PATHS else _stride(heads, tails, via, budget=4 * known)
+        longer = heads.join(tails.where(hops <= stride), via).withColumn("hops", hops + reach)
+        reach += stride
+        paths = concat([paths, longer]).groupBy(pair).agg(best("hops").alias("hops"))
+        paths, counts = counted(paths, extendable=hops == reach)
         paths = materialize(paths)
         if not counts.get["extendable"]:
             return paths
-        reach *= 2
+        known = counts.get["rows"]
+
+
+def _stride(heads: DataFrame, tails: DataFrame, via: list[str], budget: int) -> int:
+    """By how many hops the heads can be extended in a join of at most ``budget`` rows; at least 1.
+
+    Long chains allow the reach to double in each pass. In a densely connected graph that would find
+    each pair by a great many routes, so it advances hop by hop, and few hops reach everything.
+    """
+    rows_by_hops = (
+        heads.groupBy(via)
+        .agg(F.count("*").alias("heads"))
+        .join(tails.groupBy(*via, "hops").count(), via)
+        .groupBy("hops")
+        .agg(F.sum(F.col("heads") * F.col("count")))
+    )
+    rows = dict(sorted(rows_by_hops.collect()))
+    affordable = [hops for hops, total in zip(rows, accumulate(rows.values())) if total <= budget]
+    return max(affordable, default=1)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

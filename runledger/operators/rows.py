@@ -75,7 +75,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so no group is gathered whole.
+    Spark applies a limit of up to 1,000 in each task before the shuffle, so no group is gathered.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)

@@ -53,14 +53,14 @@ def resolve(requests: DataFrame) -> DataFrame:
     def is_filled(member: str) -> Column:
         return F.length(payloads.text_at(body, member)) > 0
 
-    def is_absent_or_natural(member: str, value: Column) -> Column:
+    def is_absent_or_valid(member: str, value: Column) -> Column:
         return payloads.value_at(body, member).isNull() | (value >= 0)
 
     is_usable = (
         is_filled("resource_group")
         & is_filled("factory_name")
-        & is_absent_or_natural("api_limit", limit)
-        & is_absent_or_natural("watermark_offset", offset)
+        & is_absent_or_valid("api_limit", limit)
+        & is_absent_or_valid("watermark_offset", offset)
     )
     outcome = (
         F.when(~payloads.is_object(body), "bad_body")

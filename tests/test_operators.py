@@ -194,9 +194,18 @@ def test_shortest_paths_equal_breadth_first_search(spark):
     assert tuples(graphs.shortest_paths(edge_frame(spark, edges), [])) == sorted(expected)
 
 
+def test_shortest_paths_in_a_dense_graph_with_a_long_tail(spark):
+    edges = random_edges(3, 250, 750) + [(node, node + 1) for node in range(249, 280)]
+    neighbours = neighbours_in(edges)
+    expected = {start: brute_force.distances(neighbours, start) for start in neighbours}
+    found = tuples(graphs.shortest_paths(edge_frame(spark, edges), []))
+    assert len(found) == sum(map(len, expected.values())) > 2 * graphs._FEW_PATHS
+    assert all(expected[source][target] == hops for source, target, hops in found)
+
+
 def test_longest_paths_pass_over_shortcuts(spark):
-    edges = [(node, node + step) for node in range(20) for step in (1, 2, 5) if node + step <= 20]
-    expected = [(start, end, end - start) for start in range(20) for end in range(start + 1, 21)]
+    edges = [(node, node + step) for node in range(300) for step in (1, 2, 5) if node + step <= 300]
+    expected = [(start, end, end - start) for start in range(300) for end in range(start + 1, 301)]
     assert tuples(graphs.longest_paths(edge_frame(spark, edges), [])) == expected
 
 
