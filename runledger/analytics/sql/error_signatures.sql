@@ -12,7 +12,8 @@ FROM (
                   .regexp_replace('[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g')
                   .regexp_replace('[[:space:]]+', ' ', 'g')
                   .trim(' ')
-                  .translate('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS signature
+                  .translate('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS signature
     FROM activities
     WHERE status = 'Failed'
 )

@@ -3,11 +3,15 @@ WITH RECURSIVE culprits AS (
     SELECT pipeline_run_id AS run_id, activity_run_id, activity_name,
            if(json_type(error_json, '$.errorCode') = 'VARCHAR',
               error_json ->> '$.errorCode', NULL) AS error_code,
-           if(activity_type = 'ExecutePipeline' AND json_type(output_json, '$.pipelineRunId') = 'VARCHAR',
+           if(activity_type = 'ExecutePipeline'
+                  AND json_type(output_json, '$.pipelineRunId') = 'VARCHAR',
               output_json ->> '$.pipelineRunId', NULL) AS called
     FROM activities
-    WHERE status = 'Failed' AND coalesce(activity_type, '') NOT IN ('ForEach', 'IfCondition', 'Until')
-    QUALIFY row_number() OVER (PARTITION BY pipeline_run_id ORDER BY last_updated, activity_run_id) = 1
+    WHERE status = 'Failed'
+      AND coalesce(activity_type, '') NOT IN ('ForEach', 'IfCondition', 'Until')
+    QUALIFY row_number() OVER (
+        PARTITION BY pipeline_run_id ORDER BY last_updated, activity_run_id
+    ) = 1
 ),
 causes AS (
     SELECT run_id, run_id AS cause_run_id, activity_run_id AS cause_activity_run_id,

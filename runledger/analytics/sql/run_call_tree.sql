@@ -1,7 +1,9 @@
 -- Trace every run up through its callers to the root, and size each call tree.
 WITH RECURSIVE parents AS (
     SELECT child.run_id, parent.run_id AS parent_run_id
-    FROM (SELECT run_id, try_cast(invoked_by AS JSON) -> '$.pipelineRunId' AS caller FROM runs) AS child
+    FROM (
+        SELECT run_id, try_cast(invoked_by AS JSON) -> '$.pipelineRunId' AS caller FROM runs
+    ) AS child
     LEFT JOIN runs AS parent ON json_type(caller) = 'VARCHAR' AND parent.run_id = (caller ->> '$')
 ),
 trees AS (

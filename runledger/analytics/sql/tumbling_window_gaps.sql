@@ -19,6 +19,7 @@ gaps AS (
     QUALIFY gap_start < gap_end
 )
 SELECT gaps.*,
-       count(*) FILTER (status = 'Failed' AND began >= gap_start AND began < gap_end) AS failed_firings
+       count(*) FILTER (status = 'Failed' AND began >= gap_start AND began < gap_end)
+           AS failed_firings
 FROM gaps JOIN windows USING (factory_name, trigger_name)
 GROUP BY ALL

@@ -6,7 +6,8 @@ SELECT factory_name, pipeline_name, runs,
        printf('%02d:%02d:%02d', p95_ms // 3600000, p95_ms // 60000 % 60, p95_ms // 1000 % 60)
            AS p95_hh_mi_ss
 FROM (
-    SELECT factory_name, pipeline_name, count(*) AS runs, list_sort(list(duration_in_ms)) AS durations
+    SELECT factory_name, pipeline_name, count(*) AS runs,
+           list_sort(list(duration_in_ms)) AS durations
     FROM runs
     WHERE status = 'Succeeded' AND duration_in_ms >= 0
     GROUP BY ALL

@@ -2,10 +2,12 @@
 WITH RECURSIVE located AS (
     SELECT factory_name, name, properties ->> '$.typeProperties.location' AS location
     FROM definitions
-    WHERE api_name = 'GetDatasets' AND json_type(properties, '$.typeProperties.location') = 'VARCHAR'
+    WHERE api_name = 'GetDatasets'
+      AND json_type(properties, '$.typeProperties.location') = 'VARCHAR'
 ),
 links AS (
-    SELECT unnest([one.location, other.location]) AS here, unnest([other.location, one.location]) AS there
+    SELECT unnest([one.location, other.location]) AS here,
+           unnest([other.location, one.location]) AS there
     FROM declared_edges AS edge
     JOIN located AS one ON one.factory_name = edge.factory_name AND one.name = source
     JOIN located AS other ON other.factory_name = edge.factory_name AND other.name = sink

@@ -22,7 +22,8 @@ WITH mentions AS (
     FROM definitions WHERE api_name = 'GetTriggers'
 ),
 used AS (
-    SELECT factory_name, kind, mention ->> '$' AS name, count(DISTINCT (api_name, referrer)) AS users
+    SELECT factory_name, kind, mention ->> '$' AS name,
+           count(DISTINCT (api_name, referrer)) AS users
     FROM mentions
     WHERE json_type(mention) = 'VARCHAR'
     GROUP BY ALL

@@ -19,7 +19,8 @@ WITH judged AS (
     FROM load_requests
 )
 SELECT request_id, outcome,
-       CASE outcome WHEN 'accepted' THEN 200 WHEN 'bad_argument' THEN 500 ELSE 400 END AS status_code,
+       CASE outcome WHEN 'accepted' THEN 200 WHEN 'bad_argument' THEN 500 ELSE 400 END
+           AS status_code,
        accepted ->> '$.api_name' AS api_name,
        accepted ->> '$.factory_name' AS factory_name,
        coalesce((accepted ->> '$.api_limit')::BIGINT,

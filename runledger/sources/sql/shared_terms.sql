@@ -149,7 +149,8 @@ definitions AS (
 defined_activities AS (
     SELECT factory_name, name AS pipeline_name, position::VARCHAR AS path,
            NULL::JSON AS parent, activity
-    FROM definitions, unnest(properties -> '$.activities[*]') WITH ORDINALITY AS _(activity, position)
+    FROM definitions,
+         unnest(properties -> '$.activities[*]') WITH ORDINALITY AS _(activity, position)
     WHERE api_name = 'GetPipelines' AND json_type(activity) = 'OBJECT'
     UNION ALL
     SELECT factory_name, pipeline_name, path || '.' || position, activity, child

@@ -4,7 +4,8 @@ WITH spaced AS (
         PARTITION BY factory_name, linked_service_name ORDER BY last_updated
     ) AS pause
     FROM (
-        SELECT DISTINCT factory_name, linked_service_name, pipeline_run_id, activity_run_id, last_updated
+        SELECT DISTINCT factory_name, linked_service_name,
+                        pipeline_run_id, activity_run_id, last_updated
         FROM activity_run_feed
         WHERE status = 'Failed' AND linked_service_name <> ''
           AND pipeline_run_id IS NOT NULL AND activity_run_id IS NOT NULL
