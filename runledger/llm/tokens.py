@@ -64,7 +64,8 @@ class ByteLevelEncoder:
     Texts are cut there into words, and only words that aren't remembered are merged into tokens.
     """
 
-    def __init__(self, vocabulary: dict[str, int], remembered_words: int = 300_000):
+    def __init__(self, definition: bytes, remembered_words: int = 300_000):
+        self._definition, vocabulary = definition, json.loads(definition)["model"]["vocab"]
         # Printable bytes stand for themselves in the vocabulary, the others for U+0100 onwards.
         printable = [byte for byte in range(_SPACE + 1, 256) if chr(byte).isprintable()]
         moved = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
@@ -123,11 +124,17 @@ class ByteLevelEncoder:
         second = content[np.minimum(starts + 1, offsets[1:] - 1)]
         apart = starts[(content[starts] != _SPACE) | _MAY_START_SPACE[second]]
         stretches = (content[a:b].tobytes() for a, b in pairwise([0, *apart, len(content)]))
-        encode = self._merger.encode_to_numpy
-        ids = np.concatenate([encode(text.decode(), disallowed_special=()) for text in stretches])
+        ids = np.concatenate([self._encode_stretch(text.decode()) for text in stretches])
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
+    def _encode_stretch(self, text: str) -> np.ndarray:
+        try:
+            return self._merger.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # Its pattern matcher gives up on a run of about a million like characters.
+            return Encoder(self._definition).encode(pa.array([text]))[0]
+
     def _remember(self, words: pa.Array, ids: pa.ListArray, used: np.ndarray) -> None:
         uses = np.bincount(used, minlength=len(words))
         uses[: len(self._uses)] += self._uses
@@ -140,10 +147,8 @@ class ByteLevelEncoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: bytes) -> Encoder | ByteLevelEncoder:
     """The encoder for a tokenizer file's content. A worker keeps it from task to task."""
-    parsed = json.loads(definition)
-    if ByteLevelEncoder.suits(parsed):
-        return ByteLevelEncoder(parsed["model"]["vocab"])
-    return Encoder(definition)
+    is_byte_level = ByteLevelEncoder.suits(json.loads(definition))
+    return ByteLevelEncoder(definition) if is_byte_level else Encoder(definition)
 
 
 def encode_documents(
