@@ -56,9 +56,7 @@ class UnigramCounter:
         words = Words.from_lists(pc.split_pattern(texts, " "))
         distinct = words.distinct.to_numpy(zero_copy_only=False)
         counts = words.totals(np.fromiter(map(self._count_word, distinct), np.int64, len(distinct)))
-        # Splitting puts an empty word before a leading space and into an empty text.
-        surplus = pc.or_(pc.starts_with(texts, " "), pc.equal(texts, ""))
-        return counts - surplus.to_numpy(zero_copy_only=False) * self._count_word("")
+        return counts * pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
 
     def _viterbi(self, word: str) -> int:
         word = WORD_START + word
@@ -86,25 +84,37 @@ class UnigramCounter:
         return counts[-2]
 
 
-@lru_cache(maxsize=1)
-def counter_for(model: bytes) -> UnigramCounter:
-    """The counter for a SentencePiece model. Control and byte pieces never match a text."""
+def read_vocabulary(model: bytes) -> tuple[dict[str, float], bool]:
+    """The log probability of each piece of a SentencePiece model, and if it falls back on bytes.
+
+    Control and byte pieces never match a text. A model that was trained by merging holds whole
+    ranks in the place of scores. Added up as they are, those would split even "the" in two, so they
+    are turned into probabilities by Zipf's law.
+    """
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     reserved = (pieces.is_control, pieces.is_unknown, pieces.is_byte, pieces.is_unused)
-    ids = range(pieces.get_piece_size())
-    scores = {
-        pieces.id_to_piece(id): pieces.get_score(id)
-        for id in ids
-        if not any(test(id) for test in reserved)
-    }
-    return UnigramCounter(scores, byte_fallback=any(map(pieces.is_byte, ids)))
+    ids = [id for id in range(len(pieces)) if not any(test(id) for test in reserved)]
+    scores = list(map(pieces.get_score, ids))
+    if all(score.is_integer() for score in scores):
+        frequencies = 1 / np.arange(1, len(ids) + 1)
+        scores = np.log(frequencies / frequencies.sum()).tolist()
+    has_bytes = any(map(pieces.is_byte, range(len(pieces))))
+    return dict(zip(map(pieces.id_to_piece, ids), scores)), has_bytes
+
+
+@lru_cache(maxsize=1)
+def counter_for(model: bytes) -> UnigramCounter:
+    """The counter for a model file's content. A worker keeps it from task to task."""
+    return UnigramCounter(*read_vocabulary(model))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for each row of ``docs(doc_id, text)``.
 
-    ``vocabulary`` is a SentencePiece model file. Its pieces and scores are taken as a unigram model,
-    whichever algorithm chose them, and texts are counted as they are, without normalisation.
+    ``vocabulary`` is a SentencePiece model file. The count is exactly that of a unigram tokenizer
+    with the pieces of :func:`read_vocabulary` and no normalisation. If the file is a BPE model,
+    that is a close estimate of its own count.
+
     A null or empty text has no bytes and no tokens. Null ids and repeated rows are passed on.
     """
     model = share_tokenizer(docs.sparkSession, vocabulary)
