@@ -44,9 +44,10 @@ _CORE_MARGIN = 1e-9
 class PivotIndex:
     """The shape of the index. It decides which links are found, never whether one is real.
 
-    Pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct vectors,
-    and ``max_pivots`` at most. A vector is described by its ``described`` nearest pivots and listed
-    under the first ``listed`` of them. Candidates share at least ``min_shared`` described pivots.
+    Pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct
+    vectors, and ``max_pivots`` at most. A vector is described by its ``described`` nearest pivots
+    and listed under the first ``listed`` of them. Candidates share at least ``min_shared``
+    described pivots.
     """
 
     described: int = 16
@@ -64,9 +65,9 @@ def near_duplicate_vectors(
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id that links reach) and ``kept`` (whether that is its own).
 
-    Cosines are computed in double precision. A vector that is null, empty or zero, or holds a null or
-    non-finite number, links with nothing, and vectors of different lengths never link. Repeated rows
-    link with each other. A null id names a component only if that has no other.
+    Cosines are computed in double precision. A vector that is null, empty or zero, or holds a null
+    or non-finite number, links with nothing, and vectors of different lengths never link. Repeated
+    rows link with each other. A null id names a component only if that has no other.
     """
     spark = embeddings.sparkSession
     ship_library(spark)

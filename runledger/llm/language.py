@@ -123,8 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score, from 0 to 1, is the winner's probability times the share of words of which anything
     is known, so a text in an unknown script scores 0. Neighbouring words aren't independent, and
     their evidence counts with the square root of their number. Ties go to the first language by
-    name. A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Null ids and repeated rows are passed on.
+    name. A text that is null or has no letter is ``und`` with score 0, as is every text if the
+    model knows no language. Null ids and repeated rows are passed on.
     """
     prediction = _prediction(docs.sparkSession, model).alias("prediction")
     return docs.select("doc_id", prediction).select("doc_id", "prediction.*")

@@ -23,9 +23,10 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Deal ``members(group, node, family, weight)`` to tiles, the units of comparing.
 
     Any two members of a group that are of different families meet in exactly one tile, and no pair
-    is ever listed. A group is hashed into blocks of about ``block_weight``; a tile is two blocks, or
-    one with itself. The group's heaviest family has blocks of its own, which never meet each other,
-    so a group that is nearly all one family costs in proportion to its size, and one family nothing.
+    is ever listed. A group is hashed into blocks of about ``block_weight``; a tile is two blocks,
+    or one with itself. The group's heaviest family has blocks of its own, which never meet each
+    other, so a group that is nearly all one family costs in proportion to its size, and one family
+    nothing.
 
     Returns ``node``, ``family``, ``block`` and the columns of ``TILE``.
     """
@@ -58,7 +59,7 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and a matrix of the pairs that are this tile's to compare."""
+    """The rows of a tile's two blocks, and a matrix of the pairs that it has to compare."""
     first, second = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in TILE[1:])
     family = tile["family"].to_numpy()
     wanted = family[first, None] != family[second]

@@ -65,8 +65,8 @@ def mix_sources(
     """Share a ``budget`` of words among the sources of ``docs(doc_id, text, source)``.
 
     The budget is by default the size of the corpus. It is shared by ``weights(source, weight)``. No
-    target exceeds ``max_epochs`` times its source's size; the excess is shared again by weight. What
-    a source gives misses its target by at most half of one document.
+    target exceeds ``max_epochs`` times its source's size; the excess is shared again by weight.
+    What a source gives misses its target by at most half of one document.
 
     ``quality`` is an expression over ``docs``, by default :func:`text_quality`. A document whose
     quality is null, NaN or not positive is drawn after practically all others.
@@ -126,7 +126,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     weights = weights.where((weight > 0) & ~F.isnan(weight))
-    weighted = lookup(sizes, weights.groupBy("source").agg(F.max(weight).alias("weight")), ["source"])
+    weights = weights.groupBy("source").agg(F.max(weight).alias("weight"))
+    weighted = lookup(sizes, weights, ["source"])
     weighted = weighted.withColumns({"shares": weight.isNotNull(), "capped_at": cap / weight})
     level = (float(budget) - or_zero("capped")) / (weight + or_zero("later_weight"))
     levelled = (

@@ -30,8 +30,8 @@ _WINDOW_WORDS = 3
 class Signal:
     """The ratio of two counts of :func:`measure`.
 
-    The quartiles are taken to lie at least ``least_spread`` apart. Most texts have no symbol at all,
-    and a group may be mostly copies of one text; any deviation would otherwise be an outlier.
+    The quartiles are taken to lie at least ``least_spread`` apart. Most texts have no symbol at
+    all, and a group may be mostly copies of one text; any deviation would otherwise be an outlier.
     """
 
     name: str
@@ -49,10 +49,11 @@ class Signal:
 class QualityRules:
     """The settings of :func:`assess`.
 
-    A text with fewer than ``min_words``, or with more than ``max_repeat_percent`` of them in repeated
-    windows, fails outright and stays out of the sketches. Fences lie ``reach`` times the quartiles'
-    distance outside them. A group of fewer than ``min_group_size`` texts uses the merged sketches of
-    its language or, if that is as small, of the corpus. ``accuracy`` is a quantile's relative error.
+    A text with fewer than ``min_words``, or with more than ``max_repeat_percent`` of them in
+    repeated windows, fails outright and stays out of the sketches. Fences lie ``reach`` times the
+    quartiles' distance outside them. A group of fewer than ``min_group_size`` texts uses the merged
+    sketches of its language or, if that is as small, of the corpus. ``accuracy`` is a quantile's
+    relative error.
     """
 
     signals: tuple[Signal, ...] = (
@@ -71,9 +72,9 @@ class QualityRules:
 def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure and judge each row of ``docs(doc_id, text, lang, source)``.
 
-    Returns ``doc_id``, the counts of :func:`measure`, ``base_failed``, ``kept`` and ``outliers``, the
-    names of the signals outside their fences. A null or empty text has no words and so fails. A null
-    language or source is a group like any other. Repeated rows each count and each get a row.
+    Returns ``doc_id``, the counts of :func:`measure`, ``base_failed``, ``kept`` and ``outliers``,
+    the names of the signals outside their fences. A null or empty text has no words and so fails. A
+    null language or source is a group like any other. Repeated rows each count and each get a row.
     """
     return _judged(docs, rules).select("doc_id", *_COUNTS, "base_failed", "kept", "outliers")
 
@@ -160,7 +161,8 @@ def thresholds(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     groups = lookup(groups, _quartiles(sketches, ["lang"], "language"), ["lang", "signal"])
     # One row per signal.
     groups = groups.join(F.broadcast(_quartiles(sketches, [], "corpus")), "signal")
-    large = (F.when(F.col(f"{s}.size") >= rules.min_group_size, F.col(s)) for s in ("own", "language"))
+    scopes = map(F.col, ("own", "language"))
+    large = (F.when(scope["size"] >= rules.min_group_size, scope) for scope in scopes)
     chosen = F.coalesce(*large, "corpus")
     least = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
     margin = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], least[F.col("signal")])

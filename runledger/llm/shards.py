@@ -87,9 +87,9 @@ def write_shards(
     """Write ``docs(doc_id, text)`` as shards into a new ``folder`` that all executors can reach.
 
     Each text is followed by ``end_id``, which also pads the stream's last sequence; a null or empty
-    text is that id alone. Null ids come first, rows with one id are ordered by a hash of their text,
-    and repeated rows are written again. No documents give no shards. The bytes depend only on the
-    rows and the arguments, not on partitioning or retries.
+    text is that id alone. Null ids come first, rows with one id are ordered by a hash of their
+    text, and repeated rows are written again. No documents give no shards. The bytes depend only on
+    the rows and the arguments, not on partitioning or retries.
 
     The shards are written in several ``passes``, so only that share of the tokens lies in shuffle
     files at any time, or is shuffled again after the loss of an executor.

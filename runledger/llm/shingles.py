@@ -43,7 +43,7 @@ def shingles_of(texts: pa.Array, width: int) -> Shingles:
 
 
 def weighted_samples(hashes: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """``count`` samples of one weighted set, by improved consistent weighted sampling (Ioffe, 2010).
+    """Samples of one weighted set, by improved consistent weighted sampling (Ioffe, 2010).
 
     Two sets agree in a sample with a probability equal to their weighted Jaccard similarity. The
     names ``r``, ``c``, ``beta`` and ``t`` are the paper's.

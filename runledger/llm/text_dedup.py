@@ -48,14 +48,15 @@ _ROUNDING = 1e-9
 class Similarity:
     """When two texts are near duplicates, and how hard such pairs are looked for.
 
-    A shingle is a run of ``shingle_words`` lower-cased words. Its weight in a text is its count there
-    times ``idf_floor + log(N / df) / log(N)``, where ``df`` of the ``N`` distinct texts hold it.
-    Without the floor, the more often a text was copied with small edits, the less its own words would
-    weigh against those edits, and the largest groups of near copies would be the ones to escape.
-
-    Texts link if the sum of their smaller weights is at least ``threshold`` times that of the larger.
-    Such a pair is missed with probability ``(1 - similarity ** rows_per_band) ** bands``: by default
-    one in 14,000 at 0.8, and one in two billion at 0.9.
+    A shingle is a run of ``shingle_words`` lower-cased words. Its weight in a text is its count
+    there times ``idf_floor + log(N / df) / log(N)``, where ``df`` of the ``N`` distinct texts hold
+    it. Without the floor, the more often a text was copied with small edits, the less its own words
+    would weigh against those edits, and the largest groups of near copies would be the ones to
+    escape.
+
+    Texts link if the sum of their smaller weights is at least ``threshold`` times that of the
+    larger. Such a pair is missed with probability ``(1 - similarity ** rows_per_band) ** bands``:
+    by default one in 14,000 at 0.8, and one in two billion at 0.9.
     """
 
     threshold: float = 0.8
@@ -114,9 +115,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = linking.with_class_name(texts.select("node", name.alias("name")), found)
         classes = lookup(docs, nodes.select("name.fingerprint", "class_name"), ["fingerprint"])
         first = F.coalesce("class_name", name)
-        return materialize(
-            classes.select("doc_id", *named(class_id=first["doc_id"], kept=first == name), "fingerprint")
-        )
+        verdict = named(class_id=first["doc_id"], kept=first == name)
+        return materialize(classes.select("doc_id", *verdict, "fingerprint"))
 
 
 def _vectors(
@@ -176,7 +176,8 @@ def _shared_shingles(texts: DataFrame, width: int, ranges: int) -> DataFrame:
 
 
 def _weigh(chunk: pa.Table, frequencies: pa.Table, texts: int, similarity: Similarity) -> pa.Table:
-    hashes, text, occurrences = shingles_of(chunk["text"].combine_chunks(), similarity.shingle_words)
+    found = shingles_of(chunk["text"].combine_chunks(), similarity.shingle_words)
+    hashes, text, occurrences = found
     distinct, holders = np.unique(hashes, return_counts=True)
     frequency = np.ones(len(distinct), np.int64)
     answered = np.searchsorted(distinct, from_blobs(frequencies["hashes"], np.uint64)[0])
@@ -240,7 +241,9 @@ def _link(vectors: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     rest = linking.with_component(members.where(node != centre), found)
     rest = work.table(rest.select("group", "node", "weight", F.col("component").alias("family")))
     more, counts = work.measured(_verified(rest, vectors, threshold), links=F.count("*"))
-    return linking.components(found.toDF(*more.columns).union(more), work) if counts["links"] else found
+    if not counts["links"]:
+        return found
+    return linking.components(found.toDF(*more.columns).union(more), work)
 
 
 def _verified(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:

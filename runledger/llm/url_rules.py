@@ -31,13 +31,13 @@ _END_OF_HOST, _END_OF_INTERVAL = b"\xfe", b"\xff"
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each row of ``pages(url)``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
-    path follows up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and
+    the path follows up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
 
-    A row of ``rules(host, path, verdict)`` fits its host and all subdomains if the URL's path starts
-    with its path. The longest fitting rule wins, then that with the longer host, then block. Without
-    any, ``rule`` is null and the verdict is the ``default``. A rule's null path is empty, and a rule
-    without a host or verdict is ignored.
+    A row of ``rules(host, path, verdict)`` fits its host and all subdomains if the URL's path
+    starts with its path. The longest fitting rule wins, then that with the longer host, then block.
+    Without any, ``rule`` is null and the verdict is the ``default``. A rule's null path is empty,
+    and a rule without a host or verdict is ignored.
 
     Repeated pages stay repeated. Other columns are kept, unless they have one of the four names.
     """
@@ -65,7 +65,7 @@ def _lower(host: ColumnOrName) -> Column:
 
 
 def _host_key(host: ColumnOrName) -> Column:
-    """``blog.example.net`` as ``net.example.blog.``; the last dot keeps ``net`` from ``network``."""
+    """``example.net`` as ``net.example.``. The last dot keeps ``net`` apart from ``network``."""
     labels = F.reverse(F.split(host, r"\."))
     return F.concat(F.array_join(labels, "."), F.lit(".")).cast("binary")
 

@@ -64,8 +64,9 @@ def write_archives(
     null id counts as the largest. ``captured_at`` is in UTC. A file is closed once it reaches
     ``file_bytes``. No pages give no archives and an empty index.
 
-    Every task attempt writes files with new names, and only those of the attempts that Spark accepts
-    enter the index. So a lost executor can leave a stray file, but never a wrong or double record.
+    Every task attempt writes files with new names, and only those of the attempts that Spark
+    accepts enter the index. So a lost executor can leave a stray file, but never a wrong or double
+    record.
 
     Returns the index, as :func:`read_index` does.
     """
@@ -113,9 +114,10 @@ def read_records(
 ) -> DataFrame:
     """Fetch the records that some rows of the index point to, one for each row.
 
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` and ``payload``,
-    all taken from the archives. A revisit's payload is null; see :func:`read_pages`. Records at most
-    ``max_gap`` bytes apart share a read of up to ``max_read`` bytes. A damaged record raises.
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` and
+    ``payload``, all taken from the archives. A revisit's payload is null; see :func:`read_pages`.
+    Records at most ``max_gap`` bytes apart share a read of up to ``max_read`` bytes. A damaged
+    record raises.
     """
     ship_library(selection.sparkSession)
 
