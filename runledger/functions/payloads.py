@@ -7,12 +7,15 @@ the empty path is the value itself.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from runledger.functions.basics import ColumnOrName, bind, column, struct_of
 
-_END_MARK = "end-of-document"
+# Drawn anew in every process, so that no text can bring the mark with it.
+_END_MARK = secrets.token_hex(8)
 
 # Patterns for valid JSON. They step over whole strings and never backtrack into them.
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'

@@ -50,7 +50,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

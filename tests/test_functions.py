@@ -52,6 +52,8 @@ def test_only_exactly_one_json_value_is_valid(maps):
         "NaN",
         "01",
         "None",
+        '1,"end-of-document"',
+        '{"a":1},"end-of-document"]',
     ]
     maps(payloads.is_invalid, dict.fromkeys(valid, False) | dict.fromkeys(invalid, True))
     maps(payloads.canonical, dict.fromkeys(invalid))
