@@ -2,13 +2,15 @@
 
 Most of what can be known about a run is the history of its own workflow, and there are far too
 many workflows for a coefficient vector. So their offsets are a table, learned by aggregation and
-applied by a join, and only the effects that all groups share go through MLlib.
+applied by a join. The same goes for traits: the most frequent are fitted together by MLlib, and
+the effects of all others are a second table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
@@ -18,16 +20,19 @@ from pyspark.sql import functions as F
 
 from runledger.folders import Folder
 from runledger.functions import times
-from runledger.functions.basics import named
+from runledger.functions.basics import named, or_zero
 from runledger.operators.joins import lookup
 from runledger.operators.rows import concat
 from runledger.session import materialize
 from runledger.warehouse.store import Warehouse
 
-# The shared model weighs the most frequent traits. Its solver needs their number squared in memory.
-_TRAITS = 512
+# So many traits are fitted together. The solver needs their number squared in memory.
+_JOINT_TRAITS = 512
 _RIDGE = 1e-3
 
+# One of the other traits gets half of its observed effect at so many rows.
+_TRAIT_EVIDENCE = 5
+
 
 @dataclass(frozen=True)
 class Family:
@@ -49,10 +54,11 @@ class GroupedModel:
 
     shared: PipelineModel
     offsets: DataFrame
+    effects: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, group: Sequence[str], family: Family) -> GroupedModel:
-        """Fit rough offsets, the shared effects given those, and then the offsets again.
+        """Fit rough offsets, the frequent traits given those, the offsets again, the other traits.
 
         The rough offsets keep a trait from taking the credit for the groups that it occurs in.
         ``rows`` is read several times.
@@ -65,7 +71,7 @@ class GroupedModel:
         examples = materialize(placed.select("label", "traits", "offset"))
         stages = [
             CountVectorizer(
-                inputCol="traits", outputCol="features", vocabSize=_TRAITS, binary=True
+                inputCol="traits", outputCol="features", vocabSize=_JOINT_TRAITS, binary=True
             ),
             GeneralizedLinearRegression(
                 family=family.name, offsetCol="offset", regParam=_RIDGE, tol=1e-3
@@ -73,7 +79,14 @@ class GroupedModel:
         ]
         shared = Pipeline(stages=stages).fit(examples)
         expected = shared.transform(rows.withColumn("offset", F.lit(0.0)))
-        return cls(shared, _offsets(expected, group, family))
+        offsets = materialize(_offsets(expected, group, family))
+
+        with_others = rows.withColumn("trait", F.explode(_other_traits(shared)))
+        unexplained = shared.transform(lookup(with_others, offsets, group))
+        weight = (F.count("*") / (F.count("*") + _TRAIT_EVIDENCE)).alias("weight")
+        cautious = replace(family, evidence=_TRAIT_EVIDENCE)
+        effects = _offsets(unexplained, ["trait"], cautious, weight)
+        return cls(shared, offsets, effects)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the expected label as ``prediction``.
@@ -85,13 +98,21 @@ class GroupedModel:
         typical = (F.sum("offset") / (F.count("*") + 1)).alias("typical")
         kin = self.offsets.groupBy(group[0]).agg(typical)
         placed = lookup(lookup(rows, self.offsets, group), kin, group[:1])
-        placed = placed.withColumn("offset", F.coalesce("offset", "typical", F.lit(0.0)))
+        others = _other_traits(self.shared).alias("others")
+        # Each effect was learned as if alone, so those that are well founded share the credit.
+        effect = (F.sum("offset") / F.greatest(F.sum("weight"), F.lit(1))).alias("effect")
+        traits = rows.select(others).distinct().withColumn("trait", F.explode("others"))
+        effects = lookup(traits, self.effects, ["trait"], "inner").groupBy("others").agg(effect)
+        placed = lookup(placed.select("*", others), effects, ["others"])
+        offset = F.coalesce("offset", "typical", F.lit(0.0)) + or_zero("effect")
+        placed = placed.withColumn("offset", offset)
         return self.shared.transform(placed).select(*rows.columns, "prediction")
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Keep the model as the newest version of ``name``. Earlier versions stay."""
         path = warehouse.path(f"models/{name}/{times.label(times.utc_now())}")
         self.shared.save(f"{path}/shared")
+        self.effects.write.parquet(f"{path}/effects")
         self.offsets.write.parquet(f"{path}/offsets")
 
     @classmethod
@@ -102,14 +123,22 @@ class GroupedModel:
         if not versions:
             raise FileNotFoundError(f"No model has been saved in {folder.path}.")
         path = f"{folder.path}/{versions[-1]}"
-        offsets = warehouse.spark.read.parquet(f"{path}/offsets")
-        return cls(PipelineModel.load(f"{path}/shared"), offsets)
+        tables = (warehouse.spark.read.parquet(f"{path}/{name}") for name in ("offsets", "effects"))
+        return cls(PipelineModel.load(f"{path}/shared"), *tables)
+
+
+def _other_traits(shared: PipelineModel) -> Column:
+    """The traits of a row that have no coefficient in the shared model."""
+    frequent = F.from_json(F.lit(json.dumps(shared.stages[0].vocabulary)), "array<string>")
+    return F.array_except("traits", frequent)
 
 
-def _offsets(predicted: DataFrame, group: Sequence[str], family: Family) -> DataFrame:
+def _offsets(
+    predicted: DataFrame, group: Sequence[str], family: Family, *further: Column
+) -> DataFrame:
     """How far each group lies from its predictions, drawn towards them where it has few rows."""
     expected = F.avg("prediction")
     observed = (F.sum("label") + expected * family.evidence) / (F.count("*") + family.evidence)
     return predicted.groupBy(*group).agg(
-        (family.link(observed) - family.link(expected)).alias("offset")
+        (family.link(observed) - family.link(expected)).alias("offset"), *further
     )

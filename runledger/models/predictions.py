@@ -32,11 +32,10 @@ _TYPED_ACTIVITY = ("activity_type", *ACTIVITY)
 
 
 def _settings(payload: str) -> Column:
-    """An object's members as ``key=value``, without those that hold a digit, like dates and ids."""
+    """An object's members as ``key=value``."""
 
     def setting(member: Column) -> Column:
-        value = parameter_text(member["value"])
-        return F.when(~value.rlike(r"\d"), F.concat(member["key"], F.lit("="), value))
+        return F.concat(member["key"], F.lit("="), parameter_text(member["value"]))
 
     members = F.map_entries(payloads.parse(payload, "map<string, variant>"))
     return or_empty(F.array_compact(F.transform(members, setting)))

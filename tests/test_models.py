@@ -128,6 +128,25 @@ def test_duration_model_gets_close_to_the_noise(spark, warehouse):
     assert error < 0.1 and metrics_in(warehouse)["log_error"] == pytest.approx(error)
 
 
+def test_a_rare_setting_with_a_digit_is_learned_among_thousands(spark, warehouse):
+    runs, _ = made_up_history()
+    for number, run in enumerate(runs):
+        tags = {f"tag{n}": f"v{number * (2 * n + 1) % 128}" for n in range(16)}
+        run["run_dimensions"] = json.dumps(tags)
+    in_time = sorted(runs, key=lambda run: run["run_start"])
+    for run in (*in_time[:12], *in_time[-12:]):
+        run |= {"parameters": json.dumps({"region": "eu-west-1"}), "status": "Failed"}
+    feed = frame(spark, WORKFLOW_FEED.schema, landed(*runs))
+    scored = predictions.predict_failures(warehouse, feed, CUTOFF).collect()
+
+    in_region = {run["run_id"] for run in in_time[-12:]}
+    there, elsewhere = (
+        np.median([row.probability for row in scored if (row.run_id in in_region) == inside])
+        for inside in (True, False)
+    )
+    assert there > 4 * elsewhere and area_under_roc(scored) > 0.7
+
+
 def test_every_later_run_gets_a_probability(spark, data_dir):
     expected = [
         (run["run_id"], run["status"] == "Failed")
