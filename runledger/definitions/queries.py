@@ -102,7 +102,7 @@ def service_credential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_schedule_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the times at which a schedule trigger was due and no firing is on record."""
+    """List when schedule triggers were due without a firing, and those that can't be audited."""
     landing = Landing(spark, data_dir)
     firings = landing.trigger_feed()
     return schedules.missed_firings(landing.listings(), firings, schedules.recorded_period(firings))

@@ -7,6 +7,8 @@ Hours and minutes are fixed steps, which daylight saving doesn't move.
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,45 +19,76 @@ from runledger.functions.payloads import array_at, integer_at, integers_at, text
 # As the service names them, in the order of Spark's ``weekday``.
 WEEK_DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
+_STEPPED = ("Minute", "Hour")
+
 
 def rule_of(properties: Column) -> Column:
-    """All that decides when a trigger fires. An empty list counts as a missing one."""
+    """All that decides when a trigger fires, and the ``fault``, if any, that keeps it from telling.
+
+    An empty list counts as a missing one. An element that makes no sense makes nothing due.
+    """
 
-    def unless_empty(values: Column) -> Column:
-        return bind(values, lambda found: F.when(F.size(found) > 0, found))
+    def unless_empty(path: str, values: Column) -> Column:
+        return F.when(F.size(array_at(properties, path)) > 0, values)
 
     occurrences = F.transform(
         array_at(properties, "schedule.monthly_occurrences"),
         lambda item: struct_of(day=text_at(item, "day"), nth=integer_at(item, "occurrence")),
     )
-    return struct_of(
+    numbers = {
+        name: unless_empty(f"schedule.{name}", integers_at(properties, f"schedule.{name}"))
+        for name in ("hours", "minutes", "month_days")
+    }
+    start, end = text_at(properties, "start_time"), text_at(properties, "end_time")
+    rule = struct_of(
         frequency=text_at(properties, "frequency"),
-        every=F.greatest(integer_at(properties, "interval").try_cast("int"), F.lit(1)),
+        every=integer_at(properties, "interval"),
         time_zone=F.coalesce(text_at(properties, "time_zone"), F.lit("UTC")),
-        start=times.parse(text_at(properties, "start_time")),
-        end=times.parse(text_at(properties, "end_time")),
-        is_end_known=~times.is_unreadable(text_at(properties, "end_time")),
-        hours=unless_empty(integers_at(properties, "schedule.hours")),
-        minutes=unless_empty(integers_at(properties, "schedule.minutes")),
-        week_days=unless_empty(texts_at(properties, "schedule.week_days")),
-        month_days=unless_empty(integers_at(properties, "schedule.month_days")),
-        occurrences=unless_empty(occurrences),
+        start=times.parse(start),
+        end=times.parse(end),
+        week_days=unless_empty("schedule.week_days", texts_at(properties, "schedule.week_days")),
+        occurrences=unless_empty("schedule.monthly_occurrences", occurrences),
+        **numbers,
+    )
+    has_bad_time = times.is_unreadable(start) | times.is_unreadable(end)
+    return bind(rule, lambda read: read.withField("fault", _fault(read, has_bad_time)))
+
+
+def _fault(rule: Column, has_bad_time: Column) -> Column:
+    frequency, zone = rule["frequency"], rule["time_zone"]
+    # Spark alone would also take offsets and abbreviations for zones.
+    zones = F.split(F.lit(" ".join(sorted(available_timezones()))), " ")
+    is_sound = frequency.isin(*_STEPPED, "Day", "Week", "Month") & (rule["every"] >= 1)
+    needs_start = (
+        frequency.isin(*_STEPPED)
+        | (rule["every"] > 1)
+        | rule["hours"].isNull()
+        | rule["minutes"].isNull()
+        | ((frequency == "Week") & rule["week_days"].isNull())
+        | ((frequency == "Month") & rule["month_days"].isNull() & rule["occurrences"].isNull())
+    )
+    return (
+        F.when(has_bad_time, "bad_time")
+        .when(~(F.array_contains(zones, zone) & times.is_time_zone(zone)), "bad_zone")
+        .when(~is_sound.eqNullSafe(True), "bad_rule")
+        .when(rule["start"].isNull() & needs_start, "no_start")
     )
 
 
 def due_times(spans: DataFrame) -> DataFrame:
     """One row per span and ``due_at``, from ``holds_from`` through ``holds_until``.
 
-    Each span has a ``rule`` with a known time zone, and the ``anchor`` that its intervals count
-    from. The times are spelled out one day at a time, so no row holds more than a day's.
+    Each span has a ``rule`` without a fault. The times are spelled out one day at a time, so no row
+    holds more than a day's.
     """
     # A day in the trigger's zone can overlap the UTC days before and after it.
     days = F.sequence(times.date_of("holds_from") - 1, times.date_of("holds_until") + 1)
-    is_stepped = F.col("frequency").isin("Minute", "Hour")
+    is_stepped = F.col("frequency").isin(*_STEPPED)
     due = F.when(is_stepped, _stepped_times()).when(_is_due_day(), _wall_clock_times())
     return (
         spans.select("*", "rule.*")
-        .withColumn("local_anchor", times.in_zone("anchor", "time_zone"))
+        # A sound rule without a start takes nothing from it, so any instant will do.
+        .withColumn("local_anchor", times.in_zone(F.coalesce("start", "holds_from"), "time_zone"))
         .withColumn("day", F.explode(days))
         .withColumn("due_at", F.explode(F.array_distinct(due)))
         .where(F.col("due_at").between(F.col("holds_from"), F.col("holds_until")))
@@ -72,7 +105,7 @@ def _is_wanted_month_day(day: Column, first: Column) -> Column:
 
     def is_occurrence(wanted: Column) -> Column:
         nth = wanted["nth"]
-        is_nth = nth.isNull() | (nth == F.ceil(from_start / 7)) | (nth == F.floor(from_end / 7))
+        is_nth = (nth == F.ceil(from_start / 7)) | (nth == F.floor(from_end / 7))
         return (wanted["day"] == _week_day(day)) & is_nth
 
     return (
@@ -110,24 +143,11 @@ def _wall_clock_times() -> Column:
 
 
 def _stepped_times() -> Column:
-    """Every so many minutes or hours from the anchor, within the UTC ``day``.
-
-    ``hours`` and ``minutes`` narrow that down, except that an hourly step fires at all ``minutes``.
-    """
-    is_hourly = F.col("frequency") == "Hour"
-    step = F.col("every").cast("bigint") * F.when(is_hourly, 60).otherwise(1)
-    midnight = F.col("day").cast("timestamp_ntz")
-    first, last = F.pmod(times.elapsed(midnight, "anchor", times.MINUTE), step), F.lit(24 * 60 - 1)
-
-    def firings(minutes_after_midnight: Column) -> Column:
-        tick = F.timestamp_add("MINUTE", minutes_after_midnight, midnight)
-        local = times.in_zone(tick, "time_zone")
-        own = F.minute(local)
-        minutes = F.filter(
-            F.coalesce("minutes", F.array(own)),
-            lambda minute: (minute == own) | (is_hourly & minute.between(0, 59)),
-        )
-        moments = F.transform(minutes, lambda minute: F.timestamp_add("MINUTE", minute - own, tick))
-        return F.when(F.isnull("hours") | F.array_contains("hours", F.hour(local)), moments)
-
-    return flat_map(F.when(first <= last, F.sequence(first, last, step)), firings)
+    """Every so many minutes or hours from the start, within the UTC ``day``."""
+    # No calendar holds a second step of this length, and a longer one would overflow.
+    every = F.least("every", F.lit(2**40))
+    step = every * F.when(F.col("frequency") == "Hour", 60).otherwise(1)
+    start = times.elapsed(F.col("day").cast("timestamp_ntz"), "start", times.MINUTE)
+    first, last = F.pmod(start, step), F.lit(24 * 60 - 1)
+    minutes = F.when(first <= last, F.sequence(first, last, step))
+    return F.transform(minutes, lambda minute: F.timestamp_add("MINUTE", minute - start, "start"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runledger.definitions.recurrences import due_times, rule_of
 from runledger.functions import payloads, times
 from runledger.functions.basics import bind, named
+from runledger.operators.rows import concat
 from runledger.plans.projections import is_trigger_of_kind
 from runledger.schemas import STARTED, TRIGGER, TRIGGERS_API
 from runledger.session import materialize
@@ -24,28 +25,37 @@ def recorded_period(trigger_feed: DataFrame, grace: timedelta = times.HOUR) -> T
 
 
 def missed_firings(listings: Listings, trigger_feed: DataFrame, period: TimeWindow) -> DataFrame:
-    """The minutes in ``period`` at which a started schedule trigger was due and didn't fire.
-
-    A definition holds from its listing until the next, and a factory's first also before. If the
-    next listing shows the trigger stopped, changed or gone, nobody knows when that happened, so
-    only misses before its last firing in between count. The same goes for an unreadable end time.
+    """When in ``period`` a started schedule trigger was due and didn't fire within that minute.
+
+    A definition holds from its listing until the next, and a factory's first also before. Each row
+    has a ``finding``:
+
+    ``missed``
+        The trigger should have fired.
+    ``unconfirmed``
+        It was due after its last firing under this definition, and the next listing shows it
+        stopped, changed or gone. Nobody knows when that happened, so it may have been off by then.
+    ``bad_time``, ``bad_zone``, ``bad_rule``, ``no_start``
+        The definition can't be audited, for this reason. It has one row, without ``due_at``.
     """
-    recorded = materialize(_recorded_firings(trigger_feed))
-    first_fired = recorded.groupBy(*TRIGGER).agg(F.min("due_at").alias("first_fired"))
-    spans = _definition_spans(listings, period).join(first_fired, list(TRIGGER), "left")
-    # A trigger without a start counts its intervals from a firing that is known.
-    anchor = times.minute_of(F.coalesce("rule.start", "first_fired", "holds_from"))
+    spans = materialize(_definition_spans(listings, period))
+    is_sound = F.isnull("rule.fault")
+    faulty = spans.where(~is_sound).select("*", "rule.*").withColumnRenamed("fault", "finding")
 
     # A span has at most one row per minute between two listings.
     span = Window.partitionBy("listing_id", *TRIGGER)
     last_fired = F.max(F.when(F.col("fired"), F.col("due_at"))).over(span)
-    return (
-        due_times(materialize(spans.withColumn("anchor", anchor)))
-        .join(recorded.withColumn("fired", F.lit(True)), [*TRIGGER, "due_at"], "left")
-        .withColumn("is_certain", F.col("is_settled") | (F.col("due_at") < last_fired))
-        .where(F.isnull("fired") & F.col("is_certain"))
-        .select(*TRIGGER, "due_at", "frequency", "time_zone", "listing_id")
+    is_certain = F.col("is_settled") | (F.col("due_at") < last_fired)
+    recorded = _recorded_firings(trigger_feed).withColumn("fired", F.lit(True))
+    unfired = (
+        due_times(spans.where(is_sound & (F.col("holds_from") <= F.col("holds_until"))))
+        .withColumn("minute", times.minute_of("due_at"))
+        .join(recorded, [*TRIGGER, "minute"], "left")
+        .withColumn("finding", F.when(is_certain, "missed").otherwise("unconfirmed"))
+        .where(F.isnull("fired"))
     )
+    shown = (*TRIGGER, "due_at", "finding", "frequency", "time_zone", "listing_id")
+    return concat([unfired, faulty]).select(*shown)
 
 
 def _recorded_firings(trigger_feed: DataFrame) -> DataFrame:
@@ -53,16 +63,14 @@ def _recorded_firings(trigger_feed: DataFrame) -> DataFrame:
     scheduled = bind(payloads.text_at(payloads.parse("properties"), "scheduleTime"), times.parse)
     due_at = bind(F.coalesce(scheduled, times.parse("trigger_run_timestamp")), times.minute_of)
     is_scheduled = F.isnull("trigger_type") | (F.col("trigger_type") == "schedule")
-    return trigger_feed.where(is_scheduled).select(*TRIGGER, due_at.alias("due_at")).distinct()
+    firings = trigger_feed.where(is_scheduled).select(*TRIGGER, due_at.alias("minute"))
+    return materialize(firings.distinct())
 
 
 def _listed_rules(resources: DataFrame) -> DataFrame:
-    """The ``rule`` of each listing's started schedule triggers, if their start can be read."""
-    is_running = (
-        is_trigger_of_kind("schedule")
-        & (payloads.text_at("properties", "runtime_state") == STARTED)
-        & ~times.is_unreadable(payloads.text_at("properties", "start_time"))
-    )
+    """The ``rule`` of each listing's started schedule triggers."""
+    is_started = payloads.text_at("properties", "runtime_state") == STARTED
+    is_running = is_trigger_of_kind("schedule") & is_started
     rule = F.when(is_running, rule_of(F.col("properties"))).alias("rule")
     return (
         last_listed(resources, ["listing_id"], "factory_name", "listed_at", "next", rule)
@@ -80,16 +88,15 @@ def _definition_spans(listings: Listings, period: TimeWindow) -> DataFrame:
 
     is_unchanged = F.isnull("next") | F.col("rule").eqNullSafe(F.col("next_rule"))
     known_from = F.when(F.col("has_earlier"), F.col("listed_at"))
-    known_until = F.col("next.listed_at") - F.lit(times.MICROSECOND)
+    last_moment = F.least("next.listed_at", "rule.end") - F.lit(times.MICROSECOND)
     span = named(
-        is_settled=is_unchanged & F.col("rule.is_end_known"),
+        is_settled=is_unchanged,
         holds_from=F.greatest(known_from, "rule.start", times.instant(period.start)),
-        holds_until=F.least(known_until, "rule.end", times.instant(period.end)),
+        holds_until=F.least(last_moment, times.instant(period.end)),
     )
     return (
         rules.withColumn("next_id", F.col("next.listing_id"))
         .join(next_rules, ["next_id", "trigger_name"], "left")
         .join(successors, "listing_id", "left")
         .select("listing_id", *TRIGGER, "rule", *span)
-        .where((F.col("holds_from") <= F.col("holds_until")) & times.is_time_zone("rule.time_zone"))
     )

@@ -19,6 +19,7 @@ DAILY_AT_SIX = {
     "kind": "schedule",
     "runtime_state": "Started",
     "frequency": "Day",
+    "interval": 1,
     "start_time": "2024-01-01T06:00:00Z",
 }
 
@@ -40,12 +41,12 @@ def fired(name, moment, **changes):
     )
 
 
-def missed(spark, snapshots, firings, period):
+def missed(spark, snapshots, firings, period, *further):
     listings = listings_of(
         spark, TRIGGERS_API, *(("fx", at, [page(*listed)]) for at, listed in snapshots.items())
     )
     feed = frame(spark, TRIGGER_FEED.schema, landed(*firings))
-    return tuples(missed_firings(listings, feed, period), "trigger_name", "due_at")
+    return tuples(missed_firings(listings, feed, period), "trigger_name", "due_at", *further)
 
 
 def is_due(rule, moment):
@@ -54,14 +55,7 @@ def is_due(rule, moment):
     now, first = (at.replace(tzinfo=timezone.utc).astimezone(zone) for at in (moment, start))
     if rule["frequency"] in ("Minute", "Hour"):
         step = timedelta(minutes=rule["interval"] * (60 if rule["frequency"] == "Hour" else 1))
-        tick = moment
-        if rule["frequency"] == "Hour" and wanted["minutes"]:
-            tick += timedelta(minutes=first.minute - now.minute)
-        is_wanted = (
-            now.hour in (wanted["hours"] or [now.hour])
-            and now.minute in (wanted["minutes"] or [now.minute])
-        )
-        return moment >= start and is_wanted and not (tick - start) % step
+        return moment >= start and not (moment - start) % step
 
     if moment < start or now.hour not in (wanted["hours"] or [first.hour]):
         return False
@@ -71,7 +65,7 @@ def is_due(rule, moment):
     for occurrence in wanted["monthly_occurrences"]:
         if occurrence["day"] == WEEK_DAYS[now.weekday()]:
             n = occurrence["occurrence"]
-            month_days += [alike[n - 1 if n > 0 else n]] if n else alike
+            month_days += [alike[n - 1 if n > 0 else n]] if n else []
     if not wanted["month_days"] and not wanted["monthly_occurrences"]:
         month_days = [first.day]
     periods, is_the_day = {
@@ -137,12 +131,16 @@ def test_a_time_that_daylight_saving_skips_is_due_an_hour_later(spark):
     assert due == [("t", march(9, 7, 30)), ("t", march(10, 7, 30)), ("t", march(11, 6, 30))]
 
 
-def test_only_certain_misses_are_listed(spark):
+def test_doubtful_misses_and_faulty_definitions_are_listed_as_such(spark):
     lasting = [
         trigger("steady"),
-        trigger("ended", end_time="2024-03-01T06:00:00Z"),
+        trigger("ended", end_time="2024-03-02T06:00:00Z"),
         trigger("unclear end", end_time="n/a"),
         trigger("no start", start_time=None, frequency="Hour", interval=48),
+        trigger("needs no start", start_time=None, schedule={"hours": ["6"], "minutes": [0]}),
+        trigger("no interval", interval=0),
+        trigger("offset", time_zone="+02:00"),
+        trigger("seconds", start_time="2024-03-01T07:00:30Z", frequency="Hour", interval=48),
         trigger("off", runtime_state="Stopped"),
         trigger("nowhere", time_zone="Middle Earth"),
         trigger("never", schedule={"hours": [25], "minutes": [2**40]}),
@@ -165,18 +163,26 @@ def test_only_certain_misses_are_listed(spark):
         ),
         fired("steady", march(4, 6), factory_name="another"),
         fired("steady", march(5, 6)),
-        fired("no start", march(3, 7)),
+        fired("seconds", march(3, 7, 0, 30)),
         *(fired(name, march(2, 6)) for name in ("stopped", "moved", "unclear end")),
     ]
-    assert missed(spark, snapshots, firings, TimeWindow(march(1), march(6))) == [
-        ("ended", march(1, 6)),
-        ("moved", march(1, 6)),
-        ("moved", march(5, 9)),
-        ("no start", march(1, 7)),
-        ("no start", march(5, 7)),
-        ("steady", march(4, 6)),
-        ("stopped", march(1, 6)),
-        ("unclear end", march(1, 6)),
+    assert missed(spark, snapshots, firings, TimeWindow(march(1), march(6)), "finding") == [
+        ("ended", march(1, 6), "missed"),
+        ("moved", march(1, 6), "missed"),
+        ("moved", march(3, 6), "unconfirmed"),
+        ("moved", march(4, 6), "unconfirmed"),
+        ("moved", march(5, 9), "missed"),
+        *[("no interval", None, "bad_rule")] * 2,
+        *[("no start", None, "no_start")] * 2,
+        *[("nowhere", None, "bad_zone")] * 2,
+        *[("offset", None, "bad_zone")] * 2,
+        ("seconds", march(1, 7, 0, 30), "missed"),
+        ("seconds", march(5, 7, 0, 30), "missed"),
+        ("steady", march(4, 6), "missed"),
+        ("stopped", march(1, 6), "missed"),
+        ("stopped", march(3, 6), "unconfirmed"),
+        ("stopped", march(4, 6), "unconfirmed"),
+        *[("unclear end", None, "bad_time")] * 2,
     ]
 
 
@@ -190,7 +196,6 @@ def test_no_listed_miss_is_on_record_or_listed_twice(spark, data_dir):
         for record in Landed(data_dir).feed(TRIGGER_RUNS)
         if record["trigger_type"] == "schedule"
     }
-    misses = tuples(
-        queries.missed_schedule_firings(spark, data_dir), "factory_name", "trigger_name", "due_at"
-    )
+    found = queries.missed_schedule_firings(spark, data_dir).where("due_at is not null")
+    misses = tuples(found, "factory_name", "trigger_name", "due_at")
     assert len(set(misses) - recorded) == len(misses)
