@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runledger.definitions.workflows import activities_of
 from runledger.functions import outcomes, payloads, times
 from runledger.functions.basics import bind, named, or_zero, struct_of
-from runledger.operators.graphs import connected_components, longest_paths, shortest_paths
+from runledger.operators.graphs import connected_components, longest_chains, shortest_paths
 from runledger.operators.joins import lookup
 from runledger.operators.rows import concat
 from runledger.plans.projections import is_trigger_of_kind
@@ -157,8 +157,11 @@ def trigger_levels(triggers: DataFrame) -> DataFrame:
         )
     )
     acyclic = dependencies.join(reach.where("is_blocked"), source, "left_anti")
-    chains = longest_paths(acyclic, ["factory_name"])
-    depths = chains.groupBy(*source).agg(F.max("hops").alias("depth"))
+    # The dependency that waits for the most triggers nearly always begins the longest chain.
+    promises = reach.select(*source, "upstream").toDF(*target, "promise")
+    ends = {end: struct_of(factory_name="factory_name", name=end) for end in ("source", "target")}
+    chains = longest_chains(lookup(acyclic, promises, target).select(*named(**ends), "promise"))
+    depths = chains.select("source.*", F.col("hops").cast("int")).toDF(*source, "depth")
     return (
         tumbling.join(reach, source, "left")
         .join(depths, source, "left")

@@ -6,7 +6,7 @@ the shared folder, so a lost executor costs one pass at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,6 @@ from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, counted
 from runledger.session import materialize
 
-# So few paths can be joined to themselves without first working out the size of the result.
-_FEW_PATHS = 20_000
-
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``links(source, target)``, at most one per source, until there is no further link.
@@ -55,51 +52,81 @@ def shortest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
 
     Node names are local to the ``within`` columns. A node on a cycle is paired with itself.
     """
-    return _paths(edges, within, F.min)
-
-
-def longest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Like :func:`shortest_paths` with the most ``hops``. The edges must hold no cycle."""
-    return _paths(edges, within, F.max)
-
-
-def _paths(edges: DataFrame, within: Sequence[str], best: Callable[[str], Column]) -> DataFrame:
-    # A best path of over n hops is a best path of exactly n followed by another best path. Only
-    # those of exactly n are extended, so a path isn't found again at each of its inner nodes.
+    # A shortest path of over n hops is one of exactly n followed by another. Only those of exactly
+    # n are extended, so a path isn't found again at each of its inner nodes.
     pair, via = [*within, "source", "target"], [*within, "via"]
     hops = F.col("hops")
-    paths = materialize(edges.select(pair).distinct().withColumn("hops", F.lit(1)))
-    reach, known = 1, 0
+    layers, reach = [materialize(edges.select(pair).distinct().withColumn("hops", F.lit(1)))], 1
     while True:
-        heads = paths.where(hops == reach).drop("hops").withColumnRenamed("target", "via")
-        tails = paths.withColumnRenamed("source", "via")
-        stride = reach if known < _FEW_PATHS else _stride(heads, tails, via, budget=4 * known)
-        longer = heads.join(tails.where(hops <= stride), via).withColumn("hops", hops + reach)
+        paths = concat(layers)
+        heads = layers[-1].where(hops == reach).drop("hops").withColumnRenamed("target", "via")
+        longer, stride = extend_paths(heads, paths.withColumnRenamed("source", "via"), via)
+        longer = longer.groupBy(pair).agg((F.min(hops) + reach).alias("hops"))
         reach += stride
-        paths = concat([paths, longer]).groupBy(pair).agg(best("hops").alias("hops"))
-        paths, counts = counted(paths, extendable=hops == reach)
-        paths = materialize(paths)
+        new, counts = counted(longer.join(paths, pair, "left_anti"), extendable=hops == reach)
+        layers.append(materialize(new))
         if not counts.get["extendable"]:
-            return paths
-        known = counts.get["rows"]
+            return concat(layers)
 
 
-def _stride(heads: DataFrame, tails: DataFrame, via: list[str], budget: int) -> int:
-    """By how many hops the heads can be extended in a join of at most ``budget`` rows; at least 1.
+def extend_paths(
+    heads: DataFrame, tails: DataFrame, via: list[str], rows_per_task: int = 1_000_000
+) -> tuple[DataFrame, int]:
+    """Join ``heads(source)`` to the ``tails(hops)`` within a stride, and return that too.
 
-    Long chains allow the reach to double in each pass. In a densely connected graph that would find
-    each pair by a great many routes, so it advances hop by hop, and few hops reach everything.
+    That stride is at least 1, and otherwise as long as the join has at most four rows per tail. So
+    long chains double their reach in each pass. A densely connected graph would find each pair by a
+    great many routes, so it advances hop by hop, and few hops reach everything.
+
+    A hub yields the product of its heads and tails, which adaptive execution can't tell from the
+    small input. Its heads are salted by their source, so that no task makes over ``rows_per_task``.
     """
-    rows_by_hops = (
-        heads.groupBy(via)
-        .agg(F.count("*").alias("heads"))
-        .join(tails.groupBy(*via, "hops").count(), via)
-        .groupBy("hops")
-        .agg(F.sum(F.col("heads") * F.col("count")))
-    )
-    rows = dict(sorted(rows_by_hops.collect()))
-    affordable = [hops for hops, total in zip(rows, accumulate(rows.values())) if total <= budget]
-    return max(affordable, default=1)
+    hops, rows = F.col("hops"), F.col("count") * or_zero("heads")
+    sizes = tails.groupBy(*via, "hops").count()
+    sizes = sizes.join(heads.groupBy(via).agg(F.count("*").alias("heads")), via, "left")
+    totals = named(tails=F.sum("count"), rows=F.sum(rows), most=F.max(rows))
+    by_hops = sorted(sizes.groupBy("hops").agg(*totals).collect())
+    budget = 4 * sum(step.tails for step in by_hops)
+    costs = accumulate(step.rows for step in by_hops)
+    steps = [step for step, cost in zip(by_hops, costs) if step.hops == 1 or cost <= budget]
+    stride = max((step.hops for step in steps), default=1)
+    tails = tails.where(hops <= stride)
+    if sum(step.most for step in steps) <= rows_per_task:
+        return heads.join(tails, via), stride
+
+    salts = F.ceil(F.sum(rows) / rows_per_task).alias("salts")
+    salts = materialize(sizes.where((hops <= stride) & (rows > 0)).groupBy(via).agg(salts))
+    tasks = 1 + sum(step.rows for step in steps) // rows_per_task
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = lookup(side, salts, via, "inner").withColumn("salt", salt).drop("salts")
+        return side.repartition(2 * tasks, *via, "salt")
+
+    own_salt = F.pmod(F.xxhash64("source"), F.col("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    joined = salted(heads, own_salt).join(salted(tails, every_salt), [*via, "salt"])
+    return joined.drop("salt"), stride
+
+
+def longest_chains(edges: DataFrame) -> DataFrame:
+    """For each ``source`` of ``edges(source, target, promise)``, the most ``hops`` to a dead end.
+
+    The edges must hold no cycle. No pairs are built: each source follows one of its edges, the
+    chains are measured, and it turns to a target with a longer chain until there is none. Its first
+    choice is the edge with the greatest ``promise``, which only saves passes.
+    """
+    edges = materialize(edges)
+    lengths = edges.select("source", F.lit(0).alias("hops")).limit(0)
+    while True:
+        offers = lookup(edges, lengths.toDF("target", "ahead"), ["target"])
+        offer = struct_of(ahead=or_zero("ahead"), promise="promise", target="target")
+        best = offers.groupBy("source").agg(F.max(offer).alias("best"))
+        best = best.join(lengths, "source", "left")
+        best, counts = counted(best, improved=F.col("best.ahead") >= or_zero("hops"))
+        links = materialize(best).select("source", "best.target")
+        if not counts.get["improved"]:
+            return lengths
+        lengths = chain_ends(links).select("source", "hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

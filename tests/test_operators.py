@@ -199,14 +199,24 @@ def test_shortest_paths_in_a_dense_graph_with_a_long_tail(spark):
     neighbours = neighbours_in(edges)
     expected = {start: brute_force.distances(neighbours, start) for start in neighbours}
     found = tuples(graphs.shortest_paths(edge_frame(spark, edges), []))
-    assert len(found) == sum(map(len, expected.values())) > 2 * graphs._FEW_PATHS
+    assert len(found) == sum(map(len, expected.values())) > 40_000
     assert all(expected[source][target] == hops for source, target, hops in found)
 
 
-def test_longest_paths_pass_over_shortcuts(spark):
-    edges = [(node, node + step) for node in range(300) for step in (1, 2, 5) if node + step <= 300]
-    expected = [(start, end, end - start) for start in range(300) for end in range(start + 1, 301)]
-    assert tuples(graphs.longest_paths(edge_frame(spark, edges), [])) == expected
+@pytest.mark.parametrize("length, promise", [(300, "-target"), (6, "target")])
+def test_longest_chains_pass_over_shortcuts_even_if_misled(spark, length, promise):
+    edges = [(node, node + n) for node in range(length) for n in (1, 2, 5) if node + n <= length]
+    chains = graphs.longest_chains(edge_frame(spark, edges).withColumn("promise", F.expr(promise)))
+    assert tuples(chains) == [(node, length - node) for node in range(length)]
+
+
+def test_the_paths_through_a_hub_are_made_by_many_tasks(spark):
+    heads = spark.range(300).select(F.col("id").alias("source"), F.lit("hub").alias("via"))
+    tails = heads.toDF("target", "via").withColumn("hops", F.lit(1))
+    paths, stride = graphs.extend_paths(heads, tails, ["via"], rows_per_task=5000)
+    per_task = [size for _, size in paths.groupBy(F.spark_partition_id()).count().collect()]
+    assert stride == 1 and sum(per_task) == paths.distinct().count() == 90_000
+    assert max(per_task) < 25_000
 
 
 def test_components_of_a_random_graph_a_long_path_and_a_hub(spark):
