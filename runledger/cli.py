@@ -16,13 +16,12 @@ from runledger.catalog import named_queries
 from runledger.defaults import LOADER
 from runledger.functions.times import in_utc, utc_now
 from runledger.operators.merge import Stamp
-from runledger.plans import archive, requests, sync
+from runledger.plans import archive, requests, retention, sync
 from runledger.plans.refresh import API_NAMES, Load, refresh
 from runledger.sources.landing import PAGES_TABLE, Landing
 from runledger.sources.sql import publish, run_sql, warehouse_tables
 from runledger.streaming import loads, monitors
 from runledger.streaming.jobs import StreamJob
-from runledger.warehouse.reports import record_loads
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import LOADED_TABLES, RUN_TABLES
 
@@ -107,16 +106,25 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _requests(options: argparse.Namespace) -> None:
-    """Answer the landed load requests and run the accepted ones."""
-    landing = _landing(options)
-    requests.serve(_warehouse(options), landing, landing.requests(), _stamp(options))
+    """Run the landed load requests that have no outcome yet, and answer them."""
+    warehouse, landing = _warehouse(options), _landing(options)
+    posted = requests.unanswered(warehouse, landing.requests())
+    requests.serve(warehouse, landing, posted, _stamp(options))
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Move finished runs from the run tables to their archives."""
+    retention.archive_closed(_warehouse(options), options.before)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the many small writes of a run table into one."""
+    _warehouse(options).compact(_RUN_TABLES[options.table])
 
 
 def _backfill(options: argparse.Namespace) -> None:
     """Build a run table anew from a folder of JSON-lines files."""
-    warehouse, stamp = _warehouse(options), _stamp(options)
-    report = sync.backfill(warehouse, _RUN_TABLES[options.table], options.folder, stamp)
-    record_loads(warehouse, [report], stamp)
+    sync.backfill(_warehouse(options), _RUN_TABLES[options.table], options.folder, _stamp(options))
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -182,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("refresh", _refresh, "--data", *_LOAD_OPTIONS)
     load.add_argument("--api", action="append", choices=API_NAMES, help="load only these")
     load.add_argument("--lookback-days", type=float, default=1, help="overlap with the last load")
-    load.add_argument("--max-runs", type=int, help="take the activities of the oldest runs only")
+    load.add_argument("--max-runs", type=int, help="runs per slice of the activity queue")
 
     for files in (
         command("backfill", _backfill, *_LOAD_OPTIONS),
@@ -196,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     command("publish", _publish, "--warehouse").add_argument("namespace")
+    command("archive", _archive, "--warehouse").add_argument(
+        "--before", type=_moment, required=True, help="move the rows last loaded before this time"
+    )
+    command("compact", _compact, "--warehouse").add_argument("table", choices=_RUN_TABLES)
     command("unused", _unused, "--warehouse")
 
     stream = command("stream", _stream, "--data", *_LOAD_OPTIONS)

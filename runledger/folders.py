@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,15 +30,35 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._to_path(self._path, name))
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._to_path(self._path, name))) as file:
+            file.write(text.encode())
 
-class ScratchFolder(Folder):
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._to_path(self._path, name))) as file:
+            return file.readAllBytes().decode()
+
+
+class NewFolder(Folder):
+    """A folder that this object makes, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._path):
+            raise FileExistsError(f"{path} exists already.")
+        self._files.mkdirs(self._path)
+
+    def remove(self, inside: str = ".") -> None:
+        self._files.delete(self._to_path(self._path, inside), True)
+
+
+class ScratchFolder(NewFolder):
     """A new folder with a random name inside ``parent``. It lasts until Spark exits."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
+    def remove(self, inside: str = ".") -> None:
+        super().remove(inside)
+        self._files.cancelDeleteOnExit(self._to_path(self._path, inside))

@@ -38,18 +38,24 @@ def stamped(rows: DataFrame, stamp: Stamp) -> DataFrame:
 
 
 def find_matches(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], if_greater: str | None = None
+    target: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    if_greater: str | None = None,
+    lasting: Sequence[str] = (),
 ) -> DataFrame:
     """The key and audit values of each stored row that the batch has too, and its ``action``.
 
     That is ``update``, changed or not. With ``if_greater`` it is ``keep`` unless the batch has the
-    greater value in that column, so that a late or repeated batch does no harm.
+    greater value in that column, so that a late or repeated batch does no harm. The stored values
+    of the ``lasting`` columns come along, and outlast an update.
     """
     action, incoming = F.lit(UPDATE), batch.select(*key)
     if if_greater:
         incoming = batch.select(*key, F.col(if_greater).alias("_incoming"))
         action = F.when(F.col("_incoming") <= F.col(if_greater), KEEP).otherwise(UPDATE)
-    return target.join(incoming, list(key)).select(*key, *AUDIT.names, action.alias("action"))
+    matched = target.join(incoming, list(key))
+    return matched.select(*key, *lasting, *AUDIT.names, action.alias("action"))
 
 
 def upsert(
@@ -72,6 +78,6 @@ def upsert(
     replaced = matches.where(F.col("action") == UPDATE)
     kept = target.join(replaced, key, "left_anti").withColumn("action", F.lit(KEEP))
     inserted = batch.join(matches, key, "left_anti").withColumn("action", F.lit(INSERT))
-    updated = batch.join(replaced, key).withColumn("etl_update_ts", times.instant(stamp.now))
-    # Updates go back to many old partitions. Unless gathered, they make a file per task in each.
-    return concat([kept, stamped(inserted, stamp), updated.hint("rebalance", "etl_insert_ts")])
+    updated = batch.drop(*set(matches.columns) - set(key)).join(replaced, key)
+    changes = {"etl_update_ts": times.instant(stamp.now), "action": F.lit(UPDATE)}
+    return concat([kept, stamped(inserted, stamp), updated.withColumns(changes)])

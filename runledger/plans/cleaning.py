@@ -38,7 +38,7 @@ def project(records: DataFrame, table: RunTable) -> DataFrame:
     """Valid records with the table's data columns: cleaned payloads, UTC times, duration text."""
     values = {name: payloads.clean(name) for name in table.feed.payloads}
     values |= {name: times.parse(name) for name in table.feed.times}
-    values["source_version"] = F.struct(*VERSION)
+    values |= {"source_version": F.struct(*VERSION), "first_seen": F.col("last_updated")}
     if table.period:
         start, end = table.period
         values[start] = times.or_no_start(values[start])
@@ -49,5 +49,6 @@ def project(records: DataFrame, table: RunTable) -> DataFrame:
 
 def newest_valid(checked: DataFrame, table: RunTable) -> DataFrame:
     """One cleaned row per key, from its newest record without a fault."""
-    valid = checked.where(~is_rejected()).select(*table.feed.attributes.names, *VERSION)
+    needed = (*table.feed.attributes.names, *VERSION, "factory_name")
+    valid = checked.where(~is_rejected()).select(*needed)
     return project(last_per_key(valid, table.key, VERSION), table)

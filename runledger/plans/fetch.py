@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import named, or_zero, whole_units
+from runledger.functions.basics import named, or_zero
 from runledger.operators.joins import lookup
-from runledger.operators.ordered import number_rows
 from runledger.operators.rows import counted
-from runledger.plans.progress import queue_order
+from runledger.plans.progress import in_slices
 from runledger.schemas import ACTIVITY_FEED, INT, LONG, PAGES, TEXT, columns
 from runledger.session import materialize, materialized
-from runledger.sources.listings import first_pages, follow_chains, with_page_state
+from runledger.sources.listings import capped_outcome, first_pages, follow_chains, with_page_state
 from runledger.sources.service import CALLS_PER_MINUTE, ActivitySource, PageSource, TimeWindow
 from runledger.warehouse.reports import record_metrics
 from runledger.warehouse.store import Warehouse
@@ -39,16 +38,11 @@ def scan_pages(warehouse: Warehouse, listings: DataFrame, source: PageSource) ->
     """
     listings = with_page_limit(listings)
     limits = listings.select("listing_id", "page_limit")
-    outcome = (
-        F.when(F.col("complete"), "complete")
-        .when(F.col("pages") == F.col("page_limit"), "truncated")
-        .otherwise("broken")
-    )
     within_cap = first_pages(source(listings), limits, "page_limit")
     with materialized(warehouse.spark, with_page_state(within_cap)) as offered:
         outcomes = materialize(
             limits.join(follow_chains(offered), "listing_id", "left").select(
-                "listing_id", *named(outcome=outcome, pages_read=or_zero("pages"))
+                "listing_id", *named(outcome=capped_outcome(), pages_read=or_zero("pages"))
             )
         )
         is_reached = F.col("page_no") <= F.col("pages_read")
@@ -74,9 +68,8 @@ def fetch_activities(
     ``slice_no`` and its number of ``records``. Runs without any are reported, because they stay
     at the head of the queue.
     """
-    slice_no = whole_units(F.col("queue_position") - 1, slice_size) + 1
-    queue = number_rows(queue, queue_order(), "queue_position").withColumn("slice_no", slice_no)
-    staged = warehouse.replace(FETCHED_ACTIVITIES, source(queue, window))
+    queue = in_slices(queue, slice_size)
+    staged = warehouse.replace(FETCHED_ACTIVITIES, source(queue, window, None))
 
     yields = (
         warehouse.read(FETCHED_ACTIVITIES)

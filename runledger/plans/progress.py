@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import times
+from runledger.functions.basics import whole_units
 from runledger.operators.ordered import number_rows
+from runledger.operators.rows import concat
 from runledger.schemas import IN_PROGRESS
+from runledger.session import materialize
 from runledger.sources.service import CALLS_PER_MINUTE, TimeWindow
 
 LOOKBACK = timedelta(days=1)
@@ -22,9 +25,12 @@ _SHORT_HEAD = 100_000
 
 
 def high_water_mark(target: DataFrame, now: datetime) -> DataFrame:
-    """One row: when the table was last loaded, or ``now`` if it's empty."""
-    mark = F.coalesce(F.max("etl_update_ts"), times.instant(now))
-    return target.agg(mark.alias("high_water_mark"))
+    """One row: when the table was last loaded for all factories, or ``now`` if it's empty."""
+    marks = [F.max("etl_update_ts")]
+    if "narrowed" in target.columns:
+        for_all = F.when(~F.col("narrowed").eqNullSafe(True), F.col("etl_update_ts"))
+        marks = [F.max(for_all), F.min("etl_insert_ts")]
+    return target.agg(F.coalesce(*marks, times.instant(now)).alias("high_water_mark"))
 
 
 def next_window(target: DataFrame, now: datetime, lookback: timedelta = LOOKBACK) -> TimeWindow:
@@ -36,6 +42,42 @@ def next_window(target: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
     return TimeWindow(mark - min(lookback, mark - times.NO_START), now)
 
 
+def factory_windows(
+    target: DataFrame, now: datetime, factories: DataFrame
+) -> tuple[TimeWindow, DataFrame]:
+    """Give each of the factories the start of a window of its own, as ``since``.
+
+    That lies its ``lookback_days`` before the last load that covered it. The window that is
+    returned with them spans all of theirs.
+    """
+    shared = high_water_mark(target, now).first()["high_water_mark"]
+    marks = target.groupBy("factory_name").agg(F.max("etl_update_ts").alias("own_mark"))
+    days = F.least("lookback_days", F.lit((shared - times.NO_START).days))
+    back = -F.round(days * (times.DAY / times.MICROSECOND)).cast("bigint")
+    since = F.timestamp_add("MICROSECOND", back, F.greatest("own_mark", times.instant(shared)))
+    factories = factories.join(marks, "factory_name", "left").withColumn("since", since)
+    earliest = Observation()
+    factories = materialize(factories.observe(earliest, F.min("since").alias("since")))
+    return TimeWindow(earliest.get["since"] or now, now), factories
+
+
+def without_activities(runs: DataFrame, activities: DataFrame) -> DataFrame:
+    """The runs that no activity belongs to."""
+    parents = activities.select(F.col("pipeline_run_id").alias("run_id")).distinct()
+    return runs.join(parents, "run_id", "left_anti")
+
+
+def with_activities(
+    runs: DataFrame, activities: DataFrame, wanted: Column | str = "true"
+) -> DataFrame:
+    """Each run with each of its ``wanted`` activities, and the runs that have no activity at all.
+
+    Spark can't split an endless run on the right side of a left join, but can in an inner join.
+    """
+    children = activities.where(wanted).withColumnRenamed("pipeline_run_id", "run_id")
+    return concat([runs.join(children, "run_id"), without_activities(runs, activities)])
+
+
 def loaded_runs(activities: DataFrame, open_statuses: Collection[str] = OPEN_STATUSES) -> DataFrame:
     """One row per ``run_id`` with stored activities, telling if any of them ``is_open``."""
     is_open = F.count_if(F.col("status").isin(*open_statuses)) > 0
@@ -52,10 +94,10 @@ def pending_runs(
     Activities are reduced to one row per run before the join, so an endless run doesn't fan out.
     """
     reason = F.when(F.isnull("is_open"), NEVER_LOADED).when(F.col("is_open"), STILL_OPEN)
-    place_in_queue = [name for name in ("run_id", "etl_update_ts") if name in runs.columns]
+    about = [name for name in ("run_id", "etl_update_ts", "factory_name") if name in runs.columns]
     return (
         runs.join(loaded_runs(activities, open_statuses), "run_id", "left")
-        .select(*place_in_queue, reason.alias("reason"))
+        .select(*about, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
 
@@ -65,6 +107,12 @@ def queue_order() -> list[Column]:
     return [F.asc_nulls_last("etl_update_ts"), F.asc("run_id")]
 
 
+def in_slices(runs: DataFrame, size: int) -> DataFrame:
+    """The whole queue, oldest first, with a ``slice_no`` for every ``size`` runs or else each."""
+    slice_no = whole_units(F.col("queue_position") - 1, max(size, 1)) + 1
+    return number_rows(runs, queue_order(), "queue_position").withColumn("slice_no", slice_no)
+
+
 def oldest_first(runs: DataFrame, limit: int = CALLS_PER_MINUTE) -> DataFrame:
     """The head of the queue: the ``limit`` oldest runs, with their ``queue_position``."""
     if limit > _SHORT_HEAD:

@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from runledger.defaults import AS_OF, loader_at
 from runledger.functions import times
-from runledger.plans import archive, fetch, progress, requests, sync
-from runledger.plans.refresh import refresh
+from runledger.functions.basics import named
+from runledger.operators.rows import concat
+from runledger.plans import archive, fetch, progress, requests, retention, sync
+from runledger.plans.factories import factory_tallies
+from runledger.plans.refresh import API_NAMES, Load, refresh, run_loads
 from runledger.plans.snapshots import load_snapshots
-from runledger.schemas import ACTIVITY_FEED
+from runledger.schemas import ACTIVITY_FEED, RUN_APIS
 from runledger.session import fresh_path, side_by_side
 from runledger.sources.json_lines import write_lines
-from runledger.sources.landing import Landing
-from runledger.sources.service import landed_activities, landed_pages, landed_runs
+from runledger.sources.landing import Landing, PastService
+from runledger.sources.listings import COMPLETE
+from runledger.sources.service import landed_activities, landed_pages
 from runledger.sources.sql import run_sql
 from runledger.warehouse import tables
-from runledger.warehouse.reports import LOAD_REPORT, record_loads
+from runledger.warehouse.reports import LOAD_REPORT, SHORTFALLS, record_loads
 from runledger.warehouse.store import Warehouse
-from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS, RunTable, SnapshotTable
+from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS, RunTable, SnapshotTable, Table
 
 STATUS_PAIRS = """
     SELECT runs.status AS run_status,
@@ -57,8 +61,13 @@ def _load(landing: Landing, table: SnapshotTable, now: datetime) -> DataFrame:
 
 def _sync(landing: Landing, table: RunTable, now: datetime) -> DataFrame:
     warehouse, stamp = _warehouse_with(landing, table), loader_at(now)
-    report = sync.sync_runs(warehouse, table, landed_runs(landing.feed(table.feed)), stamp)
-    record_loads(warehouse, [report], stamp)
+    sync.sync_runs(warehouse, table, landing.run_source(table.feed), stamp)
+    return table.as_text(warehouse.read(table))
+
+
+def _after_requests(landing: Landing, table: Table, now: datetime) -> DataFrame:
+    warehouse = _warehouse_with(landing, *tables.RUN_TABLES)
+    requests.serve(warehouse, landing, landing.requests(), loader_at(now))
     return table.as_text(warehouse.read(table))
 
 
@@ -115,8 +124,8 @@ def sync_activity_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     """Merge the recent activities of every stored run that still needs them."""
     landing, stamp = Landing(spark, data_dir), loader_at(now)
     warehouse = _warehouse_with(landing, ACTIVITY_RUNS)
-    job = sync.ActivitySync(warehouse, landed_activities(landing.activity_feed()))
-    record_loads(warehouse, [job.run(stamp, landing.stored(WORKFLOW_RUNS))], stamp)
+    job = sync.ActivitySync(warehouse, landing.activity_source())
+    job.run(stamp, landing.stored(WORKFLOW_RUNS))
     return ACTIVITY_RUNS.as_text(warehouse.read(ACTIVITY_RUNS))
 
 
@@ -125,7 +134,45 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     landing = Landing(spark, data_dir)
     warehouse = _warehouse_with(landing, *tables.RUN_TABLES)
     refresh(warehouse, landing, loader_at(now))
-    return LOAD_REPORT.as_text(warehouse.read(LOAD_REPORT))
+    return LOAD_REPORT.as_text(warehouse.read(LOAD_REPORT)).drop(*SHORTFALLS)
+
+
+def refresh_from_service(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Fill all ten tables factory by factory, refresh them, and tell what each factory has.
+
+    The landed tables answer as the service did sixteen days before ``now``, and then at ``now``.
+    A table is ``stale`` for a factory whose listing was broken or absent the second time.
+    """
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    for moment, lookback in ((now - timedelta(days=16), timedelta.max), (now, progress.LOOKBACK)):
+        service, loads = PastService(landing, moment), [Load(name, lookback) for name in API_NAMES]
+        results = run_loads(warehouse, service, loader_at(moment), loads)
+
+    all_complete = service.factories.withColumn("outcome", F.lit(COMPLETE))
+    results |= {name: results[name]._replace(factories=all_complete) for name in RUN_APIS}
+    shown = ("factory_name", "table_name", "resource_group", "rows_after", "refreshed")
+    tallies = factory_tallies(warehouse, results, now).join(service.factories, "factory_name")
+    return tallies.select(*shown, (F.col("outcome") != COMPLETE).alias("stale"))
+
+
+def archive_closed_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Archive the finished runs last loaded over thirty days ago, and show where each row lies."""
+    warehouse = _warehouse_with(Landing(spark, data_dir), *tables.RUN_TABLES)
+    retention.archive_closed(warehouse, now - timedelta(days=30))
+    rows = concat(
+        warehouse.read(place).select(
+            *named(table_name=F.lit(table.name), archived=F.lit(place is not table)),
+            *named(run_id=table.key[0]),
+            *table.key[1:],
+            "status",
+            "etl_update_ts",
+        )
+        for table in tables.RUN_TABLES
+        for place in (table, table.archive)
+    )
+    return rows.select(
+        "table_name", "run_id", "activity_run_id", "archived", "status", "etl_update_ts"
+    )
 
 
 def backfill_activity_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -135,7 +182,7 @@ def backfill_activity_runs(spark: SparkSession, data_dir: str, now: datetime = A
     write_lines(
         Landing(spark, data_dir).activity_feed(), folder, fetch_date=times.date_of("fetched_at")
     )
-    record_loads(warehouse, [sync.backfill(warehouse, ACTIVITY_RUNS, folder, stamp)], stamp)
+    sync.backfill(warehouse, ACTIVITY_RUNS, folder, stamp)
     return ACTIVITY_RUNS.as_text(warehouse.read(ACTIVITY_RUNS))
 
 
@@ -155,8 +202,7 @@ def catch_up_activity_runs(spark: SparkSession, data_dir: str, now: datetime = A
         )
         if moment == moments[1]:
             job.stage(moment, runs)
-        stamp = loader_at(moment)
-        record_loads(warehouse, [job.run(stamp, runs)], stamp)
+        job.run(loader_at(moment), runs)
     shown = (*ACTIVITY_RUNS.key, "status", "duration_in_ms", "etl_insert_ts", "etl_update_ts")
     return warehouse.read(ACTIVITY_RUNS).select(*shown)
 
@@ -182,15 +228,18 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each posted load request and fill in its defaults, without running it."""
-    return requests.resolve(Landing(spark, data_dir).requests())
+    resolved = requests.resolve(Landing(spark, data_dir).requests())
+    return resolved.drop("received_at", "resource_group")
 
 
 def load_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the loads that the posted requests ask for, within their limits, and report on each."""
-    landing = Landing(spark, data_dir)
-    warehouse = _warehouse_with(landing, *tables.RUN_TABLES)
-    requests.serve(warehouse, landing, landing.requests(), loader_at(now))
-    return LOAD_REPORT.as_text(warehouse.read(LOAD_REPORT))
+    return _after_requests(Landing(spark, data_dir), LOAD_REPORT, now)
+
+
+def request_outcomes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Answer every posted request after its load: refused, complete, cut short or failed."""
+    return _after_requests(Landing(spark, data_dir), requests.REQUEST_OUTCOMES, now)
 
 
 def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:

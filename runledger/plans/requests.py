@@ -1,7 +1,8 @@
-"""Posted load requests: validate them, fill in defaults and run what they ask for."""
+"""Posted load requests: validate them, run what they ask for and answer each with its outcome."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,35 +10,51 @@ from pyspark.sql import functions as F
 
 from runledger.functions import payloads
 from runledger.functions.basics import named
+from runledger.operators.joins import lookup
 from runledger.operators.merge import Stamp
+from runledger.operators.rows import concat, conform
+from runledger.plans.factories import factory_tallies
 from runledger.plans.fetch import PAGE_LIMIT, with_page_limit
 from runledger.plans.progress import LOOKBACK
-from runledger.plans.refresh import API_NAMES, Load, refresh
-from runledger.schemas import DOUBLE, INT, LONG, RUN_APIS, TEXT, columns
-from runledger.sources.landing import Landing
-from runledger.sources.service import CALLS_PER_MINUTE
+from runledger.plans.refresh import API_NAMES, Load, Loaded, attempt
+from runledger.schemas import INT, LONG, RUN_APIS, TEXT, UTC_TIME, columns
+from runledger.session import materialized
+from runledger.sources.listings import BROKEN, COMPLETE, TRUNCATED
+from runledger.sources.service import CALLS_PER_MINUTE, Service
 from runledger.warehouse.reports import LoadReport
-from runledger.warehouse.store import Warehouse
+from runledger.warehouse.store import Warehouse, days_in
 from runledger.warehouse.tables import Table
 
 ACCEPTED = "accepted"
 
-# The HTTP status that answers each outcome.
+# The HTTP status that answers each outcome, before a load and after it.
 STATUS_CODES = {ACCEPTED: 200, "bad_body": 400, "unknown_api": 400, "bad_argument": 500}
+STATUS_CODES |= {COMPLETE: 200, TRUNCATED: 200, BROKEN: 500}
 
-RESOLVED_REQUESTS = Table(
-    "resolved_requests",
+REQUEST_OUTCOMES = Table(
+    "request_outcomes",
     columns(
         request_id=LONG,
         outcome=TEXT,
         status_code=INT,
         api_name=TEXT,
         factory_name=TEXT,
-        api_limit=LONG,
-        watermark_offset=DOUBLE,
+        load_id=LONG,
+        impacted_rows=LONG,
+        rejected=LONG,
     ),
+    ("request_id",),
+    by_day_of="received_at",
+    bookkeeping=columns(received_at=UTC_TIME),
 )
 
+_LOAD = ["api_name", "factory_name"]
+
+
+def _status_code() -> Column:
+    codes = F.create_map(*(F.lit(item) for pair in STATUS_CODES.items() for item in pair))
+    return codes[F.col("outcome")].alias("status_code")
+
 
 def resolve(requests: DataFrame) -> DataFrame:
     """Each request's outcome and status code, and the arguments of those that are accepted.
@@ -70,40 +87,81 @@ def resolve(requests: DataFrame) -> DataFrame:
     default_limit = F.when(api_name.isin(*RUN_APIS), CALLS_PER_MINUTE).otherwise(PAGE_LIMIT)
     arguments = {
         "api_name": api_name,
+        "resource_group": payloads.text_at(body, "resource_group"),
         "factory_name": payloads.text_at(body, "factory_name"),
         "api_limit": F.coalesce(limit, default_limit),
         "watermark_offset": F.coalesce(offset, F.lit(LOOKBACK / timedelta(days=1))),
     }
-    codes = F.create_map(*(F.lit(item) for pair in STATUS_CODES.items() for item in pair))
     is_accepted = F.col("outcome") == ACCEPTED
     return (
         requests.withColumn("parsed", payloads.parse("body"))
         .withColumn("outcome", outcome)
         .select(
             "request_id",
+            "received_at",
             "outcome",
-            codes[F.col("outcome")].alias("status_code"),
+            _status_code(),
             *(F.when(is_accepted, value).alias(name) for name, value in arguments.items()),
         )
     )
 
 
+def unanswered(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The requests that have no final outcome yet."""
+    return requests.join(warehouse.read(REQUEST_OUTCOMES), "request_id", "left_anti")
+
+
 def serve(
-    warehouse: Warehouse, landing: Landing, requests: DataFrame, stamp: Stamp
+    warehouse: Warehouse, service: Service, requests: DataFrame, stamp: Stamp
 ) -> list[LoadReport]:
-    """Answer all requests in ``resolved_requests`` and run the accepted ones, each job once.
+    """Run the accepted requests, and only then answer each request in ``request_outcomes``.
 
-    A job takes the largest limit and lookback that were asked of it. Snapshots are replaced for
-    the named factories only. A run table has one high-water mark, so its sync covers all factories.
-    """
-    warehouse.replace(RESOLVED_REQUESTS, resolve(requests))
-    accepted = warehouse.read(RESOLVED_REQUESTS).where(F.col("outcome") == ACCEPTED)
-    widest = named(api_limit=F.max("api_limit"), days=F.max("watermark_offset"))
-    factories = with_page_limit(accepted.groupBy("api_name", "factory_name").agg(*widest))
-
-    def load(api_name: str, limit: int, days: float) -> Load:
-        asked = factories.where(F.col("api_name") == api_name).select("factory_name", "page_limit")
-        return Load(api_name, timedelta(days=min(days, timedelta.max.days)), limit, asked)
+    The requests for one API and factory make one load, which has the smallest of their ids and the
+    largest of their limits and lookbacks. The loads of one API run as one job. A load is
+    ``truncated`` if its listing has more pages than the limit, and ``broken`` if its listing is, if
+    its calls or its job fail, or if the job that it depends on does. Such a load counts no rows.
+    The limit on runs only paces the activity sync, which always serves the whole queue.
 
-    loads = [load(*asked) for asked in accepted.groupBy("api_name").agg(*widest).collect()]
-    return refresh(warehouse, landing, stamp, loads)
+    Returns the reports of the jobs that succeeded. A request that is served again is answered anew.
+    """
+    arguments = named(
+        load_id=F.min("request_id"),
+        resource_group=F.min("resource_group"),
+        api_limit=F.max("api_limit"),
+        lookback_days=F.max("watermark_offset"),
+    )
+    is_accepted = F.col("outcome") == ACCEPTED
+    with materialized(warehouse.spark, resolve(requests)) as resolved:
+        accepted = resolved.where(is_accepted)
+        combined = with_page_limit(accepted.groupBy(_LOAD).agg(*arguments))
+        with materialized(warehouse.spark, combined) as loads:
+            jobs = [
+                Load(name, max_runs=limit, factories=loads.where(F.col("api_name") == name))
+                for name, limit in loads.groupBy("api_name").max("api_limit").collect()
+            ]
+            results = attempt(warehouse, service, stamp, jobs)
+            done = {name: result for name, result in results.items() if isinstance(result, Loaded)}
+
+            posted = accepted.select("request_id", "received_at", *_LOAD)
+            answered = lookup(posted, _outcomes(warehouse, loads, done, stamp), _LOAD)
+            answers = concat([resolved.where(~is_accepted), answered])
+            days = days_in(REQUEST_OUTCOMES, resolved)
+            warehouse.replace_keys(REQUEST_OUTCOMES, answers, resolved, days)
+    return [report for loaded in done.values() for report in loaded.reports]
+
+
+def _outcomes(
+    warehouse: Warehouse, loads: DataFrame, done: Mapping[str, Loaded], stamp: Stamp
+) -> DataFrame:
+    """The answer for each of the loads. Those whose job isn't ``done`` are broken."""
+    loads = loads.select(*_LOAD, "load_id")
+    if done:
+        sums = named(impacted_rows=F.sum("refreshed"), rejected=F.sum("rejected"))
+        tallies = factory_tallies(warehouse, done, stamp.now).groupBy(*_LOAD, "outcome").agg(*sums)
+        loads = loads.join(tallies, _LOAD, "left")
+    counts = (
+        F.when(F.col("outcome") == COMPLETE, F.col(name)).otherwise(0).alias(name)
+        for name in ("impacted_rows", "rejected")
+    )
+    loads = conform(loads, REQUEST_OUTCOMES.schema).fillna(BROKEN, ["outcome"])
+    return loads.select(*_LOAD, "load_id", "outcome", _status_code(), *counts)

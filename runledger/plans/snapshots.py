@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import times
+from runledger.functions.basics import named
 from runledger.operators.joins import lookup
 from runledger.operators.merge import Stamp, stamped
 from runledger.operators.rows import concat, conform, counted
 from runledger.plans.projections import PROJECTIONS
-from runledger.schemas import INT, LONG, TEXT, columns
-from runledger.session import materialized, side_by_side
-from runledger.sources.listings import Listings, is_resource
+from runledger.schemas import INT, LONG, POSITION, TEXT, UTC_TIME, columns
+from runledger.session import materialize, materialized, side_by_side
+from runledger.sources.listings import (
+    BROKEN,
+    COMPLETE,
+    TRUNCATED,
+    Listings,
+    capped_outcome,
+    is_resource,
+)
 from runledger.warehouse.reports import LoadReport
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import SNAPSHOT_TABLES, SnapshotTable, Table
@@ -25,6 +33,8 @@ REJECTED_ELEMENT = columns(
     listing_id=LONG, page_no=INT, element_no=INT, reason=TEXT, member=TEXT, text=TEXT
 )
 
+_FACTORY = ["factory_name"]
+
 
 def tables_of(api_name: str) -> list[SnapshotTable]:
     """The tables that a listing of this API fills."""
@@ -33,38 +43,72 @@ def tables_of(api_name: str) -> list[SnapshotTable]:
 
 def rejects_of(table: SnapshotTable) -> Table:
     """The elements refused by the loads that begin with this table."""
-    return Table(f"{table.name}_rejects", columns(REJECTED_ELEMENT, table_name=TEXT))
+    return Table(
+        f"{table.name}_rejects",
+        columns(REJECTED_ELEMENT, table_name=TEXT),
+        ("listing_id", *POSITION, "table_name"),
+        bookkeeping=columns(factory_name=TEXT, quarantined_at=UTC_TIME),
+    )
 
 
 def load_snapshots(
+    warehouse: Warehouse, listings: Listings, tables: Sequence[SnapshotTable], stamp: Stamp
+) -> list[LoadReport]:
+    """Replace tables of one API by each factory's latest complete listing, parsed once for all.
+
+    A factory whose listings are all broken keeps its stored rows, and one without any listing loses
+    them. Malformed elements are reported under the first of ``tables``.
+    """
+    (api_name,) = {table.api_name for table in tables}
+    listings = listings.of(api_name)
+    with materialized(warehouse.spark, listings.latest_complete()) as chosen:
+        broken = listings.passes.select(_FACTORY).distinct().join(chosen, _FACTORY, "left_anti")
+        keep = partial(lookup, facts=broken, on=_FACTORY, how="left_semi")
+        return _load(warehouse, listings.elements(chosen), tables, stamp, keep)
+
+
+def load_latest(
     warehouse: Warehouse,
     listings: Listings,
+    factories: DataFrame,
     tables: Sequence[SnapshotTable],
     stamp: Stamp,
-    keep_unlisted: bool = False,
-) -> list[LoadReport]:
-    """Replace tables of one API by each factory's latest complete listing, parsed once for all.
+) -> tuple[list[LoadReport], DataFrame]:
+    """Replace the rows of each of ``factories(factory_name, page_limit)`` by its latest listing.
 
-    A factory whose listings are all broken keeps its stored rows. One without any listing loses
-    them, unless ``keep_unlisted`` says that the load is about some factories only. Malformed
-    elements are reported under the first of ``tables``.
+    If that is absent, broken or longer than the limit, the factory's rows stay as they are, like
+    those of all other factories. No older listing stands in, as it could undo a newer load.
+
+    Returns the reports, and each factory's ``outcome``.
     """
     (api_name,) = {table.api_name for table in tables}
-    listings = listings.of(api_name)
-    chosen = listings.latest_complete()
-    factory = ["factory_name"]
-    broken = listings.passes.select(factory).distinct().join(chosen, factory, "left_anti")
+    latest = listings.of(api_name).latest()
+    asked = factories.select(*_FACTORY, "page_limit").join(latest.passes, _FACTORY, "left")
+    read = asked.join(replace(latest, passes=asked).chains(), "listing_id", "left")
+    shortfalls = {name: F.col("outcome") == name for name in (TRUNCATED, BROKEN)}
+    read, counts = counted(read.withColumn("outcome", capped_outcome()), **shortfalls)
+    read = materialize(read)
 
-    def kept_rows(table: SnapshotTable) -> DataFrame:
-        if keep_unlisted:
-            return lookup(warehouse.read(table), chosen, factory, "left_anti")
-        return lookup(warehouse.read(table), broken, factory, "left_semi")
+    chosen = read.where(F.col("outcome") == COMPLETE).select(*_FACTORY, "listing_id", "pages")
+    keep = partial(lookup, facts=chosen, on=_FACTORY, how="left_anti")
+    reports = _load(warehouse, latest.elements(chosen), tables, stamp, keep)
+    left_alone = {name: counts.get[name] for name in shortfalls}
+    return [replace(report, **left_alone) for report in reports], read.select(*_FACTORY, "outcome")
 
-    with materialized(warehouse.spark, listings.elements(chosen)) as elements:
+
+def _load(
+    warehouse: Warehouse,
+    elements: DataFrame,
+    tables: Sequence[SnapshotTable],
+    stamp: Stamp,
+    keep: Callable[[DataFrame], DataFrame],
+) -> list[LoadReport]:
+    """Replace each table by its share of the elements and the stored rows that ``keep`` picks."""
+    with materialized(warehouse.spark, elements) as elements:
         projected = [(table, PROJECTIONS[table](elements.where(is_resource()))) for table in tables]
         writes = [partial(_quarantine, warehouse, [(tables[0], elements), *projected], stamp)]
         writes += [
-            partial(_replace, warehouse, table, stamped(rows, stamp), kept_rows(table))
+            partial(_replace, warehouse, table, stamped(rows, stamp), keep(warehouse.read(table)))
             for table, rows in projected
         ]
         rejected, *reports = side_by_side(warehouse.spark, writes)
@@ -74,16 +118,24 @@ def load_snapshots(
 def _quarantine(
     warehouse: Warehouse, checked: Sequence[tuple[SnapshotTable, DataFrame]], stamp: Stamp
 ) -> dict[str, int]:
-    """Keep all rejects in one write, and count them by table name."""
+    """Count all rejects by table name, and keep those that no earlier load has kept."""
     rejects = concat(
         rows.where(~is_resource()).select(
-            *REJECTED_ELEMENT.names, F.lit(table.name).alias("table_name")
+            *REJECTED_ELEMENT.names,
+            *_FACTORY,
+            *named(table_name=F.lit(table.name), quarantined_at=times.instant(stamp.now)),
         )
         for table, rows in checked
     )
     by_table = {table.name: F.col("table_name") == table.name for table, _ in checked}
     rejects, counts = counted(rejects, **by_table)
-    warehouse.append(rejects_of(checked[0][0]), rejects, times.label(stamp.now))
+    kept = rejects_of(checked[0][0])
+    if not warehouse.exists(kept):
+        warehouse.append(kept, rejects)
+        return counts.get
+    with materialized(warehouse.spark, rejects) as found:
+        if counts.get["rows"]:
+            warehouse.append(kept, found.join(warehouse.read(kept), list(kept.key), "left_anti"))
     return counts.get
 
 

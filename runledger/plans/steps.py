@@ -5,7 +5,8 @@ When a table holds something unexpected, these show what each step made of the l
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ def _queue(landing: Landing) -> DataFrame:
     return progress.pending_runs(landing.stored(WORKFLOW_RUNS), landing.stored(ACTIVITY_RUNS))
 
 
+def _statuses(landing: Landing) -> list[DataFrame]:
+    return [
+        landing.stored(table).select(*table.key, F.col("status").alias(name))
+        for table, name in ((WORKFLOW_RUNS, "run_status"), (ACTIVITY_RUNS, "activity_status"))
+    ]
+
+
 def _window(landing: Landing, now: datetime) -> TimeWindow:
     return progress.next_window(landing.stored(ACTIVITY_RUNS), now)
 
@@ -90,10 +98,12 @@ def stamp_audit(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     return stamped(resources.select(*_ELEMENT, "id"), loader_at(now))
 
 
-def replace_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace one table by the current definitions of all four kinds, and read it back."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(DEFINITIONS, Landing(spark, data_dir).listings().definitions(*LISTING_APIS))
+def replace_sink(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Replace a table of the definitions of two weeks ago by the current ones, and read it back."""
+    warehouse, current = Warehouse.scratch(spark), Landing(spark, data_dir).listings()
+    earlier = current.passes.where(F.col("listed_at") <= times.instant(now - timedelta(weeks=2)))
+    for landed in (replace(current, passes=earlier), current):
+        warehouse.replace(DEFINITIONS, landed.definitions(*LISTING_APIS))
     return DEFINITIONS.as_text(warehouse.read(DEFINITIONS))
 
 
@@ -110,18 +120,13 @@ def high_water_mark(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 
 def runs_with_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each stored run with its stored activities; a run without any appears once."""
-    landing = Landing(spark, data_dir)
-    runs = landing.stored(WORKFLOW_RUNS).select("run_id", F.col("status").alias("run_status"))
-    activities = landing.stored(ACTIVITY_RUNS).select(*ACTIVITY_RUNS.key, "status")
-    return runs.join(
-        activities.toDF("run_id", "activity_run_id", "activity_status"), "run_id", "left"
-    )
+    return progress.with_activities(*_statuses(Landing(spark, data_dir)))
 
 
 def filter_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what keeps each run in the queue: its open activities, or that it has none at all."""
     is_open = F.col("activity_status").isin(*progress.OPEN_STATUSES)
-    return runs_with_activities(spark, data_dir).where(F.isnull("activity_run_id") | is_open)
+    return progress.with_activities(*_statuses(Landing(spark, data_dir)), is_open)
 
 
 def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +191,9 @@ def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the stored activity runs to the columns of the raw archive."""
-    return conform(Landing(spark, data_dir).stored(ACTIVITY_RUNS), ACTIVITY_FEED.schema)
+    stored = Landing(spark, data_dir).stored(ACTIVITY_RUNS)
+    readable = {name: times.iso_text(name) for name in ACTIVITY_FEED.times}
+    return conform(stored.withColumns(readable), ACTIVITY_FEED.schema)
 
 
 def promote_variant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +267,7 @@ def stage_batch(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     window = _window(landing, now)
     records = landed_activities(landing.activity_feed())(_queue(landing), window)
-    sync.stage(warehouse, ACTIVITY_RUNS, records, window.label)
+    sync.stage(warehouse, ACTIVITY_RUNS, records, window)
     return ACTIVITY_RUNS.as_text(warehouse.read(ACTIVITY_RUNS.staging))
 
 

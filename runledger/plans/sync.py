@@ -1,14 +1,15 @@
 """Loads of the three run tables: take over, backfill and incremental sync.
 
 A sync stages its batch and then merges it. The merge is the only write that changes the table, it
-is all or nothing, and the next window and queue follow from the table alone. So a sync that stops
-anywhere can simply be run again.
+is all or nothing, and the next window and queue follow from the table alone. Its counts are saved
+within that write, and a record is quarantined only once. So a sync that stops anywhere can simply
+be run again, at the same time or a later one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -17,31 +18,38 @@ from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
 from runledger.functions.basics import named
-from runledger.operators.merge import UPDATE, Stamp, find_matches, stamped, upsert
-from runledger.operators.rows import counted
+from runledger.operators.merge import KEEP, UPDATE, Stamp, find_matches, stamped, upsert
+from runledger.operators.rows import concat
 from runledger.plans import progress
 from runledger.plans.cleaning import is_rejected, newest_valid, with_faults
 from runledger.session import materialized, side_by_side
 from runledger.sources.json_lines import UNPARSED_LINE, read_lines
-from runledger.sources.service import ActivitySource, RunSource
-from runledger.warehouse.reports import LoadReport
-from runledger.warehouse.store import Warehouse, day_of
+from runledger.sources.service import ActivitySource, RunSource, TimeWindow
+from runledger.warehouse.reports import LoadReport, Receipt, record_loads
+from runledger.warehouse.store import Warehouse, day_of, gathered_by_day
 from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS, RunTable
 
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """How many ``rows`` wait in a table's staging table, and how many records were refused."""
+    """How many ``rows`` wait in a table's staging table, and the range of their first key column.
+
+    Of the ``rejected`` records, those ``quarantined`` weren't in the quarantine yet.
+    """
 
     table: RunTable
     rows: int
     rejected: int
+    quarantined: int
+    key_range: tuple[str, str]
+    waiting: int = 0
 
 
 def take_over(warehouse: Warehouse, table: RunTable, stored: DataFrame) -> None:
     """Start a table from the rows of an earlier loader, unless it exists already.
 
-    The audit values stay. A payload that isn't valid JSON is kept as a JSON string.
+    The audit values stay. A payload that isn't valid JSON is kept as a JSON string. If ``stored``
+    has a ``factory_name``, the live service can be told where to look for a run's activities.
     """
     if warehouse.exists(table):
         return
@@ -51,54 +59,133 @@ def take_over(warehouse: Warehouse, table: RunTable, stored: DataFrame) -> None:
     }
     if "last_updated" in stored.columns:
         values["source_version"] = F.struct("last_updated", F.lit(None).alias("record_id"))
+    began = F.col(table.feed.times[0])
+    is_credible = began.between(times.instant(times.EPOCH), F.col("etl_insert_ts"))
+    values["first_seen"] = F.when(is_credible, began)
     warehouse.replace(table, stored.withColumns(values))
 
 
 def quarantine(warehouse: Warehouse, table: RunTable, checked: DataFrame, batch: str) -> int:
-    """Add the rejects among ``checked`` to the table's rejects, and return their number."""
+    """Make the rejects among ``checked`` a batch of the table's rejects; return their number."""
     return warehouse.append(table.rejects, checked.where(is_rejected()), batch)
 
 
-def stage(warehouse: Warehouse, table: RunTable, records: DataFrame, batch: str) -> StagedBatch:
-    """Quarantine the faulty records and replace the staging table by the rest, if there are any."""
-    checking, counts = counted(with_faults(records, table.feed), valid=~is_rejected())
+def _quarantine_new(
+    warehouse: Warehouse, table: RunTable, checked: DataFrame, window: TimeWindow
+) -> int:
+    """Add the rejects that no earlier window has brought. The repeats of one delivery all stay."""
+    identity = F.struct("record_id", F.xxhash64(*table.feed.attributes.names)).alias("identity")
+    known = warehouse.read(table.rejects).where(window.holds()).select(identity).distinct()
+    new = checked.where(is_rejected()).select("*", identity).join(known, "identity", "left_anti")
+    new = new.withColumn("quarantined_at", times.instant(window.end))
+    return warehouse.append(table.rejects, new)
+
+
+def stage(
+    warehouse: Warehouse,
+    table: RunTable,
+    records: DataFrame,
+    batch: str | TimeWindow,
+    queue: DataFrame | None = None,
+) -> StagedBatch:
+    """Quarantine the faulty records and replace the staging table by the rest, if there are any.
+
+    ``batch`` is the window that the records were fetched for, which may overlap earlier ones, or
+    the name of a delivery that comes again only as a whole. Runs of the ``queue`` that have no
+    record are counted as waiting.
+    """
+    counts, first_key = Observation(), table.key[0]
+    checking = with_faults(records, table.feed).observe(
+        counts,
+        *named(valid=F.count_if(~is_rejected()), rejected=F.count_if(is_rejected())),
+        *named(least=F.min(first_key), greatest=F.max(first_key)),
+    )
     with materialized(warehouse.spark, checking) as checked:
+        valid, rejected, *key_range = counts.get.values()
 
         def stage_valid() -> int:
-            if not counts.get["valid"]:
-                return 0
-            return warehouse.replace(table.staging, newest_valid(checked, table))
+            return valid and warehouse.replace(table.staging, newest_valid(checked, table))
+
+        def keep_rejects() -> int:
+            keep = quarantine if isinstance(batch, str) else _quarantine_new
+            return rejected and keep(warehouse, table, checked, batch)
 
-        keep_rejects = partial(quarantine, warehouse, table, checked, batch)
-        return StagedBatch(table, *side_by_side(warehouse.spark, [stage_valid, keep_rejects]))
+        def count_waiting() -> int:
+            return 0 if queue is None else progress.without_activities(queue, checked).count()
+
+        jobs = [stage_valid, keep_rejects, count_waiting]
+        rows, quarantined, waiting = side_by_side(warehouse.spark, jobs)
+    return StagedBatch(table, rows, rejected, quarantined, tuple(key_range), waiting)
 
 
 def merge(
-    warehouse: Warehouse, staged: StagedBatch, stamp: Stamp, only_newer: bool = False
+    warehouse: Warehouse,
+    staged: StagedBatch,
+    stamp: Stamp,
+    only_newer: bool = False,
+    narrowed: bool = False,
+    load: str | None = None,
 ) -> LoadReport:
-    """Upsert a staged batch, rewriting only today's partition and those with an update.
+    """Upsert a staged batch and add its counts to ``load_report``.
+
+    Inserts become new files, and only the days that hold an updated row are rewritten. A staged row
+    normally wins; with ``only_newer`` it must be a later version than the stored one. A batch that
+    is ``narrowed`` to some factories leaves the others' high-water mark where it is.
 
-    A staged row normally wins. With ``only_newer`` it must be a later version than the stored one.
+    Successive merges under one name, by default their time, are tries of one ``load``. They share a
+    report, which counts each row once.
     """
-    table = staged.table
+    table, load = staged.table, load or times.label(stamp.now)
+    last = Receipt.settle_last(warehouse, table)
+    is_retry = last is not None and last.load == load
+    so_far = last.report if is_retry else LoadReport(table.name, waiting=staged.waiting)
     target = warehouse.read(table)
-    if not staged.rows:
-        return LoadReport(table.name, kept=target.count(), rejected=staged.rejected)
 
-    batch = warehouse.read(table.staging)
-    found = find_matches(target, batch, table.key, "source_version" if only_newer else None)
-    summary, is_update = Observation(), F.col("action") == UPDATE
-    days = F.collect_set(F.when(is_update, day_of(table)))
-    measures = named(matched=F.count("*"), updated=F.count_if(is_update), days=days)
-    with materialized(warehouse.spark, found.observe(summary, *measures)) as matches:
-        today = times.in_utc(stamp.now).date().isoformat()
-        touched = warehouse.read(table, {today, *summary.get["days"]})
-        merged = upsert(touched, batch, table.key, stamp, matches)
-        jobs = [target.count, partial(warehouse.replace_days, table, merged)]
-        stored, _ = side_by_side(warehouse.spark, jobs)
-
-    inserted, updated = staged.rows - summary.get["matched"], summary.get["updated"]
-    return LoadReport(table.name, inserted, updated, stored - updated, staged.rejected)
+    def receipt(stored: int, inserted: int = 0, updated: int = 0) -> Receipt:
+        report = replace(
+            so_far,
+            inserted=so_far.inserted + inserted,
+            updated=so_far.updated + updated,
+            kept=stored - so_far.inserted - so_far.updated - updated,
+            rejected=so_far.rejected + staged.quarantined if is_retry else staged.rejected,
+        )
+        return Receipt(load, stamp, report)
+
+    # Counting reads only the footers of the files.
+    result = receipt(stored := target.count())
+    if staged.rows:
+        batch = warehouse.read(table.staging).withColumn("narrowed", F.lit(narrowed))
+        candidates = target.where(F.col(table.key[0]).between(*staged.key_range))
+        guard = "source_version" if only_newer else None
+        found = find_matches(candidates, batch, table.key, guard, lasting=["first_seen"])
+
+        summary, is_update = Observation(), F.col("action") == UPDATE
+        is_counted = F.lit(is_retry) & (F.col("etl_update_ts") == times.instant(stamp.now))
+        measures = named(
+            matched=F.count("*"),
+            updated=F.count_if(is_update & ~is_counted),
+            days=F.collect_set(F.when(is_update, day_of(table))),
+        )
+        with materialized(warehouse.spark, found.observe(summary, *measures)) as matches:
+            matched, updated, days = summary.get.values()
+            result = receipt(stored, staged.rows - matched, updated)
+            merged = upsert(warehouse.read(table, days), batch, table.key, stamp, matches)
+            is_kept = F.col("action") == KEEP
+            rows = concat([merged.where(is_kept), gathered_by_day(table, merged.where(~is_kept))])
+            warehouse.add_to_days(table, rows, days, result.note)
+    result.record(warehouse)
+    return result.report
+
+
+def _next_window(
+    warehouse: Warehouse, table: RunTable, now: datetime, lookback: timedelta | DataFrame
+) -> tuple[TimeWindow, DataFrame | None]:
+    loaded = warehouse.read(table)
+    if warehouse.exists(table.archive) and loaded.isEmpty():
+        loaded = warehouse.read(table.archive)
+    if isinstance(lookback, timedelta):
+        return progress.next_window(loaded, now, lookback), None
+    return progress.factory_windows(loaded, now, lookback)
 
 
 def sync_runs(
@@ -106,41 +193,51 @@ def sync_runs(
     table: RunTable,
     source: RunSource,
     stamp: Stamp,
-    lookback: timedelta = progress.LOOKBACK,
+    lookback: timedelta | DataFrame = progress.LOOKBACK,
 ) -> LoadReport:
-    """Merge all records updated since ``lookback`` before the table's last load."""
-    window = progress.next_window(warehouse.read(table), stamp.now, lookback)
-    staged = stage(warehouse, table, source(window), window.label)
-    return merge(warehouse, staged, stamp)
+    """Merge all records updated since ``lookback`` before the table's last load.
+
+    Given as a table of ``factory_name`` and ``lookback_days``, it narrows the sync to those.
+    """
+    window, factories = _next_window(warehouse, table, stamp.now, lookback)
+    staged = stage(warehouse, table, source(window, factories), window)
+    return merge(warehouse, staged, stamp, narrowed=factories is not None)
 
 
 @dataclass(frozen=True)
 class ActivitySync:
     """The sync of activity runs, which the service only hands out run by run.
 
-    It asks ``source`` for the runs that have no stored activities or one in ``open_statuses``,
-    and with ``max_runs`` only for the oldest of those.
+    It asks ``source`` for the runs that have no stored activities or one in ``open_statuses``.
+    ``lookback`` is that of :func:`sync_runs`.
+
+    ``max_runs`` cuts the queue into slices, oldest first, of which the live service is asked for
+    one a minute. All slices share one window and one merge. Merging only the first would move the
+    high-water mark past the records of the others for good.
     """
 
     warehouse: Warehouse
     source: ActivitySource
-    lookback: timedelta = progress.LOOKBACK
+    lookback: timedelta | DataFrame = progress.LOOKBACK
     max_runs: int | None = None
     open_statuses: Collection[str] = progress.OPEN_STATUSES
 
     def stage(self, now: datetime, runs: DataFrame | None = None) -> StagedBatch:
         """Fetch and stage. The queue is drawn from ``runs``, by default the workflow-run table."""
-        target = self.warehouse.read(ACTIVITY_RUNS)
+        warehouse = self.warehouse
         if runs is None:
-            runs = self.warehouse.read(WORKFLOW_RUNS)
-        queue = progress.pending_runs(runs, target, self.open_statuses)
+            runs = warehouse.read(WORKFLOW_RUNS)
+        pending = progress.pending_runs(runs, warehouse.read(ACTIVITY_RUNS), self.open_statuses)
         if self.max_runs is not None:
-            queue = progress.oldest_first(queue, self.max_runs)
-        window = progress.next_window(target, now, self.lookback)
-        return stage(self.warehouse, ACTIVITY_RUNS, self.source(queue, window), window.label)
+            pending = progress.in_slices(pending, self.max_runs)
+        window, factories = _next_window(warehouse, ACTIVITY_RUNS, now, self.lookback)
+        with materialized(warehouse.spark, pending) as queue:
+            records = self.source(queue, window, factories)
+            return stage(warehouse, ACTIVITY_RUNS, records, window, queue)
 
     def run(self, stamp: Stamp, runs: DataFrame | None = None) -> LoadReport:
-        return merge(self.warehouse, self.stage(stamp.now, runs), stamp)
+        narrowed = isinstance(self.lookback, DataFrame)
+        return merge(self.warehouse, self.stage(stamp.now, runs), stamp, narrowed=narrowed)
 
 
 def backfill(warehouse: Warehouse, table: RunTable, folder: str, stamp: Stamp) -> LoadReport:
@@ -156,9 +253,12 @@ def backfill(warehouse: Warehouse, table: RunTable, folder: str, stamp: Stamp) -
             "bad_column": F.when(is_parsed, F.col("bad_column")),
         }
     )
+    rows = gathered_by_day(table, stamped(newest_valid(checked, table), stamp))
     writes = [
-        partial(warehouse.replace, table, stamped(newest_valid(checked, table), stamp)),
+        partial(warehouse.replace, table, rows),
         partial(quarantine, warehouse, table, checked, "backfill"),
     ]
     inserted, rejected = side_by_side(warehouse.spark, writes)
-    return LoadReport(table.name, inserted=inserted, rejected=rejected)
+    report = LoadReport(table.name, inserted=inserted, rejected=rejected)
+    record_loads(warehouse, [report], stamp, f"backfill-{times.label(stamp.now)}")
+    return report

@@ -23,6 +23,7 @@ IN_PROGRESS = "InProgress"
 SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 CANCELLED = "Cancelled"
+SKIPPED = "Skipped"
 
 # The one runtime state in which a trigger fires.
 STARTED = "Started"

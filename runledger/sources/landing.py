@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import schemas
+from runledger.functions import times
+from runledger.operators.joins import lookup
 from runledger.schemas import Feed
-from runledger.session import fresh_path
+from runledger.session import fresh_path, materialize
 from runledger.sources.listings import Listings
+from runledger.sources.service import ActivitySource, RunSource, landed_activities, landed_runs
 from runledger.warehouse.tables import RunTable
 
 PAGES_TABLE = "listing_pages"
@@ -19,10 +26,11 @@ PAGES_TABLE = "listing_pages"
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads the input tables, each with its declared schema."""
+    """Reads the input tables, each with its declared schema, and serves the loads from them."""
 
     spark: SparkSession
     folder: str
+    factories: ClassVar[None] = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -78,3 +86,43 @@ class Landing:
 
     def requests(self) -> DataFrame:
         return self._read("load_requests", schemas.REQUESTS)
+
+    def list_resources(self, api_name: str, factories: DataFrame | None, now: datetime) -> Listings:
+        return self.listings().of(api_name)
+
+    def run_source(self, feed: Feed) -> RunSource:
+        return landed_runs(self.feed(feed))
+
+    def activity_source(self) -> ActivitySource:
+        return landed_activities(self.activity_feed())
+
+
+@dataclass(frozen=True)
+class PastService:
+    """Answers from a landing folder as the live service would have at a past ``moment``.
+
+    It knows the factories that have a listing, and a run's activities only in the run's factory.
+    """
+
+    landing: Landing
+    moment: datetime
+
+    @cached_property
+    def factories(self) -> DataFrame:
+        group = F.min("resource_group").alias("resource_group")
+        return materialize(self.landing.listings().passes.groupBy("factory_name").agg(group))
+
+    def list_resources(self, api_name: str, factories: DataFrame | None, now: datetime) -> Listings:
+        listings = self.landing.listings().of(api_name)
+        is_made = F.col("listed_at") <= times.instant(self.moment)
+        return replace(listings, passes=listings.passes.where(is_made))
+
+    def run_source(self, feed: Feed) -> RunSource:
+        known = lookup(self._arrived(feed), self.factories, ["factory_name"], "left_semi")
+        return landed_runs(known)
+
+    def activity_source(self) -> ActivitySource:
+        return landed_activities(self._arrived(schemas.ACTIVITY_FEED), same=["factory_name"])
+
+    def _arrived(self, feed: Feed) -> DataFrame:
+        return self.landing.feed(feed).where(F.col("fetched_at") <= times.instant(self.moment))

@@ -26,6 +26,9 @@ from runledger.warehouse.tables import RESOURCE
 PAGE = ("listing_id", "page_no")
 SUBJECT = ("factory_name", "api_name")
 
+# How the reading of a listing can end.
+COMPLETE, TRUNCATED, BROKEN = "complete", "truncated", "broken"
+
 # What a page means for its chain. A page that is missing breaks it like an unsound one.
 _BREAKS, _ENDS, _CONTINUES = range(3)
 
@@ -70,6 +73,16 @@ def follow_chains(page_states: DataFrame) -> DataFrame:
     )
 
 
+def capped_outcome() -> Column:
+    """How a chain of :func:`follow_chains` ends for a reader who stops at its ``page_limit``."""
+    pages, limit = F.col("pages"), F.col("page_limit")
+    return (
+        F.when(F.col("complete") & (pages <= limit), COMPLETE)
+        .when(pages >= limit, TRUNCATED)
+        .otherwise(BROKEN)
+    )
+
+
 def once_each(pages: DataFrame) -> DataFrame:
     """The pages without the copies of those that landed twice."""
     return pages.dropDuplicates(list(PAGE))
@@ -144,11 +157,17 @@ class Listings:
     def of(self, *api_names: str) -> Listings:
         return replace(self, passes=self.passes.where(F.col("api_name").isin(*api_names)))
 
-    def _complete(self) -> DataFrame:
+    def latest(self) -> Listings:
+        """Only the newest listing of each factory and API, complete or not."""
+        return replace(self, passes=last_per_key(self.passes, SUBJECT, LISTING_ORDER))
+
+    def chains(self) -> DataFrame:
+        """The result of :func:`follow_chains` for these listings."""
         pages = lookup(self.pages, self.passes, ["listing_id"], "left_semi")
-        if "state" not in pages.columns:
-            pages = with_page_state(pages)
-        chains = follow_chains(pages).where("complete")
+        return follow_chains(pages if "state" in pages.columns else with_page_state(pages))
+
+    def _complete(self) -> DataFrame:
+        chains = self.chains().where("complete")
         return self.passes.join(chains, "listing_id").select(*SUBJECT, *LISTING_ORDER, "pages")
 
     def complete(self) -> DataFrame:
@@ -156,8 +175,8 @@ class Listings:
         return materialize(self._complete())
 
     def latest_complete(self) -> DataFrame:
-        """The newest complete listing of each factory and API."""
-        return materialize(last_per_key(self._complete(), SUBJECT, LISTING_ORDER))
+        """The newest complete listing of each factory and API. Write it before joining to it."""
+        return last_per_key(self._complete(), SUBJECT, LISTING_ORDER)
 
     def successions(self) -> DataFrame:
         """Every complete listing, with the ``next`` one of its factory and API, if any."""
@@ -174,5 +193,5 @@ class Listings:
 
     def definitions(self, *api_names: str) -> DataFrame:
         """What is defined now: ``(factory_name, api_name, name, properties)``, one row per name."""
-        latest = self.of(*api_names).latest_complete()
+        latest = materialize(self.of(*api_names).latest_complete())
         return last_listed(self.resources(latest), SUBJECT, "properties")

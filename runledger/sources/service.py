@@ -1,29 +1,22 @@
-"""Sources of pages and run records, over what has landed or over the live service.
+"""What the loads ask of the service, and sources that answer from records that have landed.
 
-A source is told what is wanted and returns a DataFrame of what there is. The live sources call a
-function of yours on the executors, so signing in and the choice of client stay with you. A call
-that raises fails its task, which Spark then retries. What they fetch is written down at once, so
-that no later step repeats a call.
+A source is told what is wanted and returns a DataFrame of what there is.
 """
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger.functions import times
 from runledger.operators.joins import lookup
-from runledger.operators.rows import conform
-from runledger.schemas import ACTIVITY_FEED, PAGES, TEXT, VARIANT, Feed, columns, retyped
-from runledger.session import materialize
+from runledger.schemas import Feed
+from runledger.sources.listings import Listings
 
 # The service allows 1,000 calls a minute.
 CALLS_PER_MINUTE = 999
@@ -39,46 +32,30 @@ class TimeWindow:
     def holds(self, moment: str = "last_updated") -> Column:
         return F.col(moment).between(times.instant(self.start), times.instant(self.end))
 
-    @property
-    def label(self) -> str:
-        return f"{times.label(self.start)}-{times.label(self.end)}"
 
+# Listings, each with a ``page_limit``, to their pages.
+PageSource = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class Quota:
-    """A budget of calls per minute, shared evenly by a fixed number of tasks."""
+# A window to the workflow or trigger records inside it. The last argument may narrow that to some
+# ``factory_name`` values, each with the instant ``since`` which its records are wanted.
+RunSource = Callable[[TimeWindow, DataFrame | None], DataFrame]
 
-    calls_per_minute: int = CALLS_PER_MINUTE
-    tasks: int = 9
+# Likewise for activity records, but only for those of some runs, each with a ``run_id``.
+ActivitySource = Callable[[DataFrame, TimeWindow, DataFrame | None], DataFrame]
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.tasks <= self.calls_per_minute:
-            raise ValueError("Each task needs at least one call per minute.")
 
-    def turns(self) -> Iterator[None]:
-        """Yields whenever this task may make its next call."""
-        spacing = 60 / (self.calls_per_minute // self.tasks)
-        while True:
-            called_at = time.monotonic()
-            yield
-            time.sleep(max(0.0, called_at + spacing - time.monotonic()))
+class Service(Protocol):
+    """The sources for all ten tables: a landing folder, a replay of one, or the live service."""
 
+    # The ``factory_name`` and ``resource_group`` of all factories; None for whichever have landed.
+    factories: DataFrame | None
 
-# Listings, each with a ``page_limit``, to their pages.
-PageSource = Callable[[DataFrame], DataFrame]
+    def list_resources(self, api_name: str, factories: DataFrame | None, now: datetime) -> Listings:
+        """Listings that cover the ``factories``, each up to its ``page_limit`` at least."""
 
-# A window to the workflow or trigger records inside it.
-RunSource = Callable[[TimeWindow], DataFrame]
+    def run_source(self, feed: Feed) -> RunSource: ...
 
-# Runs, each with a ``run_id``, and a window to the activity records of those runs inside it.
-ActivitySource = Callable[[DataFrame, TimeWindow], DataFrame]
-
-# ``fetch(listing, next_link)`` returns the body of a page. The link is ``None`` for page 1.
-FetchPage = Callable[[Mapping, str | None], str | None]
-
-# ``fetch(subject, window, token)`` returns one response: its records, as mappings from attribute to
-# value, and the token of the next response. ``None`` stands for the first and for no further one.
-FetchRecords = Callable[[str, TimeWindow, str | None], tuple[Iterable[Mapping], str | None]]
+    def activity_source(self) -> ActivitySource: ...
 
 
 def landed_pages(pages: DataFrame) -> PageSource:
@@ -86,94 +63,23 @@ def landed_pages(pages: DataFrame) -> PageSource:
 
 
 def landed_runs(records: DataFrame) -> RunSource:
-    return lambda window: records.where(window.holds())
-
-
-def landed_activities(records: DataFrame) -> ActivitySource:
-    def source(runs: DataFrame, window: TimeWindow) -> DataFrame:
-        wanted = runs.select(F.col("run_id").alias("pipeline_run_id")).dropna()
-        return lookup(records.where(window.holds()), wanted, ["pipeline_run_id"], "left_semi")
+    def source(window: TimeWindow, factories: DataFrame | None = None) -> DataFrame:
+        inside = records.where(window.holds())
+        if factories is None:
+            return inside
+        asked = lookup(inside, factories.select("factory_name", "since"), ["factory_name"], "inner")
+        return asked.where(F.col("last_updated") >= F.col("since")).drop("since")
 
     return source
 
 
-def live_pages(fetch: FetchPage, quota: Quota = Quota()) -> PageSource:
-    """Follow each listing's links. One chain is serial by nature; the listings run in parallel."""
+def landed_activities(records: DataFrame, same: Sequence[str] = ()) -> ActivitySource:
+    """A run's records are those with its id that also agree with it in the ``same`` columns."""
 
-    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns, schema = quota.turns(), to_arrow_schema(PAGES)
-        for listing in _records(batches):
-            link = None
-            for page_no in range(1, listing["page_limit"] + 1):
-                next(turns)
-                body = fetch(listing, link)
-                yield pa.record_batch([[listing["listing_id"]], [page_no], [body]], schema)
-                if (link := _next_link(body)) is None:
-                    break
-
-    return lambda listings: materialize(listings.repartition(quota.tasks).mapInArrow(follow, PAGES))
-
-
-def live_runs(
-    feed: Feed, factories: DataFrame, fetch: FetchRecords, quota: Quota = Quota()
-) -> RunSource:
-    """Ask for the workflow or trigger runs of each ``factory_name``."""
-    names = factories.select("factory_name").distinct().repartition(quota.tasks)
-    return lambda window: _ask_about(names, feed, fetch, window, quota)
-
-
-def live_activities(fetch: FetchRecords, quota: Quota = Quota()) -> ActivitySource:
-    """Ask for the activities of each run, oldest run first."""
-
-    def source(runs: DataFrame, window: TimeWindow) -> DataFrame:
-        order = [name for name in ("etl_update_ts", "run_id") if name in runs.columns]
-        queue = runs.repartition(quota.tasks, "run_id").sortWithinPartitions(*order)
-        return _ask_about(queue.select("run_id"), ACTIVITY_FEED, fetch, window, quota)
+    def source(
+        runs: DataFrame, window: TimeWindow, factories: DataFrame | None = None
+    ) -> DataFrame:
+        wanted = runs.select(F.col("run_id").alias("pipeline_run_id"), *same).dropna()
+        return lookup(landed_runs(records)(window, factories), wanted, wanted.columns, "left_semi")
 
     return source
-
-
-def _ask_about(
-    subjects: DataFrame, feed: Feed, fetch: FetchRecords, window: TimeWindow, quota: Quota
-) -> DataFrame:
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = quota.turns()
-        for row in _records(batches):
-            token = None
-            for _ in turns:
-                records, token = fetch(row["subject"], window, token)
-                lines = [json.dumps(record, default=datetime.isoformat) for record in records]
-                yield pa.record_batch({"line": pa.array(lines, pa.string())})
-                if token is None:
-                    break
-
-    lines = subjects.toDF("subject").mapInArrow(ask, "line string")
-    return materialize(_as_landed(lines, feed, window.end))
-
-
-def _as_landed(lines: DataFrame, feed: Feed, now: datetime) -> DataFrame:
-    """Responses in the form of the feed. A record without ``last_updated`` dates from ``now``."""
-    nested = retyped(feed.attributes, feed.payloads, VARIANT)
-    record = F.from_json("line", columns(nested, last_updated=TEXT, factory_name=TEXT))
-    landed = lines.select(F.inline(F.array(record))).withColumns(
-        {
-            "record_id": F.monotonically_increasing_id(),
-            "last_updated": F.coalesce(times.parse("last_updated"), times.instant(now)),
-            "fetched_at": times.instant(now),
-            **{name: F.to_json(name) for name in feed.payloads},
-        }
-    )
-    return conform(landed, feed.schema)
-
-
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _next_link(body: str | None) -> str | None:
-    try:
-        page = json.loads(body or "")
-    except ValueError:
-        return None
-    return page.get("nextLink") if isinstance(page, dict) else None

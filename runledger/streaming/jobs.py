@@ -7,9 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runledger.functions import times
+from runledger.functions.basics import ColumnOrName
+from runledger.session import materialized
 from runledger.warehouse.store import Warehouse
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -57,6 +61,17 @@ class StreamJob:
         self.start().awaitTermination()
 
 
+@contextmanager
+def dated_batch(
+    warehouse: Warehouse, batch: DataFrame, *moments: ColumnOrName
+) -> Iterator[tuple[DataFrame, set[str]]]:
+    """The batch, computed once, and the days on which its rows' ``moments`` fall."""
+    found = Observation()
+    days = F.concat(*(F.collect_set(times.date_of(moment).cast("string")) for moment in moments))
+    with materialized(warehouse.spark, batch.observe(found, days.alias("days"))) as rows:
+        yield rows, set(found.get["days"])
+
+
 def first_arrivals(events: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, when it first arrives.
 

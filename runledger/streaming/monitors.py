@@ -12,10 +12,9 @@ from runledger.functions.basics import named, struct_of
 from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, conform
 from runledger.schemas import ACTIVITY_FEED, DOUBLE, LONG, SERVICE, TEXT, UTC_TIME, columns
-from runledger.session import materialized
 from runledger.sources.feeds import keyed
-from runledger.streaming.jobs import StreamJob, first_arrivals
-from runledger.warehouse.store import Warehouse
+from runledger.streaming.jobs import StreamJob, dated_batch, first_arrivals
+from runledger.warehouse.store import Warehouse, gathered_by_day
 from runledger.warehouse.tables import Table
 
 HOURLY_FAILURES = Table(
@@ -28,17 +27,19 @@ HOURLY_FAILURES = Table(
 )
 
 _FIRING = columns(factory_name=TEXT, trigger_run_id=TEXT, fired_at=UTC_TIME)
-UNSTARTED_FIRINGS = Table("unstarted_firings", _FIRING, tuple(_FIRING.names))
+UNSTARTED_FIRINGS = Table("unstarted_firings", _FIRING, tuple(_FIRING.names), by_day_of="fired_at")
 
 _SERVICE = columns(factory_name=TEXT, linked_service_name=TEXT)
 SERVICE_FAILURES = Table(
     "service_failures",
     columns(_SERVICE, pipeline_run_id=TEXT, activity_run_id=TEXT, last_updated=UTC_TIME),
+    by_day_of="last_updated",
 )
 FAILURE_BURSTS = Table(
     "failure_bursts",
     columns(_SERVICE, burst_start=UTC_TIME, burst_end=UTC_TIME, failures=LONG, runs=LONG),
     (*SERVICE, "burst_start"),
+    by_day_of="burst_end",
 )
 
 
@@ -57,8 +58,8 @@ def hourly_failures(warehouse: Warehouse, activity_feed: DataFrame) -> StreamJob
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        with materialized(warehouse.spark, batch) as touched:
-            warehouse.replace_keys(HOURLY_FAILURES, touched, touched)
+        with dated_batch(warehouse, batch, "hour_start") as (touched, days):
+            warehouse.replace_keys(HOURLY_FAILURES, touched, touched, days)
 
     return StreamJob(warehouse, HOURLY_FAILURES.name, hours, apply)
 
@@ -106,13 +107,20 @@ def unstarted_firings(
     fired_at, deadline = F.col("fired_at"), F.col("fired_at") + F.lit(patience)
     is_answered = (F.col("last_own") >= fired_at) | (F.col("first_following") <= deadline)
 
+    # Every firing and every answer of a batch has touched the slot that its alerts lie in.
+    slot_start = times.instant(times.EPOCH) + F.col("slot") * F.lit(patience)
+    steps = [*(times.DAY * n for n in range(patience.days + 1)), patience - times.MICROSECOND]
+
     def apply(batch: DataFrame, _: int) -> None:
-        with materialized(warehouse.spark, batch) as arrived:
+        moments = (F.try_add(slot_start, F.lit(step)) for step in steps)
+        with dated_batch(warehouse, batch, *moments) as (arrived, days):
+            days &= warehouse.parts(UNSTARTED_FIRINGS)
             fired = arrived.where(F.isnull("slot")).select(firing)
             answers = arrived.where(F.isnotnull("slot")).select(*slots.columns)
-            alerts = concat([warehouse.read(UNSTARTED_FIRINGS), fired]).distinct()
+            alerts = concat([warehouse.read(UNSTARTED_FIRINGS, days), fired]).distinct()
             checked = alerts.select("*", slot_of_firing).join(answers, id_and_slot, "left")
-            warehouse.replace(UNSTARTED_FIRINGS, checked.where(~is_answered.eqNullSafe(True)))
+            left = gathered_by_day(UNSTARTED_FIRINGS, checked.where(~is_answered.eqNullSafe(True)))
+            warehouse.add_to_days(UNSTARTED_FIRINGS, left, days)
 
     return StreamJob(warehouse, UNSTARTED_FIRINGS.name, concat([slots, firings]), apply)
 
@@ -156,30 +164,41 @@ def failure_bursts(
 ) -> StreamJob:
     """Keep ``failure_bursts``: likely outages of a linked service. A late failure can join two.
 
-    A batch has the bursts of its services found anew, from as far back as it can have any effect:
-    the reach of a series too short to be stored, or the start of a stored burst within that reach.
+    A batch has the bursts of its services found anew, as far around it as it can have any effect:
+    the reach of a series too short to be stored, or the ends of a stored burst within that reach.
+    Only the failures of those days are read, and only the days of those bursts rewritten.
     """
     counts = outcomes.failed() & (F.col("linked_service_name") != "")
     failures = conform(keyed(activity_feed, ACTIVITY_FEED).where(counts), SERVICE_FAILURES.schema)
-    since, failed_at = F.col("since"), F.col("last_updated")
-
-    def earliest_per_service(rows: DataFrame, moment: Column) -> DataFrame:
-        return rows.groupBy(*SERVICE).agg(F.min(moment).alias("since"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not warehouse.append(SERVICE_FAILURES, batch, batch_id):
-            return
-        arrived = warehouse.read(SERVICE_FAILURES, [str(batch_id)])
-        reach = earliest_per_service(arrived, failed_at - F.lit(gap * min_failures))
-        stored = lookup(warehouse.read(FAILURE_BURSTS), reach, SERVICE)
-        affected = stored.where(F.col("burst_end") >= since)
-        starts = earliest_per_service(concat([reach, affected]), F.least(since, "burst_start"))
-        with materialized(warehouse.spark, starts) as scope:
-            # As a literal, the earliest instant lets the scan skip the files of older failures.
-            earliest = times.instant(scope.agg(F.min(since)).first()[0])
-            recent = warehouse.read(SERVICE_FAILURES).where(failed_at >= earliest).distinct()
-            in_scope = lookup(recent, scope, SERVICE).where(failed_at >= since)
+    since, until, failed_at = F.col("since"), F.col("until"), F.col("last_updated")
+    earliest, latest = (failed_at + F.lit(sign * gap * min_failures) for sign in (-1, 1))
+
+    def span_per_service(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        return rows.groupBy(*SERVICE).agg(*named(since=F.min(start), until=F.max(end)))
+
+    def read_between(table: Table, first_day: str, last_day: str = "9999-12-31") -> DataFrame:
+        days = [day for day in warehouse.parts(table) if first_day <= day <= last_day]
+        return warehouse.read(table, days)
+
+    def find_anew(reach: DataFrame, affected: DataFrame, affected_days: set[str]) -> None:
+        ends = F.least(since, "burst_start"), F.greatest(until, "burst_end")
+        spans = span_per_service(concat([reach, affected]), *ends)
+        with dated_batch(warehouse, spans, since, until) as (scope, days):
+            nearby = read_between(SERVICE_FAILURES, min(days), max(days)).distinct()
+            in_scope = lookup(nearby, scope, SERVICE).where(failed_at.between(since, until))
             bursts = find_bursts(in_scope, gap, min_failures)
-            warehouse.replace_keys(FAILURE_BURSTS, bursts, affected)
+            warehouse.replace_keys(FAILURE_BURSTS, bursts, affected, affected_days)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with dated_batch(warehouse, batch, earliest) as (arrived, days):
+            if not days:
+                return
+            # A repeated batch adds its failures again, but they are only ever read distinct.
+            warehouse.add_to_days(SERVICE_FAILURES, gathered_by_day(SERVICE_FAILURES, arrived))
+            reach = span_per_service(arrived, earliest, latest)
+            stored = lookup(read_between(FAILURE_BURSTS, min(days)), reach, SERVICE)
+            overlapping = (F.col("burst_end") >= since) & (F.col("burst_start") <= until)
+            with dated_batch(warehouse, stored.where(overlapping), "burst_end") as affected:
+                find_anew(reach, *affected)
 
     return StreamJob(warehouse, FAILURE_BURSTS.name, failures, apply)

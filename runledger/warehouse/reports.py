@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
+from datetime import datetime
 
 from runledger.functions import times
 from runledger.operators.merge import Stamp
@@ -15,11 +17,13 @@ from runledger.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The counts that tell what a load left undone.
+SHORTFALLS = ("truncated", "broken", "waiting")
+
+_COUNTS = ("inserted", "updated", "kept", "rejected", *SHORTFALLS, "rows_after")
 LOAD_REPORT = Table(
     "load_report",
-    columns(
-        table_name=TEXT, inserted=LONG, updated=LONG, kept=LONG, rejected=LONG, rows_after=LONG
-    ),
+    columns(table_name=TEXT, **dict.fromkeys(_COUNTS, LONG)),
     bookkeeping=columns(loaded_at=UTC_TIME, loaded_by=TEXT),
 )
 JOB_METRICS = Table("job_metrics", columns(job=TEXT, metric=TEXT, value=DOUBLE, noted_at=UTC_TIME))
@@ -27,25 +31,70 @@ JOB_METRICS = Table("job_metrics", columns(job=TEXT, metric=TEXT, value=DOUBLE,
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did to one table. A matched row counts as updated even if nothing changed."""
+    """What one load did to one table. A matched row counts as updated even if nothing changed.
+
+    ``truncated`` and ``broken`` count the factories whose rows were left alone for that reason, and
+    ``waiting`` the queued runs for which the service had no activity yet.
+    """
 
     table_name: str
     inserted: int = 0
     updated: int = 0
     kept: int = 0
     rejected: int = 0
+    truncated: int = 0
+    broken: int = 0
+    waiting: int = 0
 
     @property
     def rows_after(self) -> int:
         return self.inserted + self.updated + self.kept
 
 
-def record_loads(warehouse: Warehouse, reports: Sequence[LoadReport], stamp: Stamp) -> None:
-    """Add finished loads to the ``load_report`` table."""
+def record_loads(
+    warehouse: Warehouse, reports: Sequence[LoadReport], stamp: Stamp, load: str | None = None
+) -> None:
+    """Add the reports of one load to ``load_report``. A repeat takes the place of the first.
+
+    The load is known by its first table and its name, by default its time.
+    """
     for report in reports:
         log.info("%s", report)
     rows = [(*astuple(report), report.rows_after, stamp.now, stamp.user) for report in reports]
-    warehouse.append(LOAD_REPORT, figures(warehouse.spark, rows, LOAD_REPORT.stored_schema))
+    batch = _batch_name(reports[0], load or times.label(stamp.now))
+    warehouse.append(LOAD_REPORT, figures(warehouse.spark, rows, LOAD_REPORT.stored_schema), batch)
+
+
+def _batch_name(report: LoadReport, load: str) -> str:
+    return f"{report.table_name}-{load}"
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """A merge's report, saved within the merge's own write so that no stop can separate the two."""
+
+    load: str
+    stamp: Stamp
+    report: LoadReport
+
+    @property
+    def note(self) -> str:
+        return json.dumps(asdict(self), default=datetime.isoformat)
+
+    def record(self, warehouse: Warehouse) -> None:
+        record_loads(warehouse, [self.report], self.stamp, self.load)
+
+    @classmethod
+    def settle_last(cls, warehouse: Warehouse, table: Table) -> Receipt | None:
+        """The receipt of a table's last merge. If a stop kept it from being recorded, it is now."""
+        if (note := warehouse.last_note(table)) is None:
+            return None
+        load, stamp, report = json.loads(note).values()
+        stamp = Stamp(datetime.fromisoformat(stamp["now"]), stamp["user"])
+        receipt = cls(load, stamp, LoadReport(**report))
+        if _batch_name(receipt.report, load) not in warehouse.parts(LOAD_REPORT):
+            receipt.record(warehouse)
+        return receipt
 
 
 def record_metrics(warehouse: Warehouse, job: str, **metrics: float | None) -> None:

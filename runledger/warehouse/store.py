@@ -6,34 +6,52 @@ would replace. So each write goes to a new numbered folder, and counts only once
 
     activity_runs/000001-all/day=2024-03-01    the whole table
     activity_runs/000002-days/day=2024-03-01   takes the place of that day
+    activity_runs/000003-adds/day=2024-03-01   adds to that day, unless marked as replacing it
     activity_runs_rejects/000001-batch-7       adds rows, or takes the place of batch 7
 
-Nothing is ever deleted, so readers are undisturbed by writers. Each table needs a single writer.
+Writes delete nothing, so readers are undisturbed by them. Each table needs a single writer.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections import ChainMap
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runledger.folders import Folder
+from runledger.folders import Folder, NewFolder
 from runledger.functions import times
 from runledger.operators.rows import concat, conform, counted
 from runledger.session import PARQUET_OPTIONS, fresh_path
 from runledger.warehouse.tables import Table
 
-_WRITE = re.compile(r"(?P<number>\d+)-(?P<scope>all|days|batch-(?P<batch>[\w.-]+))")
-_DAY = "day"
+_WRITE = re.compile(r"(?P<number>\d+)-(?P<scope>all|days|adds|batch-(?P<batch>[\w.-]+))")
+_DAY, _REPLACES, _NOTE = "day", "_replaces", "_note"
 _WRITE_OPTIONS = PARQUET_OPTIONS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def day_of(table: Table) -> Column:
     """The partition of each row, as ``YYYY-MM-DD``."""
-    return times.date_of(table.by_day_of).cast("string").alias(_DAY)
+    return times.date_of(F.expr(table.by_day_of)).cast("string").alias(_DAY)
+
+
+def days_in(table: Table, rows: DataFrame) -> set[str]:
+    return {day for (day,) in rows.select(day_of(table)).distinct().collect()}
+
+
+def gathered_by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows of many days, dealt so that not every task writes a file in each. Large days split."""
+    return rows.select("*", day_of(table)).hint("rebalance", _DAY).drop(_DAY)
+
+
+class _Contents(NamedTuple):
+    """A write's folder for each day or for its batch, and which of those hide earlier writes."""
+
+    folders: dict[str, str]
+    replaced: Collection[str]
 
 
 class Warehouse:
@@ -43,11 +61,12 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         # A finished write never changes, so a stream needn't look at all of them for each batch.
-        self._finished: dict[tuple[str, str], dict[str, str]] = {}
+        self._finished: dict[tuple[str, str], _Contents] = {}
+        self._own: dict[tuple[str, str], NewFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder."""
+        """An empty warehouse in the shared folder. It lasts until Spark exits."""
         return cls(spark, fresh_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
@@ -55,13 +74,17 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written, be it without rows."""
-        return bool(self._current_writes(table))
+        return any(self._current_writes(table))
+
+    def parts(self, table: Table) -> set[str]:
+        """The days of a table, or the names of its batches."""
+        return {name for name, _ in self._current_folders(table)}
 
     def read(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or ``only`` some days or batches. Empty if never written."""
         paths = [
-            self.path(f"{table.name}/{part}")
-            for name, part in self._current_parts(table).items()
+            self.path(f"{table.name}/{folder}")
+            for name, folder in self._current_folders(table)
             if only is None or name in only
         ]
         if not paths:
@@ -70,49 +93,76 @@ class Warehouse:
 
     def path_pattern(self, table: Table) -> str:
         """A glob for the folders that make up the table now, for other Parquet readers."""
-        return f"{self.path(table.name)}/{{{','.join(self._current_parts(table).values())}}}"
+        folders = (folder for _, folder in self._current_folders(table))
+        return f"{self.path(table.name)}/{{{','.join(folders)}}}"
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
+    def replace(self, table: Table, rows: DataFrame, note: str | None = None) -> int:
         """Make ``rows`` the whole table, even if there are none."""
-        return self._write(table, rows, "all")
+        return self._write(table, rows, "all", (), note)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[str] = ()) -> int:
         """Make ``rows`` the whole content of the days they fall on, and of ``days``."""
         return self._write(table, rows, "days", days)
 
-    def replace_keys(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Drop the stored rows with one of ``keys`` and add ``rows``, in one step."""
+    def add_to_days(
+        self, table: Table, rows: DataFrame, emptied: Collection[str] = (), note: str | None = None
+    ) -> int:
+        """Drop the stored rows of the ``emptied`` days and add ``rows`` to theirs, in one step."""
+        return self._write(table, rows, "adds", emptied, note)
+
+    def last_note(self, table: Table) -> str | None:
+        """The note of the newest write that has one. It counts exactly if that write does."""
+        folder = self._folder(table)
+        notes = (f"{write}/{_NOTE}" for write, _ in self._current_writes(table))
+        return next(map(folder.read_text, filter(folder.holds, notes)), None)
+
+    def replace_keys(
+        self, table: Table, rows: DataFrame, keys: DataFrame, days: Collection[str] | None = None
+    ) -> None:
+        """Drop the stored rows with one of ``keys`` and add ``rows``, in one step.
+
+        Naming the ``days`` on which those keys can lie saves a search of the whole table.
+        """
         key = list(table.key)
         keys, rows = keys.select(*key), conform(rows, table.stored_schema)
-        stored = self.read(table)
         if not table.by_day_of:
-            self.replace(table, concat([stored.join(keys, key, "left_anti"), rows]))
+            self.replace(table, concat([self.read(table).join(keys, key, "left_anti"), rows]))
             return
-        touched = concat([stored.join(keys, key, "left_semi"), rows])
-        days = [day for (day,) in touched.select(day_of(table)).distinct().collect()]
+        if days is None:
+            days = days_in(table, self.read(table).join(keys, key, "left_semi"))
+        days = self.parts(table).intersection(days)
         kept = self.read(table, days).join(keys, key, "left_anti")
-        by_day = concat([kept, rows]).select("*", day_of(table)).hint("rebalance", _DAY)
-        self.replace_days(table, by_day, days)
+        self.add_to_days(table, gathered_by_day(table, concat([kept, rows])), days)
 
     def append(self, table: Table, rows: DataFrame, batch: str | int | None = None) -> int:
         """Add ``rows``. Naming the ``batch`` makes a repeat harmless: it replaces the first try."""
         if table.by_day_of:
-            raise ValueError(f"{table.name} is partitioned by day; replace days of it instead.")
+            raise ValueError(f"{table.name} is partitioned by day; add to its days instead.")
         return self._write(table, rows, f"batch-{uuid.uuid4().hex if batch is None else batch}")
 
     def compact(self, table: Table) -> int:
         """Rewrite a table that many small writes have built. Its batches lose their names."""
-        return self.replace(table, self.read(table))
+        rows = gathered_by_day(table, self.read(table)) if table.by_day_of else self.read(table)
+        return self.replace(table, rows, self.last_note(table))
 
     def unused_paths(self, table: Table) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove between loads."""
-        current = set(self._current_parts(table).values())
-        whole = [write for write in self._current_writes(table) if _scope(write) == "all"]
+        return [self.path(f"{table.name}/{folder}") for folder in self._unused(table)]
+
+    def release(self, table: Table) -> None:
+        """Remove those of the unused folders that this very object has written."""
+        for write, _, day in (folder.partition("/") for folder in self._unused(table)):
+            if own := self._own.get((table.name, write)):
+                own.remove(day or ".")
+
+    def _unused(self, table: Table) -> list[str]:
+        current = {folder for _, folder in self._current_folders(table)}
+        whole = [write for write, _ in self._current_writes(table) if _scope(write) == "all"]
         unused = []
         for write in self._writes(table):
-            parts = set(self._parts_of(table, write).values())
-            unused += sorted(parts - current) if parts & current or write in whole else [write]
-        return [self.path(f"{table.name}/{folder}") for folder in unused]
+            folders = set(self._contents(table, write).folders.values())
+            unused += sorted(folders - current) if folders & current or write in whole else [write]
+        return unused
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.path(table.name))
@@ -120,44 +170,62 @@ class Warehouse:
     def _writes(self, table: Table) -> list[str]:
         return sorted(filter(_WRITE.fullmatch, self._folder(table).names()), key=_number)
 
-    def _current_writes(self, table: Table) -> dict[str, dict[str, str]]:
-        """The finished writes with their parts, newest first, back to one of the whole table."""
-        folder, current = self._folder(table), {}
+    def _current_writes(self, table: Table) -> Iterator[tuple[str, _Contents]]:
+        """The finished writes, newest first, back to one of the whole table."""
+        folder = self._folder(table)
         for write in reversed(self._writes(table)):
             known_as = (table.name, write)
             if known_as not in self._finished:
                 if not folder.holds(f"{write}/_SUCCESS"):
                     continue
-                self._finished[known_as] = self._parts_of(table, write)
-            current[write] = self._finished[known_as]
+                self._finished[known_as] = self._contents(table, write)
+            yield write, self._finished[known_as]
             if _scope(write) == "all":
                 break
-        return current
 
-    def _parts_of(self, table: Table, write: str) -> dict[str, str]:
-        """The folder of each day that a write holds, or of its batch."""
+    def _contents(self, table: Table, write: str) -> _Contents:
         if not table.by_day_of:
-            return {_WRITE.fullmatch(write)["batch"] or "": write}
-        days = [name for name in self._folder(table).names(write) if name.startswith(f"{_DAY}=")]
-        return {name.removeprefix(f"{_DAY}="): f"{write}/{name}" for name in days}
-
-    def _current_parts(self, table: Table) -> dict[str, str]:
-        """The newest folder of each day, or of each batch."""
-        return dict(ChainMap(*self._current_writes(table).values()))
-
-    def _write(self, table: Table, rows: DataFrame, scope: str, days: Collection[str] = ()) -> int:
+            folders = {_WRITE.fullmatch(write)["batch"] or "": write}
+            return _Contents(folders, folders)
+        names = [name.partition("=") for name in self._folder(table).names(write)]
+        folders = {day: f"{write}/{_DAY}={day}" for kind, _, day in names if kind == _DAY}
+        marked = {day for kind, _, day in names if kind == _REPLACES}
+        return _Contents(folders, marked if _scope(write) == "adds" else folders)
+
+    def _current_folders(self, table: Table) -> Iterator[tuple[str, str]]:
+        """Each folder that no later write has replaced, with its day or batch."""
+        replaced: set[str] = set()
+        for _, contents in self._current_writes(table):
+            yield from (part for part in contents.folders.items() if part[0] not in replaced)
+            replaced.update(contents.replaced)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        scope: str,
+        days: Collection[str] = (),
+        note: str | None = None,
+    ) -> int:
         write = f"{max(map(_number, self._writes(table)), default=0) + 1:06d}-{scope}"
         if not _WRITE.fullmatch(write):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-': {scope}")
+        folder = NewFolder(self.spark, self.path(f"{table.name}/{write}"))
+        self._own[table.name, write] = folder
         for day in days:
-            self._folder(table).make(f"{write}/{_DAY}={day}")
+            folder.make(f"{_DAY}={day}")
+            folder.make(f"{_REPLACES}={day}")
+        if note is not None:
+            folder.write_text(_NOTE, note)
 
         rows, counts = counted(conform(rows, table.stored_schema))
         if table.by_day_of:
-            writer = rows.select("*", day_of(table)).write.partitionBy(_DAY)
+            # In key order, a search for few keys can skip most pages of a file.
+            rows = rows.select("*", day_of(table)).sortWithinPartitions(_DAY, *table.key)
+            writer = rows.write.partitionBy(_DAY)
         else:
             writer = rows.write
-        writer.options(**_WRITE_OPTIONS).mode("append").parquet(self.path(f"{table.name}/{write}"))
+        writer.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
         return counts.get["rows"]
 
 

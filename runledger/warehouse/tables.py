@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from runledger.schemas import BOOLEAN, LONG, TEXT, TEXTS, UTC_TIME, VARIANT, Fee
 class Table:
     """A stored table.
 
-    ``by_day_of`` names a time column whose date partitions the table. ``period`` names the start
+    ``by_day_of`` is the time, in SQL, whose date partitions the table. ``period`` names the start
     and end columns that hold 1900 and 2999 when open. ``bookkeeping`` columns are stored for the
     loads' own use and are not shown to readers.
     """
@@ -64,15 +64,19 @@ class SnapshotTable(Table):
 class RunTable(Table):
     """Run history, merged from ``feed``.
 
-    Rows lie in the partition of the day they were inserted. That day never changes, and updates
-    mostly concern recent runs, so a merge rewrites a few partitions and not the table.
+    A row lies in the partition of ``first_seen``, when the service made the version that inserted
+    it. That spreads a backfill over its history and never changes, so a merge rewrites a few days
+    and not the table. ``narrowed`` marks the rows last written by a load of some factories only.
     """
 
     feed: Feed
-    by_day_of: str | None = "etl_insert_ts"
+    by_day_of: str | None = "coalesce(first_seen, etl_insert_ts)"
     bookkeeping: StructType = field(
         default_factory=lambda: columns(
-            source_version=columns(last_updated=UTC_TIME, record_id=LONG)
+            source_version=columns(last_updated=UTC_TIME, record_id=LONG),
+            first_seen=UTC_TIME,
+            factory_name=TEXT,
+            narrowed=BOOLEAN,
         )
     )
 
@@ -86,7 +90,12 @@ class RunTable(Table):
     def rejects(self) -> Table:
         """Refused records, unchanged, with the reason."""
         schema = columns(self.feed.schema, reason=TEXT, bad_column=TEXT, unparsed_line=TEXT)
-        return Table(f"{self.name}_rejects", schema)
+        return Table(f"{self.name}_rejects", schema, bookkeeping=columns(quarantined_at=UTC_TIME))
+
+    @property
+    def archive(self) -> Table:
+        """The finished runs that were moved out of the table, unchanged."""
+        return replace(self, name=f"{self.name}_archive")
 
     @property
     def text_schema(self) -> StructType:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from functools import cache, cached_property
 from graphlib import CycleError, TopologicalSorter
+from itertools import product
 
 import pyarrow.parquet as pq
 
@@ -122,7 +123,7 @@ def clean(table, record):
     row |= {name: dumps(or_empty_object(filled(loads(record[name])))) for name in table.payloads}
     row |= {name: row[name] or default for name, default in zip(table.period, OPEN_PERIOD)}
     row["duration_hh_mi_ss"] = clock(record.get("duration_in_ms"))
-    return {name: row[name] for name in table.schema.names if name not in AUDIT}
+    return {name: row[name] for name in (*table.schema.names, "factory_name") if name not in AUDIT}
 
 
 def newest_clean(table, records):
@@ -146,15 +147,14 @@ def in_window(stored, records, now=NOW, days=1):
     return [record for record in records if start <= record["last_updated"] <= now]
 
 
-def of_queued_runs(runs, stored, records, limit=None):
+def queued_runs(runs, stored):
     loaded = {row["pipeline_run_id"] for row in stored}
     still_open = {row["pipeline_run_id"] for row in stored if row["status"] == "InProgress"}
-    queue = {run["run_id"] for run in runs} - (loaded - still_open) - {None}
-    if limit is not None:
-        waiting = sorted(
-            (run["etl_update_ts"], run["run_id"]) for run in runs if run["run_id"] in queue
-        )
-        queue = {run_id for _, run_id in waiting[:limit]}
+    return {run["run_id"] for run in runs} - (loaded - still_open) - {None}
+
+
+def of_queued_runs(runs, stored, records):
+    queue = queued_runs(runs, stored)
     return [record for record in records if record["pipeline_run_id"] in queue]
 
 
@@ -307,13 +307,26 @@ class Landed:
                 return {"elements": elements, "pages": page_no - 1}
         return None
 
-    def latest_elements(self, api_name, page_limits=None):
-        elements = []
-        for factory, listings in self.complete(api_name).items():
-            if page_limits is not None:
-                listings = [one for one in listings if one["pages"] <= page_limits[factory]]
-            elements += listings[-1]["elements"] if listings else []
-        return elements
+    def latest_elements(self, api_name):
+        latest = (listings[-1] for listings in self.complete(api_name).values())
+        return [element for listing in latest for element in listing["elements"]]
+
+    def read_latest(self, api_name, factory, limit=None, now=datetime.max):
+        """How the reading of a factory's latest listing ends, and its elements if it's complete."""
+        own = (
+            (row["listed_at"], row["listing_id"])
+            for row in self.table("listings")
+            if (row["api_name"], row["factory_name"]) == (api_name, factory)
+            if row["listed_at"] <= now
+        )
+        (_, listing_id), page_no = max(own, default=(None, None)), 1
+        while get(page := self.pages.get((listing_id, page_no)), "value", list) is not None:
+            if page.get("nextLink") is None:
+                return "complete", self._chain(listing_id)["elements"]
+            if limit is not None and page_no >= limit:
+                return "truncated", []
+            page_no += 1
+        return "broken", []
 
     def definitions(self, api_name):
         """By factory and name, the current properties."""
@@ -337,9 +350,10 @@ class Expected:
         self._stored = self._landed.stored(ACTIVITY_RUNS)
         self._valid = [record for record in self._activities if is_valid(ACTIVITY_RUNS, record)]
 
-    def _snapshot(self, table, page_limits=None):
+    def _snapshot(self, table, elements=None):
         """A snapshot table's rows and its number of rejects."""
-        elements = self._landed.latest_elements(table.api_name, page_limits)
+        if elements is None:
+            elements = self._landed.latest_elements(table.api_name)
         as_row = trigger_row if table.api_name == schemas.TRIGGERS_API else resource_row
         rows = [as_row(element) | stamp() for element in elements if is_resource(element)]
         if table.name.endswith("_triggers"):
@@ -368,12 +382,12 @@ class Expected:
     def load_tumbling_triggers(self):
         return self._snapshot(tables.TUMBLING_TRIGGERS)[0]
 
-    def _batch(self, table, runs=None, limit=None, days=1):
+    def _batch(self, table, runs=None, days=1):
         records = in_window(self._landed.stored(table), self._landed.feed(table), days=days)
         if table is not ACTIVITY_RUNS:
             return records
         runs = runs or self._landed.stored(WORKFLOW_RUNS)
-        return of_queued_runs(runs, self._stored, records, limit)
+        return of_queued_runs(runs, self._stored, records)
 
     def _merged(self, table, records):
         return merged(table, self._landed.stored(table), records)
@@ -387,8 +401,8 @@ class Expected:
     def sync_activity_runs(self):
         return shown(ACTIVITY_RUNS, self._merged(ACTIVITY_RUNS, self._batch(ACTIVITY_RUNS)))
 
-    def _snapshot_report(self, table, page_limits=None):
-        rows, rejected = self._snapshot(table, page_limits)
+    def _snapshot_report(self, table, elements=None):
+        rows, rejected = self._snapshot(table, elements)
         return report(table, Counter(insert=len(rows)), rejected)
 
     def _merge_report(self, table, batch):
@@ -400,20 +414,120 @@ class Expected:
         for table in tables.RUN_TABLES:
             yield self._merge_report(table, self._batch(table, runs=self.sync_workflow_runs()))
 
+    def _asked(self, api_name):
+        """By factory, the largest limit and lookback that are asked of this API."""
+        widest = defaultdict(lambda: (0, 0))
+        for factory, *arguments in accepted(self._landed.table("load_requests"), api_name):
+            widest[factory] = tuple(map(max, widest[factory], arguments))
+        return widest
+
+    def _requested_listings(self, table):
+        read, api_name = self._landed.read_latest, table.api_name
+        return {name: read(api_name, name, cap) for name, (cap, _) in self._asked(api_name).items()}
+
+    def _requested_records(self, table):
+        runs = self._runs_after_requests() if table is ACTIVITY_RUNS else None
+        return {
+            name: [one for one in self._batch(table, runs, days) if one["factory_name"] == name]
+            for name, (_, days) in self._asked(RUN_APIS[table.name]).items()
+        }
+
+    def _runs_after_requests(self):
+        return self._merged(WORKFLOW_RUNS, sum(self._requested_records(WORKFLOW_RUNS).values(), []))
+
     def load_report(self):
-        requests, runs = self._landed.table("load_requests"), None
+        nothing_left = {"truncated": 0, "broken": 0, "waiting": 0}
+        for table in tables.SNAPSHOT_TABLES:
+            if read := self._requested_listings(table):
+                outcomes, elements = zip(*read.values())
+                left = {name: outcomes.count(name) for name in nothing_left}
+                yield self._snapshot_report(table, sum(elements, [])) | left
+        for table in tables.RUN_TABLES:
+            if batches := self._requested_records(table):
+                batch, left = sum(batches.values(), []), nothing_left
+                if table is ACTIVITY_RUNS:
+                    queue = queued_runs(self._runs_after_requests(), self._stored)
+                    answered = {record["pipeline_run_id"] for record in batch}
+                    left = left | {"waiting": len(queue - answered)}
+                yield self._merge_report(table, batch) | left
+
+    def request_outcomes(self):
+        outcomes, impacted, rejected, load_ids = {}, Counter(), Counter(), {}
         for table in tables.SNAPSHOT_TABLES:
-            page_limits = Counter()
-            for factory, limit, _ in accepted(requests, table.api_name):
-                page_limits[factory] = max(page_limits[factory], limit, 1)
-            if page_limits:
-                yield self._snapshot_report(table, page_limits)
-        for table in (WORKFLOW_RUNS, ACTIVITY_RUNS, TRIGGER_RUNS):
-            if asked := list(accepted(requests, RUN_APIS[table.name])):
-                _, limit, days = map(max, zip(*asked))
-                batch = self._batch(table, runs, limit, days)
-                runs = self._merged(table, batch) if table is WORKFLOW_RUNS else None
-                yield self._merge_report(table, batch)
+            for factory, (outcome, elements) in self._requested_listings(table).items():
+                load, counts = (table.api_name, factory), self._snapshot_report(table, elements)
+                outcomes[load] = outcome
+                impacted[load] += counts["inserted"]
+                rejected[load] += counts["rejected"]
+        for table in tables.RUN_TABLES:
+            api_name, batch = RUN_APIS[table.name], sum(self._requested_records(table).values(), [])
+            impacted.update((api_name, row["factory_name"]) for row in newest_clean(table, batch))
+            rejected.update((api_name, r["factory_name"]) for r in batch if not is_valid(table, r))
+
+        names = ("api_name", "factory_name", "load_id", "impacted_rows", "rejected")
+        codes = {"complete": 200, "truncated": 200, "bad_body": 400, "unknown_api": 400}
+        for request in sorted(self._landed.table("load_requests"), key=lambda r: r["request_id"]):
+            body, number, about = loads(request["body"]), request["request_id"], [None] * 5
+            if not isinstance(body, dict):
+                outcome = "bad_body"
+            elif body.get("api_name") not in (*schemas.LISTING_APIS, *RUN_APIS.values()):
+                outcome = "unknown_api"
+            elif not any(accepted([request], body["api_name"])):
+                outcome = "bad_argument"
+            else:
+                load = (body["api_name"], body["factory_name"])
+                outcome = outcomes.get(load, "complete")
+                about = [*load, load_ids.setdefault(load, number), impacted[load], rejected[load]]
+            answer = {"outcome": outcome, "status_code": codes.get(outcome, 500)}
+            yield {"request_id": number} | answer | dict(zip(names, about))
+
+    def refresh_from_service(self):
+        groups, stale, held = defaultdict(set), set(), defaultdict(list)
+        for listing in self._landed.table("listings"):
+            groups[listing["factory_name"]].add(listing["resource_group"])
+        for now, days in ((datetime(2024, 3, 15), 40_000), (NOW, 1)):
+            for table, factory in product(tables.SNAPSHOT_TABLES, groups):
+                outcome, elements = self._landed.read_latest(table.api_name, factory, now=now)
+                if outcome == "complete":
+                    own = [{"factory_name": factory} | stamp(now)]
+                    others = [row for row in held[table] if row["factory_name"] != factory]
+                    held[table] = others + own * len(self._snapshot(table, elements)[0])
+                elif now == NOW:
+                    stale.add((table, factory))
+            for table in (WORKFLOW_RUNS, ACTIVITY_RUNS, TRIGGER_RUNS):
+                batch = in_window(held[table], self._landed.feed(table), now, days)
+                batch = [r for r in batch if r["fetched_at"] <= now and r["factory_name"] in groups]
+                if table is ACTIVITY_RUNS:
+                    homes = {run["run_id"]: run["factory_name"] for run in held[WORKFLOW_RUNS]}
+                    batch = of_queued_runs(held[WORKFLOW_RUNS], held[table], batch)
+                    batch = [r for r in batch if homes[r["pipeline_run_id"]] == r["factory_name"]]
+                held[table] = merged(table, held[table], batch, now)
+
+        for table, factory in product(tables.LOADED_TABLES, groups):
+            stamps = [row["etl_update_ts"] for row in held[table] if row["factory_name"] == factory]
+            yield {
+                "factory_name": factory,
+                "table_name": table.name,
+                "resource_group": min(groups[factory]),
+                "rows_after": len(stamps),
+                "refreshed": stamps.count(NOW),
+                "stale": (table, factory) in stale,
+            }
+
+    def archive_closed_runs(self):
+        def is_closed(row):
+            is_final = row["status"] in ("Succeeded", "Failed", "Cancelled", "Skipped")
+            return is_final and row["etl_update_ts"] < datetime(2024, 3, 1)
+
+        moved = {run["run_id"] for run in self._landed.stored(WORKFLOW_RUNS) if is_closed(run)}
+        moved &= {row["pipeline_run_id"] for row in self._stored}
+        moved -= {row["pipeline_run_id"] for row in self._stored if not is_closed(row)}
+        for table in tables.RUN_TABLES:
+            for row in self._landed.stored(table):
+                run_id = row[table.key[0]]
+                archived = is_closed(row) if table is TRIGGER_RUNS else run_id in moved
+                (values,) = pick([row], "activity_run_id", "status", "etl_update_ts")
+                yield values | {"table_name": table.name, "run_id": run_id, "archived": archived}
 
     def backfill_activity_runs(self):
         return shown(ACTIVITY_RUNS, merged(ACTIVITY_RUNS, [], self._activities))
@@ -607,11 +721,8 @@ class Expected:
         ]
 
     def conform_schema(self):
-        def text(moment):
-            return moment.isoformat(" ", "microseconds").rstrip("0").rstrip(".")
-
         rows = [
-            row | {name: text(row[name]) for name in ACTIVITY_RUNS.period} for row in self._stored
+            row | {name: iso(row[name]) for name in ACTIVITY_RUNS.period} for row in self._stored
         ]
         return pick(rows, *schemas.ACTIVITY_FEED.schema.names)
 

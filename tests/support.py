@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pyarrow as pa
@@ -101,3 +102,21 @@ class StoppingWarehouse(Warehouse):
         if self._stops_at(table):
             raise OSError("stopped on purpose")
         return super()._write(table, *arguments)
+
+
+class WatchedWarehouse(Warehouse):
+    """Notes by table name the days or batches that are read, and how many rows are written."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.parts_read, self.rows_written = defaultdict(set), Counter()
+
+    def read(self, table, only=None):
+        parts = self.parts(table)
+        self.parts_read[table.name] |= parts if only is None else parts.intersection(only)
+        return super().read(table, only)
+
+    def _write(self, table, *arguments):
+        rows = super()._write(table, *arguments)
+        self.rows_written[table.name] += rows
+        return rows

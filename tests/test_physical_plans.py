@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.analytics import queries as analytics
+from runledger.operators.rows import conform
 from runledger.plans import queries as loads
 from runledger.plans import steps
 from runledger.sources.landing import Landing
 from runledger.sources.listings import flatten_pages, is_resource
+from runledger.warehouse.tables import ACTIVITY_RUNS, WORKFLOW_RUNS
 from tests.support import final_plan
 
 
@@ -53,3 +56,25 @@ def test_a_ranking_is_cut_before_the_shuffle(spark, folder):
     assert re.search(
         r"WindowGroupLimit .*, 10, Partial", final_plan(analytics.slowest_activities(spark, folder))
     )
+
+
+def test_an_endless_run_is_split_over_tasks(spark, tmp_path, configure):
+    number, name = F.col("id"), F.md5(F.col("id").cast("string"))
+    runs = spark.range(3000).select(number.alias("run_id"))
+    activities = spark.range(60_000, numPartitions=8).select(
+        F.when(number % 3 == 0, 0).otherwise(number % 2000).alias("pipeline_run_id"),
+        name.alias("activity_run_id"),
+        F.lit("InProgress").alias("status"),
+    )
+    for table, rows in ((WORKFLOW_RUNS, runs), (ACTIVITY_RUNS, activities)):
+        conform(rows, table.text_schema).write.parquet(f"{tmp_path}/stored_{table.name}.parquet")
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 40,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        }
+    )
+    for query in (steps.runs_with_activities, steps.filter_pending):
+        assert "skew=true" in final_plan(query(spark, str(tmp_path)))

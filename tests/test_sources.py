@@ -1,24 +1,44 @@
 """The live sources, against a made-up service that lives in a function, and the SQL source."""
 
+import json
 import time
-from datetime import timezone
+from collections import Counter, defaultdict
+from datetime import timedelta, timezone
 from itertools import islice
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException
 
 from runledger import schemas
 from runledger.operators.merge import Stamp
-from runledger.plans import fetch, sync
+from runledger.plans import fetch, requests, sync
+from runledger.plans.refresh import API_NAMES, Load, refresh
 from runledger.plans.snapshots import load_snapshots
+from runledger.sources.landing import Landing, PastService
 from runledger.sources.listings import Listings
-from runledger.sources.service import Quota, TimeWindow, live_activities, live_pages, live_runs
+from runledger.sources.live import (
+    LiveService,
+    PartialAnswer,
+    Quota,
+    live_activities,
+    live_pages,
+    live_runs,
+)
+from runledger.sources.service import TimeWindow
 from runledger.sources.sql import run_sql, warehouse_tables
 from runledger.warehouse.reports import JOB_METRICS
-from runledger.warehouse.tables import ACTIVITY_RUNS, DATASETS, WORKFLOW_RUNS
+from runledger.warehouse.store import Warehouse
+from runledger.warehouse.tables import (
+    ACTIVITY_RUNS,
+    DATASETS,
+    LOADED_TABLES,
+    RUN_TABLES,
+    WORKFLOW_RUNS,
+)
+from tests import brute_force
 from tests.support import frame, march, page, resource, tuples
 
-UNHURRIED = Quota(calls_per_minute=600_000, tasks=2)
+UNHURRIED = Quota(calls_per_minute=600_000, tasks=2, attempts=3, pause_seconds=0, slice_seconds=0)
 WINDOW = TimeWindow(march(1), march(2))
 
 
@@ -35,12 +55,12 @@ def serve_page(listing, link):
     return page(resource("c"))
 
 
-def serve_activities(run_id, window, token):
+def serve_activities(subject, window, token):
     """Two responses of one activity each, but nothing for the run 'quiet'."""
-    if run_id == "quiet":
+    if subject.run_id == "quiet":
         return [], None
     record = {
-        "pipeline_run_id": run_id,
+        "pipeline_run_id": subject.run_id,
         "activity_run_id": token or "first",
         "status": "Succeeded",
         "activity_run_start": window.start.replace(tzinfo=timezone.utc),
@@ -51,6 +71,12 @@ def serve_activities(run_id, window, token):
     return [record], None if token else "second"
 
 
+@pytest.fixture
+def factories(spark):
+    names = [("group", "a"), ("group", "b"), ("group", "a")]
+    return frame(spark, "resource_group string, factory_name string", names)
+
+
 @pytest.fixture
 def queue(spark):
     runs = [("r2", march(1)), ("r1", march(1)), ("r0", march(2)), ("quiet", march(3))]
@@ -75,16 +101,16 @@ def test_live_pages_are_followed_up_to_the_cap(spark, warehouse):
     assert tuples(warehouse.read(DATASETS), "name") == [("a",), ("b",), ("c",)]
 
 
-def test_live_activities_are_fetched_in_slices_with_all_responses(warehouse, queue):
-    source = live_activities(serve_activities, UNHURRIED)
+def test_live_activities_are_fetched_in_slices_with_all_responses(warehouse, factories, queue):
+    source = live_activities(factories, serve_activities, UNHURRIED)
     fetched = fetch.fetch_activities(warehouse, queue, source, WINDOW, slice_size=2)
     assert tuples(fetched) == [("quiet", 2, 0), ("r0", 2, 2), ("r1", 1, 2), ("r2", 1, 2)]
     metrics = dict(tuples(warehouse.read(JOB_METRICS), "metric", "value"))
     assert metrics == {"runs": 4, "records": 6, "runs_without_records": 1}
 
 
-def test_a_sync_from_the_live_service_can_be_queried_in_sql(spark, warehouse, queue):
-    job = sync.ActivitySync(warehouse, live_activities(serve_activities, UNHURRIED))
+def test_a_sync_from_the_live_service_can_be_queried_in_sql(spark, warehouse, factories, queue):
+    job = sync.ActivitySync(warehouse, live_activities(factories, serve_activities, UNHURRIED))
     assert job.run(Stamp(march(2), "me"), queue).inserted == 6
     statement = """
         SELECT activity_run_start, input:filter::string, to_json(error), to_json(output)
@@ -100,25 +126,113 @@ def test_a_sync_from_the_live_service_can_be_queried_in_sql(spark, warehouse, qu
         run_sql(spark, "SELECT nothing FROM activity_runs", tables)
 
 
-def test_workflow_runs_are_synced_factory_by_factory(spark, warehouse):
-    def serve_runs(factory, window, token):
+def test_workflow_runs_are_synced_factory_by_factory(warehouse, factories):
+    def serve_runs(subject, window, token):
         status, updated = ("InProgress", window.start) if token else ("Succeeded", window.end)
-        record = {"run_id": factory, "status": status, "last_updated": updated, "is_latest": True}
-        return [record], None if token else "older"
+        record = {"status": status, "last_updated": updated, "is_latest": True}
+        return [record | {"run_id": subject.factory_name}], None if token else "older"
 
-    factories = frame(spark, "factory_name string", [("a",), ("b",), ("a",)])
     source = live_runs(schemas.WORKFLOW_FEED, factories, serve_runs, UNHURRIED)
     assert sync.sync_runs(warehouse, WORKFLOW_RUNS, source, Stamp(march(2), "me")).inserted == 2
     stored = tuples(warehouse.read(WORKFLOW_RUNS), "run_id", "status", "last_updated", "is_latest")
     assert stored == [(name, "Succeeded", march(2), True) for name in "ab"]
 
 
-def test_a_failing_call_is_not_mistaken_for_an_empty_answer(queue):
+def test_a_failing_call_is_not_mistaken_for_an_empty_answer(factories, queue):
     def unreachable(*_):
         raise ConnectionError("no route")
 
-    with pytest.raises(PythonException, match="no route"):
-        live_activities(unreachable, UNHURRIED)(queue, WINDOW)
+    with pytest.raises(PartialAnswer, match="no route"):
+        live_activities(factories, unreachable, UNHURRIED)(queue, WINDOW)
+
+
+def test_a_record_keeps_its_factory_and_its_own_id_across_fetches(factories):
+    def serve_runs(subject, window, token):
+        return [{"run_id": "always"}, {"run_id": str(window.end)}], None
+
+    source = live_runs(schemas.WORKFLOW_FEED, factories, serve_runs, UNHURRIED)
+    fetched = source(WINDOW).union(source(TimeWindow(march(2), march(3))))
+    records = set(tuples(fetched, "record_id", "factory_name", "run_id"))
+    assert len(records) == len({record_id for record_id, *_ in records}) == 6
+    assert Counter(factory for _, factory, _ in records) == {"a": 3, "b": 3}
+
+
+def test_a_factory_that_is_down_breaks_only_its_own_requests(spark, warehouse, factories):
+    def serve_runs(subject, window, token):
+        if token and subject.factory_name == "down":
+            raise ConnectionError("no route")
+        return [{"run_id": f"{subject.factory_name} {token}"}], None if token else "more"
+
+    bodies = [
+        json.dumps({"api_name": api_name, "resource_group": "group", "factory_name": factory})
+        for api_name in (schemas.WORKFLOW_RUNS_API, schemas.DATASETS_API)
+        for factory in ("a", "down")
+    ]
+    posted = frame(spark, schemas.REQUESTS, [(n, march(1), body) for n, body in enumerate(bodies)])
+    service = LiveService(factories, serve_page, serve_runs, UNHURRIED)
+    requests.serve(warehouse, service, posted, Stamp(march(2), "me"))
+    answers = warehouse.read(requests.REQUEST_OUTCOMES)
+    assert tuples(answers, "request_id", "status_code", "impacted_rows") == [
+        (0, 200, 2),
+        (1, 500, 0),
+        (2, 200, 3),
+        (3, 500, 0),
+    ]
+    assert tuples(warehouse.read(WORKFLOW_RUNS), "factory_name") == [("a",), ("a",)]
+
+
+class SampleService:
+    """Answers calls from the valid records of a landing folder, but refuses each call once."""
+
+    def __init__(self, folder, now):
+        landed, self._calls = brute_force.Landed(folder), Counter()
+        pages, listings = landed.table("listing_pages"), landed.table("listings")
+        self._bodies = {(row["listing_id"], row["page_no"]): row["body"] for row in pages}
+        in_order = sorted(listings, key=lambda row: (row["listed_at"], row["listing_id"]))
+        self._latest = {
+            (row["api_name"], row["factory_name"]): row["listing_id"]
+            for row in in_order
+            if row["listed_at"] <= now
+        }
+        self._records = defaultdict(list)
+        for table in RUN_TABLES:
+            for record in landed.feed(table):
+                if record["fetched_at"] <= now and brute_force.is_valid(table, record):
+                    place = record["factory_name"], record.get("pipeline_run_id")
+                    nested = {name: json.loads(record[name] or "null") for name in table.payloads}
+                    self._records[brute_force.RUN_APIS[table.name], *place].append(record | nested)
+
+    def _answer_only_the_second(self, *call):
+        self._calls[call] += 1
+        if self._calls[call] != 2:
+            raise ConnectionError("too many calls")
+
+    def page(self, listing, link):
+        self._answer_only_the_second(listing["listing_id"], link)
+        self._calls[listing["listing_id"]] += 1
+        latest = self._latest[listing["api_name"], listing["factory_name"]]
+        return self._bodies.get((latest, self._calls[listing["listing_id"]]))
+
+    def records(self, subject, window, token):
+        self._answer_only_the_second(subject, token)
+        assert subject.resource_group
+        own = self._records[subject.api_name, subject.factory_name, subject.run_id]
+        left = [one for one in own if window.start <= one["last_updated"] <= window.end]
+        left = left[-int(token or 0) :]
+        return left[:50], str(len(left) - 50) if len(left) > 50 else None
+
+
+def test_calls_fill_all_ten_tables_like_the_landed_records(spark, warehouse, samples, tmp_path):
+    folder, stamp = str(samples / "sf0.01"), Stamp(march(15), "me")
+    past, sample = PastService(Landing(spark, folder), stamp.now), SampleService(folder, stamp.now)
+    live = LiveService(past.factories, sample.page, sample.records, UNHURRIED)
+    loads = [Load(name, timedelta.max, max_runs=100) for name in API_NAMES]
+    replayed = Warehouse(spark, str(tmp_path / "replayed"))
+    refresh(warehouse, live, stamp, loads)
+    refresh(replayed, past, stamp, loads)
+    for table in LOADED_TABLES:
+        called, read = (table.as_text(one.read(table)).collect() for one in (warehouse, replayed))
+        assert sorted(map(repr, called)) == sorted(map(repr, read)) != []
 
 
 def test_a_task_spaces_its_calls_by_its_share_of_the_quota():

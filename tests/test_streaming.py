@@ -2,7 +2,9 @@
 
 import json
 import random
+from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +16,11 @@ from runledger.schemas import ACTIVITY_FEED, DATASETS_API, TRIGGER_FEED, WORKFLO
 from runledger.sources.landing import PAGES_TABLE, Landing
 from runledger.streaming import loads, monitors
 from runledger.streaming.jobs import StreamJob
+from runledger.warehouse.reports import LOAD_REPORT
 from runledger.warehouse.tables import ACTIVITY_RUNS
 from tests.support import (
     StoppingWarehouse,
+    WatchedWarehouse,
     activity,
     arrow_table,
     frame,
@@ -100,6 +104,12 @@ def test_a_late_or_repeated_record_changes_no_run(warehouse, activities):
     assert tuples(table.where("etl_update_ts = etl_insert_ts"), "activity_run_id") == [("a",)]
     assert warehouse.read(ACTIVITY_RUNS.rejects).count() == 1
 
+    reports = [(0, 1, 1), (2, 0, 0)]
+    assert tuples(warehouse.read(LOAD_REPORT), "inserted", "updated", "rejected") == reports
+    watched = WatchedWarehouse(warehouse.spark, warehouse.root)
+    job(watched).apply(frame(warehouse.spark, ACTIVITY_FEED.schema, landed(done)), 1)
+    assert not watched.rows_written
+
 
 def test_a_snapshot_switches_only_to_a_newer_complete_listing(spark, warehouse, tmp_path):
     pages = Inbox(spark, tmp_path, PAGES_TABLE, schemas.PAGES)
@@ -130,11 +140,43 @@ def test_a_snapshot_switches_only_to_a_newer_complete_listing(spark, warehouse,
     )
     assert tuples(warehouse.read(loads.RESOURCE_REJECTS), "text") == [("7",)]
 
+    assert warehouse.read(loads.OPEN_PAGES).count() == 0
+
     pages.deliver((4, 1, page()))
     job(warehouse).catch_up()
     assert published() == []
 
 
+def next_batch(make_job, warehouse):
+    """Catch up, check that no scratch folder is left, and return what was read and written."""
+    shared = Path(warehouse.spark.conf.get("spark.checkpoint.dir"))
+    watched, before = WatchedWarehouse(warehouse.spark, warehouse.root), set(shared.iterdir())
+    make_job(watched).catch_up()
+    assert set(shared.iterdir()) == before
+    return watched
+
+
+def test_a_page_touches_only_the_days_of_its_listing_and_the_one_before(spark, warehouse, tmp_path):
+    pages = Inbox(spark, tmp_path, PAGES_TABLE, schemas.PAGES)
+    passes = [(day, DATASETS_API, "group", f"fx{day}", None, march(day)) for day in range(1, 9)]
+
+    def job(target):
+        return loads.switch_snapshots(
+            target, pages.stream, lambda: frame(spark, schemas.LISTINGS, passes)
+        )
+
+    # Listings from 7 on stay open, and listing 9 isn't even known yet.
+    pages.deliver(*((day, 1, page(resource("a"), more=day >= 7)) for day in range(1, 10)))
+    job(warehouse).catch_up()
+    passes.append((9, DATASETS_API, "group", "fx2", None, march(9)))
+    pages.deliver((9, 2, page(resource("b"))))
+    watched = next_batch(job, warehouse)
+    assert watched.parts_read["open_pages"] == {"1900-01-01"}
+    assert watched.parts_read["current_resources"] == {"2024-03-02"}
+    assert +watched.rows_written == {"current_resources": 2, "current_listings": 1}
+    assert tuples(warehouse.read(loads.OPEN_PAGES), "listing_id") == [(7,), (8,)]
+
+
 def test_runs_enter_leave_and_reenter_the_queue(warehouse, runs, activities):
     def job(target):
         return loads.maintain_queue(target, runs.stream, activities.stream)
@@ -181,10 +223,10 @@ def test_an_answer_counts_whether_it_comes_before_or_after_the_firing(
     def job(target):
         return monitors.unstarted_firings(target, firings.stream, runs.stream)
 
-    def fired(name):
+    def fired(name, day=1):
         return {
             "trigger_run_id": name,
-            "trigger_run_timestamp": "2024-03-01T00:10:00Z",
+            "trigger_run_timestamp": march(day, 0, 10).isoformat(),
             "last_updated": march(1),
         }
 
@@ -205,14 +247,19 @@ def test_an_answer_counts_whether_it_comes_before_or_after_the_firing(
     job(warehouse).catch_up()
     assert alerts() == ["just in time", "too late", "too soon"]
 
-    firings.deliver(fired("answered first"), fired("too late"))
+    firings.deliver(fired("answered first"), fired("too late"), fired("another day", 5))
     runs.deliver(started("just in time", "00:25:00"), started("too late", "00:25:00.000001"))
     catch_up_with_stops(job, warehouse)
-    assert alerts() == ["too late", "too soon"]
+    assert alerts() == ["another day", "too late", "too soon"]
+
+    runs.deliver(started("too soon", "00:16:00"))
+    watched = next_batch(job, warehouse)
+    assert watched.parts_read == {"unstarted_firings": {"2024-03-01"}}
+    assert watched.rows_written.total() == 1 and alerts() == ["another day", "too late"]
 
 
 def failure(minutes, service="ls"):
-    at = march(1, *divmod(minutes, 60))
+    at = march(1) + timedelta(minutes=minutes)
     return activity(f"run{minutes % 7}", "a", "Failed", at, linked_service_name=service)
 
 
@@ -233,6 +280,19 @@ def test_a_late_failure_joins_two_bursts(warehouse, activities):
     assert bursts() == [(march(1), 9), (march(1, 10), 3)]
 
 
+def test_a_late_failure_touches_only_the_days_of_its_burst(warehouse, activities):
+    def job(target):
+        return monitors.failure_bursts(target, activities.stream)
+
+    activities.deliver(*(failure(day * 1440 + at) for day in range(9) for at in (-20, -10, 10)))
+    job(warehouse).catch_up()
+    activities.deliver(failure(4 * 1440 + 20))
+    watched = next_batch(job, warehouse)
+    assert watched.parts_read["service_failures"] == {"2024-03-04", "2024-03-05"}
+    assert watched.rows_written == {"service_failures": 1, "failure_bursts": 1}
+    assert tuples(warehouse.read(monitors.FAILURE_BURSTS), "failures") == [(3,)] * 8 + [(4,)]
+
+
 def test_bursts_kept_batch_by_batch_equal_those_found_at_once(warehouse, activities):
     draw = random.Random(3)
     for _ in range(4):

@@ -91,7 +91,7 @@ def test_untouched_days_are_not_rewritten(warehouse, rows):
     }
     assert (
         [writes[f"day=2024-03-0{day}"] for day in (1, 2, 3)]
-        == ["000001-all", "000002-days", "000001-all"]
+        == ["000001-all", "000002-adds", "000001-all"]
     )
 
 
@@ -105,6 +105,17 @@ def test_rewritten_days_and_compaction_free_earlier_folders(warehouse, rows):
     assert len(warehouse.unused_paths(DAILY)) == 3
 
 
+def test_days_are_added_to_and_emptied_and_only_own_folders_released(warehouse, rows):
+    Warehouse(warehouse.spark, warehouse.root).replace(DAILY, rows(1, 2))
+    warehouse.add_to_days(DAILY, rows(3, day=1).union(rows(4, day=2)), note="second")
+    warehouse.add_to_days(DAILY, rows(), emptied=["2024-03-02"])
+    assert len(warehouse.unused_paths(DAILY)) == 2
+    warehouse.release(DAILY)
+    assert warehouse.unused_paths(DAILY) == [warehouse.path("daily/000001-all/day=2024-03-02")]
+    reader = Warehouse(warehouse.spark, warehouse.root)
+    assert keys_in(reader, DAILY) == [1, 3] and reader.last_note(DAILY) == "second"
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, rows):
     files = materialize(rows(1)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
