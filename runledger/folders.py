@@ -17,6 +17,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for clients that don't know the default file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names in this folder or in a subfolder of it; none if that doesn't exist."""
         if not self.holds(inside):
@@ -30,9 +35,9 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._to_path(self._path, name))
 
-    def write_text(self, name: str, text: str) -> None:
+    def write(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._to_path(self._path, name))) as file:
-            file.write(text.encode())
+            file.write(content)
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._to_path(self._path, name))) as file:

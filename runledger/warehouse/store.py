@@ -216,7 +216,7 @@ class Warehouse:
             folder.make(f"{_DAY}={day}")
             folder.make(f"{_REPLACES}={day}")
         if note is not None:
-            folder.write_text(_NOTE, note)
+            folder.write(_NOTE, note.encode())
 
         rows, counts = counted(conform(rows, table.stored_schema))
         if table.by_day_of:
