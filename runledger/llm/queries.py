@@ -12,7 +12,6 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.folders import ScratchFolder
 from runledger.functions.basics import named, struct_of
 from runledger.llm import (
     embedding_dedup,
@@ -28,7 +27,7 @@ from runledger.llm import (
 )
 from runledger.llm.tokens import tokenizer_path
 from runledger.operators.joins import lookup
-from runledger.session import materialize, shared_folder
+from runledger.session import fresh_path, materialize
 
 # The tokenizer files in TOKENIZER_DIR, and the first one's id for the end of a text.
 TOKENIZER, END_OF_TEXT = "byte_bpe_50k.json", 50256
@@ -76,7 +75,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, read all records back, and give the size and digest of each payload."""
-    folder = ScratchFolder(spark, shared_folder(spark)).path
+    folder = fresh_path(spark, "archives")
     index = warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     size = F.length("payload").cast("long")
     records = materialize(warc.read_records(index, folder).withColumn("size", size).drop("payload"))
@@ -100,8 +99,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shuffled token shards, and give a checksum of each slot as stored."""
-    folder = ScratchFolder(spark, shared_folder(spark)).path
-    docs = read_table(spark, data_dir, "documents")
+    docs, folder = read_table(spark, data_dir, "documents"), fresh_path(spark, "shards")
     shards.write_shards(docs, folder, tokenizer_path(TOKENIZER), END_OF_TEXT)
     return shards.read_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import os
+import re
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,18 +27,22 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds ``path``, and the path within it. Works inside tasks."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    """The file system that holds ``path``, and the path within it. Works inside tasks.
+
+    A path without a scheme is local, and Hadoop's ``s3a`` is Arrow's ``s3``.
+    """
+    if path.startswith("file:") or ":/" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", path))
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
-def claim_folder(spark: SparkSession, path: str) -> None:
-    """Make an output folder. One that already holds anything is refused, never overwritten."""
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Make an output folder and return its URI. One that already holds anything is refused."""
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty.")
     folder.make(".")
+    return folder.uri
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -46,14 +52,12 @@ def ship_library(spark: SparkSession) -> None:
     package, content = Path(__file__).parents[1], io.BytesIO()
     # A library that is no folder was itself submitted as an archive.
     if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        location = f"{ScratchFolder(spark, shared_folder(spark)).path}/{package.name}-tasks.zip"
-        files, path = file_system(location)
-        with files.open_output_stream(path) as file:
-            file.write(content.getvalue())
-        spark.sparkContext.addPyFile(location)
+        folder, name = ScratchFolder(spark, shared_folder(spark)), f"{package.name}-tasks.zip"
+        folder.write(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
     _supplied.add(spark.sparkContext)
 
 

@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.folders import Folder
 from runledger.functions.basics import whole_units
 from runledger.llm.arrays import from_blobs, runs, spread, text_slices, to_blobs
 from runledger.llm.permutation import Permutation
@@ -95,7 +96,7 @@ def write_shards(
     files at any time, or is shuffled again after the loss of an executor.
     """
     spark = docs.sparkSession
-    claim_folder(spark, folder)
+    folder = claim_folder(spark, folder)
     definition = share_tokenizer(spark, tokenizer)
     id_type = "<u2" if max(largest_id(definition.value), end_id) < 1 << 16 else "<u4"
     with workspace(spark) as work:
@@ -230,6 +231,7 @@ def read_shards(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
     stream), ``n_tokens`` (without padding) and ``ids`` (the stored bytes).
     """
     ship_library(spark)
+    folder = Folder(spark, folder).uri
     layout = Layout.of(folder)
     per_shard, length = layout.sequences_per_shard, layout.sequence_length
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from runledger.folders import Folder
 from runledger.functions.basics import named
 from runledger.llm.runtime import claim_folder, file_system, ship_library, workspace
 from runledger.operators.joins import lookup
@@ -71,7 +72,7 @@ def write_archives(
     Returns the index, as :func:`read_index` does.
     """
     spark = pages.sparkSession
-    claim_folder(spark, folder)
+    folder = claim_folder(spark, folder)
     ship_library(spark)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select(
@@ -119,7 +120,9 @@ def read_records(
     Records at most ``max_gap`` bytes apart share a read of up to ``max_read`` bytes. A damaged
     record raises.
     """
-    ship_library(selection.sparkSession)
+    spark = selection.sparkSession
+    ship_library(spark)
+    folder = Folder(spark, folder).uri
 
     def records(entries: Iterator[dict]) -> Iterator[dict]:
         files, path = file_system(folder)
@@ -137,7 +140,7 @@ def read_records(
         return _batches(records(_rows(batches)), _RECORDS)
 
     # An index row is tiny beside the work it stands for, so adaptive execution mustn't merge these.
-    tasks = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         selection.select("file", "offset", "length")
         .repartition(tasks, "file", F.floor(F.col("offset") / max_read))
