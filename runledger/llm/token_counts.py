@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import Words, text_slices
-from runledger.llm.tokens import share_tokenizer
+from runledger.llm.tokens import LONGEST_REMEMBERED_WORD, share_tokenizer
 
 # Conventions of unigram tokenizers: the sign for a space, and how far an unknown character scores
 # below the worst piece.
@@ -48,7 +48,7 @@ class UnigramCounter:
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        self._count_word = lru_cache(remembered_words)(self._viterbi)
+        self._remembered = lru_cache(remembered_words)(self._viterbi)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text; 0 for a null or empty one."""
@@ -58,6 +58,9 @@ class UnigramCounter:
         counts = words.totals(np.fromiter(map(self._count_word, distinct), np.int64, len(distinct)))
         return counts * pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
 
+    def _count_word(self, word: str) -> int:
+        return (self._viterbi if len(word) > LONGEST_REMEMBERED_WORD else self._remembered)(word)
+
     def _viterbi(self, word: str) -> int:
         word = WORD_START + word
         # Matches come by their last character, and among those the longest first.

@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark import Broadcast
@@ -17,6 +18,9 @@ from pyspark.sql import SparkSession
 from runledger.llm.arrays import from_blobs, offsets_of, to_blobs
 from runledger.llm.runtime import file_system, ship_library
 
+# In scripts without spaces a "word" is a whole paragraph. Remembering those would fill the memory.
+LONGEST_REMEMBERED_WORD = 48
+
 _SPACE = 0x20
 
 # Per byte value, whether it may be the first byte of a white-space character in UTF-8.
@@ -138,10 +142,10 @@ class ByteLevelEncoder:
     def _remember(self, words: pa.Array, ids: pa.ListArray, used: np.ndarray) -> None:
         uses = np.bincount(used, minlength=len(words))
         uses[: len(self._uses)] += self._uses
-        if len(words) > self._capacity:
-            frequent = np.sort(np.argpartition(-uses, self._capacity)[: self._capacity])
-            words, ids, uses = words.take(frequent), ids.take(frequent), uses[frequent]
-        self._words, self._ids, self._uses = words, ids, uses
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED_WORD)
+        if len(kept) > self._capacity:
+            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
+        self._words, self._ids, self._uses = words.take(kept), ids.take(kept), uses[kept]
 
 
 @lru_cache(maxsize=1)
