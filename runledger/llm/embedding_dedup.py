@@ -6,6 +6,9 @@ lists of the first few. Two vectors in one list are candidates if their descript
 pivots, and candidates are verified by their exact cosine. Lists are compared tile by tile, and a
 tile reports only counts and a spanning forest, never its pairs.
 
+Candidates share at least two lists, so long lists can be split by a second pivot without changing
+the result. That gives the square of the number of pivots in lists, enough for billions of vectors.
+
 Exact copies are folded beforehand. Vectors within half the linking angle of one pivot, its core,
 are all linked by the triangle inequality, so a large group of near copies is counted, not compared.
 """
@@ -14,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, inf, sqrt
+from math import ceil, comb, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import named, or_zero
+from runledger.functions.basics import bind, named, or_zero, struct_of
 from runledger.llm import linking
 from runledger.llm.runtime import ship_library, workspace
 from runledger.operators.joins import lookup
@@ -30,6 +33,9 @@ from runledger.session import materialize
 
 _BLOCK_VECTORS = 1024
 
+# Up to this mean length, tiling a list copies its vectors less often than splitting it does.
+_LONGEST_WHOLE_LIST = 4 * _BLOCK_VECTORS
+
 # The most cells of a temporary matrix.
 _CELLS = 1 << 21
 
@@ -46,16 +52,26 @@ class PivotIndex:
 
     Pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct
     vectors, and ``max_pivots`` at most. A vector is described by its ``described`` nearest pivots
-    and listed under the first ``listed`` of them. Candidates share at least ``min_shared``
-    described pivots.
+    and listed under the first ``listed`` of them. Candidates share two listed pivots and at least
+    ``min_shared`` described ones.
     """
 
     described: int = 16
-    listed: int = 6
+    listed: int = 8
     min_shared: int = 4
     pivots_per_root: float = 4.0
     max_pivots: int = 16_384
 
+    def __post_init__(self):
+        if not 2 <= self.listed <= self.described < 256:
+            raise ValueError("A vector is listed under two or more of at most 255 pivots.")
+
+    def sublists(self, vectors: int, pivots: int) -> int:
+        """Into how many parts to split each list, so that a part usually fits one block."""
+        if vectors * self.listed <= pivots * _LONGEST_WHOLE_LIST:
+            return 1
+        return ceil(3 * vectors * comb(self.listed, 2) / (pivots * _BLOCK_VECTORS))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
@@ -84,7 +100,8 @@ def near_duplicate_vectors(
         sample = vectors.orderBy("fingerprint").limit(count).select("embedding").toArrow()
         pivots = choose_pivots(sample["embedding"].combine_chunks(), threshold)
         described = work.table(_describe(vectors, pivots, threshold, index))
-        compared = work.table(_compare_lists(described, threshold, index))
+        sublists = index.sublists(size["vectors"], sum(map(len, pivots.values())))
+        compared = work.table(_compare_lists(described, threshold, index, sublists))
 
         cores = described.groupBy("family").agg(*named(root=F.min("node"), size=F.sum("copies")))
         counted = lookup(described, cores, ["family"]).where("size > 1")
@@ -153,6 +170,7 @@ def _describe(
             for length, rows in _rows_by_length(batch["embedding"]):
                 # Vectors of a length too rare for the sample all meet in one list.
                 points = shared.value.get(length, np.eye(1, length))
+                points = points if len(points) > 1 else np.concatenate([points, -points])
                 count = min(index.described, len(points))
                 for part in np.array_split(rows, ceil(len(rows) * len(points) / _CELLS)):
                     found = batch.take(part)
@@ -165,50 +183,76 @@ def _describe(
 
     vectors = vectors.select("node", "copies", "embedding")
     schema = f"{vectors.schema.toDDL()}, nearest array<int>, core boolean"
-    family = F.when(F.col("core"), -_list_id(F.col("nearest")[0])).otherwise(F.col("node"))
+    # Pivots are numbered within a vector length, and no node is negative.
+    core = -(F.shiftleft(F.size("embedding").cast("long"), 32) + F.col("nearest")[0])
+    family = F.when(F.col("core"), core).otherwise(F.col("node"))
     return vectors.mapInArrow(describe, schema).withColumn("family", family).drop("core")
 
 
-def _list_id(pivot: Column) -> Column:
-    """Pivots are numbered within a vector length, which goes into the upper half."""
-    return F.shiftleft(F.size("embedding").cast("long"), 32) + pivot
+def _lists(index: PivotIndex, sublists: int) -> Column:
+    """Of any two listed pivots, the lower names a list and the higher a sublist of that."""
+
+    def from_pairs(listed: Column) -> Column:
+        def under(pivot: Column, place: Column) -> Column:
+            parts = F.transform(F.slice(listed, place + 2, index.listed), lambda it: it % sublists)
+            return F.transform(
+                F.array_distinct(parts),
+                lambda part: struct_of(length=F.size("embedding"), pivot=pivot, sublist=part),
+            )
+
+        return F.flatten(F.transform(listed, under))
 
+    return bind(F.sort_array(F.slice("nearest", 1, index.listed)), from_pairs)
 
-def _compare_lists(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+
+def _compare_lists(
+    described: DataFrame, threshold: float, index: PivotIndex, sublists: int
+) -> DataFrame:
     """Per tile, each linked ``node`` with its number of ``links`` and the ``root`` they lead to."""
 
     def compare(tile: pa.Table) -> pa.Table:
         first, second, wanted = linking.tile_sides(tile)
         nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        wanted &= _candidates(nearest, first, second, tile["group"][0].as_py() % 2**32, index)
+        wanted &= _shared_counts(nearest, first, second) >= min(index.min_shared, nearest.shape[1])
         units = _unit_vectors(tile["embedding"].combine_chunks())
         one, other = _close_pairs(units[first], units[second], wanted, threshold)
         one, other = first[one], second[other]
+
+        # A pair can meet in many lists, and counts in that of its two lowest shared pivots.
+        here = tile["group"][0].as_py()
+        lowest, following = _lowest_shared(np.sort(nearest[:, : index.listed]), one, other)
+        is_own = (lowest == here["pivot"]) & (following % sublists == here["sublist"])
+        one, other = one[is_own], other[is_own]
+
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = sum(np.bincount(a, copies[b], len(tile)) for a, b in ((one, other), (other, one)))
         rows, roots = linking.smallest_reachable(one, other)
         return pa.table({"node": node[rows], "root": node[roots], "links": np.int64(links[rows])})
 
-    lists = F.transform(F.slice("nearest", 1, index.listed), lambda pivot: _list_id(pivot))
-    postings = described.select("node", "family", *named(weight=F.lit(1), group=F.explode(lists)))
-    loaded = linking.tiles(postings, _BLOCK_VECTORS).join(described.drop("family"), "node")
+    entries = named(weight=F.lit(1), group=F.explode_outer(_lists(index, sublists)))
+    dealt = linking.tiles(described.select("node", "family", *entries), _BLOCK_VECTORS)
+    loaded = dealt.join(described.drop("family"), "node")
     return loaded.groupBy(linking.TILE).applyInArrow(compare, "node long, root long, links long")
 
 
-def _candidates(
-    nearest: np.ndarray, first: np.ndarray, second: np.ndarray, pivot: int, index: PivotIndex
-) -> np.ndarray:
-    """The pairs that share enough pivots, and meet in no list of a lower number than ``pivot``."""
+def _shared_counts(nearest: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many pivots each of the ``first`` rows shares with each of the ``second``."""
     pivots, local = np.unique(nearest, return_inverse=True)
+    holders = np.zeros((len(pivots), len(second)), np.uint8)
+    holders[local[second], np.arange(len(second))[:, None]] = 1
+    return sum(holders[column] for column in local[first].T)
 
-    def in_common(described: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        holders = np.zeros((len(pivots), len(second)), np.uint8)
-        holders[described[second], np.arange(len(second))[:, None]] = counts[described[second]]
-        return sum(holders[column] for column in described[first].T)
 
-    shared = in_common(local, np.ones(len(pivots), bool))
-    met_earlier = in_common(local[:, : index.listed], pivots < pivot)
-    return (shared >= min(index.min_shared, nearest.shape[1])) & (met_earlier == 0)
+def _lowest_shared(
+    listed: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of sorted rows, the two lowest pivots in both; -1 if there are fewer."""
+    lowest = following = np.full(len(one), -1)
+    theirs = listed[other].T
+    for pivot in listed[one].T[::-1]:
+        shared = (theirs == pivot).any(axis=0)
+        lowest, following = np.where(shared, pivot, lowest), np.where(shared, lowest, following)
+    return np.where(following < 0, -1, lowest), following
 
 
 def _close_pairs(

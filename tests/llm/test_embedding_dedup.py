@@ -4,6 +4,7 @@ from math import inf, nan
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from runledger.llm import embedding_dedup, queries
 from runledger.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
@@ -52,7 +53,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) / 6000 >= 0.99
 
 
-def test_large_groups_and_chains_are_counted_exactly(spark, monkeypatch):
+@pytest.mark.parametrize("longest_list", [10_000, 10], ids=["whole lists", "split lists"])
+def test_large_groups_and_chains_are_counted_exactly(spark, monkeypatch, longest_list):
+    monkeypatch.setattr(embedding_dedup, "_LONGEST_WHOLE_LIST", longest_list)
     monkeypatch.setattr(embedding_dedup, "_BLOCK_VECTORS", 64)
     chance = np.random.default_rng(2)
     others = unit(chance.normal(size=(500, 32)))
