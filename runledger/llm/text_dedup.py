@@ -48,11 +48,11 @@ _ROUNDING = 1e-9
 class Similarity:
     """When two texts are near duplicates, and how hard such pairs are looked for.
 
-    A shingle is a run of ``shingle_words`` lower-cased words. Its weight in a text is its count
-    there times ``idf_floor + log(N / df) / log(N)``, where ``df`` of the ``N`` distinct texts hold
-    it. Without the floor, the more often a text was copied with small edits, the less its own words
-    would weigh against those edits, and the largest groups of near copies would be the ones to
-    escape.
+    A shingle is a run of ``shingle_words`` lower-cased words. Its weight in a text is
+    ``1 + log(count)`` times ``idf_floor + log(N / df) / log(N)``, where ``df`` of the ``N``
+    distinct texts hold it. Without the floor, the more often a text was copied with small edits,
+    the less its own words would weigh against those edits, and the largest groups of near copies
+    would be the ones to escape.
 
     Texts link if the sum of their smaller weights is at least ``threshold`` times that of the
     larger. Such a pair is missed with probability ``(1 - similarity ** rows_per_band) ** bands``:
@@ -184,9 +184,10 @@ def _weigh(chunk: pa.Table, frequencies: pa.Table, texts: int, similarity: Simil
     frequency[answered] = from_blobs(frequencies["counts"], np.int64)[0]
     frequency = np.repeat(frequency, holders)
 
-    weights = (occurrences * similarity.idf(frequency, texts)).astype(np.float32)
+    damped = 1 + np.log(occurrences)
+    weights = (damped * similarity.idf(frequency, texts)).astype(np.float32)
     total, shared = np.bincount(text, weights), np.bincount(text, weights * (frequency > 1))
-    rarity = total / np.bincount(text, occurrences)
+    rarity = total / np.bincount(text, damped)
     possible = shared >= (similarity.threshold - _ROUNDING) * total
 
     entries = np.flatnonzero(possible[text])

@@ -29,7 +29,8 @@ def classes_by_all_pairs(texts):
     counts, holders, overlap = {}, defaultdict(list), Counter()
     for text, doc_id in first.items():
         words = words_of(text.lower())
-        counts[doc_id] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        found = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        counts[doc_id] = {shingle: 1 + math.log(count) for shingle, count in found.items()}
         for shingle in counts[doc_id]:
             holders[shingle].append(doc_id)
     idf = {s: 1 + math.log(len(first) / len(ids), len(first)) for s, ids in holders.items()}
