@@ -32,10 +32,10 @@ def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return segment, np.arange(len(segment)) - offsets_of(lengths)[segment]
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold ``SLICE_BYTES`` of text and at most one text more. No text is cut."""
+def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold ``size`` bytes of text and at most one text more. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return runs(offsets_of(sizes)[:-1] // SLICE_BYTES)
+    return runs(offsets_of(sizes)[:-1] // size)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,9 @@ UNDETERMINED = "und"
 # Features have an order: n for character n-grams, and this for whole words.
 _WORD = 0
 
+# More labels than this are no languages, and would make the model too large to send around.
+_MOST_LANGUAGES = 10_000
+
 # What a language never showed counts as seen this often in the largest language.
 _UNSEEN_COUNT = 0.2
 
@@ -141,10 +144,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
+    # A slice needs a number for each of its words in each language.
+    size = arrays.SLICE_BYTES // (1 + len(model.languages) // 100)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        slices = [texts[start:end] for start, end in arrays.slice_bounds(texts)] or [texts]
+        slices = [texts[start:end] for start, end in arrays.slice_bounds(texts, size)] or [texts]
         return pa.concat_arrays([shared.value.predict(part) for part in slices])
 
     # Keeps the optimizer from copying the call into every expression that uses its result.
@@ -156,14 +161,17 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     sizes = usable.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("size"))
     ordered = in_order(sizes, ["lang"], ["draw"])
-    share = sample_bytes / max(1, ordered.rows.select("lang").distinct().count())
+    languages = ordered.rows.select("lang").distinct().count()
+    if languages > _MOST_LANGUAGES:
+        raise ValueError(f"{languages} different labels can't all be languages.")
+    share = sample_bytes / max(1, languages)
     last_draws = (
         ordered.with_totals(ahead=before(F.sum, "size"))
         .rows.where(or_zero("ahead") < share)
         .groupBy("lang")
         .agg(F.max("draw").alias("last_draw"))
     )
-    # One row per language of the model.
+    # One row per language, whose number was checked above.
     drawn = usable.join(F.broadcast(last_draws), "lang").where("draw <= last_draw")
     return drawn.select("lang", "text").distinct()
 

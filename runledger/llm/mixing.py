@@ -68,8 +68,8 @@ def mix_sources(
     target exceeds ``max_epochs`` times its source's size; the excess is shared again by weight.
     What a source gives misses its target by at most half of one document.
 
-    ``quality`` is an expression over ``docs``, by default :func:`text_quality`. A document whose
-    quality is null, NaN or not positive is drawn after practically all others.
+    ``quality`` is a deterministic expression over ``docs``, by default :func:`text_quality`. A
+    document whose quality is null, NaN or not positive is drawn after practically all others.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null or
     blank text has size 0 and is never taken. Rows equal in id and text draw the same key, so they

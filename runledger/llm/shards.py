@@ -197,7 +197,7 @@ def _write_range(fragments: DataFrame, layout: Layout, folder: str) -> None:
             files.move(attempt, _shard_path(path, shard))
             yield pa.record_batch({"shard": [shard]})
 
-    fragments.mapInArrow(write, "shard long").collect()
+    fragments.mapInArrow(write, "shard long").write.format("noop").mode("append").save()
 
 
 def _shard_path(folder: str, shard: int) -> str:
