@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runledger.folders import Folder
 from runledger.functions import times
 from runledger.functions.basics import ColumnOrName
 from runledger.session import materialized
@@ -49,7 +51,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")
-            .option("checkpointLocation", self.warehouse.path(f"stream_progress/{self.name}"))
+            .option("checkpointLocation", _progress(self.warehouse, self.name).path)
             .foreachBatch(self.apply)
             .trigger(**trigger)
         )
@@ -61,6 +63,17 @@ class StreamJob:
         self.start().awaitTermination()
 
 
+def _progress(warehouse: Warehouse, name: str) -> Folder:
+    return Folder(warehouse.spark, warehouse.path(f"stream_progress/{name}"))
+
+
+def batch_name(warehouse: Warehouse, stream: str, batch_id: int) -> str:
+    """The same for a repeated batch, but not for one of a stream whose progress was reset."""
+    progress = _progress(warehouse, stream)
+    started = json.loads(progress.read_text("metadata")) if progress.holds("metadata") else {}
+    return f"{started.get('id', 'stream')}-{batch_id}"
+
+
 @contextmanager
 def dated_batch(
     warehouse: Warehouse, batch: DataFrame, *moments: ColumnOrName

@@ -61,12 +61,12 @@ def record_loads(
     for report in reports:
         log.info("%s", report)
     rows = [(*astuple(report), report.rows_after, stamp.now, stamp.user) for report in reports]
-    batch = _batch_name(reports[0], load or times.label(stamp.now))
+    batch = f"{reports[0].table_name}-{load or times.label(stamp.now)}"
     warehouse.append(LOAD_REPORT, figures(warehouse.spark, rows, LOAD_REPORT.stored_schema), batch)
 
 
-def _batch_name(report: LoadReport, load: str) -> str:
-    return f"{report.table_name}-{load}"
+def is_recorded(warehouse: Warehouse, table: Table, load: str) -> bool:
+    return f"{table.name}-{load}" in warehouse.parts(LOAD_REPORT)
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class Receipt:
         load, stamp, report = json.loads(note).values()
         stamp = Stamp(datetime.fromisoformat(stamp["now"]), stamp["user"])
         receipt = cls(load, stamp, LoadReport(**report))
-        if _batch_name(receipt.report, load) not in warehouse.parts(LOAD_REPORT):
+        if not is_recorded(warehouse, table, load):
             receipt.record(warehouse)
         return receipt
 

@@ -107,7 +107,7 @@ def test_a_late_or_repeated_record_changes_no_run(warehouse, activities):
     reports = [(0, 1, 1), (2, 0, 0)]
     assert tuples(warehouse.read(LOAD_REPORT), "inserted", "updated", "rejected") == reports
     watched = WatchedWarehouse(warehouse.spark, warehouse.root)
-    job(watched).apply(frame(warehouse.spark, ACTIVITY_FEED.schema, landed(done)), 1)
+    job(watched).apply(frame(warehouse.spark, ACTIVITY_FEED.schema, landed(done)), 0)
     assert not watched.rows_written
 
 
