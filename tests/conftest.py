@@ -38,6 +38,9 @@ def spark(tmp_path_factory):
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", 4)
+        # Tiny jobs spend most of their time compiling; these two let them share the result.
+        .config("spark.sql.codegen.cache.maxEntries", 5000)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "shared"))

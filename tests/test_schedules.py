@@ -10,6 +10,7 @@ from runledger.definitions import queries
 from runledger.definitions.recurrences import WEEK_DAYS
 from runledger.definitions.schedules import missed_firings
 from runledger.schemas import TRIGGER_FEED, TRIGGERS_API
+from runledger.sources.listings import Listings
 from runledger.sources.service import TimeWindow
 from runledger.warehouse.tables import TRIGGER_RUNS
 from tests.brute_force import Landed, get, instant, loads
@@ -199,3 +200,23 @@ def test_no_listed_miss_is_on_record_or_listed_twice(spark, data_dir):
     found = queries.missed_schedule_firings(spark, data_dir).where("due_at is not null")
     misses = tuples(found, "factory_name", "trigger_name", "due_at")
     assert len(set(misses) - recorded) == len(misses)
+
+
+def test_the_recorded_firings_of_richer_schedules_are_due(spark, samples):
+    passes, pages, feed = (
+        spark.read.parquet(str(samples / "sf0.01" / f"schedule_{name}.parquet"))
+        for name in ("listings", "listing_pages", "run_feed")
+    )
+    period = TimeWindow(march(2), march(30))
+    unfired = missed_firings(Listings(passes, pages), feed.limit(0), period)
+    due = set(tuples(unfired, "factory_name", "trigger_name", "due_at"))
+    faulty = {found[:2] for found in due if found[2] is None}
+    recorded = {
+        (factory, name, moment)
+        for factory, name, properties in tuples(feed, "factory_name", "trigger_name", "properties")
+        if (moment := instant(get(loads(properties), "scheduleTime", str)))
+        if name and (factory, name) not in faulty and period.start <= moment <= period.end
+    }
+    # Triggers are edited between listings, so the two can't agree entirely.
+    shared = len(due & recorded)
+    assert faulty and shared > 0.9 * len(recorded) and shared > 0.9 * len(due)
