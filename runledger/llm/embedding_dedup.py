@@ -6,6 +6,9 @@ lists of the first few. Two vectors in one list are candidates if their descript
 pivots, and candidates are verified by their exact cosine. Lists are compared tile by tile, and a
 tile reports only counts and a spanning forest, never its pairs.
 
+The lists hold one byte per dimension. Only the vectors that may have a link, given the known error
+of those codes, travel in full.
+
 Candidates share at least two lists, so long lists can be split by a second pivot without changing
 the result. That gives the square of the number of pivots in lists, enough for billions of vectors.
 
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.basics import bind, named, or_zero, struct_of
 from runledger.llm import linking
+from runledger.llm.arrays import from_blobs, to_blobs
 from runledger.llm.runtime import ship_library, workspace
 from runledger.operators.joins import lookup
 from runledger.session import materialize
@@ -42,8 +46,8 @@ _CELLS = 1 << 21
 # Above this share of a tile's pairs, one matrix product is cheaper than gathering the candidates.
 _DENSE_SHARE = 0.03
 
-# Keeps rounding from letting a vector into a core that it lies just outside.
-_CORE_MARGIN = 1e-9
+# Keeps rounding on the safe side of a bound.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,8 @@ def near_duplicate_vectors(
         pivots = choose_pivots(sample["embedding"].combine_chunks(), threshold)
         described = work.table(_describe(vectors, pivots, threshold, index))
         sublists = index.sublists(size["vectors"], sum(map(len, pivots.values())))
-        compared = work.table(_compare_lists(described, threshold, index, sublists))
+        search = _Search(threshold, index, sublists)
+        compared = work.table(search.verify(work.table(search.screen(described)), vectors))
 
         cores = described.groupBy("family").agg(*named(root=F.min("node"), size=F.sum("copies")))
         counted = lookup(described, cores, ["family"]).where("size > 1")
@@ -130,8 +135,13 @@ def _fingerprint() -> Column:
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    """Usable vectors of one length as unit rows. Scaling first keeps their squares finite."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    """Usable vectors of one length as unit rows."""
+    return _unit_rows(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    # Scaling first keeps the squares finite.
+    matrix = matrix.astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -161,9 +171,29 @@ def choose_pivots(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
 def _describe(
     vectors: DataFrame, pivots: dict[int, np.ndarray], threshold: float, index: PivotIndex
 ) -> DataFrame:
-    """Add each vector's ``nearest`` pivots and its ``family``: its core, or else itself alone."""
+    """Each vector's ``nearest`` pivots, its one-byte ``code`` and that code's ``error``.
+
+    Its ``family`` is its core, or else itself alone.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    half_angle_cosine = sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    half_angle_cosine = sqrt((1 + threshold) / 2) + _MARGIN
+
+    def describe_part(part: pa.RecordBatch, points: np.ndarray) -> pa.RecordBatch:
+        units, count = _unit_vectors(part["embedding"]), min(index.described, len(points))
+        cosines = units @ points.T
+        nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+        order = np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1)
+        codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+        return pa.record_batch(
+            {
+                "node": part["node"],
+                "copies": part["copies"],
+                "nearest": list(np.take_along_axis(nearest, order, 1).astype(np.int32)),
+                "code": to_blobs(codes.ravel(), np.arange(len(part) + 1) * codes.shape[1]),
+                "error": np.linalg.norm(units - _unit_rows(codes), axis=1) + _MARGIN,
+                "core": cosines.max(axis=1) >= half_angle_cosine,
+            }
+        )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,68 +201,84 @@ def _describe(
                 # Vectors of a length too rare for the sample all meet in one list.
                 points = shared.value.get(length, np.eye(1, length))
                 points = points if len(points) > 1 else np.concatenate([points, -points])
-                count = min(index.described, len(points))
                 for part in np.array_split(rows, ceil(len(rows) * len(points) / _CELLS)):
-                    found = batch.take(part)
-                    cosines = _unit_vectors(found["embedding"]) @ points.T
-                    nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-                    order = np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1)
-                    nearest = list(np.take_along_axis(nearest, order, 1).astype(np.int32))
-                    found = found.append_column("nearest", pa.array(nearest))
-                    yield found.append_column("core", cosines.max(axis=1) >= half_angle_cosine)
-
-    vectors = vectors.select("node", "copies", "embedding")
-    schema = f"{vectors.schema.toDDL()}, nearest array<int>, core boolean"
+                    yield describe_part(batch.take(part), points)
+
+    schema = "node long, copies long, nearest array<int>, code binary, error double, core boolean"
+    described = vectors.select("node", "copies", "embedding").mapInArrow(describe, schema)
     # Pivots are numbered within a vector length, and no node is negative.
-    core = -(F.shiftleft(F.size("embedding").cast("long"), 32) + F.col("nearest")[0])
+    core = -(F.shiftleft(F.length("code").cast("long"), 32) + F.col("nearest")[0])
     family = F.when(F.col("core"), core).otherwise(F.col("node"))
-    return vectors.mapInArrow(describe, schema).withColumn("family", family).drop("core")
-
+    return described.withColumn("family", family).drop("core")
 
-def _lists(index: PivotIndex, sublists: int) -> Column:
-    """Of any two listed pivots, the lower names a list and the higher a sublist of that."""
 
-    def from_pairs(listed: Column) -> Column:
-        def under(pivot: Column, place: Column) -> Column:
-            parts = F.transform(F.slice(listed, place + 2, index.listed), lambda it: it % sublists)
-            return F.transform(
-                F.array_distinct(parts),
-                lambda part: struct_of(length=F.size("embedding"), pivot=pivot, sublist=part),
-            )
-
-        return F.flatten(F.transform(listed, under))
-
-    return bind(F.sort_array(F.slice("nearest", 1, index.listed)), from_pairs)
-
-
-def _compare_lists(
-    described: DataFrame, threshold: float, index: PivotIndex, sublists: int
-) -> DataFrame:
-    """Per tile, each linked ``node`` with its number of ``links`` and the ``root`` they lead to."""
-
-    def compare(tile: pa.Table) -> pa.Table:
+@dataclass(frozen=True)
+class _Search:
+    """The two passes over the tiles of the inverted lists."""
+
+    threshold: float
+    index: PivotIndex
+    sublists: int
+
+    def screen(self, described: DataFrame) -> DataFrame:
+        """The entries of each tile that may, going by their codes, have a link in it."""
+        entries = named(weight=F.lit(1), group=F.explode_outer(self._lists()))
+        dealt = linking.tiles(described.select("node", "family", *entries), _BLOCK_VECTORS)
+        coded = dealt.join(described.drop("family"), "node")
+
+        def screen_tile(tile: pa.Table) -> pa.Table:
+            units = _unit_rows(from_blobs(tile["code"], np.int8)[0].reshape(len(tile), -1))
+            pairs = self._pairs(tile, units, slack=2 * pc.max(tile["error"]).as_py())
+            return tile.drop_columns(["code", "error"]).take(np.union1d(*pairs))
+
+        schema = coded.drop("code", "error").schema
+        return coded.groupBy(linking.TILE).applyInArrow(screen_tile, schema)
+
+    def verify(self, screened: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Per tile, each linked ``node``, its number of ``links`` and the ``root`` they lead to."""
+
+        def verify_tile(tile: pa.Table) -> pa.Table:
+            pairs = self._pairs(tile, _unit_vectors(tile["embedding"].combine_chunks()))
+            node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+            links = sum(np.bincount(a, copies[b], len(tile)) for a, b in (pairs, pairs[::-1]))
+            rows, roots = linking.smallest_reachable(*pairs)
+            found = {"node": node[rows], "root": node[roots], "links": np.int64(links[rows])}
+            return pa.table(found)
+
+        by_tile = screened.join(vectors.select("node", "embedding"), "node").groupBy(linking.TILE)
+        return by_tile.applyInArrow(verify_tile, "node long, root long, links long")
+
+    def _lists(self) -> Column:
+        """Of any two listed pivots, the lower names a list and the higher a sublist of that."""
+
+        def from_pairs(listed: Column) -> Column:
+            def under(pivot: Column, place: Column) -> Column:
+                higher = F.slice(listed, place + 2, self.index.listed)
+                return F.transform(
+                    F.array_distinct(F.transform(higher, lambda other: other % self.sublists)),
+                    lambda part: struct_of(length=F.length("code"), pivot=pivot, sublist=part),
+                )
+
+            return F.flatten(F.transform(listed, under))
+
+        return bind(F.sort_array(F.slice("nearest", 1, self.index.listed)), from_pairs)
+
+    def _pairs(
+        self, tile: pa.Table, units: np.ndarray, slack: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the tile's own candidates whose cosine is within ``slack`` of a link."""
         first, second, wanted = linking.tile_sides(tile)
         nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        wanted &= _shared_counts(nearest, first, second) >= min(index.min_shared, nearest.shape[1])
-        units = _unit_vectors(tile["embedding"].combine_chunks())
-        one, other = _close_pairs(units[first], units[second], wanted, threshold)
+        enough = min(self.index.min_shared, nearest.shape[1])
+        wanted &= _shared_counts(nearest, first, second) >= enough
+        one, other = _close_pairs(units[first], units[second], wanted, self.threshold - slack)
         one, other = first[one], second[other]
 
         # A pair can meet in many lists, and counts in that of its two lowest shared pivots.
         here = tile["group"][0].as_py()
-        lowest, following = _lowest_shared(np.sort(nearest[:, : index.listed]), one, other)
-        is_own = (lowest == here["pivot"]) & (following % sublists == here["sublist"])
-        one, other = one[is_own], other[is_own]
-
-        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = sum(np.bincount(a, copies[b], len(tile)) for a, b in ((one, other), (other, one)))
-        rows, roots = linking.smallest_reachable(one, other)
-        return pa.table({"node": node[rows], "root": node[roots], "links": np.int64(links[rows])})
-
-    entries = named(weight=F.lit(1), group=F.explode_outer(_lists(index, sublists)))
-    dealt = linking.tiles(described.select("node", "family", *entries), _BLOCK_VECTORS)
-    loaded = dealt.join(described.drop("family"), "node")
-    return loaded.groupBy(linking.TILE).applyInArrow(compare, "node long, root long, links long")
+        lowest, following = _lowest_shared(np.sort(nearest[:, : self.index.listed]), one, other)
+        is_own = (lowest == here["pivot"]) & (following % self.sublists == here["sublist"])
+        return one[is_own], other[is_own]
 
 
 def _shared_counts(nearest: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
