@@ -30,6 +30,8 @@ _WINDOW_WORDS = 3
 class Signal:
     """The ratio of two counts of :func:`measure`.
 
+    ``padding`` is added to the second, so that one repeated line doesn't condemn a short text.
+
     The quartiles are taken to lie at least ``least_spread`` apart. Most texts have no symbol at
     all, and a group may be mostly copies of one text; any deviation would otherwise be an outlier.
     """
@@ -39,10 +41,11 @@ class Signal:
     per: str
     least_spread: float
     may_be_too_low: bool = False
+    padding: int = 0
 
     @property
     def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        return F.try_divide(self.count, F.col(self.per) + self.padding)
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,8 @@ class QualityRules:
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", least_spread=0.6, may_be_too_low=True),
         Signal("symbols", "n_symbols", "n_words", least_spread=0.04),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.15),
-        Signal("repeated_words", "n_repeat_words", "n_words", least_spread=0.12),
+        Signal("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.15, padding=1),
+        Signal("repeated_words", "n_repeat_words", "n_words", least_spread=0.12, padding=50),
     )
     min_words: int = 50
     max_repeat_percent: int = 50

@@ -52,12 +52,15 @@ def test_odd_and_very_long_texts_are_counted_without_python(spark):
 
 def test_what_is_normal_in_one_group_is_an_outlier_in_another(spark):
     plain = [(at, prose(at, 60), "en", None) for at in range(150)]
+    banner = prose("banner", 13)
+    plain += [(150, f"{banner}\n{prose(150, 34)}\n{banner}", "en", None)]
     formulas = [(at, marked_up(at), None, "maths") for at in range(120)]
     copies = [(7, prose(7, 60), "en", "mirror")] * 600 + [(None, prose(8, 60), "en", "mirror")]
     # Too few for fences of their own: the first takes its language's, the second the corpus's.
     small = [(1, marked_up(1), None, "small"), (2, prose(2, 60), "rare", "small")]
     junk = [(3, marked_up(3), "en", None), (None, marked_up(4), "rare", "small"), (4, None)]
     junk += [(5, " ".join(chr(0x4E00 + n) for n in range(60)), "en", None)]
+    junk += [(6, f"{prose(6, 800)} {prose(6, 240)}", "en", None)]
     docs, good = (
         with_clashing_columns(documents(spark, plain + formulas + copies + small + extra))
         for extra in (junk, [])
