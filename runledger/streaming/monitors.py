@@ -13,7 +13,7 @@ from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, conform
 from runledger.schemas import ACTIVITY_FEED, DOUBLE, LONG, SERVICE, TEXT, UTC_TIME, columns
 from runledger.sources.feeds import keyed
-from runledger.streaming.jobs import StreamJob, dated_batch, first_arrivals
+from runledger.streaming.jobs import StreamJob, batch_name, dated_batch
 from runledger.warehouse.store import Warehouse, gathered_by_day
 from runledger.warehouse.tables import Table
 
@@ -46,22 +46,38 @@ FAILURE_BURSTS = Table(
 def hourly_failures(warehouse: Warehouse, activity_feed: DataFrame) -> StreamJob:
     """Keep ``hourly_failures``: finished and failed activities per factory and UTC hour.
 
-    A record that is delivered or fetched again counts once, and a late one corrects its hour.
+    A record that is delivered or fetched again counts once, and a late one corrects its hour. The
+    stream's state only tells which events are new. As an aggregate it thins out a flood of copies
+    before the shuffle, which ``distinct`` on a stream doesn't.
     """
-    finished = keyed(activity_feed, ACTIVITY_FEED).where(outcomes.finished())
-    events = finished.select("factory_name", *ACTIVITY_FEED.key, "status", "last_updated")
-    hours = (
-        first_arrivals(events)
-        .groupBy("factory_name", times.hour_of("last_updated").alias("hour_start"))
-        .agg(*named(finished=F.count("*"), failed=F.count_if(outcomes.failed())))
-        .withColumn("failure_rate", F.col("failed") / F.col("finished"))
+    hour = HOURLY_FAILURES.key
+    # Within a batch, and in any repeat of it, the clock stands still.
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    events = (
+        keyed(activity_feed, ACTIVITY_FEED)
+        .where(outcomes.finished())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("factory_name", *ACTIVITY_FEED.key, "status", "last_updated")
+        .agg(is_new)
+        .withColumn("hour_start", times.hour_of("last_updated"))
     )
+    counts = {"finished": F.count("*"), "failed": F.count_if(outcomes.failed())}
 
-    def apply(batch: DataFrame, _: int) -> None:
-        with dated_batch(warehouse, batch, "hour_start") as (touched, days):
-            warehouse.replace_keys(HOURLY_FAILURES, touched, touched, days)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(warehouse, HOURLY_FAILURES.name, batch_id)
+        increments = batch.where("is_new").groupBy(*hour).agg(*named(**counts))
+        with dated_batch(warehouse, increments, "hour_start") as (added, days):
+            if days and warehouse.last_note(HOURLY_FAILURES) != name:
+                totals = (
+                    concat([warehouse.read(HOURLY_FAILURES, days), added])
+                    .groupBy(*hour)
+                    .agg(*(F.sum(count).alias(count) for count in counts))
+                    .withColumn("failure_rate", F.col("failed") / F.col("finished"))
+                )
+                totals = gathered_by_day(HOURLY_FAILURES, totals)
+                warehouse.add_to_days(HOURLY_FAILURES, totals, days, note=name)
 
-    return StreamJob(warehouse, HOURLY_FAILURES.name, hours, apply)
+    return StreamJob(warehouse, HOURLY_FAILURES.name, events, apply)
 
 
 def unstarted_firings(
@@ -114,7 +130,6 @@ def unstarted_firings(
     def apply(batch: DataFrame, _: int) -> None:
         moments = (F.try_add(slot_start, F.lit(step)) for step in steps)
         with dated_batch(warehouse, batch, *moments) as (arrived, days):
-            days &= warehouse.parts(UNSTARTED_FIRINGS)
             fired = arrived.where(F.isnull("slot")).select(firing)
             answers = arrived.where(F.isnotnull("slot")).select(*slots.columns)
             alerts = concat([warehouse.read(UNSTARTED_FIRINGS, days), fired]).distinct()

@@ -9,6 +9,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from runledger.defaults import AS_OF, loader_at
 from runledger.plans.sync import take_over
@@ -27,6 +28,12 @@ def _replayed(landing: Landing, *feeds: Feed) -> list[DataFrame]:
     )
 
 
+def _activity_events(landing: Landing) -> DataFrame:
+    """The activity feed without its payloads, which a replay might otherwise have to copy."""
+    fields = [field for field in ACTIVITY_FEED.schema if field.name not in ACTIVITY_FEED.payloads]
+    return landing.replay(ACTIVITY_FEED.name, StructType(fields))
+
+
 def _final(job: StreamJob, table: Table) -> DataFrame:
     job.catch_up()
     return table.as_text(job.warehouse.read(table))
@@ -77,9 +84,9 @@ def stream_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of finished and failed activities, unaffected by repeated records."""
-    feeds = _replayed(Landing(spark, data_dir), ACTIVITY_FEED)
+    events = _activity_events(Landing(spark, data_dir))
     return _final(
-        monitors.hourly_failures(Warehouse.scratch(spark), *feeds), monitors.HOURLY_FAILURES
+        monitors.hourly_failures(Warehouse.scratch(spark), events), monitors.HOURLY_FAILURES
     )
 
 
@@ -93,7 +100,7 @@ def stream_unstarted_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect likely outages of linked services from failures that come close together."""
-    feeds = _replayed(Landing(spark, data_dir), ACTIVITY_FEED)
+    events = _activity_events(Landing(spark, data_dir))
     return _final(
-        monitors.failure_bursts(Warehouse.scratch(spark), *feeds), monitors.FAILURE_BURSTS
+        monitors.failure_bursts(Warehouse.scratch(spark), events), monitors.FAILURE_BURSTS
     )

@@ -108,7 +108,7 @@ class Warehouse:
         self, table: Table, rows: DataFrame, emptied: Collection[str] = (), note: str | None = None
     ) -> int:
         """Drop the stored rows of the ``emptied`` days and add ``rows`` to theirs, in one step."""
-        return self._write(table, rows, "adds", emptied, note)
+        return self._write(table, rows, "adds", self.parts(table).intersection(emptied), note)
 
     def last_note(self, table: Table) -> str | None:
         """The note of the newest write that has one. It counts exactly if that write does."""
@@ -130,7 +130,6 @@ class Warehouse:
             return
         if days is None:
             days = days_in(table, self.read(table).join(keys, key, "left_semi"))
-        days = self.parts(table).intersection(days)
         kept = self.read(table, days).join(keys, key, "left_anti")
         self.add_to_days(table, gathered_by_day(table, concat([kept, rows])), days)
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -210,8 +211,17 @@ def test_a_late_record_corrects_its_hour(spark, warehouse, activities):
     job(warehouse).catch_up()
     activities.deliver(activity("r", "c", "Failed", march(10, 2)), first)
     catch_up_with_stops(job, warehouse)
+
+    def apply_and_stop(batch, batch_id):
+        job(warehouse).apply(batch, batch_id)
+        raise OSError("stopped on purpose")
+
+    activities.deliver(*[activity("r", "d", "Succeeded", march(30))] * 2)
+    with pytest.raises(StreamingQueryException):
+        replace(job(warehouse), apply=apply_and_stop).catch_up()
+    job(warehouse).catch_up()
     hours = tuples(warehouse.read(monitors.HOURLY_FAILURES))
-    assert hours == [("fx", march(10, 2), 2, 1, 0.5), ("fx", march(30), 1, 1, 1.0)]
+    assert hours == [("fx", march(10, 2), 2, 1, 0.5), ("fx", march(30), 2, 1, 0.5)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
