@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.basics import named, or_zero, struct_of, whole_units
-from runledger.llm import linking
+from runledger.llm import frequencies, linking
 from runledger.llm.arrays import SLICE_BYTES, from_blobs, offsets_of, runs, to_blobs
 from runledger.llm.runtime import Workspace, ship_library, workspace
 from runledger.llm.shingles import band_keys, shingles_of, weighted_samples
@@ -126,63 +126,34 @@ def _vectors(
     chunks = max(1, ceil(size / SLICE_BYTES))
     chunk = whole_units(F.col("node"), max(1, ceil(count / chunks)))
     texts = texts.select(chunk.alias("chunk"), "node", "text")
-    frequencies = work.table(_shared_shingles(texts, similarity.shingle_words, ranges=chunks))
+    answers = _shared_shingles(texts, similarity.shingle_words, chunks, work)
 
-    def weigh(chunk: pa.Table, frequencies: pa.Table) -> pa.Table:
-        return _weigh(chunk, frequencies, count, similarity)
+    def weigh(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _weigh(chunk, answers, count, similarity)
 
-    by_chunk = texts.groupBy("chunk").cogroup(frequencies.groupBy("chunk"))
+    by_chunk = texts.groupBy("chunk").cogroup(answers.groupBy("sender"))
     return work.table(by_chunk.applyInArrow(weigh, _VECTORS))
 
 
-def _shared_shingles(texts: DataFrame, width: int, ranges: int) -> DataFrame:
-    """For each ``chunk``, the ``hashes`` of its shingles that several texts hold, and in how many.
+def _shared_shingles(texts: DataFrame, width: int, chunks: int, work: Workspace) -> DataFrame:
+    """For each chunk, those of its shingles that several texts hold, and how many do."""
+    owners = frequencies.Owners.of_chunks(chunks)
 
-    A chunk counts its own shingles and sends them to the owners of their hash ranges, which add the
-    counts up and answer. However common a shingle is, it travels only once per chunk.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in runs(batch["chunk"].to_numpy()):
                 found = shingles_of(batch["text"][start:end], width)
-                hashes, counts = np.unique(found.hashes, return_counts=True)
-                owners, sizes = np.unique((hashes >> 32) * ranges >> 32, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "owner": owners.astype(np.int64),
-                        "chunk": pa.repeat(batch["chunk"][start], len(owners)),
-                        "hashes": to_blobs(hashes, offsets_of(sizes)),
-                        "counts": to_blobs(counts.astype(np.uint32), offsets_of(sizes)),
-                    }
-                )
-
-    def add_up(asked: pa.Table) -> pa.Table:
-        hashes, offsets = from_blobs(asked["hashes"], np.uint64)
-        index, _ = pd.factorize(hashes)
-        totals = np.bincount(index, from_blobs(asked["counts"], np.uint32)[0])[index]
-        shared = np.flatnonzero(totals > 1)
-        offsets = np.searchsorted(shared, offsets)
-        answers = {
-            "chunk": asked["chunk"],
-            "hashes": to_blobs(hashes[shared], offsets),
-            "counts": to_blobs(totals[shared].astype(np.int64), offsets),
-        }
-        return pa.table(answers).filter(np.diff(offsets) > 0)
+                yield owners.chunk_requests(batch["chunk"][start].as_py(), found.hashes)
 
-    packed = "chunk long, hashes binary, counts binary"
-    asked = texts.select("chunk", "text").mapInArrow(count, f"owner long, {packed}")
-    return asked.groupBy("owner").applyInArrow(add_up, packed)
+    requests = texts.select("chunk", "text").mapInArrow(ask, frequencies.REQUESTS)
+    return frequencies.answer(requests, owners, work)
 
 
-def _weigh(chunk: pa.Table, frequencies: pa.Table, texts: int, similarity: Similarity) -> pa.Table:
+def _weigh(chunk: pa.Table, answers: pa.Table, texts: int, similarity: Similarity) -> pa.Table:
     found = shingles_of(chunk["text"].combine_chunks(), similarity.shingle_words)
     hashes, text, occurrences = found
     distinct, holders = np.unique(hashes, return_counts=True)
-    frequency = np.ones(len(distinct), np.int64)
-    answered = np.searchsorted(distinct, from_blobs(frequencies["hashes"], np.uint64)[0])
-    frequency[answered] = from_blobs(frequencies["counts"], np.int64)[0]
-    frequency = np.repeat(frequency, holders)
+    frequency = np.repeat(frequencies.totals(distinct, answers), holders)
 
     damped = 1 + np.log(occurrences)
     weights = (damped * similarity.idf(frequency, texts)).astype(np.float32)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from runledger.llm import queries, text_dedup
+from runledger.llm import frequencies, queries, text_dedup
 from runledger.llm.shingles import weighted_samples
 from runledger.llm.text_dedup import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
@@ -53,6 +53,7 @@ def test_the_sample_corpus_equals_comparing_all_pairs(spark, corpus_dir, corpus)
 def test_large_groups_chains_and_shared_passages_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(text_dedup, "SLICE_BYTES", 40_000)
     monkeypatch.setattr(text_dedup, "_BLOCK_SHINGLES", 20_000)
+    monkeypatch.setattr(frequencies, "FAN_IN", 5)
     chance, original, passage = random.Random(1), prose("original", 200), prose("passage", 60)
     texts = [original] * 150 + [edited(original, at, mark=str(at)) for at in range(100)]
     # Too far from the original, and in its buckets: these link only among themselves, if at all.
