@@ -29,6 +29,11 @@ class Folder:
         entries = self._files.listStatus(self._to_path(self._path, inside))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,6 +146,18 @@ class Warehouse:
         rows = gathered_by_day(table, self.read(table)) if table.by_day_of else self.read(table)
         return self.replace(table, rows, self.last_note(table))
 
+    def compact_quiet_days(self, table: Table, max_folders: int) -> None:
+        """Rewrite each day that is scattered over more than ``max_folders`` writes.
+
+        The days of the newest write may still be growing, and wait until a write passes them by.
+        """
+        newest = islice(self._current_writes(table), 1)
+        growing = {day for _, contents in newest for day in contents.folders}
+        folders = Counter(day for day, _ in self._current_folders(table) if day not in growing)
+        if days := [day for day, count in folders.items() if count > max_folders]:
+            rows = gathered_by_day(table, self.read(table, days))
+            self.add_to_days(table, rows, days, self.last_note(table))
+
     def unused_paths(self, table: Table) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove between loads."""
         return [self.path(f"{table.name}/{folder}") for folder in self._unused(table)]
@@ -153,6 +167,9 @@ class Warehouse:
         for write, _, day in (folder.partition("/") for folder in self._unused(table)):
             if own := self._own.get((table.name, write)):
                 own.remove(day or ".")
+                if not day:
+                    del self._own[table.name, write]
+                    self._finished.pop((table.name, write), None)
 
     def _unused(self, table: Table) -> list[str]:
         current = {folder for _, folder in self._current_folders(table)}

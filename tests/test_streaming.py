@@ -4,6 +4,7 @@ import json
 import random
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -112,6 +113,20 @@ def test_a_late_or_repeated_record_changes_no_run(warehouse, activities):
     assert not watched.rows_written
 
 
+def test_a_long_stream_compacts_past_days_and_keeps_one_staged_batch(warehouse, activities):
+    stamp = partial(Stamp, march(20), "me")
+    job = loads.upsert_runs(warehouse, ACTIVITY_RUNS, activities.stream, stamp, folders_per_day=1)
+    for name, day in zip("abc", (1, 1, 2)):
+        activities.deliver(activity("r", name, "Succeeded", march(day)))
+        job.catch_up()
+
+    table = warehouse.read(ACTIVITY_RUNS)
+    assert tuples(table, "activity_run_id") == [("a",), ("b",), ("c",)]
+    assert len({Path(file).parent for file in table.inputFiles()}) == 2
+    assert warehouse.unused_paths(ACTIVITY_RUNS.staging) == []
+    assert tuples(warehouse.read(LOAD_REPORT), "inserted", "rows_after") == [(1, 1), (1, 2), (1, 3)]
+
+
 def test_a_snapshot_switches_only_to_a_newer_complete_listing(spark, warehouse, tmp_path):
     pages = Inbox(spark, tmp_path, PAGES_TABLE, schemas.PAGES)
     passes = frame(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from runledger.folders import Folder
 from runledger.schemas import INT, UTC_TIME, columns
 from runledger.session import materialize, materialized, shared_folder, side_by_side
 from runledger.warehouse.store import Warehouse
@@ -105,6 +106,30 @@ def test_rewritten_days_and_compaction_free_earlier_folders(warehouse, rows):
     assert len(warehouse.unused_paths(DAILY)) == 3
 
 
+def test_a_scattered_day_is_compacted_once_the_writes_have_moved_on(warehouse, rows):
+    def writes_holding(day):
+        return {Path(file).parts[-3] for file in warehouse.read(DAILY, [day]).inputFiles()}
+
+    for key in (1, 2, 3):
+        warehouse.add_to_days(DAILY, rows(key, day=1))
+        warehouse.compact_quiet_days(DAILY, max_folders=2)
+    assert len(writes_holding("2024-03-01")) == 3
+
+    warehouse.add_to_days(DAILY, rows(4, day=2), note="fourth")
+    warehouse.compact_quiet_days(DAILY, max_folders=2)
+    assert writes_holding("2024-03-01") == {"000005-adds"}
+    assert writes_holding("2024-03-02") == {"000004-adds"}
+    assert keys_in(warehouse, DAILY) == [1, 2, 3, 4] and warehouse.last_note(DAILY) == "fourth"
+
+
+def test_a_folder_lists_odd_names_and_measures_its_files(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), ["a, b", "c%20d", "day=é"]
+    assert folder.names() == [] and folder.names("absent") == []
+    for name in names:
+        (tmp_path / name).write_bytes(b"12")
+    assert folder.names() == names and folder.usage() == (3, 6)
+
+
 def test_days_are_added_to_and_emptied_and_only_own_folders_released(warehouse, rows):
     Warehouse(warehouse.spark, warehouse.root).replace(DAILY, rows(1, 2))
     warehouse.add_to_days(DAILY, rows(3, day=1).union(rows(4, day=2)), note="second")
