@@ -25,6 +25,7 @@ from runledger.llm import (
     url_rules,
     warc,
 )
+from runledger.llm.runtime import read_for_all_cores
 from runledger.llm.tokens import tokenizer_path
 from runledger.operators.joins import lookup
 from runledger.session import fresh_path, materialize
@@ -49,7 +50,7 @@ ARCHIVED_PAGES_SQL = (files(__package__) / "sql" / "archived_pages.sql").read_te
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_for_all_cores(spark, f"{data_dir}/{name}.parquet")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from runledger.folders import Folder, ScratchFolder
 from runledger.functions.basics import named
+from runledger.llm.arrays import SLICE_BYTES
 from runledger.session import shared_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The usual size of the smallest part of a Parquet file that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -45,6 +49,17 @@ def claim_folder(spark: SparkSession, path: str) -> str:
     return folder.uri
 
 
+def read_for_all_cores(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, dealt out first if its scan would leave cores idle.
+
+    Work on a text costs far more than moving it. Large tables are never shuffled for this.
+    """
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    files, size = Folder(spark, path).usage()
+    is_lumped = files < cores and SLICE_BYTES < size < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_lumped else rows
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on them."""
     if spark.sparkContext in _supplied:
