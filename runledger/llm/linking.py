@@ -24,30 +24,32 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
     Any two members of a group that are of different families meet in exactly one tile, and no pair
     is ever listed. A group is hashed into blocks of about ``block_weight``; a tile is two blocks,
-    or one with itself. The group's heaviest family has blocks of its own, which never meet each
-    other, so a group that is nearly all one family costs in proportion to its size, and one family
-    nothing.
+    or one with itself. A family that outweighs the rest of its group has blocks of its own, which
+    never meet each other, so a group that is nearly all one family costs in proportion to its size,
+    and one family nothing. Any other group that fits one block is one tile.
 
     Returns ``node``, ``family``, ``block`` and the columns of ``TILE``.
     """
     weight = F.sum("weight").alias("weight")
+    heaviest = F.max(F.struct("weight", "family"))
+    main_weight = or_zero("main.weight")
     groups = (
         members.groupBy("group", "family")
         .agg(weight)
         .groupBy("group")
-        .agg(weight, F.max(F.struct("weight", "family")).alias("main"))
+        .agg(weight, F.when(2 * heaviest["weight"] > F.sum("weight"), heaviest).alias("main"))
         .select(
             "group",
             *named(
                 main_family="main.family",
-                main_blocks=F.ceil(F.col("main.weight") / block_weight),
-                mixed_blocks=F.ceil((F.col("weight") - F.col("main.weight")) / block_weight),
+                main_blocks=F.ceil(main_weight / block_weight),
+                mixed_blocks=F.ceil((F.col("weight") - main_weight) / block_weight),
             ),
         )
         .where("mixed_blocks > 0")
     )
     main, mixed, draw = F.col("main_blocks"), F.col("mixed_blocks"), F.xxhash64("node")
-    in_main = F.col("family") == F.col("main_family")
+    in_main = F.col("family").eqNullSafe(F.col("main_family"))
     block = F.when(in_main, mixed + F.pmod(draw, main)).otherwise(F.pmod(draw, mixed))
     partners = F.sequence(F.lit(0), mixed + or_zero(F.when(~in_main, main)) - 1)
     dealt = lookup(members, groups, ["group"], "inner").select(

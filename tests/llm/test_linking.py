@@ -13,12 +13,13 @@ from runledger.llm.runtime import workspace
 from tests.llm.support import smallest_linked
 from tests.support import frame, tuples
 
+MEMBERS = "group long, node long, family long, weight long"
+
 
 def test_members_of_different_families_meet_once_in_small_tiles(spark):
     families = {1: [n % 7 for n in range(60)], 2: [0] * 2000 + [1, 2], 3: [0] * 500, 4: [0]}
     members = [(group, *member, 1) for group in families for member in enumerate(families[group])]
-    schema = "group long, node long, family long, weight long"
-    dealt = linking.tiles(frame(spark, schema, members), block_weight=10)
+    dealt = linking.tiles(frame(spark, MEMBERS, members), block_weight=10)
     tiles, met = defaultdict(list), Counter()
     for row in dealt.collect():
         tiles[tuple(row[name] for name in linking.TILE)].append(row.asDict())
@@ -37,6 +38,12 @@ def test_members_of_different_families_meet_once_in_small_tiles(spark):
     assert sum(len(rows) for (group, *_), rows in tiles.items() if group > 1) < 2500
 
 
+def test_a_small_group_of_strangers_is_dealt_only_once(spark):
+    members = frame(spark, MEMBERS, [(1, node, node, 1) for node in range(10)])
+    dealt = linking.tiles(members, block_weight=10)
+    assert tuples(dealt, "node", *linking.TILE) == [(node, 1, 0, 0) for node in range(10)]
+
+
 @pytest.mark.parametrize("links_per_task", [1000, 70])
 def test_components_whether_one_task_or_many_contract_them(spark, links_per_task):
     chance = random.Random(2)
