@@ -69,6 +69,8 @@ class PivotIndex:
     def __post_init__(self):
         if not 2 <= self.listed <= self.described < 256:
             raise ValueError("A vector is listed under two or more of at most 255 pivots.")
+        if self.max_pivots > np.iinfo(np.int16).max:
+            raise ValueError("Pivots are numbered in two bytes, so there are 32,767 at most.")
 
     def sublists(self, vectors: int, pivots: int) -> int:
         """Into how many parts to split each list, so that a part usually fits one block."""
@@ -188,7 +190,7 @@ def _describe(
             {
                 "node": part["node"],
                 "copies": part["copies"],
-                "nearest": list(np.take_along_axis(nearest, order, 1).astype(np.int32)),
+                "nearest": list(np.take_along_axis(nearest, order, 1).astype(np.int16)),
                 "code": to_blobs(codes.ravel(), np.arange(len(part) + 1) * codes.shape[1]),
                 "error": np.linalg.norm(units - _unit_rows(codes), axis=1) + _MARGIN,
                 "core": cosines.max(axis=1) >= half_angle_cosine,
@@ -204,7 +206,7 @@ def _describe(
                 for part in np.array_split(rows, ceil(len(rows) * len(points) / _CELLS)):
                     yield describe_part(batch.take(part), points)
 
-    schema = "node long, copies long, nearest array<int>, code binary, error double, core boolean"
+    schema = "node long, copies long, nearest array<short>, code binary, error double, core boolean"
     described = vectors.select("node", "copies", "embedding").mapInArrow(describe, schema)
     # Pivots are numbered within a vector length, and no node is negative.
     core = -(F.shiftleft(F.length("code").cast("long"), 32) + F.col("nearest")[0])

@@ -86,3 +86,8 @@ def test_unusable_vectors_link_with_nothing_and_lengths_stay_apart(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, EMBEDDINGS, [])).count() == 0
+
+
+def test_more_pivots_than_can_be_numbered_are_refused():
+    with pytest.raises(ValueError, match="two bytes"):
+        PivotIndex(max_pivots=1 << 15)
