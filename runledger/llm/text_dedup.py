@@ -6,7 +6,9 @@
    rest are sampled by improved consistent weighted sampling, and the samples are banded.
 4. In each bucket the most ordinary text is compared with the others by weighted Jaccard similarity.
    That joins a large group of near copies at linear cost.
-5. Texts that share a bucket and are still in different classes are all compared, tile by tile.
+5. Texts that share a bucket and are still in different classes are compared tile by tile, unless
+   their distances from that centre prove them dissimilar. So a large group never meets the
+   strangers in its buckets.
 
 So the classes are exactly those that verifying every pair in every bucket would give.
 """
@@ -20,7 +22,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runledger.functions.basics import named, or_zero, struct_of, whole_units
@@ -207,32 +209,69 @@ def _link(vectors: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     members = work.table(members.select("group", "node", "weight", "centre"))
 
     stars = members.select("node", "weight", *named(group=centre, family=node != centre)).distinct()
-    links = work.table(_verified(stars, vectors, threshold))
+    near = work.table(_near_centres(stars, vectors, 2 * threshold - 1 - _ROUNDING))
+    links = near.where(F.col("similarity") >= threshold).select(*named(source=node, target=centre))
     found = linking.components(links, work)
 
-    rest = linking.with_component(members.where(node != centre), found)
-    rest = work.table(rest.select("group", "node", "weight", F.col("component").alias("family")))
+    rest = members.where(node != centre).join(near, ["node", "centre"], "left")
+    placing = named(group=F.explode(_rings(threshold)), family="component")
+    rest = work.table(linking.with_component(rest, found).select("node", "weight", *placing))
     more, counts = work.measured(_verified(rest, vectors, threshold), links=F.count("*"))
     if not counts["links"]:
         return found
     return linking.components(found.toDF(*more.columns).union(more), work)
 
 
+def _rings(threshold: float) -> Column:
+    """The parts of its bucket in which a text has to be compared.
+
+    Jaccard distance is a metric, so a text that links with the centre can only link with those
+    within twice the linking distance of it. They alone have a ``similarity`` and form the inner
+    ring. The outer ring holds all that don't link with the centre.
+    """
+    similarity = F.col("similarity")
+    belongs = (similarity.isNotNull(), similarity.isNull() | (similarity < threshold))
+    rings = (F.when(to, struct_of(bucket="group", ring=F.lit(n))) for n, to in enumerate(belongs))
+    return F.array_compact(F.array(*rings))
+
+
+def _near_centres(stars: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Each ``node`` whose ``similarity`` to its group's ``centre`` reaches ``least``."""
+
+    def measure(tile: pa.Table) -> pa.Table:
+        one, other, similarity = _similar_pairs(tile, least)
+        centre = np.full(len(one), tile["group"][0].as_py())
+        node = np.where(one == centre, other, one)
+        return pa.table({"node": node, "centre": centre, "similarity": similarity})
+
+    schema = "node long, centre long, similarity double"
+    return _by_tile(stars, vectors).applyInArrow(measure, schema)
+
+
 def _verified(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Enough links to connect all similar members of a group that are of different families."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        first, second, wanted = linking.tile_sides(tile)
-        if wanted.any():
-            wanted &= _similarities(tile, first, second) >= threshold
-        nodes, (one, other) = tile["node"].to_numpy(), np.nonzero(wanted)
-        source, target = linking.smallest_reachable(nodes[first[one]], nodes[second[other]])
+        one, other, _ = _similar_pairs(tile, threshold)
+        source, target = linking.smallest_reachable(one, other)
         return pa.table({"source": source, "target": target}).filter(source != target)
 
+    return _by_tile(members, vectors).applyInArrow(compare, "source long, target long")
+
+
+def _by_tile(members: DataFrame, vectors: DataFrame) -> GroupedData:
     dealt = linking.tiles(members, _BLOCK_SHINGLES)
     loaded = dealt.join(vectors.select("node", "total", "hashes", "weights"), "node")
-    return loaded.groupBy(linking.TILE).applyInArrow(compare, "source long, target long")
+    return loaded.groupBy(linking.TILE)
+
+
+def _similar_pairs(tile: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both nodes and the similarity of each of the tile's pairs that reaches ``least``."""
+    tile = tile.sort_by("block")
+    first, second, wanted = linking.tile_sides(tile)
+    similarity = _similarities(tile, first, second) if wanted.any() else np.zeros(wanted.shape)
+    nodes, (one, other) = tile["node"].to_numpy(), np.nonzero(wanted & (similarity >= least))
+    return nodes[first[one]], nodes[second[other]], similarity[one, other]
 
 
 def _similarities(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:

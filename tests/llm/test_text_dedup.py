@@ -8,9 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from runledger.llm import frequencies, queries, text_dedup
+from runledger.llm import frequencies, linking, queries, text_dedup
 from runledger.llm.shingles import weighted_samples
-from runledger.llm.text_dedup import drop_near_duplicates, near_duplicate_classes
+from runledger.llm.text_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -67,6 +67,22 @@ def test_large_groups_chains_and_shared_passages_lose_no_link(spark, monkeypatch
     assert tuples(found) == classes_by_all_pairs(dict(enumerate(texts)))
 
 
+def test_two_large_groups_in_one_bucket_are_not_compared_with_each_other(spark, monkeypatch):
+    dealt, verified = [], text_dedup._verified
+
+    def counting(members, *arguments):
+        dealt.append(linking.tiles(members, text_dedup._BLOCK_SHINGLES).count())
+        return verified(members, *arguments)
+
+    monkeypatch.setattr(text_dedup, "_verified", counting)
+    templates = [f"{prose('common', 130)} {prose(seed, 70)}" for seed in "ab"]
+    texts = [edited(text, at, mark=str(at)) for text in templates for at in range(135, 195)]
+    # With one sample per band, the groups are sure to share some buckets.
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(rows_per_band=1))
+    assert tuples(found) == classes_by_all_pairs(dict(enumerate(texts)))
+    assert dealt == [0]
+
+
 def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
     a, b, c = map(prose, "abc")
     stay = [(1, a), (2, b), (3, None), (4, None), (5, ""), (None, c)]
