@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 None has a depth limit, and a chain of n nodes takes about log n passes. Every pass is written to
-the shared folder, so a lost executor costs one pass at most.
+the shared folder, so a lost executor costs one pass at most. Only the result stays there.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from runledger.functions.basics import named, or_zero, struct_of
 from runledger.operators.joins import lookup
 from runledger.operators.rows import concat, counted
-from runledger.session import materialize
+from runledger.session import materialize, passes
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -24,27 +24,28 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``(source, target, hops)`` with the chain's end as the target. A source whose chain
     never ends has no row. In each pass an unfinished source takes over its target's progress.
     """
-    unfinished = materialize(
-        links.select("source", "target", *named(hops=F.lit(1).cast("bigint"), ended=F.lit(False)))
-    )
-    finished: list[DataFrame] = []
-    while True:
-        ahead = concat([unfinished, *finished]).toDF("target", "next", "next_hops", "next_ended")
-        jumped = lookup(unfinished, ahead, ["target"]).select(
-            "source",
-            *named(
-                target=F.coalesce("next", "target"),
-                hops=F.col("hops") + or_zero("next_hops"),
-                ended=F.coalesce("next_ended", F.lit(True)),
-            ),
-        )
-        jumped, counts = counted(jumped, ended=F.col("ended"))
-        jumped = materialize(jumped)
-        finished.append(jumped.where("ended"))
-        unfinished = jumped.where("not ended")
-        # A pass in which no chain ends leaves only cycles and the chains that lead into them.
-        if counts.get["ended"] in (0, counts.get["rows"]):
-            return concat(finished).drop("ended")
+    with passes(links.sparkSession) as write:
+        start = named(hops=F.lit(1).cast("bigint"), ended=F.lit(False))
+        unfinished = write(links.select("source", "target", *start))
+        finished: list[DataFrame] = []
+        while True:
+            ahead = concat([unfinished, *finished])
+            ahead = ahead.toDF("target", "next", "next_hops", "next_ended")
+            jumped = lookup(unfinished, ahead, ["target"]).select(
+                "source",
+                *named(
+                    target=F.coalesce("next", "target"),
+                    hops=F.col("hops") + or_zero("next_hops"),
+                    ended=F.coalesce("next_ended", F.lit(True)),
+                ),
+            )
+            jumped, counts = counted(jumped, ended=F.col("ended"))
+            jumped = write(jumped)
+            finished.append(jumped.where("ended"))
+            unfinished = jumped.where("not ended")
+            # A pass in which no chain ends leaves only cycles and the chains that lead into them.
+            if counts.get["ended"] in (0, counts.get["rows"]):
+                return materialize(concat(finished).drop("ended"))
 
 
 def shortest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -115,18 +116,19 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     chains are measured, and it turns to a target with a longer chain until there is none. Its first
     choice is the edge with the greatest ``promise``, which only saves passes.
     """
-    edges = materialize(edges)
-    lengths = edges.select("source", F.lit(0).alias("hops")).limit(0)
-    while True:
-        offers = lookup(edges, lengths.toDF("target", "ahead"), ["target"])
-        offer = struct_of(ahead=or_zero("ahead"), promise="promise", target="target")
-        best = offers.groupBy("source").agg(F.max(offer).alias("best"))
-        best = best.join(lengths, "source", "left")
-        best, counts = counted(best, improved=F.col("best.ahead") >= or_zero("hops"))
-        links = materialize(best).select("source", "best.target")
-        if not counts.get["improved"]:
-            return lengths
-        lengths = chain_ends(links).select("source", "hops")
+    with passes(edges.sparkSession) as write:
+        edges = write(edges)
+        lengths = edges.select("source", F.lit(0).alias("hops")).limit(0)
+        while True:
+            offers = lookup(edges, lengths.toDF("target", "ahead"), ["target"])
+            offer = struct_of(ahead=or_zero("ahead"), promise="promise", target="target")
+            best = offers.groupBy("source").agg(F.max(offer).alias("best"))
+            best = best.join(lengths, "source", "left")
+            best, counts = counted(best, improved=F.col("best.ahead") >= or_zero("hops"))
+            links = write(best).select("source", "best.target")
+            if not counts.get["improved"]:
+                return lengths
+            lengths = chain_ends(links).select("source", "hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -139,21 +141,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, itself included, with the smallest hash. That shrinks a graph of any shape by a
     constant factor per pass, and a hub's neighbours are only ever aggregated, never collected.
     """
-    edges = materialize(edges.select("source", "target").distinct())
-    merges = []
-    for seed in count():
-        merges.append(materialize(_leaders(edges, seed)))
-        edges, counts = counted(_contract(edges, merges[-1]))
-        edges = materialize(edges)
-        if not counts.get["rows"]:
-            break
-
-    leaders = merges.pop()
-    for earlier in reversed(merges):
-        leaders = lookup(earlier, leaders.toDF("leader", "final"), ["leader"]).select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    leaders = materialize(leaders)
+    with passes(edges.sparkSession) as write:
+        edges = write(edges.select("source", "target").distinct())
+        merges = []
+        for seed in count():
+            merges.append(write(_leaders(edges, seed)))
+            edges, counts = counted(_contract(edges, merges[-1]))
+            edges = write(edges)
+            if not counts.get["rows"]:
+                break
+
+        leaders = merges.pop()
+        for earlier in reversed(merges):
+            leaders = lookup(earlier, leaders.toDF("leader", "final"), ["leader"]).select(
+                "node", F.coalesce("final", "leader").alias("leader")
+            )
+        leaders = materialize(leaders)
     components = leaders.groupBy("leader").agg(
         *named(component=F.min("node"), component_size=F.count("*"))
     )

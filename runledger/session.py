@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,21 +53,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(
+    spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a batch that several writes read and nothing needs afterwards.
 
     The scan belongs to ``spark``. That matters for a batch of a stateful stream, whose own session
-    has adaptive execution turned off.
+    has adaptive execution turned off. A filter on ``partition_by`` reads only its own files.
     """
     scratch = ScratchFolder(spark, shared_folder(spark))
     try:
-        yield _write_and_scan(spark, rows, scratch)
+        yield _write_and_scan(spark, rows, scratch, partition_by)
     finally:
         scratch.remove()
 
 
-def _write_and_scan(spark: SparkSession, rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(scratch.path)
+@contextmanager
+def passes(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for the passes of a loop, whose files all go on leaving the block."""
+    with ExitStack() as written:
+        yield lambda rows: written.enter_context(materialized(spark, rows))
+
+
+def _write_and_scan(
+    spark: SparkSession, rows: DataFrame, scratch: ScratchFolder, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    writer = rows.write.options(**PARQUET_OPTIONS).mode("append")
+    writer.parquet(scratch.path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from runledger.folders import Folder
 from runledger.operators import graphs
 from runledger.operators.joins import lookup
 from runledger.operators.merge import Stamp, find_matches, stamped, upsert
@@ -20,6 +21,7 @@ from runledger.operators.ordered import (
 )
 from runledger.operators.rows import concat, conform, distinct_with_counts
 from runledger.schemas import LONG, TEXT, columns
+from runledger.session import shared_folder
 from tests import brute_force
 from tests.support import final_plan, frame, march, tuples
 
@@ -227,3 +229,12 @@ def test_components_of_a_random_graph_a_long_path_and_a_hub(spark):
     reached = {node: brute_force.distances(neighbours, node) for node in neighbours}
     expected = sorted((node, min(peers), len(peers)) for node, peers in reached.items())
     assert tuples(graphs.connected_components(edge_frame(spark, edges))) == expected
+
+
+@pytest.mark.parametrize("search", [graphs.chain_ends, graphs.connected_components])
+def test_a_search_leaves_only_its_result_in_the_shared_folder(spark, search):
+    shared = Folder(spark, shared_folder(spark))
+    earlier = set(shared.names())
+    found = search(edge_frame(spark, [(node, node + 1) for node in range(8)]))
+    assert found.count() >= 8
+    assert len(set(shared.names()) - earlier) == 1
