@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions import payloads, times
 from runledger.operators.rows import distinct_with_counts, figures
 from runledger.schemas import DATE, LONG, TEXT, UTC_TIME, Feed, columns, retyped
+from runledger.session import materialized
 from runledger.sources.json_lines import read_lines, write_lines
 from runledger.warehouse.reports import record_metrics
 from runledger.warehouse.store import Warehouse
@@ -32,22 +31,19 @@ def distinct_records_of(feed: Feed) -> Table:
 def archive_by_week(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
     """Append records to the feed's archive, one batch per week of arrival, oldest first.
 
+    The records are read once and sorted into their weeks, however their files are laid out.
+
     Returns the archive's log: per batch, its Monday, the rows it added and the rows after it.
     """
     archive, log = archive_of(feed), archive_log_of(feed)
     arrival_day = times.date_of("fetched_at")
-    mondays = records.select(F.date_sub(arrival_day, F.weekday(arrival_day))).distinct().collect()
+    records = records.withColumn("week", F.date_sub(arrival_day, F.weekday(arrival_day)))
     total, appends = warehouse.read(archive).count(), []
-    for (monday,) in sorted(mondays):
-        start = datetime.combine(monday, time())
-        arrived = F.col("fetched_at")
-        in_week = (
-            (arrived >= times.instant(start))
-            & (arrived < times.instant(start + timedelta(weeks=1)))
-        )
-        appended = warehouse.append(archive, records.where(in_week))
-        total += appended
-        appends.append((monday, appended, total))
+    with materialized(warehouse.spark, records, partition_by=["week"]) as by_week:
+        for (monday,) in sorted(by_week.select("week").distinct().collect()):
+            appended = warehouse.append(archive, by_week.where(F.col("week") == monday))
+            total += appended
+            appends.append((monday, appended, total))
     warehouse.append(log, figures(warehouse.spark, appends, log.schema))
     return warehouse.read(log)
 
