@@ -1,16 +1,15 @@
-"""Find near-duplicate embeddings through a pivot-permutation index.
+"""Find all near-duplicate embeddings through inverted lists of pivots.
 
-Vectors that are close see the same reference points, the pivots, as their nearest (Amato and
-Savino, 2008). Each vector is described by its nearest pivots in order, and entered in the inverted
-lists of the first few. Two vectors in one list are candidates if their descriptions share enough
-pivots, and candidates are verified by their exact cosine. Lists are compared tile by tile, and a
-tile reports only counts and a spanning forest, never its pairs.
+Each vector resides in the list of its nearest reference point, or pivot. Two linked vectors with
+different pivots lie on either side of the plane midway between those, so one of them is within half
+the linking distance of that plane. A vector therefore also visits the list of every pivot whose
+plane is that near, however many there are, and no link is missed. Residents are compared with each
+other and with visitors, tile by tile. A tile reports only counts and a spanning forest.
 
 The lists hold one byte per dimension. Only the vectors that may have a link, given the known error
-of those codes, travel in full.
-
-Candidates share at least two lists, so long lists can be split by a second pivot without changing
-the result. That gives the square of the number of pivots in lists, enough for billions of vectors.
+of those codes, travel in full, to be verified by their exact cosine. Neighbouring pivots share a
+list, so that a vector travels once for all of them. Where the planes rule out little, as in a dense
+cluster or in many dimensions, the work grows with the square of the number of vectors.
 
 Exact copies are folded beforehand. Vectors within half the linking angle of one pivot, its core,
 are all linked by the triangle inequality, so a large group of near copies is counted, not compared.
@@ -20,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, comb, inf, sqrt
+from math import ceil, inf, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +28,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.basics import bind, named, or_zero, struct_of
+from runledger.functions.basics import named, or_zero, struct_of
 from runledger.llm import linking
 from runledger.llm.arrays import from_blobs, to_blobs
 from runledger.llm.runtime import ship_library, workspace
 from runledger.operators.joins import lookup
 from runledger.session import materialize
 
-_BLOCK_VECTORS = 1024
+# A block holds this many vectors of up to this length, and fewer of longer ones.
+_BLOCK_VECTORS, _BLOCK_LENGTH = 16_384, 256
 
-# Up to this mean length, tiling a list copies its vectors less often than splitting it does.
-_LONGEST_WHOLE_LIST = 4 * _BLOCK_VECTORS
+# The mean number of residents that lists are split down to, so that they usually fit one block.
+_LONGEST_WHOLE_LIST = _BLOCK_VECTORS // 2
 
 # The most cells of a temporary matrix.
 _CELLS = 1 << 21
 
-# Above this share of a tile's pairs, one matrix product is cheaper than gathering the candidates.
-_DENSE_SHARE = 0.03
+# The visitors of a list need not meet each other, so they form one family.
+_VISITORS = -1
 
 # Keeps rounding on the safe side of a bound.
 _MARGIN = 1e-9
@@ -52,32 +53,19 @@ _MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. It decides which links are found, never whether one is real.
+    """The shape of the index. It decides the cost of the search, never its result.
 
     Pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct
-    vectors, and ``max_pivots`` at most. A vector is described by its ``described`` nearest pivots
-    and listed under the first ``listed`` of them. Candidates share two listed pivots and at least
-    ``min_shared`` described ones.
+    vectors, and ``max_pivots`` at most.
     """
 
-    described: int = 16
-    listed: int = 8
-    min_shared: int = 4
     pivots_per_root: float = 4.0
     max_pivots: int = 16_384
 
     def __post_init__(self):
-        if not 2 <= self.listed <= self.described < 256:
-            raise ValueError("A vector is listed under two or more of at most 255 pivots.")
         if self.max_pivots > np.iinfo(np.int16).max:
             raise ValueError("Pivots are numbered in two bytes, so there are 32,767 at most.")
 
-    def sublists(self, vectors: int, pivots: int) -> int:
-        """Into how many parts to split each list, so that a part usually fits one block."""
-        if vectors * self.listed <= pivots * _LONGEST_WHOLE_LIST:
-            return 1
-        return ceil(3 * vectors * comb(self.listed, 2) / (pivots * _BLOCK_VECTORS))
-
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
@@ -105,9 +93,9 @@ def near_duplicate_vectors(
         count = min(index.max_pivots, ceil(index.pivots_per_root * sqrt(size["vectors"])))
         sample = vectors.orderBy("fingerprint").limit(count).select("embedding").toArrow()
         pivots = choose_pivots(sample["embedding"].combine_chunks(), threshold)
-        described = work.table(_describe(vectors, pivots, threshold, index))
-        sublists = index.sublists(size["vectors"], sum(map(len, pivots.values())))
-        search = _Search(threshold, index, sublists)
+        lists = _share_lists(pivots, size["vectors"])
+        described = work.table(_describe(vectors, lists, threshold))
+        search = _Search(threshold)
         compared = work.table(search.verify(work.table(search.screen(described)), vectors))
 
         cores = described.groupBy("family").agg(*named(root=F.min("node"), size=F.sum("copies")))
@@ -156,7 +144,7 @@ def _rows_by_length(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 def choose_pivots(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
     """Unit pivots for each vector length, without those that are close to an earlier one.
 
-    Many pivots inside one group of near copies would give its members unrelated descriptions.
+    Many pivots inside one group of near copies would split it into many cores.
     """
     pivots = {}
     for length, rows in _rows_by_length(sample):
@@ -170,30 +158,60 @@ def choose_pivots(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
     return pivots
 
 
-def _describe(
-    vectors: DataFrame, pivots: dict[int, np.ndarray], threshold: float, index: PivotIndex
-) -> DataFrame:
-    """Each vector's ``nearest`` pivots, its one-byte ``code`` and that code's ``error``.
+def _strips(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The rows in parts whose matrices of ``width`` columns stay small."""
+    step = max(1, _CELLS // width)
+    return (rows[start : start + step] for start in range(0, len(rows), step))
+
+
+class _Lists(NamedTuple):
+    """The pivots of one vector length in the order of their lists, and where each list starts."""
+
+    points: np.ndarray
+    starts: np.ndarray
 
-    Its ``family`` is its core, or else itself alone.
+
+def _share_lists(pivots: dict[int, np.ndarray], vectors: int) -> dict[int, _Lists]:
+    """The first pivots of each length get a list, and each other one joins the nearest of them."""
+    lists, total = {}, sum(map(len, pivots.values()))
+    for length, points in pivots.items():
+        first = points[: ceil(vectors * len(points) / (total * _LONGEST_WHOLE_LIST))]
+        nearest = [(part @ first.T).argmax(axis=1) for part in _strips(points, len(first))]
+        joined = np.concatenate(nearest)
+        order = np.argsort(joined, kind="stable")
+        lists[length] = _Lists(points[order], np.unique(joined[order], return_index=True)[1])
+    return lists
+
+
+def _describe(vectors: DataFrame, lists: dict[int, _Lists], threshold: float) -> DataFrame:
+    """Each vector's ``home`` list, its one-byte ``code`` and that code's ``error``.
+
+    ``lists`` are all those it is entered in, and ``list_bits`` the same as a bitmap. Its ``family``
+    is its core, or else itself alone.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    shared = vectors.sparkSession.sparkContext.broadcast(lists)
     half_angle_cosine = sqrt((1 + threshold) / 2) + _MARGIN
-
-    def describe_part(part: pa.RecordBatch, points: np.ndarray) -> pa.RecordBatch:
-        units, count = _unit_vectors(part["embedding"]), min(index.described, len(points))
-        cosines = units @ points.T
-        nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-        order = np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1)
+    half_distance = _distance(threshold) / 2
+
+    def describe_part(part: pa.RecordBatch, own: _Lists) -> pa.RecordBatch:
+        units = _unit_vectors(part["embedding"])
+        cosines = units @ own.points.T
+        pivot, best = cosines.argmax(axis=1), cosines.max(axis=1)
+        # A vector x lies (x.p - x.q) / |p - q| from the plane midway between pivots p and q.
+        reach = half_distance * _distance(own.points[pivot] @ own.points.T) + _MARGIN
+        entered = np.logical_or.reduceat(best[:, None] - cosines <= reach, own.starts, axis=1)
         codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
         return pa.record_batch(
             {
                 "node": part["node"],
                 "copies": part["copies"],
-                "nearest": list(np.take_along_axis(nearest, order, 1).astype(np.int16)),
-                "code": to_blobs(codes.ravel(), np.arange(len(part) + 1) * codes.shape[1]),
+                "pivot": pivot.astype(np.int16),
+                "home": (np.searchsorted(own.starts, pivot, "right") - 1).astype(np.int16),
+                "lists": [np.flatnonzero(row).astype(np.int16) for row in entered],
+                "list_bits": _row_blobs(np.packbits(entered, axis=1, bitorder="little")),
+                "code": _row_blobs(codes),
                 "error": np.linalg.norm(units - _unit_rows(codes), axis=1) + _MARGIN,
-                "core": cosines.max(axis=1) >= half_angle_cosine,
+                "core": best >= half_angle_cosine,
             }
         )
 
@@ -201,17 +219,28 @@ def _describe(
         for batch in batches:
             for length, rows in _rows_by_length(batch["embedding"]):
                 # Vectors of a length too rare for the sample all meet in one list.
-                points = shared.value.get(length, np.eye(1, length))
-                points = points if len(points) > 1 else np.concatenate([points, -points])
-                for part in np.array_split(rows, ceil(len(rows) * len(points) / _CELLS)):
-                    yield describe_part(batch.take(part), points)
-
-    schema = "node long, copies long, nearest array<short>, code binary, error double, core boolean"
+                own = shared.value.get(length, _Lists(np.eye(1, length), np.zeros(1, int)))
+                for part in _strips(rows, len(own.points)):
+                    yield describe_part(batch.take(part), own)
+
+    schema = (
+        "node long, copies long, pivot short, home short, lists array<short>, list_bits binary, "
+        "code binary, error double, core boolean"
+    )
     described = vectors.select("node", "copies", "embedding").mapInArrow(describe, schema)
     # Pivots are numbered within a vector length, and no node is negative.
-    core = -(F.shiftleft(F.length("code").cast("long"), 32) + F.col("nearest")[0])
+    core = -(F.shiftleft(F.length("code").cast("long"), 32) + F.col("pivot"))
     family = F.when(F.col("core"), core).otherwise(F.col("node"))
-    return described.withColumn("family", family).drop("core")
+    return described.withColumn("family", family).drop("core", "pivot")
+
+
+def _distance(cosine: float | np.ndarray) -> float | np.ndarray:
+    """The distance of two unit vectors with this cosine, rounded up."""
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0) + _MARGIN)
+
+
+def _row_blobs(matrix: np.ndarray) -> pa.Array:
+    return to_blobs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 @dataclass(frozen=True)
@@ -219,19 +248,28 @@ class _Search:
     """The two passes over the tiles of the inverted lists."""
 
     threshold: float
-    index: PivotIndex
-    sublists: int
 
     def screen(self, described: DataFrame) -> DataFrame:
         """The entries of each tile that may, going by their codes, have a link in it."""
-        entries = named(weight=F.lit(1), group=F.explode_outer(self._lists()))
-        dealt = linking.tiles(described.select("node", "family", *entries), _BLOCK_VECTORS)
-        coded = dealt.join(described.drop("family"), "node")
+        resides = F.col("group.list") == F.col("home")
+        groups = F.transform("lists", lambda at: struct_of(length=F.length("code"), list=at))
+        entries = named(
+            family=F.when(resides, F.col("family")).otherwise(_VISITORS),
+            weight=F.ceil(F.col("group.length") / _BLOCK_LENGTH),
+        )
+        members = described.withColumn("group", F.explode_outer(groups))
+        dealt = linking.tiles(members.select("group", "node", *entries), _BLOCK_VECTORS)
+        coded = dealt.join(described.drop("family", "lists"), "node")
+        coded = coded.withColumn("list_bits", F.when(resides, F.col("list_bits")))
 
         def screen_tile(tile: pa.Table) -> pa.Table:
             units = _unit_rows(from_blobs(tile["code"], np.int8)[0].reshape(len(tile), -1))
-            pairs = self._pairs(tile, units, slack=2 * pc.max(tile["error"]).as_py())
-            return tile.drop_columns(["code", "error"]).take(np.union1d(*pairs))
+            rounding = (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+            slack = 2 * pc.max(tile["error"]).as_py() + rounding
+            may_link = np.zeros(len(tile), bool)
+            for one, other in self._pairs(tile, units.astype(np.float32), slack):
+                may_link[one] = may_link[other] = True
+            return tile.drop_columns(["code", "error"]).take(np.flatnonzero(may_link))
 
         schema = coded.drop("code", "error").schema
         return coded.groupBy(linking.TILE).applyInArrow(screen_tile, schema)
@@ -240,77 +278,42 @@ class _Search:
         """Per tile, each linked ``node``, its number of ``links`` and the ``root`` they lead to."""
 
         def verify_tile(tile: pa.Table) -> pa.Table:
-            pairs = self._pairs(tile, _unit_vectors(tile["embedding"].combine_chunks()))
             node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            links = sum(np.bincount(a, copies[b], len(tile)) for a, b in (pairs, pairs[::-1]))
-            rows, roots = linking.smallest_reachable(*pairs)
-            found = {"node": node[rows], "root": node[roots], "links": np.int64(links[rows])}
+            links, root = np.zeros(len(tile)), np.arange(len(tile))
+            for pairs in self._pairs(tile, _unit_vectors(tile["embedding"].combine_chunks())):
+                links += sum(np.bincount(a, copies[b], len(tile)) for a, b in (pairs, pairs[::-1]))
+                joined, smallest = linking.smallest_reachable(*(root[end] for end in pairs))
+                root[joined] = smallest
+                root = root[root]
+            rows = np.flatnonzero(links)
+            found = {"node": node[rows], "root": node[root[rows]], "links": np.int64(links[rows])}
             return pa.table(found)
 
         by_tile = screened.join(vectors.select("node", "embedding"), "node").groupBy(linking.TILE)
         return by_tile.applyInArrow(verify_tile, "node long, root long, links long")
 
-    def _lists(self) -> Column:
-        """Of any two listed pivots, the lower names a list and the higher a sublist of that."""
-
-        def from_pairs(listed: Column) -> Column:
-            def under(pivot: Column, place: Column) -> Column:
-                higher = F.slice(listed, place + 2, self.index.listed)
-                return F.transform(
-                    F.array_distinct(F.transform(higher, lambda other: other % self.sublists)),
-                    lambda part: struct_of(length=F.length("code"), pivot=pivot, sublist=part),
-                )
-
-            return F.flatten(F.transform(listed, under))
-
-        return bind(F.sort_array(F.slice("nearest", 1, self.index.listed)), from_pairs)
-
     def _pairs(
         self, tile: pa.Table, units: np.ndarray, slack: float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the tile's own candidates whose cosine is within ``slack`` of a link."""
-        first, second, wanted = linking.tile_sides(tile)
-        nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        enough = min(self.index.min_shared, nearest.shape[1])
-        wanted &= _shared_counts(nearest, first, second) >= enough
-        one, other = _close_pairs(units[first], units[second], wanted, self.threshold - slack)
-        one, other = first[one], second[other]
-
-        # A pair can meet in many lists, and counts in that of its two lowest shared pivots.
-        here = tile["group"][0].as_py()
-        lowest, following = _lowest_shared(np.sort(nearest[:, : self.index.listed]), one, other)
-        is_own = (lowest == here["pivot"]) & (following % self.sublists == here["sublist"])
-        return one[is_own], other[is_own]
-
-
-def _shared_counts(nearest: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """How many pivots each of the ``first`` rows shares with each of the ``second``."""
-    pivots, local = np.unique(nearest, return_inverse=True)
-    holders = np.zeros((len(pivots), len(second)), np.uint8)
-    holders[local[second], np.arange(len(second))[:, None]] = 1
-    return sum(holders[column] for column in local[first].T)
-
-
-def _lowest_shared(
-    listed: np.ndarray, one: np.ndarray, other: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For pairs of sorted rows, the two lowest pivots in both; -1 if there are fewer."""
-    lowest = following = np.full(len(one), -1)
-    theirs = listed[other].T
-    for pivot in listed[one].T[::-1]:
-        shared = (theirs == pivot).any(axis=0)
-        lowest, following = np.where(shared, pivot, lowest), np.where(shared, lowest, following)
-    return np.where(following < 0, -1, lowest), following
-
-
-def _close_pairs(
-    first: np.ndarray, second: np.ndarray, wanted: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the wanted pairs of unit vectors whose cosine reaches the threshold."""
-    if np.count_nonzero(wanted) > _DENSE_SHARE * wanted.size:
-        return np.nonzero(wanted & (first @ second.T >= threshold))
-    one, other = np.nonzero(wanted)
-    close = np.zeros(len(one), bool)
-    for part in np.array_split(np.arange(len(one)), len(one) * first.shape[1] // _CELLS + 1):
-        close[part] = np.einsum("ij,ij->i", first[one[part]], second[other[part]]) >= threshold
-    return one[close], other[close]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the tile's own pairs of rows whose cosine is within ``slack`` of a link."""
+        here = tile["group"][0].as_py()["list"]
+        home, family, block = (tile[name].to_numpy() for name in ("home", "family", "block"))
+        sides = tuple(tile[side][0].as_py() for side in linking.TILE[1:])
+        for near, far in {sides, sides[::-1]}:
+            residents = np.flatnonzero((block == near) & (home == here))
+            if not len(residents):
+                continue
+            bits = from_blobs(tile["list_bits"].take(residents), np.uint8)[0]
+            bits, partners = bits.reshape(len(residents), -1).T, np.flatnonzero(block == far)
+            for strip in _strips(partners[np.argsort(home[partners])], len(residents)):
+                # Two vectors that visit each other's homes count in the lower list.
+                homes, origin = np.unique(home[strip], return_inverse=True)
+                visits = (bits[homes // 8] >> (homes % 8)[:, None]) & 1
+                is_own = (visits == 0) | (homes >= here)[:, None]
+                wanted = np.flatnonzero(is_own.any(axis=0))
+                close = units[strip] @ units[residents[wanted]].T >= self.threshold - slack
+                row, column = np.divmod(np.flatnonzero(close), len(wanted))
+                one, other = strip[row], residents[wanted[column]]
+                counts = is_own[origin[row], wanted[column]] & (family[one] != family[other])
+                counts &= (home[one] != here) | (one < other)
+                yield one[counts], other[counts]

@@ -53,6 +53,30 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) / 6000 >= 0.99
 
 
+@pytest.mark.parametrize("pivots, longest_list", [(4_000, 100), (16_384, 8_192)])
+def test_no_link_is_lost_among_the_crowded_pivots_of_a_dense_cluster(
+    spark, monkeypatch, pivots, longest_list
+):
+    monkeypatch.setattr(embedding_dedup, "_LONGEST_WHOLE_LIST", longest_list)
+    chance = np.random.default_rng(3)
+    others = unit(chance.normal(size=(11_000, 64)))
+    topic = at_cosine(np.repeat(others[:1], 4500, axis=0), 0.8**0.5, chance)
+    vectors = np.concatenate([others, topic, at_cosine(topic[:1500], 0.9501, chance)])
+    links = [(row, at) for row, v in enumerate(vectors) for at in np.where(vectors @ v >= 0.95)[0]]
+    counts = np.bincount([row for row, _ in links]) - 1
+    names = smallest_linked(range(len(vectors)), links)
+    found = found_for(spark, vectors, index=PivotIndex(pivots_per_root=200, max_pivots=pivots))
+    assert sum(row[1] for row in found) // 2 == counts.sum() // 2
+    assert found == [(at, counts[at], name, at == name) for at, name in sorted(names.items())]
+
+
+def test_links_across_the_borders_of_lists_count_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_LONGEST_WHOLE_LIST", 1)
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_VECTORS", 16)
+    vectors = np.random.default_rng(4).normal(size=(1500, 5))
+    assert found_for(spark, vectors) == by_all_pairs(vectors)
+
+
 @pytest.mark.parametrize("longest_list", [10_000, 10], ids=["whole lists", "split lists"])
 def test_large_groups_and_chains_are_counted_exactly(spark, monkeypatch, longest_list):
     monkeypatch.setattr(embedding_dedup, "_LONGEST_WHOLE_LIST", longest_list)
