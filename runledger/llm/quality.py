@@ -3,7 +3,8 @@
 Texts are measured once. The distribution of each signal is kept, per language and source, in a
 sketch of logarithmic buckets (DDSketch; Masson, Rim and Lee, 2019). Such sketches merge by adding
 their counts, so the quantiles are the same however the rows are partitioned or retried. A document
-is kept if every signal lies within the fences around its group's quartiles.
+is kept if every signal lies within the fences around its group's quartiles. Where both quartiles
+are zero, the fence follows the group's non-zero values instead.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ _IDENTITY = ["doc_id", *_GROUP, "text_hash"]
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _WINDOW_WORDS = 3
 
+# Values whose deciles are fewer buckets apart may be copies of one text, and show no spread.
+_MIN_BUCKETS = 10
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -32,8 +36,12 @@ class Signal:
 
     ``padding`` is added to the second, so that one repeated line doesn't condemn a short text.
 
-    The quartiles are taken to lie at least ``least_spread`` apart. Most texts have no symbol at
-    all, and a group may be mostly copies of one text; any deviation would otherwise be an outlier.
+    The spread is the quartiles' distance, and at least ``least_spread``: a group may be mostly
+    copies of one text, and any deviation would otherwise be an outlier.
+
+    If both quartiles are zero, the spread is the top decile of the non-zero values, be that more or
+    less. Values beyond the fence that ``least_spread`` gives are left out, so that junk can't widen
+    its own fence. That fence stands only if the whole corpus has too few others to measure.
     """
 
     name: str
@@ -54,9 +62,9 @@ class QualityRules:
 
     A text with fewer than ``min_words``, or with more than ``max_repeat_percent`` of them in
     repeated windows, fails outright and stays out of the sketches. Fences lie ``reach`` times the
-    quartiles' distance outside them. A group of fewer than ``min_group_size`` texts uses the merged
-    sketches of its language or, if that is as small, of the corpus. ``accuracy`` is a quantile's
-    relative error.
+    spread outside the quartiles. A group of fewer than ``min_group_size`` texts uses the merged
+    sketches of its language or, if that is as small, of the corpus; the same goes for its non-zero
+    values. ``accuracy`` is a quantile's relative error.
     """
 
     signals: tuple[Signal, ...] = (
@@ -160,28 +168,52 @@ def sketch(measures: DataFrame, rules: QualityRules) -> DataFrame:
 
 def thresholds(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``low`` and ``high`` fence of each ``signal`` for each ``lang`` and ``source``."""
-    groups = _quartiles(sketches, _GROUP, "own")
-    groups = lookup(groups, _quartiles(sketches, ["lang"], "language"), ["lang", "signal"])
+    groups = _quantiles(sketches, _GROUP, "own", rules)
+    groups = lookup(groups, _quantiles(sketches, ["lang"], "language", rules), ["lang", "signal"])
     # One row per signal.
-    groups = groups.join(F.broadcast(_quartiles(sketches, [], "corpus")), "signal")
+    groups = groups.join(F.broadcast(_quantiles(sketches, [], "corpus", rules)), "signal")
     scopes = map(F.col, ("own", "language"))
     large = (F.when(scope["size"] >= rules.min_group_size, scope) for scope in scopes)
     chosen = F.coalesce(*large, "corpus")
-    least = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
-    margin = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], least[F.col("signal")])
+    tail = F.when(chosen["upper"] == 0, F.coalesce("own.tail", "language.tail", "corpus.tail"))
+    spread = F.coalesce(tail, F.greatest(chosen["upper"] - chosen["lower"], _least_spread(rules)))
+    margin = rules.reach * spread
     two_sided = F.col("signal").isin([s.name for s in rules.signals if s.may_be_too_low])
     low, high = F.when(two_sided, chosen["lower"] - margin), chosen["upper"] + margin
     return groups.select(*_GROUP, "signal", *named(low=low, high=high))
 
 
-def _quartiles(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Merge the sketches that agree in ``by``. A sketch has a few thousand buckets at most."""
+def _least_spread(rules: QualityRules) -> Column:
+    by_signal = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
+    return by_signal[F.col("signal")]
+
+
+def _quantiles(sketches: DataFrame, by: Sequence[str], name: str, rules: QualityRules) -> DataFrame:
+    """Merge the sketches that agree in ``by``. A sketch has a few thousand buckets at most.
+
+    ``tail`` is the top decile of the small non-zero values, or null if they are too few or alike.
+    """
     merged = sketches.groupBy(*by, "signal", "bucket").agg(F.sum("count").alias("count"))
-    whole = Window.partitionBy(*by, "signal")
-    rank = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    lower, upper = (F.min(F.when(F.col("rank") >= q, F.col("bucket"))) for q in (0.25, 0.75))
-    summary = struct_of(size=F.sum("count"), lower=lower, upper=upper)
-    return merged.withColumn("rank", rank).groupBy(*by, "signal").agg(summary.alias(name))
+    whole, bucket = Window.partitionBy(*by, "signal"), F.col("bucket")
+
+    def rank(count: str) -> Column:
+        return F.sum(count).over(whole.orderBy("bucket")) / F.sum(count).over(whole)
+
+    def quantile(ranks: str, share: float) -> Column:
+        return F.min(F.when(F.col(ranks) >= share, bucket))
+
+    is_small = (bucket > 0) & (bucket <= rules.reach * _least_spread(rules))
+    ranked = merged.withColumn("small", F.when(is_small, F.col("count"))).withColumns(
+        {"rank": rank("count"), "small_rank": rank("small")}
+    )
+    varied = F.count_if(F.col("small_rank").between(0.1, 0.9)) >= _MIN_BUCKETS
+    summary = struct_of(
+        size=F.sum("count"),
+        lower=quantile("rank", 0.25),
+        upper=quantile("rank", 0.75),
+        tail=F.when(varied & (F.sum("small") >= rules.min_group_size), quantile("small_rank", 0.9)),
+    )
+    return ranked.groupBy(*by, "signal").agg(summary.alias(name))
 
 
 def _base_failed(rules: QualityRules) -> Column:

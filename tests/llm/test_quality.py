@@ -69,6 +69,24 @@ def test_what_is_normal_in_one_group_is_an_outlier_in_another(spark):
     assert kept.columns == docs.columns and tuples(kept) == tuples(good)
 
 
+def test_the_fence_of_a_mostly_zero_signal_follows_its_group(spark):
+    # Made-up texts in which one phrase comes twice.
+    def echoing(seed, phrase_words, other_words):
+        phrase = prose(f"phrase {seed}", phrase_words)
+        return f"{phrase} {prose(seed, other_words)} {phrase}"
+
+    echoes = {
+        "news": [echoing(at, 3, 100 + 2 * at) for at in range(120)],
+        "songs": [echoing(at, 15, 60 + at) for at in range(120)],
+        "mirror": [echoing(0, 3, 300)] * 120,
+    }
+    plain = [prose(at, 60) for at in range(400)]
+    rows = [(0, text, "en", source) for source in echoes for text in plain + echoes[source]]
+    rows += [(at, echoing(at, 20, 60), "en", source) for at, source in enumerate(echoes, 1)]
+    rejected = quality.assess(documents(spark, rows)).where("not kept")
+    assert [(row.doc_id, row.outliers) for row in rejected.collect()] == [(1, ["repeated_words"])]
+
+
 def test_merged_sketches_give_the_quartiles_of_all_their_texts(spark):
     rules = QualityRules((Signal("size", "n_words", "n_lines", 0.0, True),), min_words=1, reach=0.0)
     sizes = np.random.default_rng(0).lognormal(4, 1, 600).astype(int) + 1
