@@ -24,7 +24,7 @@ from runledger.session import fresh_path, side_by_side
 from runledger.sources.json_lines import write_lines
 from runledger.sources.landing import Landing, PastService
 from runledger.sources.listings import COMPLETE
-from runledger.sources.service import landed_activities, landed_pages
+from runledger.sources.service import landed_pages, scanned_activities
 from runledger.sources.sql import run_sql
 from runledger.warehouse import tables
 from runledger.warehouse.reports import LOAD_REPORT, SHORTFALLS, record_loads
@@ -198,7 +198,7 @@ def catch_up_activity_runs(spark: SparkSession, data_dir: str, now: datetime = A
         arrived = F.col("fetched_at") <= times.instant(moment)
         runs = landing.workflow_feed().where(arrived).select("run_id").dropna().distinct()
         job = sync.ActivitySync(
-            warehouse, landed_activities(landing.activity_feed().where(arrived))
+            warehouse, scanned_activities(landing.activity_feed().where(arrived))
         )
         if moment == moments[1]:
             job.stage(moment, runs)
@@ -216,7 +216,7 @@ def keyed_fetch(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     """Fetch and stage the activities of the whole queue, in slices that fit the call quota."""
     landing = Landing(spark, data_dir)
     window = progress.next_window(landing.stored(ACTIVITY_RUNS), now)
-    source = landed_activities(landing.activity_feed())
+    source = landing.activity_source()
     return fetch.fetch_activities(Warehouse.scratch(spark), _queue(landing), source, window)
 
 

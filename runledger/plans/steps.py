@@ -20,7 +20,7 @@ from runledger.plans import cleaning, fetch, progress, sync
 from runledger.schemas import ACTIVITY_FEED, FEEDS, LISTING_APIS, POSITION, TEXT, VARIANT, columns
 from runledger.sources import listings
 from runledger.sources.landing import Landing
-from runledger.sources.service import TimeWindow, landed_activities
+from runledger.sources.service import TimeWindow
 from runledger.warehouse.store import Warehouse
 from runledger.warehouse.tables import ACTIVITY_RUNS, RESOURCE, RUN_TABLES, WORKFLOW_RUNS, Table
 
@@ -164,7 +164,7 @@ def filter_updated_window(spark: SparkSession, data_dir: str, now: datetime = AS
 def activities_for_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """List the activity records that the next sync takes: inside its window, of a queued run."""
     landing = Landing(spark, data_dir)
-    source = landed_activities(landing.activity_feed())
+    source = landing.activity_source()
     return source(_queue(landing), _window(landing, now)).select(*_RECORD)
 
 
@@ -266,7 +266,7 @@ def stage_batch(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     """Stage the next activity sync without merging it, and read the staging table back."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     window = _window(landing, now)
-    records = landed_activities(landing.activity_feed())(_queue(landing), window)
+    records = landing.activity_source()(_queue(landing), window)
     sync.stage(warehouse, ACTIVITY_RUNS, records, window)
     return ACTIVITY_RUNS.as_text(warehouse.read(ACTIVITY_RUNS.staging))
 

@@ -44,6 +44,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.local.dir", str(folder / "local"))
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .getOrCreate()
     )
