@@ -52,6 +52,9 @@ def shortest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """Every ``(source, target)`` joined by a directed path, with the fewest ``hops``.
 
     Node names are local to the ``within`` columns. A node on a cycle is paired with itself.
+
+    Paths meet in shuffles. They repeat few names, so their files are far smaller than their rows,
+    and going by file size Spark would broadcast them all through the driver in every pass.
     """
     # A shortest path of over n hops is one of exactly n followed by another. Only those of exactly
     # n are extended, so a path isn't found again at each of its inner nodes.
@@ -62,9 +65,11 @@ def shortest_paths(edges: DataFrame, within: Sequence[str]) -> DataFrame:
         paths = concat(layers)
         heads = layers[-1].where(hops == reach).drop("hops").withColumnRenamed("target", "via")
         longer, stride = extend_paths(heads, paths.withColumnRenamed("source", "via"), via)
-        longer = longer.groupBy(pair).agg((F.min(hops) + reach).alias("hops"))
+        routes = concat([paths, longer.withColumn("hops", hops + reach)])
+        # No known path is longer than the reach, so only the new pairs pass.
+        new = routes.groupBy(pair).agg(F.min(hops).alias("hops")).where(hops > reach)
         reach += stride
-        new, counts = counted(longer.join(paths, pair, "left_anti"), extendable=hops == reach)
+        new, counts = counted(new, extendable=hops == reach)
         layers.append(materialize(new))
         if not counts.get["extendable"]:
             return concat(layers)
@@ -83,7 +88,7 @@ def extend_paths(
     small input. Its heads are salted by their source, so that no task makes over ``rows_per_task``.
     """
     hops, rows = F.col("hops"), F.col("count") * or_zero("heads")
-    sizes = tails.groupBy(*via, "hops").count()
+    sizes = tails.groupBy(*via, "hops").count().hint("merge")
     sizes = sizes.join(heads.groupBy(via).agg(F.count("*").alias("heads")), via, "left")
     totals = named(tails=F.sum("count"), rows=F.sum(rows), most=F.max(rows))
     by_hops = sorted(sizes.groupBy("hops").agg(*totals).collect())
@@ -93,14 +98,14 @@ def extend_paths(
     stride = max((step.hops for step in steps), default=1)
     tails = tails.where(hops <= stride)
     if sum(step.most for step in steps) <= rows_per_task:
-        return heads.join(tails, via), stride
+        return heads.join(tails.hint("merge"), via), stride
 
     salts = F.ceil(F.sum(rows) / rows_per_task).alias("salts")
-    salts = materialize(sizes.where((hops <= stride) & (rows > 0)).groupBy(via).agg(salts))
+    salts = materialize(sizes.where(hops <= stride).groupBy(via).agg(salts).where("salts > 1"))
     tasks = 1 + sum(step.rows for step in steps) // rows_per_task
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = lookup(side, salts, via, "inner").withColumn("salt", salt).drop("salts")
+        side = lookup(side, salts, via).fillna(1, ["salts"]).withColumn("salt", salt).drop("salts")
         return side.repartition(2 * tasks, *via, "salt")
 
     own_salt = F.pmod(F.xxhash64("source"), F.col("salts"))

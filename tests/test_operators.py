@@ -21,7 +21,7 @@ from runledger.operators.ordered import (
 )
 from runledger.operators.rows import concat, conform, distinct_with_counts
 from runledger.schemas import LONG, TEXT, columns
-from runledger.session import shared_folder
+from runledger.session import materialize, shared_folder
 from tests import brute_force
 from tests.support import final_plan, frame, march, tuples
 
@@ -205,6 +205,19 @@ def test_shortest_paths_in_a_dense_graph_with_a_long_tail(spark):
     assert all(expected[source][target] == hops for source, target, hops in found)
 
 
+def test_no_pass_of_a_path_search_broadcasts_its_paths(spark, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", note_plan)
+    found = graphs.shortest_paths(edge_frame(spark, [(node, node + 1) for node in range(5)]), [])
+    assert tuples(found) == [(a, b, b - a) for a in range(6) for b in range(a + 1, 6)]
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("length, promise", [(300, "-target"), (6, "target")])
 def test_longest_chains_pass_over_shortcuts_even_if_misled(spark, length, promise):
     edges = [(node, node + n) for node in range(length) for n in (1, 2, 5) if node + n <= length]
