@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions import times
 from runledger.functions.basics import named
-from runledger.operators.merge import Stamp
+from runledger.operators.merge import Stamp, stamped
 from runledger.operators.rows import conform
 from runledger.plans import sync
 from runledger.plans.snapshots import load_latest
 from runledger.schemas import ACTIVITY_FEED, DATASETS_API
 from runledger.sources.landing import Landing
+from runledger.warehouse.reports import LoadReport
 from runledger.warehouse.tables import ACTIVITY_RUNS, DATASETS
 from tests.support import march, page, resource, tuples
 
@@ -106,3 +107,15 @@ def test_fetching_and_staging_shuffle_no_payloads(warehouse, landing, shuffled_b
     staged = tuples(warehouse.read(ACTIVITY_RUNS.staging), "source_version.record_id")
     assert staged == [(number,) for number in (*range(1000, 5000), *range(5500, 6000))]
     assert 0 < moved < PAYLOAD_BYTES / 3
+
+
+def test_a_merge_shuffles_its_inserts_only_to_gather_them_by_day(warehouse, landing, shuffled_by):
+    feed, earlier = landing.activity_feed(), Stamp(march(9), "old")
+    stored = stamped(feed.where("record_id < 1000").select(*ACTIVITY_RUNS.key), earlier)
+    sync.take_over(warehouse, ACTIVITY_RUNS, conform(stored, ACTIVITY_RUNS.text_schema))
+    staged = sync.stage(warehouse, ACTIVITY_RUNS, feed, "all")
+    report, moved = shuffled_by(sync.merge, warehouse, staged, STAMP)
+    assert report == LoadReport(ACTIVITY_RUNS.name, inserted=4000, updated=1000)
+    merged = tuples(warehouse.read(ACTIVITY_RUNS), "source_version.record_id", "etl_insert_id")
+    assert merged == [(number, "me" if number < 5000 else "old") for number in range(1000, 6000)]
+    assert 0 < moved < 1.5 * staged.rows * FILLER_BYTES
