@@ -3,6 +3,7 @@
 The ids and payloads are made up for the tests, from hashes so that they compress badly.
 """
 
+import json
 from pathlib import Path
 
 import pytest
@@ -14,13 +15,13 @@ from runledger.functions import times
 from runledger.functions.basics import named
 from runledger.operators.merge import Stamp, stamped
 from runledger.operators.rows import conform
-from runledger.plans import sync
+from runledger.plans import requests, sync
 from runledger.plans.snapshots import load_latest
 from runledger.schemas import ACTIVITY_FEED, DATASETS_API
 from runledger.sources.landing import Landing
-from runledger.warehouse.reports import LoadReport
-from runledger.warehouse.tables import ACTIVITY_RUNS, DATASETS
-from tests.support import march, page, resource, tuples
+from runledger.warehouse.reports import LOAD_REPORT, LoadReport
+from runledger.warehouse.tables import ACTIVITY_RUNS, DATASETS, WORKFLOW_RUNS
+from tests.support import frame, march, page, resource, tuples
 
 STAMP = Stamp(march(10, 12), "me")
 RECORDS, FILLER_BYTES = 6000, 2048
@@ -79,6 +80,7 @@ def landing(spark, tmp_path):
         activity_run_id=F.lit("a"),
         output=F.to_json(F.struct(filler().alias("text"))),
         last_updated=times.instant(march(10)),
+        factory_name=F.lit("fx"),
     )
     return landing
 
@@ -119,3 +121,14 @@ def test_a_merge_shuffles_its_inserts_only_to_gather_them_by_day(warehouse, land
     merged = tuples(warehouse.read(ACTIVITY_RUNS), "source_version.record_id", "etl_insert_id")
     assert merged == [(number, "me" if number < 5000 else "old") for number in range(1000, 6000)]
     assert 0 < moved < 1.5 * staged.rows * FILLER_BYTES
+
+
+def test_a_requested_load_shuffles_each_payload_once(spark, warehouse, landing, shuffled_by):
+    runs = landing.activity_feed().select(F.col("pipeline_run_id").alias("run_id")).distinct()
+    stored = conform(stamped(runs, STAMP), WORKFLOW_RUNS.text_schema)
+    sync.take_over(warehouse, WORKFLOW_RUNS, stored)
+    body = {"api_name": schemas.ACTIVITY_RUNS_API, "resource_group": "group", "factory_name": "fx"}
+    posted = frame(spark, schemas.REQUESTS, [(1, march(1), json.dumps(body))])
+    _, moved = shuffled_by(requests.serve, warehouse, landing, posted, STAMP)
+    assert tuples(warehouse.read(LOAD_REPORT), "inserted", "waiting") == [(5000, 0)]
+    assert 0 < moved < 1.5 * PAYLOAD_BYTES
