@@ -5,6 +5,7 @@ The ids and payloads are made up for the tests, from hashes so that they compres
 
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -56,6 +57,23 @@ def shuffled_by(spark, configure, monkeypatch):
     return run
 
 
+@pytest.fixture
+def written_by(monkeypatch):
+    """Run a job, and return its result and the bytes of its Parquet files, working copies too."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def write_and_note(writer, path, **options):
+        write(writer, path, **options)
+        sizes.extend(file.stat().st_size for file in Path(urlparse(path).path).rglob("*.parquet"))
+
+    def run(job, *arguments):
+        sizes.clear()
+        return job(*arguments), sum(sizes)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return run
+
+
 def filler():
     parts = (F.concat_ws("-", "id", F.lit(part)) for part in range(FILLER_BYTES // 128))
     return F.concat(*(F.sha2(part, 512) for part in parts))
@@ -132,3 +150,37 @@ def test_a_requested_load_shuffles_each_payload_once(spark, warehouse, landing,
     _, moved = shuffled_by(requests.serve, warehouse, landing, posted, STAMP)
     assert tuples(warehouse.read(LOAD_REPORT), "inserted", "waiting") == [(5000, 0)]
     assert 0 < moved < 1.5 * PAYLOAD_BYTES
+
+
+def test_landed_records_are_staged_without_a_working_copy(spark, warehouse, landing, written_by):
+    # A made-up newer version of ten activities, whose payload is cut off on purpose.
+    faults = {"record_id": F.col("record_id") + RECORDS, "output": F.lit('{"text": ')}
+    faulty = landing.activity_feed().where("record_id < 10").withColumns(faults)
+    faulty.write.parquet(landing.path(ACTIVITY_FEED.name), mode="append")
+
+    runs = landing.activity_feed().select(F.col("pipeline_run_id").alias("run_id")).distinct()
+    runs = runs.union(spark.range(1).select(F.lit("silent")))
+    job = sync.ActivitySync(warehouse, landing.activity_source())
+    staged, written = written_by(job.stage, STAMP.now, runs)
+    assert (staged.rows, staged.rejected, staged.waiting) == (5000, 10, 1)
+    versions = tuples(warehouse.read(ACTIVITY_RUNS.staging), "source_version.record_id")
+    assert versions == [(number,) for number in range(1000, 6000)]
+    rejects = tuples(warehouse.read(ACTIVITY_RUNS.rejects), "record_id", "reason")
+    assert rejects == [(RECORDS + number, "bad_json") for number in range(10)]
+    assert 0 < written < 0.6 * PAYLOAD_BYTES
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(warehouse, landing, shuffled_by):
+    feed, earlier = landing.activity_feed(), Stamp(march(9), "old")
+    stored = stamped(feed.where("record_id < 5000"), earlier)
+    sync.take_over(warehouse, ACTIVITY_RUNS, conform(stored, ACTIVITY_RUNS.text_schema))
+    changes = {"output": F.lit("{}"), "status": F.lit("Failed")}
+    batch = feed.where("record_id >= 5000").withColumns(changes)
+    staged = sync.stage(warehouse, ACTIVITY_RUNS, batch, "all")
+    report, moved = shuffled_by(sync.merge, warehouse, staged, STAMP)
+    assert report == LoadReport(ACTIVITY_RUNS.name, updated=1000, kept=4000)
+    expected = batch.unionByName(feed.where("record_id between 1000 and 4999"))
+    shown = ("pipeline_run_id", "status", "output")
+    merged = ACTIVITY_RUNS.as_text(warehouse.read(ACTIVITY_RUNS))
+    assert tuples(merged, *shown) == tuples(expected, *shown)
+    assert 0 < moved < PAYLOAD_BYTES / 10
